@@ -58,6 +58,21 @@ def percent_change(before: Column, after: Column) -> Column:
     return F.try_divide((after - before).cast("double") * 100, before.cast("double"))
 
 
+def exact_ratio(part: Column, whole: Column) -> Column:
+    """A value that sorts exactly as the ratio of two positive prices, the first not the greater.
+
+    It is the ratio's first 48 places by long division; two such ratios that differ do so in 40.
+    """
+    units = F.lit(10**PRICE_PLACES)
+    rest, divisor = (part * units).cast("decimal(20,0)"), (whole * units).cast("decimal(20,0)")
+    places = []
+    for _ in range(3):
+        shifted = rest * F.lit(10**16).cast("decimal(17,0)")
+        places.append(F.call_function("div", shifted, divisor))
+        rest = shifted % divisor
+    return F.array(*places)
+
+
 def log_return(before: Column, after: Column) -> Column:
     """The natural logarithm of the ratio of two positive prices."""
     return F.log(F.try_divide(after.cast("double"), before.cast("double")))

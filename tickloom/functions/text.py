@@ -12,6 +12,9 @@ NULL_TEXT = "NULL"
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\N{BYTE ORDER MARK}": r"\m"}
 _BACKSLASH = "\\"
 
+# What Spark calls the partition folder of an empty text.
+_EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
@@ -61,6 +64,11 @@ def to_folder_name(text: Column) -> Column:
     return _replace(encoded, "%", "~")
 
 
-def from_folder_name(name: Column) -> Column:
-    """The inverse of :func:`to_folder_name`. Partition discovery reads an empty name as null."""
-    return F.url_decode(_replace(F.coalesce(name, F.lit("")), "~", "%"))
+def from_folder_name(path: Column, label: str) -> Column:
+    """The text that :func:`to_folder_name` put in the folder ``label=...`` of a file's path.
+
+    Null if the path has no such folder.
+    """
+    name = F.regexp_extract(path, f".*/{label}=([^/]+)/", 1)
+    text = F.url_decode(_replace(name, "~", "%"))
+    return F.when(name == _EMPTY_FOLDER_NAME, "").when(name != "", text)

@@ -2,13 +2,16 @@
 
 A quote's log price is modelled as the level of its *cell* (a symbol and clock hour) plus the bias
 of its exchange. For given biases the best level of a cell is a mean, so the cells, however many,
-can be eliminated from the least-squares equations. One pass over them leaves one equation per
-exchange, and that small system is solved exactly.
+can be eliminated from the least-squares equations, which leaves one equation per exchange.
+
+With few exchanges, one pass over the cells adds those equations up and they are solved directly.
+With many, conjugate gradients solve them without ever forming the matrix, in one pass per step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,68 +20,119 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import component_labels
 from tickloom.functions.clock import HOUR, slot_of
+from tickloom.models.training import sum_over_batches
 from tickloom.operators.exchanges import usable_quotes
+from tickloom.operators.graph import connected_components
+from tickloom.session import materialize
 
-# The equations form a square matrix over the exchanges, which each task and the solver hold.
-MAX_EXCHANGES = 4_000
+MAX_DIRECT_EXCHANGES = 500
 
-_CELLS_PER_STEP = 2_000
+_RELATIVE_RESIDUAL = 1e-12
 
 
-def _equations(batches: Iterator[pa.RecordBatch], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's share of each exchange's equation, as the non-zero entries of a matrix.
+class _Cells(NamedTuple):
+    """A batch of cells, with one array entry per cell and exchange quoting in it."""
 
-    A row holds the coefficient of every bias, then the right-hand side, then the quote count.
-    """
-    size = len(ids)
-    sums = np.zeros((size, size + 2))
-    for batch in batches:
-        for start in range(0, batch.num_rows, _CELLS_PER_STEP):
-            cells = batch["quotes"].slice(start, _CELLS_PER_STEP)
-            exchange_ids, quote_counts, log_sums = cells.flatten().flatten()
-            at = (
-                np.repeat(np.arange(len(cells)), cells.value_lengths()),
-                np.searchsorted(ids, exchange_ids),
-            )
-            counts, logs = np.zeros((2, len(cells), size))
-            counts[at], logs[at] = quote_counts, log_sums
-            shares = counts / counts.sum(axis=1, keepdims=True)
-            sums[:, :size] += np.diag(counts.sum(axis=0)) - shares.T @ counts
-            sums[:, size] += (logs - shares * logs.sum(axis=1, keepdims=True)).sum(axis=0)
-            sums[:, size + 1] += counts.sum(axis=0)
-    rows, columns = np.nonzero(sums)
-    yield pa.record_batch({"row": rows, "column": columns, "value": sums[rows, columns]})
-
-
-def fit_exchange_bias(feed: DataFrame, exchanges: DataFrame) -> DataFrame:
+    cell: np.ndarray
+    exchange: np.ndarray
+    quote_count: np.ndarray
+    mean_log: np.ndarray
+    exchange_count: int
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, ids: np.ndarray) -> _Cells:
+        exchange_ids, counts, logs = (v.to_numpy() for v in batch["quotes"].flatten().flatten())
+        cell = np.repeat(np.arange(batch.num_rows), batch["quotes"].value_lengths())
+        return cls(cell, np.searchsorted(ids, exchange_ids), counts, logs, len(ids))
+
+    def per_exchange(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.exchange, values, self.exchange_count)
+
+    def excess(self, values: np.ndarray) -> np.ndarray:
+        """Per exchange, by how much its quotes' values exceed the means of their cells, summed."""
+        counts = self.quote_count
+        means = np.bincount(self.cell, counts * values) / np.bincount(self.cell, counts)
+        return self.per_exchange(counts * (values - means[self.cell]))
+
+    def totals(self) -> np.ndarray:
+        """Per exchange, its quote count and the right-hand side of its equation."""
+        return np.stack([self.per_exchange(self.quote_count), self.excess(self.mean_log)])
+
+    def coefficients(self) -> np.ndarray:
+        """The matrix that gives :meth:`excess` for values that depend only on the exchange."""
+        counts = np.zeros((self.cell[-1] + 1, self.exchange_count))
+        counts[self.cell, self.exchange] = self.quote_count
+        return np.diag(counts.sum(axis=0)) - (counts.T / counts.sum(axis=1)) @ counts
+
+
+def _solve_directly(cells: DataFrame, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def equations(batch: pa.RecordBatch) -> np.ndarray:
+        part = _Cells.of(batch, ids)
+        return np.vstack([part.totals(), part.coefficients()])
+
+    sums = sum_over_batches(cells, equations, (len(ids) + 2, len(ids)))
+    counts, right_side, coefficients = sums[0], sums[1], sums[2:]
+    # Adding each set's sum of biases to its equations makes them regular, and forces that sum to 0.
+    sets = component_labels(len(ids), *np.nonzero(coefficients))
+    return counts, np.linalg.solve(coefficients + (sets[:, None] == sets), right_side)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    solution, residual = np.zeros_like(right_side), right_side
+    direction = residual / scale
+    error = residual @ direction
+    good_enough = _RELATIVE_RESIDUAL**2 * max(error, scale.sum() * 1e-4)
+    while error > good_enough:
+        product = multiply(direction)
+        step = error / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        earlier_error, error = error, residual @ (residual / scale)
+        direction = residual / scale + error / earlier_error * direction
+    return solution
+
+
+def _solve_stepwise(cells: DataFrame, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def multiply(biases: np.ndarray) -> np.ndarray:
+        def excess(batch: pa.RecordBatch) -> np.ndarray:
+            part = _Cells.of(batch, ids)
+            return part.excess(biases[part.exchange])
+
+        return sum_over_batches(cells, excess, ids.shape)
+
+    cells = materialize(cells)
+    counts, right_side = sum_over_batches(
+        cells, lambda batch: _Cells.of(batch, ids).totals(), (2, len(ids))
+    )
+    biases = _conjugate_gradients(multiply, right_side, np.maximum(counts, 1))
+
+    quoting = F.col("quotes.exchange_id")
+    links = cells.select(F.array_min(quoting).alias("left"), F.explode(quoting).alias("right"))
+    members = connected_components(links).toArrow()
+    sets = np.arange(len(ids))
+    sets[np.searchsorted(ids, members["node"])] = np.searchsorted(ids, members["component"])
+    return counts, biases - np.bincount(sets, biases)[sets] / np.bincount(sets)[sets]
+
+
+def fit_exchange_bias(
+    feed: DataFrame, exchanges: DataFrame, max_direct: int = MAX_DIRECT_EXCHANGES
+) -> DataFrame:
     """Per exchange with usable quotes, their count and the ``price_factor`` by which it is off.
 
     Only differences between exchanges that share cells, directly or through others, can be known.
     So within each such set the factors multiply to 1, and an exchange on its own gets 1.
     """
-    listed = exchanges.select("id").limit(MAX_EXCHANGES + 1).toArrow()
-    if listed.num_rows > MAX_EXCHANGES:
-        raise ValueError(f"the bias fit handles at most {MAX_EXCHANGES} exchanges")
-    ids, size = listed["id"].sort().to_numpy(), listed.num_rows
-    entries = (
+    ids = exchanges.select("id").toArrow()["id"].sort().to_numpy()
+    cells = (
         usable_quotes(feed, exchanges)
         .groupBy("symbol", slot_of("tick_time", HOUR).alias("hour"), "exchange_id")
-        .agg(F.count("*").alias("quote_count"), F.sum(F.log("price_usd")).alias("log_sum"))
+        .agg(F.count("*").alias("quote_count"), F.avg(F.log("price_usd")).alias("mean_log"))
         .groupBy("symbol", "hour")
-        .agg(F.collect_list(F.struct("exchange_id", "quote_count", "log_sum")).alias("quotes"))
+        .agg(F.collect_list(F.struct("exchange_id", "quote_count", "mean_log")).alias("quotes"))
         .select("quotes")
-        .mapInArrow(lambda cells: _equations(cells, ids), "row long, column long, value double")
-        .groupBy("row", "column")
-        .sum("value")
     )
-    rows, columns, values = (column.to_numpy() for column in entries.toArrow().columns)
-    sums = np.zeros((size, size + 2))
-    sums[rows, columns] = values
-    coefficients, right_side, counts = sums[:, :size], sums[:, size], sums[:, size + 1]
-
-    # Adding each set's sum of biases to its equations makes them regular, and forces that sum to 0.
-    sets = component_labels(size, *np.nonzero(coefficients))
-    biases = np.linalg.solve(coefficients + (sets[:, None] == sets), right_side)
+    counts, biases = (_solve_directly if len(ids) <= max_direct else _solve_stepwise)(cells, ids)
     fitted = pa.table(
         {"exchange_id": ids, "quote_count": counts.astype(np.int64), "price_factor": np.exp(biases)}
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -13,23 +12,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.files import FileSystem, publish_folder
+from tickloom.models.training import load_json, save_json
 
 # Partial sums meet in no fixed order. Rounding that noise away makes training repeatable.
 _PLACES = 6
 
 
-def save_json(spark: SparkSession, folder: str, content: object) -> None:
-    """Replace ``folder`` with one holding a model's parameters."""
-    text = json.dumps(content, indent=2)
-    files = FileSystem(spark, folder)
-    publish_folder(spark, folder, lambda draft: files.write_text(f"{draft}/model.json", text))
-
-
-def load_json(spark: SparkSession, folder: str) -> dict:
-    return json.loads(FileSystem(spark, folder).read_text(f"{folder}/model.json"))
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """A weighted sum of feature columns, passed through the logistic function if so marked."""

@@ -9,14 +9,15 @@ a dozen sums.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, seconds_between
+from tickloom.models.training import load_json, save_json, sum_over_batches
 from tickloom.operators.indicators import with_log_returns
 from tickloom.operators.ticks import price_date
 
@@ -42,6 +43,14 @@ class RegimeModel:
         calm, turbulent = self.stays
         return np.array([[calm, 1 - calm], [1 - turbulent, turbulent]])
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_json(spark, folder, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RegimeModel:
+        saved = load_json(spark, folder)
+        return cls(tuple(saved["means"]), tuple(saved["stays"]), saved["variance"])
+
 
 def daily_activity(ticks: DataFrame) -> DataFrame:
     """Per symbol, its ``dates`` with price moves in order: their number and mean log size.
@@ -95,18 +104,13 @@ def _smooth(
 
 
 def _improve(model: RegimeModel, activity: DataFrame) -> RegimeModel:
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, weights = _observations(batch)
-            states, transitions = _smooth(model, values, weights)
-            terms = (weights > 0, weights, weights * values, weights * values**2)
-            sums = np.vstack([*(np.einsum("sd,sdk->k", t, states) for t in terms), transitions])
-            yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
-
-    totals = activity.mapInArrow(sum_up, "slot long, value double").groupBy("slot").sum("value")
-    sums = np.array([value for _, value in sorted(totals.collect())]).reshape(-1, 2)
-    if len(sums) == 0:
-        return model
+    def statistics(batch: pa.RecordBatch) -> np.ndarray:
+        values, weights = _observations(batch)
+        states, transitions = _smooth(model, values, weights)
+        terms = (weights > 0, weights, weights * values, weights * values**2)
+        return np.vstack([*(np.einsum("sd,sdk->k", term, states) for term in terms), transitions])
+
+    sums = sum_over_batches(activity, statistics, (6, 2))
     # One imagined date per state at the starting values keeps a short history from degenerating.
     (dates, weight, linear, squares), start = sums[:4], RegimeModel()
     means = (linear + start.means) / (weight + 1)

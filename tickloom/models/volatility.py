@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.models.linear import LinearModel, fit_linear
-from tickloom.operators.reports import price_deviation
+from tickloom.operators.spread import deviation
 from tickloom.operators.ticks import positive, price_date
 
 FEATURES = ("yesterday", "last_week", "tick_surplus", "is_weekend")
@@ -38,7 +38,7 @@ def volatility_examples(ticks: DataFrame) -> DataFrame:
         .groupBy("symbol", price_date())
         .agg(
             F.count("*").alias("ticks"),
-            (price_deviation() / F.avg(F.col("price_usd").cast("double"))).alias("previous"),
+            (deviation("price_usd") / F.avg(F.col("price_usd").cast("double"))).alias("previous"),
         )
         .where(F.col("ticks") >= 2)
         .withColumn("level", F.log(F.col("previous") + _FLOOR))

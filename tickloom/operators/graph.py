@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are strings."""
+"""Connected components of a graph of any size."""
 
 from __future__ import annotations
 
@@ -58,7 +58,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merged = materialize(record(moves))
         edges = _follow(_follow(edges, "left", moves), "right", moves)
 
-    rest = edges.groupBy().applyInArrow(_label_in_one_task, "node string, component string")
+    kind = edges.schema["left"].dataType.simpleString()
+    rest = edges.groupBy().applyInArrow(_label_in_one_task, f"node {kind}, component {kind}")
     members = record(materialize(rest))
     if merged is None:
         return members

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, midnight, seconds_between
-from tickloom.functions.decimals import PRICE_PLACES, log_return, percent_change
+from tickloom.functions.decimals import exact_ratio, log_return, percent_change
 from tickloom.operators.bars import daily_closes
 from tickloom.operators.ordered import OrderedRows, highest, lowest, total
 from tickloom.operators.skew import lookup_join
+from tickloom.operators.spread import aggregate_spread, correlation
 from tickloom.operators.temporal import trailing_folds
 from tickloom.operators.ticks import positive, price_date, priced_tick, tick_order, with_previous
 from tickloom.schemas import SERIES, TICK_ORDER
@@ -130,11 +131,8 @@ def max_drawdown(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     series = OrderedRows.of(positive(ticks), keys, TICK_ORDER).through(peak=highest(point))
     spells = materialize(series.frame().groupBy(*keys, "peak").agg(F.min(point).alias("trough")))
 
-    # The decimal ratio has 18 places; the double still tells ratios apart that are smaller.
-    peak, trough = F.col("peak.price"), F.col("trough.price")
-    units = 10**PRICE_PLACES
-    tiny_ratio = (trough * units).cast("double") / (peak * units).cast("double")
-    depth = F.struct(trough / peak, tiny_ratio, "trough.at")
+    peak = F.col("peak.price")
+    depth = F.struct(exact_ratio(F.col("trough.price"), peak), "trough.at")
     deepest = spells.groupBy(*keys).agg(
         F.min_by(peak, depth).alias("peak_price"), F.min_by("trough", depth).alias("deepest")
     )
@@ -163,10 +161,12 @@ def max_drawdown(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 def price_volume_correlation(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The Pearson correlation of price and reported volume; null if either never varies."""
     volume = F.col("volume_24h")
-    price = F.when(volume.isNotNull(), F.col("price_usd"))
-    both_vary = (F.min(price) < F.max(price)) & (F.min(volume) < F.max(volume))
-    ratio = F.try_divide(F.covar_pop(price, volume), F.stddev_pop(price) * F.stddev_pop(volume))
-    within_range = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    return ticks.groupBy(*keys).agg(
-        F.count(volume).alias("pair_count"), F.when(both_vary, within_range).alias("correlation")
-    )
+    price = F.when(volume.isNotNull(), F.col("price_usd")).alias("price_usd")
+    return aggregate_spread(
+        ticks.select("id", *keys, price, volume),
+        keys,
+        ["price_usd", "volume_24h"],
+        correlation("price_usd", "volume_24h").alias("correlation"),
+        F.count(volume).alias("pair_count"),
+        shared_digits=6,
+    ).select(*keys, "pair_count", "correlation")

@@ -15,14 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.skew import broadcast_per_chunk, chunk_rows, sample_chunks
+from tickloom.operators.skew import (
+    ONLY_GROUP,
+    as_one_group,
+    broadcast_per_chunk,
+    chunk_rows,
+    sample_chunks,
+)
 
 # A row's chunk, rising along the order of its group, and whether that group was cut at all.
 CHUNK = "_chunk"
 IS_HOT = "_is_hot"
 
-_ONLY_GROUP = "_only_group"
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -70,14 +74,15 @@ def _cut_hot_groups(
         return None
     most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
     cuts = F.broadcast(rows.sparkSession.createDataFrame(fixed, cuts.schema))
-    rows = rows.join(cuts, list(keys), "left")
-    rows = rows.withColumns({IS_HOT: F.col("_cuts").isNotNull(), CHUNK: F.lit(0)})
+    searching = rows.join(cuts, list(keys), "left").withColumn("_passed", F.lit(0))
     # A binary search, one bit per step, for the number of cuts at or before the row.
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(CHUNK) + 2**bit
-        is_past = F.get("_cuts", further - 1) <= position
-        rows = rows.withColumn(CHUNK, F.when(is_past, further).otherwise(F.col(CHUNK)))
-    return rows.drop("_cuts")
+        further = F.col("_passed") + 2**bit
+        passed = F.when(F.get("_cuts", further - 1) <= position, further).otherwise(F.col("_passed"))
+        searching = searching.withColumn("_passed", passed)
+    # No filter is pushed through an explode. Pushed into the search, it would triple at each step.
+    chunk = F.explode(F.array("_passed")).alias(CHUNK)
+    return searching.select(*rows.columns, F.col("_cuts").isNotNull().alias(IS_HOT), chunk)
 
 
 @dataclass(frozen=True)
@@ -104,9 +109,7 @@ class OrderedRows:
     ) -> OrderedRows:
         """Find and cut the hot groups. Passing ``row_count`` saves counting the rows."""
         if not keys:
-            # Spark would fold a literal key away and turn the joins on it into nested loops.
-            rows = rows.withColumn(_ONLY_GROUP, F.hash(order[0]) * 0)
-            keys = [_ONLY_GROUP]
+            rows, keys = as_one_group(rows), [ONLY_GROUP]
         row_count = rows.count() if row_count is None else row_count
         size = chunk_rows(rows.sparkSession, row_count)
         return cls._cut(rows, rows if row_count >= 2 * size else None, keys, order, size)
@@ -137,7 +140,7 @@ class OrderedRows:
 
     def frame(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.rows.drop(CHUNK, IS_HOT, _ONLY_GROUP)
+        return self.rows.drop(CHUNK, IS_HOT, ONLY_GROUP)
 
     def with_columns(self, **columns: Column) -> OrderedRows:
         return replace(self, rows=self.rows.withColumns(columns))
@@ -235,4 +238,4 @@ def _combine(
         name: combine(F.col(name), F.col("_carried")[name]).cast(types[name])
         for name, combine in combiners.items()
     }
-    return rows.join(carried, list(keys), "left").withColumns(combined).drop("_carried")
+    return rows.join(carried, list(keys), "left").withColumns(combined).select(*rows.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, date_of, epoch_seconds, midnight, moment
 from tickloom.functions.decimals import fine_mean_price, mean_value
+from tickloom.operators.spread import aggregate_spread, deviation
 from tickloom.operators.ticks import price_date, priced_tick, trailing, with_changes
 from tickloom.schemas import SERIES
 
@@ -24,12 +25,6 @@ def _mean(price: Column | str) -> Column:
     return fine_mean_price(F.sum(price), F.count(price))
 
 
-def price_deviation() -> Column:
-    """The population standard deviation of a group's prices; exactly 0 if they are all equal."""
-    is_flat = F.min("price_usd") == F.max("price_usd")
-    return F.when(is_flat, 0.0).otherwise(F.stddev_pop("price_usd"))
-
-
 def price_series(
     ticks: DataFrame,
     now: datetime,
@@ -135,10 +130,13 @@ def daily_volatility(
     ticks: DataFrame, now: datetime, days: int = 30, keys: Sequence[str] = SERIES
 ) -> DataFrame:
     """Each date's population standard deviation and mean of the prices themselves."""
-    return (
-        trailing(ticks, now, days)
-        .groupBy(*keys, price_date())
-        .agg(price_deviation().alias("volatility"), _mean("price_usd").alias("avg_price"))
+    return aggregate_spread(
+        trailing(ticks, now, days).select("id", *keys, price_date(), "price_usd"),
+        [*keys, "price_date"],
+        ["price_usd"],
+        deviation("price_usd").alias("volatility"),
+        _mean("price_usd").alias("avg_price"),
+        shared_digits=9,
     )
 
 

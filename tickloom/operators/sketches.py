@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, date_of, slot_of, whole_seconds
 from tickloom.functions.decimals import PRICE
+from tickloom.operators.ordered import OrderedRows, total
 from tickloom.operators.skew import lookup_join
 from tickloom.operators.ticks import price_date
 from tickloom.session import materialize
@@ -25,32 +26,36 @@ def _estimates(value: Column, quantiles: Mapping[str, float], rank_error: float)
     return [sketch[index].alias(name) for index, name in enumerate(quantiles)]
 
 
+def _exact_price_quantiles(ticks: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    ranked = (
+        OrderedRows.of(ticks, ["symbol"], ["price_usd", "id"]).through(rank=total(F.lit(1))).frame()
+    )
+    share, price = F.col("rank") / F.col("tick_count"), F.col("price_usd")
+    return ranked.groupBy("symbol", "tick_count").agg(
+        *(F.min(F.when(share >= level, price)).alias(name) for name, level in quantiles.items())
+    )
+
+
 def price_quantiles(
     ticks: DataFrame, quantiles: Mapping[str, float] = PRICE_QUANTILES, rank_error: float = 0.002
 ) -> DataFrame:
-    """Each symbol's tick count and estimated price quantiles, each a price that it really had."""
-    price = F.col("price_usd")
+    """Each symbol's tick count and estimated price quantiles, each a price that it really had.
+
+    The sketch holds doubles, so the rare symbols with prices too long for those are sorted instead.
+    """
     estimates = materialize(
         ticks.groupBy("symbol").agg(
             F.count("*").alias("tick_count"),
-            *_estimates(price.cast("double"), quantiles, rank_error),
+            *_estimates(F.col("price_usd").cast("double"), quantiles, rank_error),
         )
     )
-    # The sketch holds doubles, so the last digits of very large prices are looked up again.
-    large = ticks.where((price >= _EXACT_AS_DOUBLE) | (price <= -_EXACT_AS_DOUBLE))
-    looked_up = F.struct(
-        *(F.min(F.when(price.cast("double") == F.col(q), price)).alias(q) for q in quantiles)
-    )
-    exact = (
-        lookup_join(large.select("id", "symbol", price), estimates, ["symbol"])
-        .groupBy("symbol")
-        .agg(looked_up.alias("exact"))
-    )
-    return estimates.join(exact, "symbol", "left").select(
-        "symbol",
-        "tick_count",
-        *(F.coalesce(f"exact.{q}", F.col(q).try_cast(PRICE)).alias(q) for q in quantiles),
-    )
+    is_too_long = F.array_max(F.array(*map(F.abs, quantiles))) >= _EXACT_AS_DOUBLE
+    result = estimates.where(~is_too_long).withColumns({q: F.col(q).cast(PRICE) for q in quantiles})
+    costly = estimates.where(is_too_long).select("symbol", "tick_count")
+    if costly.isEmpty():
+        return result
+    their_ticks = lookup_join(ticks.select("id", "symbol", "price_usd"), costly, ["symbol"])
+    return result.unionByName(_exact_price_quantiles(their_ticks, quantiles))
 
 
 def arrival_delays(

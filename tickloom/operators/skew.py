@@ -20,6 +20,8 @@ BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
 # No input has more chunks than this, which bounds every table with one row per hot chunk.
 MAX_CHUNKS = 500_000
 
+ONLY_GROUP = "_only_group"
+
 _MIN_CHUNK_ROWS = 20_000
 _MAX_CHUNK_ROWS = 2_000_000
 _CHUNKS_PER_PARTITION = 4
@@ -40,6 +42,12 @@ def chunk_rows(spark: SparkSession, row_count: int) -> int:
     return max(wanted, row_count // MAX_CHUNKS + 1)
 
 
+def as_one_group(rows: DataFrame) -> DataFrame:
+    """Add the key ``ONLY_GROUP``, equal on all rows, to a table that is a single series."""
+    # Spark would fold a literal key away and turn the joins on it into nested loops.
+    return rows.withColumn(ONLY_GROUP, F.hash(rows.columns[0]) * 0)
+
+
 def broadcast_per_chunk(rows: DataFrame) -> DataFrame:
     """Compute a table with at most one narrow row per hot chunk now, for joining by broadcast."""
     return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
@@ -83,6 +91,8 @@ def lookup_join(
     The lookup is measured first, so it should be a stored or materialized table. It is broadcast
     if it is small enough; otherwise both sides are shuffled with the hot keys salted.
     """
+    if not keys:
+        return lookup_join(*map(as_one_group, (rows, lookup)), [ONLY_GROUP], how).drop(ONLY_GROUP)
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     if _bytes_in_memory(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from datetime import date, datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.models import direction, failures, hourly_patterns, regimes, volatility
 from tickloom.models.exchange_bias import fit_exchange_bias
-from tickloom.models.linear import LinearModel, load_json, save_json
+from tickloom.models.linear import LinearModel
+from tickloom.models.training import save_json
 from tickloom.models.trend import fit_trends
 from tickloom.operators import similarity
 from tickloom.queries.common import AS_OF, FIRST_TEST_DATE
 from tickloom.session import materialize, new_folder
 from tickloom.sources.datasets import read_table
 
+Model = TypeVar("Model", LinearModel, regimes.RegimeModel)
+
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_ticks")
 
 
-def _saved(spark: SparkSession, model: LinearModel, folder: str | None) -> LinearModel:
+def _saved(spark: SparkSession, model: Model, folder: str | None) -> Model:
     folder = folder or new_folder(spark, "model")
     model.save(spark, folder)
-    return LinearModel.load(spark, folder)
+    return type(model).load(spark, folder)
 
 
 def price_trend_fit(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -93,6 +96,5 @@ def volatility_regimes(
 ) -> DataFrame:
     """Each symbol's history split into calm and turbulent periods."""
     activity = materialize(regimes.daily_activity(_ticks(spark, data_dir)))
-    folder = model_dir or new_folder(spark, "model")
-    save_json(spark, folder, asdict(regimes.train_regimes(activity)))
-    return regimes.regime_periods(regimes.RegimeModel(**load_json(spark, folder)), activity)
+    model = _saved(spark, regimes.train_regimes(activity), model_dir)
+    return regimes.regime_periods(model, activity)

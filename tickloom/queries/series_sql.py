@@ -140,7 +140,9 @@ MAX_DRAWDOWNS = f"""
     troughs AS (
         FROM ticks WHERE price_usd < peak
         QUALIFY row_number() OVER (
-            PARTITION BY symbol ORDER BY {units("price_usd")} / {units("peak")}, place) = 1),
+            PARTITION BY symbol
+            ORDER BY {units("price_usd")} / {units("peak")},
+                {units("price_usd - peak")} / {units("peak")}, place) = 1),
     falls AS (
         SELECT symbol, -{percent("d.peak", "d.price_usd")} AS depth,
             min(t.tick_time) FILTER (t.price_usd = d.peak) AS peak_time, d.peak AS peak_price,
@@ -155,8 +157,11 @@ PRICE_VOLUME_CORRELATIONS = """
     SELECT symbol, count(volume_24h) AS pair_count,
         CASE WHEN count(DISTINCT volume_24h) > 1
               AND count(DISTINCT price_usd) FILTER (volume_24h IS NOT NULL) > 1
-             THEN corr(price_usd, volume_24h) END AS correlation
-    FROM price_ticks GROUP BY symbol"""
+             THEN corr(price_usd - least_price, volume_24h - least_volume) END AS correlation
+    FROM (SELECT *, min(price_usd) FILTER (volume_24h IS NOT NULL) OVER series AS least_price,
+              min(volume_24h::HUGEINT) OVER series AS least_volume
+          FROM price_ticks WINDOW series AS (PARTITION BY symbol))
+    GROUP BY symbol"""
 
 TOP_MOVERS = f"""
     SELECT price_date, CASE WHEN price_change_percent > 0 THEN 'gain' ELSE 'loss' END AS direction,

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import maintenance, setup
 from tickloom.queries.common import trial_store
-from tickloom.schemas import EXCHANGE_PRICES, STORE_TABLES
-from tickloom.sources.datasets import read_table
+from tickloom.schemas import STORE_TABLES
+from tickloom.sources.datasets import checked_tables, read_table
 
 LAST_CLEANUP = datetime(2024, 3, 10, 2)
 
@@ -40,8 +40,7 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
     ``exchange_prices`` starts empty, because the dataset's feed has yet to be checked.
     """
     store = trial_store(spark, data_dir)
-    names = [spec.name for spec in STORE_TABLES if spec is not EXCHANGE_PRICES]
-    setup.create_store(store, {name: read_table(spark, data_dir, name) for name in names})
+    setup.create_store(store, checked_tables(spark, data_dir))
     return setup.inventory(store)
 
 

@@ -3,29 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tickloom.schemas import DATASET_TABLES, ddl
+from tickloom.schemas import DATASET_TABLES, EXCHANGE_PRICES, STORE_TABLES, ddl
+from tickloom.sources.files import require_input
 
 # A backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder that holds rows of the table ``name``, with its declared schema."""
+    require_input(spark, path, name)
+    return spark.read.schema(ddl(DATASET_TABLES[name])).parquet(path).select(*DATASET_TABLES[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a dataset, with its declared schema."""
-    return spark.read.schema(ddl(DATASET_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """One table of a dataset."""
+    return read_files(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def checked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables of a dataset that a store can take as they are: all but the raw exchange feed."""
+    names = (spec.name for spec in STORE_TABLES if spec is not EXCHANGE_PRICES)
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that bounds its batches and never takes a file for too old."""
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files arriving in ``folder``, as a stream of rows of the table ``name``."""
-    reader = spark.readStream.schema(ddl(DATASET_TABLES[name]))
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    reader = file_stream_reader(spark, files_per_batch)
+    return reader.schema(ddl(DATASET_TABLES[name])).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import COLLECTOR_ZONE, HOUR, epoch_seconds, from_epoch_seconds
 from tickloom.functions.text import from_folder_name, to_folder_name
 from tickloom.sources.files import publish_folder, require_input
+from tickloom.sources.symbol_files import read_symbol_files
 
 
 def save_newest_pages(snapshots: DataFrame, folder: str, zone: tzinfo = COLLECTOR_ZONE) -> None:
@@ -34,18 +35,17 @@ def read_pages(
 ) -> DataFrame:
     """The page files in ``folder``, one row per file, shaped like ``page_snapshots``.
 
+    A page was fetched at the time in its path, or else when its file was last modified.
     ``source_url`` is the file's address, and the pages of one clock hour form one run.
     """
     require_input(spark, folder, "saved pages")
-    reader = spark.readStream if streaming else spark.read
-    files = reader.schema("value string, symbol string, fetched bigint").text(
-        folder, wholetext=True
-    )
-    return files.select(
-        F.xxhash64("symbol", "fetched").alias("snapshot_id"),
+    in_path = from_folder_name(F.col("path"), "fetched").try_cast("long")
+    files = read_symbol_files(spark, folder, streaming)
+    return files.withColumn("fetched", F.coalesce(in_path, F.unix_seconds("modified"))).select(
+        F.xxhash64("path", "fetched").alias("snapshot_id"),
         F.floor(F.col("fetched") / HOUR).alias("run_id"),
-        from_folder_name(F.col("symbol")).alias("symbol"),
-        F.col("_metadata.file_path").alias("source_url"),
+        "symbol",
+        F.col("path").alias("source_url"),
         from_epoch_seconds("fetched", zone).alias("fetched_at"),
-        F.regexp_replace("value", r"\n\z", "").alias("html"),
+        F.col("text").alias("html"),
     )

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, floor_time, from_epoch_seconds
-from tickloom.functions.text import from_folder_name, plain_text, to_folder_name
+from tickloom.functions.text import plain_text, to_folder_name
 from tickloom.schemas import QUOTE_COLUMNS, QUOTE_LINES
 from tickloom.sources.extracts import read_extract, write_extract
 from tickloom.sources.files import publish_folder, require_input
+from tickloom.sources.symbol_files import read_symbol_files
 
 # Line numbers come from reading a file whole, so files stay around 15 MB.
 LINES_PER_FILE = 200_000
@@ -45,15 +46,13 @@ def read_staging_files(
     keeps its id and one that is sent again gets another.
     """
     require_input(spark, folder, "staging files")
-    reader = spark.readStream if streaming else spark.read
-    files = reader.schema("value string, symbol string").text(folder, wholetext=True)
-    modified = F.col("_metadata.file_modification_time")
-    lines = files.where(F.col("value") != "").select(
-        F.xxhash64("_metadata.file_path", modified).alias("file_id"),
-        from_folder_name(F.col("symbol")).alias("symbol"),
-        from_epoch_seconds(F.unix_seconds(modified), zone).alias("received_at"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("at", "raw_line"),
+    lines = read_symbol_files(spark, folder, streaming).select(
+        F.xxhash64("path", "modified").alias("file_id"),
+        "symbol",
+        from_epoch_seconds(F.unix_seconds("modified"), zone).alias("received_at"),
+        F.split("text", "\n").alias("lines"),
     )
+    lines = lines.select("*", F.posexplode("lines").alias("at", "raw_line"))
     return lines.withColumn("line_no", F.col("at").cast("long") + 1).select(*QUOTE_LINES)
 
 

@@ -1,4 +1,4 @@
-"""The price store: a folder of tables, extracts, models and stream checkpoints."""
+"""The price store: a folder of tables, extracts, staging files and stream checkpoints."""
 
 from __future__ import annotations
 
@@ -48,8 +48,5 @@ class Store:
     def staging_path(self, name: str) -> str:
         return f"{self.root}/staging/{name}"
 
-    def model_path(self, name: str) -> str:
-        return f"{self.root}/models/{name}"
-
     def checkpoint_path(self, stream: str) -> str:
         return f"{self.root}/_checkpoints/{stream}"
