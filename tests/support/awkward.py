@@ -65,9 +65,13 @@ NUMBER_TEXTS = (
 )
 
 
+def _edge_time(rng):
+    return rng.choice(_EDGES) + timedelta(seconds=rng.choice(_NEAR))
+
+
 def _time(rng):
     if rng.random() < 0.4:
-        return rng.choice(_EDGES) + timedelta(seconds=rng.choice(_NEAR))
+        return _edge_time(rng)
     return _FIRST_DAY + timedelta(hours=rng.randrange(50 * 24), seconds=rng.choice((0, 3, 1799)))
 
 
@@ -120,8 +124,13 @@ def _summaries(rng):
     days = sorted({(_symbol(rng), _time(rng).date()) for _ in range(300)})
     days += [("GONE", _EDGES[10].date()), ("GONE", datetime(2024, 3, 13).date())]
     rows = [
-        (3 * n - 20, *day, *(_price(rng) for _ in range(5)), _maybe(rng, 9), _maybe(rng, Decimal(0)))
-        + (_maybe(rng, Decimal("-1.25")), _maybe(rng, _time(rng)))
+        (
+            3 * n - 20,
+            *day,
+            *(_price(rng) for _ in range(5)),
+            *(_maybe(rng, value) for value in (9, Decimal(0), Decimal("-1.25"))),
+            _maybe(rng, _time(rng)),
+        )
         for n, day in enumerate(days)
     ]
     return [*rows, (2000, "SINGLE", _EDGES[6].date(), *[Decimal(3)] * 5)]
@@ -201,6 +210,13 @@ def _page(rng):
     return "".join(rng.sample(parts, rng.randrange(len(parts))))
 
 
+def _pages(rng):
+    return [
+        (n, rng.randrange(150), _symbol(rng), None, _edge_time(rng), _maybe(rng, _page(rng), 0.1))
+        for n in rng.sample(range(2000), 500)
+    ]
+
+
 def _line(rng):
     bad_times = (
         *("2023-02-29 10:00:00", "2024-03-01 24:00:00", "2024-03-01 10:00:60", "2024-3-1 1:00:00"),
@@ -215,6 +231,10 @@ def _line(rng):
     return _maybe(rng, line + rng.choice(("", "", "", "\r", "\r\r")), 0.03)
 
 
+def _lines(rng):
+    return [(n // 7, n % 7 * 2 + 1, _symbol(rng), _time(rng), _line(rng)) for n in range(600)]
+
+
 def _imports(rng):
     rules = [
         (
@@ -249,12 +269,8 @@ def awkward_tables(seed=1):
         "collection_logs": _logs(rng),
         "exchanges": _exchanges(),
         "exchange_prices": _feed(rng),
-        "page_snapshots": [
-            (n, rng.randrange(150), _symbol(rng), None)
-            + (rng.choice(_EDGES) + timedelta(seconds=rng.choice(_NEAR)), _maybe(rng, _page(rng), 0.1))
-            for n in rng.sample(range(2000), 500)
-        ],
-        "quote_lines": [(n // 7, n % 7 * 2 + 1, _symbol(rng), _time(rng), _line(rng)) for n in range(600)],
+        "page_snapshots": _pages(rng),
+        "quote_lines": _lines(rng),
         "alert_imports": _imports(rng),
         "exchange_updates": _updates(rng),
     }

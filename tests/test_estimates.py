@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -25,7 +24,8 @@ from tickloom.sources.datasets import read_table
 def clustered_ticks():
     """Sectors of symbols that move together, a long chain of near neighbours, and loners."""
     rng = np.random.default_rng(1)
-    returns = [sector + rng.normal(0, 0.4, 40) for sector in rng.normal(size=(8, 40)) for _ in range(25)]
+    sectors = rng.normal(size=(8, 40))
+    returns = [sector + rng.normal(0, 0.4, 40) for sector in sectors for _ in range(25)]
     link = rng.normal(size=40)
     for _ in range(40):
         link = 0.9 * link + 0.44 * rng.normal(size=40)
@@ -69,8 +69,8 @@ def test_arrival_delays_are_real_delays_of_about_the_right_rank(spark, data_dir)
     dates = defaultdict(list)
     for row in table_rows(data_dir, "price_ticks"):
         if row["created_at"]:
-            delay = row["created_at"].replace(microsecond=0) - row["tick_time"].replace(microsecond=0)
-            dates[row["tick_time"].date()].append(delay.total_seconds())
+            seen, stored = (row[c].replace(microsecond=0) for c in ("tick_time", "created_at"))
+            dates[seen.date()].append((stored - seen).total_seconds())
     for day, count, *found, longest in rows_of(estimates.approx_arrival_delay(spark, data_dir)):
         delays = dates.pop(day)
         assert (count, longest) == (len(delays), max(delays))
@@ -187,7 +187,7 @@ def test_groups_are_those_of_a_complete_search(spark, data_dir):
 
 
 def test_many_copies_of_one_series_form_one_group(spark, tmp_path):
-    prices = [Decimal(price) for price in (5, 6, 4, 7, 7, 3)]
-    ticks = [tick(n * 9 + d, at(d), p, f"S{n:03}") for n in range(400) for d, p in enumerate(prices)]
+    closes = list(enumerate([5, 6, 4, 7, 7, 3]))
+    ticks = [tick(n * 9 + d, at(d), p, f"S{n:03}") for n in range(400) for d, p in closes]
     groups = models.comovement_groups(spark, write_dataset(tmp_path, {"price_ticks": ticks}))
     assert rows_of(groups, "group_symbol", "group_size") == [("S000", 400)] * 400

@@ -48,13 +48,15 @@ def test_epoch_seconds_follow_the_given_zone(spark, zone):
     times = [datetime(2024, 3, 10, 2, 30, 5), datetime(2024, 7, 1)]
     epochs = [int(time.replace(tzinfo=zone).timestamp()) for time in times]
     rows = frame(spark, {"time": "timestamp_ntz", "epoch": "bigint"}, zip(times, epochs))
-    converted = rows.select(clock.from_epoch_seconds("epoch", zone), clock.epoch_seconds("time", zone))
+    converted = rows.select(
+        clock.from_epoch_seconds("epoch", zone), clock.epoch_seconds("time", zone)
+    )
     assert rows_of(converted) == rows_of(rows)
 
 
 def test_a_mean_is_rounded_only_once(session):
-    just_under_half, exactly_half = (Decimal("0.0005"), 100_001), (Decimal("-0.0005"), 100_000)
-    means = evaluate(session, decimals.mean_price, [PRICE, "bigint"], [just_under_half, exactly_half])
+    under_half, exactly_half = (Decimal("0.0005"), 100_001), (Decimal("-0.0005"), 100_000)
+    means = evaluate(session, decimals.mean_price, [PRICE, "bigint"], [under_half, exactly_half])
     assert means == [0, Decimal("-0.00000001")]
 
 
@@ -135,7 +137,8 @@ def test_first_at_least_agrees_with_a_scan(values, target):
     starts = np.arange(len(values) + 1)
     found = arrays.first_at_least(np.array(values), starts, np.full(len(starts), target))
     padded = [*values, target]
-    assert list(found) == [next(i for i in starts[start:] if padded[i] >= target) for start in starts]
+    scanned = [next(i for i in starts[start:] if padded[i] >= target) for start in starts]
+    assert list(found) == scanned
 
 
 @examples

@@ -85,7 +85,8 @@ def test_the_default_ad_hoc_query_accounts_for_every_stored_bar(spark, small_dir
 def test_collection_stages_appends_quarantines_and_audits(spark, store):
     store = store_with(store, price_ticks=[tick(40, at(), 9)])
     pages = frame(spark, "page_snapshots", PAGES)
-    assert sorted(rows_of(collection.collect(store, pages), "id", "snapshot_id")) == [(41, 1), (42, 2)]
+    appended = collection.collect(store, pages)
+    assert sorted(rows_of(appended, "id", "snapshot_id")) == [(41, 1), (42, 2)]
     (staged,) = Path(store.root).glob("staging/*/symbol=A")
     assert text_lines(staged) == ["2024-03-09 00:00:01,1.50000000,,,20"] * 2
     ticks = store.read(schemas.PRICE_TICKS).selectExpr("id", "created_at IS NOT NULL")
@@ -98,6 +99,7 @@ def test_collection_stages_appends_quarantines_and_audits(spark, store):
     files = data_files(store.root)
     assert collection.collect(store, pages).isEmpty()
     assert data_files(store.root) == files
+    assert list(Path(store.root).glob("staging/*/symbol=A")) == [staged]
 
 
 def test_the_schedule_resumes_with_more_pages_than_it_stopped_with(spark, store):
@@ -152,7 +154,8 @@ def test_the_daily_job_summarises_today_by_default(store):
     ((day,),) = rows_of(summaries.run_summary_action(store)["bars"], "price_date")
     assert day in (today.date(), wall_clock_now().date())
     assert store.read(schemas.DAILY_SUMMARIES).count() == 1
-    assert [line.split("\t") for line in text_lines(store.extract_path(f"daily_summary_{day}"))] == [
+    lines = text_lines(store.extract_path(f"daily_summary_{day}"))
+    assert [line.split("\t") for line in lines] == [
         ["symbol", "price_date", *(name for name in schemas.BAR_COLUMNS if name != "total_volume")],
         ["A", str(day), *["0.00000000"] * 5, "0.0000", "NULL"],
     ]
@@ -161,7 +164,8 @@ def test_the_daily_job_summarises_today_by_default(store):
 def test_the_daily_job_leaves_other_dates_and_symbols_alone(spark, small_dir):
     store = trial_store(spark, small_dir, "price_ticks", "daily_summaries")
     assert_second_run_changes_nothing(store, lambda: summaries.summarize_day(store, AS_OF.date()))
-    before, after = read_table(spark, small_dir, "daily_summaries"), store.read(schemas.DAILY_SUMMARIES)
+    before = read_table(spark, small_dir, "daily_summaries")
+    after = store.read(schemas.DAILY_SUMMARIES)
     other_dates = f"price_date != '{AS_OF.date()}'"
     assert_same_rows(rows_of(after.where(other_dates)), rows_of(before.where(other_dates)))
     assert after.select("id").distinct().count() == after.count() > before.count()

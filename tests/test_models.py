@@ -38,7 +38,8 @@ def as_pandas(result):
 @pytest.fixture(scope="module")
 def odd_results(request, spark, awkward_dir, empty_dir):
     def run(query):
-        runs = ((spark, awkward_dir), (session_with(spark, CROWDED), awkward_dir), (spark, empty_dir))
+        crowded = session_with(spark, CROWDED)
+        runs = ((spark, awkward_dir), (crowded, awkward_dir), (spark, empty_dir))
         return [records_of(query(session, folder)) for session, folder in runs]
 
     return run_ahead(request, run)
@@ -64,7 +65,8 @@ def test_volatility_forecasts_beat_the_plain_guesses(spark, medium_dir, tmp_path
 
     examples = volatility.volatility_examples(read_table(spark, medium_dir, "price_ticks"))
     rescored = volatility.forecast_volatility(LinearModel.load(spark, folder), examples)
-    assert_same_rows(rows_of(rescored.where("price_date >= '2024-03-01'").dropna()), rows_of(result))
+    held_out = rescored.where("price_date >= '2024-03-01'").dropna()
+    assert_same_rows(rows_of(held_out), rows_of(result))
     assert not rescored.where("price_date = '2024-03-15'").isEmpty()
 
 
@@ -151,7 +153,7 @@ def test_clusters_are_stable_around_their_saved_mean_profiles(spark, medium_dir,
     folder = str(tmp_path / "model")
     rows = rows_of(models.hourly_pattern_clusters(spark, medium_dir, folder))
     assert sorted(symbol for symbol, _, _ in rows) == sorted(profiles)
-    means = [np.mean([profiles[s] for s, n, _ in rows if n == wanted], axis=0) for wanted in range(4)]
+    means = [np.mean([profiles[s] for s, n, _ in rows if n == k], axis=0) for k in range(4)]
     assert np.allclose(list(load_json(spark, folder)["mean_profiles"].values()), means)
     for symbol, cluster, distance in rows:
         distances = np.linalg.norm(profiles[symbol] - means, axis=1)
@@ -202,7 +204,8 @@ def least_squares_biases(feed, exchanges):
 def test_exchange_biases_are_the_least_squares_solution(request, spark, dataset):
     folder = request.getfixturevalue(dataset)
     tables = table_rows(folder, "exchange_prices"), table_rows(folder, "exchanges")
-    assert_same_rows(rows_of(models.exchange_bias_fit(spark, folder)), least_squares_biases(*tables))
+    fitted = models.exchange_bias_fit(spark, folder)
+    assert_same_rows(rows_of(fitted), least_squares_biases(*tables))
 
 
 @pytest.mark.parametrize("max_direct", [100, 0], ids=["direct", "stepwise"])

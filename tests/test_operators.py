@@ -52,7 +52,7 @@ def test_a_tie_in_time_goes_to_the_greater_id_but_the_view_keeps_both(spark):
 
 
 def test_changes_cross_gaps_and_skip_a_zero_price(spark):
-    rows = [*hourly([100, 110]), *(tick(3 + n, at(days=3 + n), p) for n, p in enumerate([99, 0, 5]))]
+    rows = [*hourly([100, 110]), *(tick(n, at(days=n), p) for n, p in enumerate([99, 0, 5], 3))]
     changes = ticks.with_changes(tick_frame(spark, rows)).orderBy("id")
     assert rows_of(changes, "price_change") == [(None,), (10,), (-10,), (-100,), (None,)]
 

@@ -29,6 +29,7 @@ from tickloom.queries import (
 
 EXPECTED = {
     store.init_store: store_sql.STORE_INVENTORY,
+    store.adhoc_sql_extract: store_sql.DAILY_OVERVIEW,
     store.latest_price_view: store_sql.LAST_TICKS_OF_DAY,
     store.price_trends_view: store_sql.PRICE_TRENDS,
     store.purge_old_logs: store_sql.PURGED_LOG_COUNTS,
@@ -56,6 +57,7 @@ EXPECTED = {
     reports.report_price_3d: reports_sql.PRICES_OF_3_DAYS,
     reports.report_price_7d: reports_sql.PRICES_OF_7_DAYS,
     reports.report_daily_candles: reports_sql.DAILY_CANDLES,
+    reports.report_legacy_candles: reports_sql.LEGACY_CANDLES,
     reports.report_price_time_scatter: reports_sql.PRICE_TIME_SCATTER,
     reports.report_daily_avg_change: reports_sql.DAILY_AVG_CHANGE,
     reports.report_daily_high_low: reports_sql.DAILY_HIGH_LOW,

@@ -43,7 +43,8 @@ def replayed(ticks, percent=5):
             if abs(price - anchor) * 100 >= anchor * percent:
                 count += 1
                 kind = "ABOVE" if price > anchor else "BELOW"
-                fired.append((row["id"], row["symbol"], row["tick_time"], price, kind, anchor, count))
+                firing = row["id"], row["symbol"], row["tick_time"], price
+                fired.append((*firing, kind, anchor, count))
                 anchor = price
     return fired
 
@@ -59,7 +60,8 @@ def clipped(ticks):
             mean = sum(kept) / len(kept)
             variance = sum((price - mean) ** 2 for price in kept) / len(kept)
             kept, before = [price for price in kept if (price - mean) ** 2 <= 9 * variance], kept
-        results.append((*day, len(kept), len(prices) - len(kept), float(mean), max(kept), min(kept)))
+        dropped = len(prices) - len(kept)
+        results.append((*day, len(kept), dropped, float(mean), max(kept), min(kept)))
     return results
 
 

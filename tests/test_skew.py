@@ -67,7 +67,8 @@ def test_a_third_of_all_rows_at_one_instant_is_cut_by_default(spark):
     rows = spark.range(300_000).withColumns(
         {"key": F.when(is_hot, -1).otherwise(F.col("id") % 100), "time": F.lit(0)}
     )
-    chunks = rows_of(OrderedRows.of(rows, ["key"], ["time", "id"]).rows.groupBy("key", CHUNK).count())
+    ordered = OrderedRows.of(rows, ["key"], ["time", "id"])
+    chunks = rows_of(ordered.rows.groupBy("key", CHUNK).count())
     assert max(count for _, _, count in chunks) < 40_000
     assert all(chunk == 0 for key, chunk, _ in chunks if key != -1)
 
@@ -93,7 +94,8 @@ def test_lookup_join_equals_a_plain_join(either_session, how):
 @pytest.mark.parametrize("edges_per_task", [1000, 20])
 def test_components_follow_long_chains_and_stars(spark, edges_per_task):
     chain, star = [(n, n + 1) for n in range(25)], [(100, n) for n in range(101, 115)]
-    edges = frame(spark, {"left": "int", "right": "int"}, [*chain, *star, (7, 7), (99, 99), (61, 60)])
+    loops, pair = [(7, 7), (99, 99)], [(61, 60)]
+    edges = frame(spark, {"left": "int", "right": "int"}, chain + star + loops + pair)
     components = {}
     for node, component in rows_of(connected_components(edges, edges_per_task)):
         components.setdefault(component, []).append(node)

@@ -26,7 +26,7 @@ from tickloom.streaming import alerts, bursts, divergence, ingest, jumps, slidin
 
 
 class Job(NamedTuple):
-    """A stream, where its result lies, the SQL for that result, and its streamed and fixed tables."""
+    """A stream, where its result lies, the SQL for that, and its streamed and fixed tables."""
 
     start: Callable
     result: schemas.TableSpec | Callable
@@ -142,7 +142,8 @@ def results(request, narrow, tmp_path_factory):
     tables = awkward_tables()
     since = datetime(2024, 2, 27)
     tables["price_ticks"] = [row for row in tables["price_ticks"] if row["tick_time"] >= since]
-    tables["exchange_prices"] = [row for row in tables["exchange_prices"] if (row[3] or since) >= since]
+    feed = tables["exchange_prices"]
+    tables["exchange_prices"] = [quote for quote in feed if (quote[3] or since) >= since]
     root = tmp_path_factory.mktemp("streams")
     data_dir = write_dataset(root / "data", tables)
 
@@ -185,8 +186,9 @@ def test_a_date_is_written_when_it_closes_and_never_again(inbox, forget_after_da
         return sorted(rows_of(inbox.store.read(schemas.DAILY_SUMMARIES), "closing_price"))
 
     assert closes_after(tick(1, at(hours=9), 1), tick(2, at(0, 23, 54, 59), 2)) == []
-    assert closes_after(tick(3, at(0, 23, 55), 3), tick(4, at(days=1), 4)) == [(2,)]
+    assert closes_after(tick(3, at(0, 23, 55), 3)) == [(2,)]
     files = data_files(f"{inbox.store.root}/daily_summaries")
+    assert closes_after(tick(4, at(days=1), 4)) == [(2,)]
     assert closes_after(tick(5, at(0, 23, 54, 59), 5, created_at=at(1, 1))) == [(2,)]
     assert data_files(f"{inbox.store.root}/daily_summaries") == files
     assert sorted(rows_of(flushed_bars(inbox.store), "closing_price")) == [(2,), (4,)]

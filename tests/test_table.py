@@ -43,6 +43,10 @@ def notes(spark, by_day):
     return frame(spark, {"id": "bigint", "noted_on": "date", "note": "string"}, rows)
 
 
+def days(*numbers):
+    return [date(2024, 1, number) for number in numbers]
+
+
 def contents(table):
     return sorted((day.day, note) for day, note in rows_of(table.read(), "noted_on", "note"))
 
@@ -53,7 +57,7 @@ WRITES = {
         [(1, "added"), (1, "old"), (2, "old"), (3, "old"), (4, "added")],
     ),
     "replace": (
-        lambda table: table.replace(notes(table.spark, {2: "new"}), ["2024-01-01", "2024-01-02"]),
+        lambda table: table.replace(notes(table.spark, {2: "new"}), days(1, 2)),
         [(2, "new"), (3, "old")],
     ),
 }
@@ -95,7 +99,7 @@ def test_a_table_is_plain_partitioned_parquet_and_loses_no_file(spark, store):
     table = store.open(NOTES)
     table.append(notes(spark, {1: "a", 2: "b"}))
     written = {path.name for path in data_files(store.root)}
-    table.replace(notes(spark, {2: "c"}), ["2024-01-02"])
+    table.replace(notes(spark, {2: "c"}), days(2))
     assert rows_of(spark.read.parquet(table.path).where("day = '2024-01-02'"), "note") == [("c",)]
     assert len(store.read(NOTES, first=date(2024, 1, 2)).inputFiles()) == 1
     assert written < {path.name for path in data_files(store.root)}
@@ -109,6 +113,14 @@ def test_a_null_in_a_required_column_fails_the_whole_write(spark, store):
     assert store.open(NOTES).read().isEmpty()
 
 
+def test_the_slower_of_two_writers_is_refused(spark, store):
+    slower, faster = store.open(NOTES), store.open(NOTES)
+    faster.append(notes(spark, {1: "first"}))
+    with pytest.raises(RuntimeError, match="another job"):
+        slower.append(notes(spark, {1: "second"}))
+    assert contents(store.open(NOTES)) == [(1, "first")]
+
+
 def test_a_foreign_folder_or_another_schema_is_refused(store):
     store.open(NOTES)
     with pytest.raises(ValueError, match="another schema"):

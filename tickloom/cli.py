@@ -7,12 +7,14 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import alerts, collection, exchanges, maintenance, reports, setup, summaries
 from tickloom.queries.catalog import all_queries
 from tickloom.session import get_spark
 from tickloom.sources.datasets import checked_tables, read_files, stream_folder
+from tickloom.sources.files import require_input
 from tickloom.sources.pages import read_pages
 from tickloom.sources.staging import read_staging_files
 from tickloom.sources.store import Store
@@ -155,6 +157,13 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return result.write.parquet(args.out) if args.out else result
 
 
+def _run_job(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    # Only jobs that bring data may start a store; for the others a missing one is a mistyped path.
+    if not args.command.startswith(("init", "collect", "load-", "stream")):
+        require_input(spark, args.store, "store")
+    return args.run(Store(spark, args.store), args)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -220,11 +229,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         return _list()
     try:
-        if args.command == "query":
-            result = _query(get_spark(), args)
-        else:
-            result = args.run(Store(get_spark(), args.store), args)
-    except (FileNotFoundError, ValueError) as error:
+        result = (_query if args.command == "query" else _run_job)(get_spark(), args)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=False)

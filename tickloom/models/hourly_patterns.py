@@ -24,13 +24,10 @@ def hourly_profiles(ticks: DataFrame) -> DataFrame:
     A move is an absolute log return over at most two hours. Symbols that never move are left out.
     """
     is_recent = F.col("tick_time") - F.col("previous_time") <= seconds(_MAX_STEP_SECONDS)
-    moves = materialize(
-        with_log_returns(ticks)
-        .where(is_recent)
-        .select("id", "symbol", F.hour("tick_time").alias("hour"), F.abs("log_return").alias("move"))
-    )
-    middles = OrderedRows.of(moves, ["symbol", "hour"], ["move", "id"]).middle_values("middle")
-    medians = middles.frame().groupBy("symbol", "hour").agg(F.avg("middle").alias("median"))
+    steps = with_log_returns(ticks).where(is_recent).withColumn("hour", F.hour("tick_time"))
+    moves = materialize(steps.select("id", "symbol", "hour", F.abs("log_return").alias("move")))
+    hours = OrderedRows.of(moves, ["symbol", "hour"], ["move", "id"]).with_median("median")
+    medians = hours.frame().select("symbol", "hour", "median").distinct()
     symbols = medians.groupBy("symbol").agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "median"))).alias("by_hour")
     )

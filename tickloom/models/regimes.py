@@ -59,13 +59,14 @@ def daily_activity(ticks: DataFrame) -> DataFrame:
     """
     size = F.abs("log_return")
     hours = F.greatest(seconds_between("previous_time", "tick_time"), F.lit(MINUTE)) / HOUR
+    one_date = F.struct("price_date", "moves", "log_size")
     return (
         with_log_returns(ticks)
         .where((size > 0) & (size < _STRAY_RETURN))
         .groupBy("symbol", price_date())
         .agg(F.count("*").alias("moves"), F.avg(F.log(size / F.sqrt(hours))).alias("log_size"))
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("price_date", "moves", "log_size"))).alias("dates"))
+        .agg(F.sort_array(F.collect_list(one_date)).alias("dates"))
     )
 
 
@@ -125,7 +126,9 @@ def _improve(model: RegimeModel, activity: DataFrame) -> RegimeModel:
     )
 
 
-def train_regimes(activity: DataFrame, tolerance: float = 0.01, max_passes: int = 25) -> RegimeModel:
+def train_regimes(
+    activity: DataFrame, tolerance: float = 0.01, max_passes: int = 25
+) -> RegimeModel:
     """Fit the model to materialized :func:`daily_activity`, until its parameters settle."""
     model = RegimeModel()
     for _ in range(max_passes):
@@ -153,7 +156,8 @@ def regime_periods(model: RegimeModel, activity: DataFrame) -> DataFrame:
             yield dates.append_column("symbol", symbols).append_column("turbulence", turbulence)
 
     dates = activity.mapInArrow(
-        add_chances, "price_date date, moves long, log_size double, symbol string, turbulence double"
+        add_chances,
+        "price_date date, moves long, log_size double, symbol string, turbulence double",
     )
     chance, regime = F.col("turbulence"), F.col("regime")
     by_date = Window.partitionBy("symbol").orderBy("price_date")

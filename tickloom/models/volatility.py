@@ -46,12 +46,12 @@ def volatility_examples(ticks: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("symbol").orderBy("price_date")
     month, week = by_date.rowsBetween(-27, 0), by_date.rowsBetween(-6, 0)
     tomorrow = F.date_add("price_date", 1)
-    actual = F.when(F.lead("price_date").over(by_date) == tomorrow, F.lead("previous").over(by_date))
+    has_tomorrow = F.lead("price_date").over(by_date) == tomorrow
     return dates.withColumn("usual", F.percentile("level", 0.5).over(month)).select(
         "symbol",
         tomorrow.alias("price_date"),
         "previous",
-        actual.alias("actual"),
+        F.when(has_tomorrow, F.lead("previous").over(by_date)).alias("actual"),
         "usual",
         _departure(F.col("level")).alias("yesterday"),
         _departure(F.percentile("level", 0.5).over(week)).alias("last_week"),

@@ -15,7 +15,7 @@ def daily_health(logs: DataFrame) -> DataFrame:
     """Per collector and date: runs by outcome, clock hours with data, records and run times."""
     day = ["collector_id", "run_date"]
     dated = logs.withColumn("run_date", date_of("collection_time"))
-    runs = OrderedRows.of(dated, day, ["execution_time_seconds", "id"]).middle_values("middle")
+    runs = OrderedRows.of(dated, day, ["execution_time_seconds", "id"]).with_median("median")
     status = F.col("status")
     hour_bit = F.pow(2, F.hour("collection_time")).cast("int")
     covered = F.when(status.isin("SUCCESS", "PARTIAL"), hour_bit).otherwise(0)
@@ -29,7 +29,7 @@ def daily_health(logs: DataFrame) -> DataFrame:
             F.count_if(status == "FAILED").alias("failed_runs"),
             F.bit_count(F.bit_or(covered)).alias("hours_covered"),
             F.coalesce(F.sum("records_processed"), F.lit(0)).alias("total_records"),
-            F.avg("middle").cast("double").alias("median_seconds"),
+            F.first("median").cast("double").alias("median_seconds"),
             F.max("execution_time_seconds").alias("max_seconds"),
         )
     )
@@ -41,13 +41,14 @@ def outages(logs: DataFrame) -> DataFrame:
     Any other status ends an outage; time without runs doesn't.
     """
     run = F.struct(*RUN_ORDER)
-    has_failed = F.col("status") == "FAILED"
+    has_failed = F.col("failed")
     follows_failure = F.coalesce("previous_failed", F.lit(False))
     # Messages can be long, and only those of failed runs need to be shuffled.
-    logs = logs.withColumn("error_message", F.when(has_failed, F.col("error_message")))
+    logs = logs.withColumn("failed", F.col("status") == "FAILED").withColumn(
+        "error_message", F.when(has_failed, F.col("error_message"))
+    )
     members = (
-        OrderedRows.of(logs, ["collector_id"], RUN_ORDER)
-        .before(previous_failed=nearest(has_failed))
+        OrderedRows.with_previous(logs, ["collector_id"], RUN_ORDER, previous_failed="failed")
         .where(has_failed | follows_failure)
         .through(start=nearest(F.when(~follows_failure, run)))
         .frame()

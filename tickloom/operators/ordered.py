@@ -58,30 +58,49 @@ def nearest(value: Column) -> Fold:
     return Fold(value, lambda column: F.last(column, ignorenulls=True), F.coalesce, True)
 
 
-def _cut_hot_groups(
-    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
-) -> DataFrame | None:
-    """``rows`` with their chunks, or None if no group among ``candidates`` is hot."""
-    position = F.struct(*order)
-    sample, per_chunk = sample_chunks(candidates.select(*keys, *order), size)
-    sampled = sample.groupBy(*keys).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-    cuts = sampled.where(F.size("_cuts") >= 2 * per_chunk).withColumn(
-        "_cuts", F.filter("_cuts", lambda _, index: (index > 0) & (index % per_chunk == 0))
+@dataclass(frozen=True)
+class _Cuts:
+    """Per hot group, the sorted positions of the sampled rows that end its chunks, as ``_cuts``."""
+
+    table: DataFrame
+    most_per_group: int
+
+    @classmethod
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
+    ) -> _Cuts | None:
+        sample, per_chunk = sample_chunks(rows.select(*keys, *order), size)
+        positions = F.sort_array(F.collect_list(F.struct(*order)))
+        cuts = (
+            sample.groupBy(*keys)
+            .agg(positions.alias("_cuts"))
+            .where(F.size("_cuts") >= 2 * per_chunk)
+            .withColumn("_cuts", F.filter("_cuts", lambda _, index: (index + 1) % per_chunk == 0))
+        )
+        # Fixing the sampled cuts makes every later pass, and every retried task, cut alike.
+        fixed = cuts.toArrow()
+        if fixed.num_rows == 0:
+            return None
+        table = F.broadcast(rows.sparkSession.createDataFrame(fixed, cuts.schema))
+        return cls(table, pc.max(pc.list_value_length(fixed["_cuts"])).as_py())
+
+
+def _with_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts | None
+) -> DataFrame:
+    if cuts is None:
+        return rows.withColumns({IS_HOT: F.lit(False), CHUNK: F.lit(0)})
+    searching = rows.join(cuts.table, list(keys), "left").withColumns(
+        {"_position": F.struct(*order), "_passed": F.lit(0)}
     )
-    # Fixing the sampled cuts makes every later pass, and every retried task, cut alike.
-    fixed = cuts.toArrow()
-    if fixed.num_rows == 0:
-        return None
-    most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
-    cuts = F.broadcast(rows.sparkSession.createDataFrame(fixed, cuts.schema))
-    searching = rows.join(cuts, list(keys), "left").withColumn("_passed", F.lit(0))
-    # A binary search, one bit per step, for the number of cuts at or before the row.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_passed") + 2**bit
-        passed = F.when(F.get("_cuts", further - 1) <= position, further).otherwise(F.col("_passed"))
-        searching = searching.withColumn("_passed", passed)
-    # No filter is pushed through an explode. Pushed into the search, it would triple at each step.
-    chunk = F.explode(F.array("_passed")).alias(CHUNK)
+    # A binary search, one bit per step, for the number of cuts before the row.
+    passed = F.col("_passed")
+    for bit in reversed(range(cuts.most_per_group.bit_length())):
+        is_further = F.get("_cuts", passed + (2**bit - 1)) < F.col("_position")
+        step = F.when(is_further, 2**bit).otherwise(0)
+        searching = searching.withColumn("_passed", passed + step)
+    # No filter is pushed through an explode. Pushed into the search, it would double at each step.
+    chunk = F.explode(F.array(passed)).alias(CHUNK)
     return searching.select(*rows.columns, F.col("_cuts").isNotNull().alias(IS_HOT), chunk)
 
 
@@ -97,7 +116,7 @@ class OrderedRows:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     chunk_size: int
-    has_hot_groups: bool
+    cuts: _Cuts | None
 
     @classmethod
     def of(
@@ -112,27 +131,39 @@ class OrderedRows:
             rows, keys = as_one_group(rows), [ONLY_GROUP]
         row_count = rows.count() if row_count is None else row_count
         size = chunk_rows(rows.sparkSession, row_count)
-        return cls._cut(rows, rows if row_count >= 2 * size else None, keys, order, size)
+        cuts = _Cuts.find(rows, keys, order, size) if row_count >= 2 * size else None
+        return cls(_with_chunks(rows, keys, order, cuts), tuple(keys), tuple(order), size, cuts)
 
     @classmethod
-    def _cut(
-        cls,
-        rows: DataFrame,
-        candidates: DataFrame | None,
-        keys: Sequence[str],
-        order: Sequence[str],
-        size: int,
+    def with_previous(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: str
     ) -> OrderedRows:
-        cut = None if candidates is None else _cut_hot_groups(rows, candidates, keys, order, size)
-        whole = rows.withColumns({IS_HOT: F.lit(False), CHUNK: F.lit(0)})
-        return cls(whole if cut is None else cut, tuple(keys), tuple(order), size, cut is not None)
+        """Like :meth:`of`, and add columns of each row's predecessor under new names.
+
+        The columns must be narrow and never null. Every chunk ends with a sampled row, which
+        supplies them to the next chunk, so unlike a fold this needs no extra pass.
+        """
+        carried = [name for name in columns.values() if name not in order]
+        ordered = cls.of(rows, keys, [*order, *carried])
+        window = ordered._chunk_window()
+        lagged = {new: F.lag(old).over(window) for new, old in columns.items()}
+        rows = ordered.rows.withColumns(lagged)
+        if ordered.cuts is not None:
+            cut = F.get("_cuts", F.col(CHUNK) - 1)
+            filled = {new: F.coalesce(new, cut[old]) for new, old in columns.items()}
+            joined = rows.join(ordered.cuts.table, list(ordered.keys), "left")
+            rows = joined.withColumns(filled).select(*rows.columns)
+        return replace(ordered, rows=rows)
 
     def reordered(self, order: Sequence[str]) -> OrderedRows:
         """The same groups in another order."""
-        candidates = self.hot_rows if self.has_hot_groups else None
-        return self._cut(
-            self.rows.drop(CHUNK, IS_HOT), candidates, self.keys, order, self.chunk_size
-        )
+        cuts = self.cuts and _Cuts.find(self.hot_rows, self.keys, order, self.chunk_size)
+        rows = _with_chunks(self.rows.drop(CHUNK, IS_HOT), self.keys, order, cuts)
+        return replace(self, rows=rows, order=tuple(order), cuts=cuts)
+
+    @property
+    def has_hot_groups(self) -> bool:
+        return self.cuts is not None
 
     @property
     def hot_rows(self) -> DataFrame:
@@ -162,7 +193,8 @@ class OrderedRows:
 
     def overall(self, **folds: Fold) -> OrderedRows:
         """Add sums, minima or maxima over the whole group."""
-        rows = self._within_chunks(folds, self._chunk_window())
+        everything = Window.unboundedPreceding, Window.unboundedFollowing
+        rows = self._within_chunks(folds, self._chunk_window().rowsBetween(*everything))
         if self.has_hot_groups:
             per_group = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
             totals = self.hot_rows.groupBy(*self.keys).agg(*per_group)
@@ -170,28 +202,50 @@ class OrderedRows:
             rows = _combine(rows, totals, self.keys, prefer_total)
         return replace(self, rows=rows)
 
-    def middle_values(self, name: str) -> OrderedRows:
-        """Add the first order column on each group's middle row or two, and null elsewhere.
-
-        The mean of the new column is the group's exact median. Null values take no part.
-        """
+    def with_median(self, name: str) -> OrderedRows:
+        """Add the group's exact median of the first order column. Null values take no part."""
         value = F.col(self.order[0])
+        light = self.rows.where(~F.col(IS_HOT)).withColumn(IS_HOT, F.lit(False))
         counted = total(value.isNotNull().cast("int"))
-        ranked = self.through(_rank=counted).overall(_size=counted).rows
-        is_middle = (2 * F.col("_rank") - F.col("_size")).between(0, 2)
-        marked = ranked.withColumn(name, F.when(is_middle, value))
-        return replace(self, rows=marked.drop("_rank", "_size"))
+        middle = F.when(_is_middle(F.col("_rank"), F.col("_size")), value)
+        rows = (
+            replace(self, rows=light, cuts=None)
+            .through(_rank=counted)
+            .overall(_size=counted)
+            .overall(_lower=lowest(middle), _upper=highest(middle))
+            .rows.select(*light.columns, ((F.col("_lower") + F.col("_upper")) / 2).alias(name))
+        )
+        if self.has_hot_groups:
+            medians = broadcast_per_chunk(self._hot_medians(name))
+            hot = self.hot_rows.join(medians, list(self.keys), "left")
+            rows = rows.unionByName(hot.withColumn(IS_HOT, F.lit(True)))
+        return replace(self, rows=rows)
 
-    def with_median(self, name: str) -> OrderedRows:
-        """Add the group's exact median of the first order column to every row."""
-        middle = F.col("_middle")
-        ends = self.middle_values("_middle").overall(_lower=lowest(middle), _upper=highest(middle))
-        rows = ends.rows.withColumn(name, (F.col("_lower") + F.col("_upper")) / 2)
-        return replace(self, rows=rows.drop("_middle", "_lower", "_upper"))
+    def _hot_medians(self, name: str) -> DataFrame:
+        """The medians of hot groups, for which only the chunks holding the middle are sorted."""
+        value, chunk = F.col(self.order[0]), [*self.keys, CHUNK]
+        values = self.hot_rows.where(value.isNotNull())
+        count, passed, size = F.col("_count"), F.col("_passed"), F.col("_size")
+        group = Window.partitionBy(*self.keys)
+        central = (
+            values.groupBy(*chunk)
+            .agg(F.count("*").alias("_count"))
+            .withColumn("_passed", F.sum(count).over(group.orderBy(CHUNK)) - count)
+            .withColumn("_size", F.sum(count).over(group))
+            .where(size.between(2 * passed, 2 * (passed + count)))
+        )
+        return (
+            values.join(broadcast_per_chunk(central), chunk)
+            .withColumn("_rank", passed + F.row_number().over(self._chunk_window()))
+            .where(_is_middle(F.col("_rank"), size))
+            .groupBy(*self.keys)
+            .agg(((F.min(value) + F.max(value)) / 2).alias(name))
+        )
 
-    def _chunk_window(self) -> WindowSpec:
+    def _chunk_window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         # With IS_HOT among the keys, a filter for hot rows reaches the scan below the window.
-        return Window.partitionBy(*self.keys, *((IS_HOT, CHUNK) if self.has_hot_groups else ()))
+        chunk = (*self.keys, IS_HOT, CHUNK) if self.has_hot_groups else self.keys
+        return Window.partitionBy(*chunk).orderBy(*map(direction, self.order))
 
     def _within_chunks(self, folds: Mapping[str, Fold], window: WindowSpec) -> DataFrame:
         return self.rows.withColumns(
@@ -200,7 +254,7 @@ class OrderedRows:
 
     def _running(self, folds: Mapping[str, Fold], backward: bool, last_row: int) -> OrderedRows:
         direction = F.desc if backward else F.asc
-        window = self._chunk_window().orderBy(*map(direction, self.order))
+        window = self._chunk_window(direction)
         rows = self._within_chunks(folds, window.rowsBetween(Window.unboundedPreceding, last_row))
         if not self.has_hot_groups:
             return replace(self, rows=rows)
@@ -224,6 +278,11 @@ class OrderedRows:
         return replace(self, rows=_combine(rows, carried, chunk, combiners))
 
 
+def _is_middle(rank: Column, size: Column) -> Column:
+    """Whether a rank, counted from 1, is the middle one or one of the middle two."""
+    return (2 * rank - size).between(0, 2)
+
+
 def _combine(
     rows: DataFrame,
     carried: DataFrame,

@@ -34,8 +34,7 @@ def frozen_price_runs(
     price = F.col("price_usd")
     starts_run = ~price.eqNullSafe(F.col("previous_price"))
     members = (
-        OrderedRows.of(ticks, keys, TICK_ORDER)
-        .before(previous_price=nearest(price))
+        OrderedRows.with_previous(ticks, keys, TICK_ORDER, previous_price="price_usd")
         .through(start=nearest(F.when(starts_run, tick_order())))
         .frame()
     )

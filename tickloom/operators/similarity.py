@@ -24,7 +24,7 @@ from tickloom.functions.decimals import log_return
 from tickloom.operators.bars import daily_closes
 from tickloom.operators.graph import connected_components
 from tickloom.operators.ordered import OrderedRows, total
-from tickloom.operators.skew import lookup_join
+from tickloom.operators.skew import lookup_join, shuffle_partitions
 from tickloom.operators.ticks import positive
 from tickloom.session import materialize
 
@@ -92,7 +92,9 @@ def _rings(returns: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 }
             )
 
-    placed = moving.mapInArrow(place, "symbol string, vector array<double>, pivot long, angle double")
+    placed = moving.mapInArrow(
+        place, "symbol string, vector array<double>, pivot long, angle double"
+    )
     ranked = OrderedRows.of(placed, ["pivot"], ["angle", "symbol"], count).through(
         rank=total(F.lit(1))
     )
@@ -135,7 +137,9 @@ def _visits(
                         visitors = pa.ListArray.from_arrays([0, len(party)], party)
                         yield pa.record_batch({"ring": [ids[host]], "visitors": visitors})
 
-    hosts = rings.select("ring", "members")
+    # A ring is small for the work that it causes, so rings are spread by number rather than size.
+    tasks = min(shuffle_partitions(rings.sparkSession), len(ids) + 1)
+    hosts = rings.select("ring", "members").repartition(tasks, "ring")
     members_type = hosts.schema["members"].dataType.simpleString()
     visits = hosts.mapInArrow(send, f"ring long, visitors {members_type}")
     return visits.join(hosts.hint("merge"), "ring")

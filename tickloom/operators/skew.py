@@ -44,8 +44,8 @@ def chunk_rows(spark: SparkSession, row_count: int) -> int:
 
 def as_one_group(rows: DataFrame) -> DataFrame:
     """Add the key ``ONLY_GROUP``, equal on all rows, to a table that is a single series."""
-    # Spark would fold a literal key away and turn the joins on it into nested loops.
-    return rows.withColumn(ONLY_GROUP, F.hash(rows.columns[0]) * 0)
+    # Spark would fold a plain literal away and turn the joins on it into nested loops.
+    return rows.withColumn(ONLY_GROUP, F.explode(F.lit([0])))
 
 
 def broadcast_per_chunk(rows: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def trailing_folds(
         }
 
     blocks = OrderedRows.of(events, [*keys, "_block"], [time, "_phase", "id"])
-    halves = blocks.before(**of_phase(entering)).after(**of_phase(leaving)).frame()
+    one_half = blocks.before(**of_phase(entering)).where(phase != entering)
+    halves = one_half.after(**of_phase(leaving)).frame()
     results = (
         fold.combine(F.col(f"_{name}_{entering}"), F.col(f"_{name}_{leaving}")).alias(name)
         for name, fold in folds.items()

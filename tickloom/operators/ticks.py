@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import closing_time, date_of, moment
 from tickloom.functions.decimals import percent_change
-from tickloom.operators.ordered import OrderedRows, nearest
+from tickloom.operators.ordered import OrderedRows
+from tickloom.operators.skew import lookup_join
 from tickloom.schemas import SERIES, TICK_ORDER
+from tickloom.session import materialize
 
 
 def tick_order() -> Column:
@@ -60,20 +62,30 @@ def current_prices(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def last_ticks_of_day(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Every tick at the greatest time of its series and date, with that date as ``date_only``."""
-    # Spark applies the rank limit before the shuffle, so only candidates for last tick travel.
+    """Every tick at the greatest time of its series and date, with that date as ``date_only``.
+
+    Those times are computed at once and looked up, so any number of ticks may tie.
+    """
+    ends = ticks.groupBy(*keys, price_date()).agg(F.max("tick_time").alias("tick_time"))
+    ends = materialize(ends.drop("price_date"))
+    last = lookup_join(ticks, ends, ends.columns, "left_semi")
+    return last.select(*ticks.columns, date_of("tick_time").alias("date_only"))
+
+
+def last_ticks_view(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """:func:`last_ticks_of_day` for a view: it runs nothing until queried, and takes filters.
+
+    Spark applies the rank limit before the shuffle, so only ticks tied for last meet in one task.
+    """
     day = Window.partitionBy(*keys, "date_only").orderBy(F.desc("tick_time"))
     ranked = ticks.withColumn("date_only", date_of("tick_time"))
     return ranked.withColumn("_rank", F.rank().over(day)).where("_rank = 1").drop("_rank")
 
 
 def with_previous(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add ``previous_id``, ``previous_time`` and ``previous_price``, across midnight and gaps."""
-    series = OrderedRows.of(ticks, keys, TICK_ORDER)
-    return series.before(
-        previous_id=nearest(F.col("id")),
-        previous_time=nearest(F.col("tick_time")),
-        previous_price=nearest(F.col("price_usd")),
+    """Add ``previous_time`` and ``previous_price``, across midnight and gaps."""
+    return OrderedRows.with_previous(
+        ticks, keys, TICK_ORDER, previous_time="tick_time", previous_price="price_usd"
     ).frame()
 
 

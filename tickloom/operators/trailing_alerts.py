@@ -15,7 +15,6 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import ARROW_PRICE, first_at_least, price_from_units, price_units
 from tickloom.functions.decimals import PRICE

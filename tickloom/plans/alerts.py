@@ -21,7 +21,7 @@ from tickloom.operators.skew import lookup_join
 from tickloom.operators.ticks import current_prices
 from tickloom.plans.writes import insert_missing, upsert, with_created_at
 from tickloom.schemas import ALERT_IMPORTS, PRICE_ALERTS, PRICE_TICKS, TIME, TableSpec
-from tickloom.session import materialize, run_together
+from tickloom.session import materialize
 from tickloom.sources.files import unique_name
 from tickloom.sources.store import Store
 
@@ -88,13 +88,9 @@ def load_rules(store: Store, imports: DataFrame) -> DataFrame:
     bad = checked.where(F.col("reject_reason").isNotNull()).withColumn(
         "digest", F.sha2(F.to_json(F.struct(*RULE_COLUMNS)), 256)
     )
-    run_together(
-        store.spark,
-        [
-            lambda: good.isEmpty() or table.append(with_created_at(good)),
-            lambda: insert_missing(store.open(RULE_QUARANTINE), bad),
-        ],
-    )
+    insert_missing(store.open(RULE_QUARANTINE), bad)
+    if not good.isEmpty():
+        table.append(with_created_at(good))
     return table.read().join(good, "id", "left_semi")
 
 

@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.quotes import accepted, parse_lines, parse_pages, rejected, run_outcomes
 from tickloom.plans.writes import insert_missing, with_created_at
-from tickloom.schemas import PAGE_SNAPSHOTS, PRICE_TICKS, QUOTE_COLUMNS, QUOTE_LINES, TIME, TableSpec
+from tickloom.schemas import (
+    PAGE_SNAPSHOTS,
+    PRICE_TICKS,
+    QUOTE_COLUMNS,
+    QUOTE_LINES,
+    TIME,
+    TableSpec,
+)
 from tickloom.session import materialize, run_together
-from tickloom.sources.files import unique_name
+from tickloom.sources.files import FileSystem
 from tickloom.sources.staging import write_staging_files
 from tickloom.sources.store import Store
 
@@ -80,6 +87,12 @@ def record_runs(store: Store, verdicts: DataFrame, batch: str, duration_seconds:
     insert_missing(store.open(RUN_AUDIT), materialize(with_created_at(runs)))
 
 
+def _stage(store: Store, verdicts: DataFrame, batch: str) -> None:
+    folder = store.staging_path(batch)
+    if not FileSystem(store.spark, folder).exists(folder):
+        write_staging_files(accepted(verdicts), folder, "snapshot_id")
+
+
 def store_pages(store: Store, verdicts: DataFrame, batch: str) -> DataFrame:
     """Stage and append, or else quarantine, materialized :func:`page_verdicts`, then audit them."""
     started = time.monotonic()
@@ -87,7 +100,7 @@ def store_pages(store: Store, verdicts: DataFrame, batch: str) -> DataFrame:
         store.spark,
         [
             lambda: _append_ticks(store, verdicts, PAGE_QUARANTINE.key),
-            lambda: write_staging_files(accepted(verdicts), store.staging_path(batch)),
+            lambda: _stage(store, verdicts, batch),
             lambda: insert_missing(store.open(PAGE_QUARANTINE), rejected(verdicts)),
         ],
     )
@@ -98,9 +111,12 @@ def store_pages(store: Store, verdicts: DataFrame, batch: str) -> DataFrame:
 def collect(store: Store, pages: DataFrame) -> DataFrame:
     """Turn saved pages into stored ticks, and return the ticks appended. A bad page stops nothing.
 
-    The accepted quotes are also written as staging files, for other stores to load.
+    The accepted quotes are also written as staging files, for other stores to load, in a folder
+    whose name follows from the set of pages.
     """
-    return store_pages(store, materialize(page_verdicts(pages)), unique_name())
+    verdicts = materialize(page_verdicts(pages))
+    digest = verdicts.agg(F.hex(F.bit_xor(F.xxhash64("snapshot_id")))).first()[0]
+    return store_pages(store, verdicts, f"pages-{digest or 0}")
 
 
 def quarantine_lines(store: Store, verdicts: DataFrame) -> None:

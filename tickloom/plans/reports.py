@@ -61,14 +61,15 @@ def choose_reports(choice: int | str | Iterable[int | str] = "all") -> list[int]
     return sorted(numbers)
 
 
-def _rows(store: Store, report: Report, now: datetime) -> DataFrame:
+def _rows(store: Store, report: Report, now: datetime, legacy_close: bool) -> DataFrame:
     ticks = store.read(PRICE_TICKS, (now - timedelta(days=report.days)).date())
-    return report.build(ticks, now, report.days)
+    rows = report.build(ticks, now, report.days)
+    if legacy_close and "newest_price" in rows.columns:
+        return rows.withColumn("closing_price", F.col("newest_price")).drop("newest_price")
+    return rows
 
 
-def _write(store: Store, report: Report, rows: DataFrame, legacy_close: bool) -> None:
-    if legacy_close and "newest_price" in rows.columns:
-        rows = rows.withColumn("closing_price", F.col("newest_price"))
+def _write(store: Store, report: Report, rows: DataFrame) -> None:
     columns = [name for name in rows.columns if name not in _NOT_EXTRACTED]
     write_extract(rows, store.extract_path(report.name), ["symbol", *report.order], columns)
 
@@ -79,10 +80,10 @@ def run_report(
     """Replace one report's extract, and return the report's rows."""
     (number,) = choose_reports(number)
     report = REPORTS[number]
-    rows = _rows(store, report, now or wall_clock_now())
+    rows = _rows(store, report, now or wall_clock_now(), legacy_close)
     if not report.lists_ticks:
         rows = materialize(rows)
-    _write(store, report, rows, legacy_close)
+    _write(store, report, rows)
     return rows
 
 
@@ -100,7 +101,7 @@ def export_reports(
 
     def export(number: int) -> DataFrame:
         report = REPORTS[number]
-        _write(store, report, _rows(store, report, now), legacy_close)
+        _write(store, report, _rows(store, report, now, legacy_close))
         return read_lines(store.spark, store.extract_path(report.name)).select(
             F.lit(number).alias("report_no"), F.count("*").alias("row_count")
         )

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.bars import price_trends
 from tickloom.operators.constraints import require_complete_and_unique
-from tickloom.operators.ticks import last_ticks_of_day
+from tickloom.operators.ticks import last_ticks_view
 from tickloom.schemas import PRICE_TICKS, STORE_TABLES
 from tickloom.session import run_together
 from tickloom.sources.extracts import write_extract
 from tickloom.sources.store import Store
 
 # The store's views, each a function of the tick table.
-VIEWS = {"latest_price": last_ticks_of_day, "price_trends": price_trends}
+VIEWS = {"latest_price": last_ticks_view, "price_trends": price_trends}
 
 
 def create_store(store: Store, existing: Mapping[str, DataFrame] | None = None) -> None:

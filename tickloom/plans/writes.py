@@ -6,6 +6,7 @@ Each reads and rewrites only the partitions that its rows touch.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,22 @@ def _with_new_ids(rows: DataFrame, row_count: int, last_id: int, order: Sequence
     return with_created_at(numbered.withColumn("id", F.col("_number") + last_id).drop("_number"))
 
 
+def _shared_keys(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of ``rows`` that are among the usually far more numerous ``stored`` ones.
+
+    Keys tend to rise over time, so their range lets the scan skip most of what is stored.
+    """
+    first, last = rows.agg(F.min(key[0]), F.max(key[0])).first()
+    in_range = stored.select(*key).where(F.col(key[0]).between(first, last))
+    return materialize(lookup_join(in_range, rows.select(*key), key, "left_semi"))
+
+
 def insert_missing(
     table: Table,
     rows: DataFrame,
     key: Sequence[str] | None = None,
     number_by: Sequence[str] | None = None,
-) -> list[str]:
+) -> list[date]:
     """Append the rows whose ``key`` isn't stored yet, and return the partitions that got any.
 
     ``rows`` is read more than once and must be unique by ``key``, by default the table's. With
@@ -41,9 +52,10 @@ def insert_missing(
     key = list(key or table.spec.key)
     counts = table.partitions_of(rows)
     if table.holds_any(counts):
-        stored = table.read(counts).select(*key).dropna()
-        rows = materialize(rows.join(stored, key, "left_anti"))
-        counts = table.partitions_of(rows)
+        known = _shared_keys(table.read(counts), rows, key)
+        if not known.isEmpty():
+            rows = materialize(rows.join(known, key, "left_anti"))
+            counts = table.partitions_of(rows)
     row_count = sum(counts.values())
     if row_count and number_by:
         last_id = table.last_id()
@@ -57,7 +69,7 @@ def insert_missing(
 def upsert(
     table: Table,
     rows: DataFrame,
-    partitions: Collection[str] | None = None,
+    partitions: Collection[date] | None = None,
     compare: Sequence[str] | None = None,
 ) -> DataFrame:
     """Insert or update by the table's key, and return the changed rows with their ``outcome``.
@@ -101,7 +113,7 @@ def upsert(
 
 
 def replace_groups(
-    table: Table, rows: DataFrame, groups: DataFrame, partitions: Collection[str]
+    table: Table, rows: DataFrame, groups: DataFrame, partitions: Collection[date]
 ) -> None:
     """Make ``rows`` all that the table holds of ``groups``, which lie within ``partitions``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,15 @@ def quarantine_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(collection.LINE_QUARANTINE).drop("received_at")
 
 
-def collection_run_audit(
-    spark: SparkSession, data_dir: str, duration_seconds: float = 0.0
-) -> DataFrame:
-    """Record whether all, some or none of each run's pages gave a price, and return the records."""
-    store = trial_store(spark, data_dir)
-    verdicts = extract_texts(read_table(spark, data_dir, "page_snapshots"))
-    collection.record_runs(store, verdicts, "audit", duration_seconds)
+def collection_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record whether all, some or none of each run's pages gave a price, and return the records.
+
+    The duration recorded is the time that checking the pages took.
+    """
+    store, started = trial_store(spark, data_dir), time.monotonic()
+    texts = extract_texts(read_table(spark, data_dir, "page_snapshots"))
+    verdicts = materialize(texts.select("run_id", "snapshot_id", "fetched_at", "reject_reason"))
+    collection.record_runs(store, verdicts, "audit", time.monotonic() - started)
     return store.read(collection.RUN_AUDIT).select(
         "run_id",
         "collection_time",

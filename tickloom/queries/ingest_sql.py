@@ -130,7 +130,11 @@ _RULES = {
         ("length", "website_url", "length(website_url) > 255"),
         ("length", "api_endpoint", "length(api_endpoint) > 255"),
         ("primary_key", "update_id", "count(*) OVER (PARTITION BY update_id) > 1"),
-        ("unique", "name", "name NOTNULL AND count(DISTINCT update_id) OVER (PARTITION BY name) > 1"),
+        (
+            "unique",
+            "name",
+            "name NOTNULL AND count(DISTINCT update_id) OVER (PARTITION BY name) > 1",
+        ),
     ),
 }
 

@@ -34,6 +34,11 @@ def report_daily_candles(spark: SparkSession, data_dir: str, now: datetime = AS_
     return _report(spark, data_dir, 3, now)
 
 
+def report_legacy_candles(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Report 3 as old extracts had it, where every date closes at the symbol's newest price."""
+    return run_report(trial_store(spark, data_dir, "price_ticks"), 3, now, legacy_close=True)
+
+
 def report_price_time_scatter(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF
 ) -> DataFrame:

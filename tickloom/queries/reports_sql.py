@@ -42,6 +42,10 @@ DAILY_CANDLES = f"""
           FROM price_ticks GROUP BY ALL) USING (symbol, price_date)
     JOIN ({NEWEST_TICKS}) USING (symbol)"""
 
+LEGACY_CANDLES = f"""
+    SELECT * EXCLUDE (newest_price) REPLACE (newest_price AS closing_price)
+    FROM ({DAILY_CANDLES})"""
+
 PRICE_TIME_SCATTER = f"""
     SELECT id, symbol, price_usd, {_EPOCH} AS time_indicator FROM price_ticks WHERE {within(7)}"""
 

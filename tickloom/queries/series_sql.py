@@ -73,7 +73,8 @@ CHART_TICKS = f"""
 
 COLLECTION_GAPS = """
     SELECT *, date_diff('hour', last_before, first_after) - 1 AS missed_hours
-    FROM (SELECT symbol, lag(tick_time) OVER (PARTITION BY symbol ORDER BY tick_time) AS last_before,
+    FROM (SELECT symbol,
+              lag(tick_time) OVER (PARTITION BY symbol ORDER BY tick_time) AS last_before,
               tick_time AS first_after
           FROM price_ticks)
     WHERE missed_hours > 0"""

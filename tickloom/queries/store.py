@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.bars import price_trends
+from tickloom.operators.ticks import last_ticks_of_day
 from tickloom.plans import maintenance, setup
 from tickloom.queries.common import trial_store
 from tickloom.schemas import STORE_TABLES
@@ -50,19 +52,19 @@ def adhoc_sql_extract(spark: SparkSession, data_dir: str, query: str = DAILY_OVE
     return setup.extract_sql(store, query, "adhoc")
 
 
-def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    setup.VIEWS[name](read_table(spark, data_dir, "price_ticks")).createOrReplaceTempView(name)
-    return spark.table(name)
+def _as_view(name: str, rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
 
 
 def latest_price_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``latest_price``: each symbol's last tick, or tied ticks, of every date."""
-    return _view(spark, data_dir, "latest_price")
+    return _as_view("latest_price", last_ticks_of_day(read_table(spark, data_dir, "price_ticks")))
 
 
 def price_trends_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``price_trends``: each symbol's daily low, high, mean, open and close."""
-    return _view(spark, data_dir, "price_trends")
+    return _as_view("price_trends", price_trends(read_table(spark, data_dir, "price_ticks")))
 
 
 def purge_old_logs(spark: SparkSession, data_dir: str, now: datetime = LAST_CLEANUP) -> DataFrame:

@@ -23,6 +23,25 @@ STORE_INVENTORY = f"""
     UNION ALL SELECT 'latest_price', 'view', count(*) FROM ({LAST_TICKS_OF_DAY})
     UNION ALL SELECT 'price_trends', 'view', count(*) FROM ({PRICE_TRENDS})"""
 
+DAILY_OVERVIEW = f"""
+    SELECT day, count(*) FILTER (kind = 'trend') AS symbols,
+        count(*) FILTER (kind = 'rise') AS risers, count(*) FILTER (kind = 'last') AS last_ticks,
+        count(*) FILTER (kind = 'bar') AS stored_bars, count(*) FILTER (kind = 'rule') AS new_rules,
+        count(*) FILTER (kind = 'failure') AS failed_runs,
+        count(*) FILTER (kind = 'quote') AS active_exchange_quotes
+    FROM (
+        SELECT price_date AS day, 'trend' AS kind FROM ({PRICE_TRENDS})
+        UNION ALL SELECT price_date, 'rise' FROM ({PRICE_TRENDS})
+            WHERE closing_price > opening_price
+        UNION ALL SELECT date_only, 'last' FROM ({LAST_TICKS_OF_DAY})
+        UNION ALL SELECT price_date, 'bar' FROM daily_summaries
+        UNION ALL SELECT created_at::DATE, 'rule' FROM price_alerts
+        UNION ALL SELECT collection_time::DATE, 'failure' FROM collection_logs
+            WHERE status = 'FAILED'
+        UNION ALL SELECT tick_time::DATE, 'quote'
+            FROM exchange_prices JOIN exchanges e ON e.id = exchange_id WHERE is_active)
+    WHERE day IS NOT NULL GROUP BY day"""
+
 PURGED_LOG_COUNTS = """
     SELECT collector_id, count(*) FILTER (expired) AS removed_rows,
         count(*) FILTER (NOT expired) AS kept_rows,

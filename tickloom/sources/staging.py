@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, floor_time, from_epoch_seconds
 from tickloom.functions.text import plain_text, to_folder_name
+from tickloom.operators.ordered import CHUNK, OrderedRows
+from tickloom.operators.skew import shuffle_partitions
 from tickloom.schemas import QUOTE_COLUMNS, QUOTE_LINES
 from tickloom.sources.extracts import read_extract, write_extract
 from tickloom.sources.files import publish_folder, require_input
@@ -22,17 +24,25 @@ from tickloom.sources.symbol_files import read_symbol_files
 LINES_PER_FILE = 200_000
 
 
-def write_staging_files(quotes: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with one staging line per quote. A large symbol gets many files."""
-    quotes = quotes.select("symbol", *QUOTE_COLUMNS).hint("rebalance", "symbol")
+def write_staging_files(quotes: DataFrame, folder: str, id_column: str = "id") -> None:
+    """Replace ``folder`` with one staging line per quote, each file in order of time.
+
+    ``id_column`` tells quotes apart, so that many tasks can share even one instant of a symbol.
+    """
+    order = ["tick_time", id_column]
+    # A fixed number of tasks, as the cost lies in the number of files as much as in their size.
+    quotes = (
+        OrderedRows.of(quotes.select(id_column, "symbol", *QUOTE_COLUMNS), ["symbol"], order)
+        .rows.repartition(shuffle_partitions(quotes.sparkSession), "symbol", CHUNK)
+        .withColumn("symbol", to_folder_name(F.col("symbol")))
+        .sortWithinPartitions("symbol", *order)
+    )
     quotes = quotes.withColumn("tick_time", floor_time("tick_time"))
     fields = (
         F.coalesce(plain_text(F.col(name), quotes.schema[name].dataType), F.lit(""))
         for name in QUOTE_COLUMNS
     )
-    lines = quotes.select(
-        to_folder_name(F.col("symbol")).alias("symbol"), F.concat_ws(",", *fields).alias("value")
-    )
+    lines = quotes.select("symbol", F.concat_ws(",", *fields).alias("value"))
     writer = lines.write.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy("symbol")
     publish_folder(quotes.sparkSession, folder, writer.text)
 

@@ -6,7 +6,7 @@ makes them the *pending* write, and more renames move them in. A job stopped bef
 rename has changed nothing; one stopped after it is finished by the next job to open the table.
 Files that a write supersedes are never deleted: they stay in that write's folder, under ``old``.
 
-A table has one writer at a time.
+A table has one writer at a time. A job that finds another's write in its way fails unpublished.
 """
 
 from __future__ import annotations
@@ -22,16 +22,15 @@ from tickloom.functions.clock import date_of
 from tickloom.schemas import TableSpec, ddl
 from tickloom.sources.files import FileSystem, unique_name
 
-# The only partition of a table without a time column, and that of rows without a time.
-WHOLE_TABLE = "all"
-_UNDATED = "1970-01-01"
+# The partition of rows without a time, and the only one of a table without a time column.
+_UNDATED = date(1970, 1, 1)
 
 _ROWS_PER_FILE = 4_000_000
 _SMALL_WRITE_ROWS = 200_000
 
 
 class Table:
-    """One table of a store. Partitions are named by the ISO date on which their period starts."""
+    """One table of a store. A partition is named by the date on which its period starts."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -41,6 +40,7 @@ class Table:
         self._writes = f"{root}/_writes/{spec.name}"
         self._pending = f"{self._writes}/pending"
         self._latest = f"{self._writes}/latest"
+        self._last_seen_write: str | None = None
 
     def prepare(self) -> Table:
         """Create the table unless it exists, and finish a write that was stopped midway."""
@@ -55,6 +55,7 @@ class Table:
             raise ValueError(f"{self.path} was created with another schema than: {declared}")
         if self._files.exists(self._pending):
             self._finish_pending()
+        self._last_seen_write = self._last_write()
         return self
 
     def is_new(self) -> bool:
@@ -64,42 +65,38 @@ class Table:
     def partition(self, time: Column | str | None = None) -> Column:
         """The partition that holds ``time``, by default each row's own time."""
         if self.spec.time_column is None:
-            return F.lit(WHOLE_TABLE)
+            return F.lit(_UNDATED)
         day = date_of(self.spec.time_column if time is None else time)
         start = day if self.spec.period == "day" else F.trunc(day, self.spec.period)
-        return F.coalesce(start.cast("string"), F.lit(_UNDATED))
+        return F.coalesce(start, F.lit(_UNDATED))
 
-    def partition_of(self, day: date) -> str:
+    def partition_of(self, day: date) -> date:
         """The partition that holds a date."""
         days_in = {"day": 0, "week": day.weekday(), "month": day.day - 1}[self.spec.period]
-        return (day - timedelta(days=days_in)).isoformat()
+        return day - timedelta(days=days_in)
 
-    def partitions_of(self, rows: DataFrame, time: Column | str | None = None) -> dict[str, int]:
+    def partitions_of(self, rows: DataFrame, time: Column | str | None = None) -> dict[date, int]:
         """How many of ``rows`` fall in each partition. The calendar bounds the result's size."""
         return dict(rows.groupBy(self.partition(time)).count().collect())
 
-    def partitions(self, first: date = date.min, last: date = date.max) -> list[str]:
+    def partitions(self, first: date = date.min, last: date = date.max) -> set[date]:
         """The stored partitions that may hold dates from ``first`` to ``last``."""
-        children = self._files.children(self.path)
-        if self.spec.time_column is None:
-            return [WHOLE_TABLE] if children else []
-        names = (child.partition("=")[2] for child in children)
-        return [name for name in names if self.partition_of(first) <= name <= last.isoformat()]
+        stored = map(self._partition_of_child, self._children(None))
+        return {start for start in stored if self.partition_of(first) <= start <= last}
 
-    def holds_any(self, partitions: Collection[str]) -> bool:
+    def holds_any(self, partitions: Collection[date]) -> bool:
         """Whether any of ``partitions`` is stored."""
         return bool(self._children(partitions))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows now in ``partitions``, or in the whole table. No other folder is listed."""
         if self._files.exists(self._pending):
             raise RuntimeError(f"{self.path} is being written; if that job stopped, run it again")
         columns = self.spec.stored_columns
         children = self._children(partitions)
         if not children:
-            return self.spark.range(0).select(
-                *(F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items())
-            )
+            nulls = (f"cast(NULL AS {kind}) {name}" for name, kind in columns.items())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(ddl(columns))
         return reader.parquet(*(f"{self.path}/{child}" for child in children))
 
@@ -126,31 +123,41 @@ class Table:
     def replace(
         self,
         rows: DataFrame,
-        partitions: Collection[str] | None = None,
+        partitions: Collection[date] | None = None,
         last_id: int | None = None,
     ) -> None:
         """Make ``rows`` the new contents of ``partitions``, or of the whole table."""
         self._commit(rows, self._children(partitions), None, last_id)
 
-    def _children(self, partitions: Collection[str] | None) -> list[str]:
+    def _partition_of_child(self, child: str) -> date:
+        if self.spec.time_column is None:
+            return _UNDATED
+        return date.fromisoformat(child.removeprefix(f"{self.spec.period}="))
+
+    def _children(self, partitions: Collection[date] | None) -> list[str]:
+        """The folders of ``partitions``, or the files of a table without a time column."""
         children = self._files.children(self.path)
-        if partitions is None or WHOLE_TABLE in partitions:
+        if partitions is None:
             return children
-        return [child for child in children if child.partition("=")[2] in partitions]
+        return [child for child in children if self._partition_of_child(child) in partitions]
+
+    def _last_write(self) -> str | None:
+        return None if self.is_new() else self._record(self._latest)["name"]
 
     def _record(self, write: str) -> dict:
         return json.loads(self._files.read_text(f"{write}/record.json"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Apply the declared types and defaults; a null in a required column fails the write."""
-        present = set(rows.columns)
-        values = []
-        for name, data_type in self.spec.stored_columns.items():
-            value = F.col(name) if name in present else F.lit(self.spec.defaults.get(name))
-            if name in self.spec.required:
-                value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{name} is null"))
-            values.append(value.cast(data_type).alias(name))
-        return rows.select(*values)
+        spec, columns, present = self.spec, self.spec.stored_columns, rows.columns
+        defaults = {name: F.lit(spec.defaults.get(name)) for name in columns if name not in present}
+        checked = {
+            name: f"coalesce({name}, raise_error('{spec.name}.{name} is null'))"
+            for name in spec.required
+        }
+        return rows.withColumns(defaults).selectExpr(
+            *(f"cast({checked.get(name, name)} AS {kind}) {name}" for name, kind in columns.items())
+        )
 
     def _write_files(self, rows: DataFrame, folder: str, row_count: int | None) -> None:
         folders = []
@@ -173,8 +180,11 @@ class Table:
         self._write_files(self._conform(rows), f"{draft}/new", row_count)
         record = {"name": name, "superseded": superseded, "last_id": last_id}
         self._files.write_text(f"{draft}/record.json", json.dumps(record))
+        if self._last_write() != self._last_seen_write:
+            raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
         self._files.move(draft, self._pending)
         self._finish_pending()
+        self._last_seen_write = name
 
     def _finish_pending(self) -> None:
         """Move the pending write in. Every step can be repeated after a stop."""
@@ -191,6 +201,6 @@ class Table:
                     files.move(f"{new}/{child}/{name}", f"{self.path}/{child}/{name}")
             else:
                 files.move(f"{new}/{child}", f"{self.path}/{child}")
-        if files.exists(self._latest):
-            files.move(self._latest, f"{self._writes}/{self._record(self._latest)['name']}")
+        if earlier := self._last_write():
+            files.move(self._latest, f"{self._writes}/{earlier}")
         files.move(self._pending, self._latest)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.decimals import PRICE, percent_change
-from tickloom.operators.ordered import OrderedRows, nearest
+from tickloom.operators.ordered import OrderedRows
 from tickloom.operators.ticks import price_date, priced_tick
 from tickloom.plans.writes import replace_groups
 from tickloom.schemas import TICK_ORDER, TIME, TableSpec
@@ -69,12 +69,16 @@ def _affected_dates(store: Store, batch: DataFrame) -> DataFrame:
 
 
 def _jumps(ticks: DataFrame, percent: int) -> DataFrame:
-    steps = OrderedRows.of(ticks, SYMBOL_DATE, TICK_ORDER).before(previous=nearest(priced_tick()))
-    steps = steps.frame().withColumn("previous", F.coalesce("previous", "leading_tick"))
-    before, price = F.col("previous.price_usd"), F.col("price_usd")
+    steps = OrderedRows.with_previous(
+        ticks, SYMBOL_DATE, TICK_ORDER, previous_id="id", previous_price="price_usd"
+    ).frame()
+    before, price = F.coalesce("previous_price", "leading_tick.price_usd"), F.col("price_usd")
     is_jump = (before > 0) & (F.abs(price - before) * 100 >= before * percent)
     return steps.where(is_jump).withColumns(
-        {"previous_id": F.col("previous.id"), "price_change": percent_change(before, price)}
+        {
+            "previous_id": F.coalesce("previous_id", "leading_tick.id"),
+            "price_change": percent_change(before, price),
+        }
     )
 
 

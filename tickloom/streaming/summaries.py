@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import closing_time, date_of, moment
+from tickloom.functions.clock import DAY, closing_time, date_of, moment
 from tickloom.operators.bars import bar_measures, daily_bars, daily_parts
 from tickloom.operators.ticks import arrived_late
 from tickloom.plans.writes import upsert
@@ -61,12 +61,14 @@ def start_nightly_summary(
     bounds the state of a stream that runs for ever.
     """
     arrival = F.coalesce("created_at", "tick_time")
-    timely, keys = ticks.where(~arrived_late(arrival)), SERIES
+    # Late ticks are pooled under a null symbol: they make no bar, but still show the time.
+    ticks = ticks.withColumn("symbol", F.when(~arrived_late(arrival), F.col("symbol")))
+    keys = SERIES
     if forget_after_days is not None:
-        day = F.timestamp_seconds(F.unix_date(date_of("tick_time")).cast("long") * 86400)
-        timely = timely.withColumn("day", day).withWatermark("day", f"{forget_after_days} days")
+        day = F.timestamp_seconds(F.unix_date(date_of("tick_time")).cast("long") * DAY)
+        ticks = ticks.withColumn("day", day).withWatermark("day", f"{forget_after_days} days")
         keys = (*SERIES, "day")
-    parts = daily_parts(timely, keys, F.max(arrival).alias("last_arrival"))
+    parts = daily_parts(ticks, keys, F.max(arrival).alias("last_arrival"))
     bars = parts.select(*OPEN_BARS.key, *bar_measures(), "last_arrival")
 
     def write_batch(changed: DataFrame, _: int) -> None:
@@ -75,12 +77,12 @@ def start_nightly_summary(
         if table.partitions():
             unchanged = table.read().join(changed, list(OPEN_BARS.key), "left_anti")
             waiting = materialize(unchanged.unionByName(changed))
-        # The newest arrival always belongs to an open date, so this clock never runs backwards.
         clock = waiting.agg(F.max("last_arrival")).first()[0]
         if clock is not None:
+            timely = waiting.where(F.col("symbol").isNotNull())
             is_closed = closing_time("price_date") <= moment(clock)
-            _upsert_bars(store, waiting.where(is_closed))
-            table.replace(waiting.where(~is_closed))
+            _upsert_bars(store, timely.where(is_closed))
+            table.replace(timely.where(~is_closed))
 
     return start_stream(store, "nightly", bars, write_batch, every, "update")
 
