@@ -201,8 +201,8 @@ def test_unknown_actions_and_reports_are_refused(store):
 def test_every_extract_holds_its_report_in_order(spark, small_dir):
     store = trial_store(spark, small_dir, "price_ticks")
     reports.export_reports(store, now=AS_OF)
-    for report in reports.REPORTS.values():
-        rows = report.build(store.read(schemas.PRICE_TICKS), AS_OF, report.days)
+    for number, report in reports.REPORTS.items():
+        rows = reports.run_report(trial_store(spark, small_dir, "price_ticks"), number, AS_OF)
         rows = rows.orderBy("symbol", *report.order).drop("id", "newest_price")
         path = store.extract_path(report.name)
         assert_same_rows(rows_of(read_extract(spark, path, dict(rows.dtypes))), rows_of(rows))

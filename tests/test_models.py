@@ -169,6 +169,14 @@ def test_every_different_profile_gets_a_cluster_however_rare_or_close(spark, kin
     assert len(means) == len(set(rows_of(clusters, "cluster_no"))) == kinds
 
 
+@pytest.mark.parametrize("count", [1, 3, 4])
+def test_no_more_profiles_than_clusters_each_stand_alone(spark, count):
+    rows = [(str(n), np.eye(24)[n].tolist()) for n in range(count)]
+    profiles = spark.createDataFrame(rows, "symbol string, profile array<double>")
+    clusters, _ = hourly_patterns.cluster_profiles(profiles)
+    assert sorted(rows_of(clusters, "cluster_no", "distance")) == [(n, 0) for n in range(count)]
+
+
 def test_a_planted_storm_is_found_at_any_price_level(spark):
     rng = np.random.default_rng(2)
     spread = np.repeat([1] * 20 + [4] * 10 + [1] * 20, 24)

@@ -114,7 +114,7 @@ def test_bar_widths_must_nest(spark):
         indicators.max_drawdown,
         resampling.downsample_for_chart,
         lambda rows, **keys: reports.daily_candles(rows, at(), **keys),
-        lambda rows, **keys: reports.change_heatmap(rows, at(), **keys),
+        lambda rows, **keys: reports.hourly_changes(rows, at(), **keys),
     ],
 )
 def test_a_table_without_series_keys_is_one_series(spark, small_dir, operator):

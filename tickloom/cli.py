@@ -100,7 +100,8 @@ def _backfill(store: Store, args: Arguments) -> DataFrame | None:
     """Rebuild the daily bars of all dates, or only those with late ticks."""
     if args.late_since:
         return summaries.refresh_late(store, args.late_since)
-    return summaries.backfill(store)
+    summaries.backfill(store)
+    return None
 
 
 def _mark_triggers(store: Store, _: Arguments) -> DataFrame:
@@ -146,7 +147,7 @@ def _stream(store: Store, args: Arguments) -> None:
 def _list() -> None:
     print("Reports:")
     for number, report in reports.REPORTS.items():
-        print(f"  {number:>2}  {report.name}, over {report.days} days")
+        print(f"  {number:>2}  {report.name}, over {report.source.days} days")
     print("Queries:")
     for name, query in all_queries().items():
         print(f"  {name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -154,7 +155,10 @@ def _list() -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     result = all_queries()[args.name](spark, args.dataset)
-    return result.write.parquet(args.out) if args.out else result
+    if not args.out:
+        return result
+    result.write.parquet(args.out)
+    return None
 
 
 def _run_job(spark: SparkSession, args: Arguments) -> DataFrame | None:

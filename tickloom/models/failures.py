@@ -18,29 +18,33 @@ FEATURES = (
     "recent_trouble",
     "recent_success",
     "track_record",
-    "hour_sine",
-    "hour_cosine",
+    "slow_success",
+    "daily_sine",
+    "daily_cosine",
+    "half_daily_sine",
+    "half_daily_cosine",
 )
 
 # A collector without history counts as having had this many runs, this many of them bad.
 _PRIOR_RUNS, _PRIOR_BAD_RUNS = 20, 2
 _MEMORY_SECONDS = 3 * HOUR
+_SLOW_RUN_SECONDS = 15
 
 
 def failure_examples(logs: DataFrame) -> DataFrame:
     """One row per run, with whether it ``went_wrong`` and features known before it started."""
     time, went_wrong = F.col("collection_time"), F.col("status") != "SUCCESS"
+    duration = F.col("execution_time_seconds").cast("double")
     # Each run appears twice. All questions at one time sort before all outcomes at that time, so
     # a retry can't see the run that it shares its second with.
     is_outcome = F.col("is_outcome")
-    timeline = logs.select(
-        "id", "collector_id", time, "status", F.explode(F.lit([False, True])).alias("is_outcome")
-    )
+    timeline = logs.withColumn("is_outcome", F.explode(F.lit([False, True])))
     history = OrderedRows.of(timeline, ["collector_id"], ["collection_time", "is_outcome", "id"])
     history = history.before(
         last_status=nearest(F.when(is_outcome, F.col("status"))),
         last_bad=highest(F.when(is_outcome & went_wrong, time)),
         last_good=highest(F.when(is_outcome & ~went_wrong, time)),
+        last_good_seconds=nearest(F.when(is_outcome & ~went_wrong, duration)),
         runs=total(is_outcome.cast("int")),
         bad_runs=total((is_outcome & went_wrong).cast("int")),
     )
@@ -56,8 +60,11 @@ def failure_examples(logs: DataFrame) -> DataFrame:
         "recent_trouble": recency("last_bad"),
         "recent_success": recency("last_good"),
         "track_record": F.log(bad_share * _PRIOR_RUNS / _PRIOR_BAD_RUNS),
-        "hour_sine": F.sin(angle),
-        "hour_cosine": F.cos(angle),
+        "slow_success": F.tanh(F.col("last_good_seconds") / _SLOW_RUN_SECONDS),
+        "daily_sine": F.sin(angle),
+        "daily_cosine": F.cos(angle),
+        "half_daily_sine": F.sin(2 * angle),
+        "half_daily_cosine": F.cos(2 * angle),
     }
     questions = history.frame().where(~is_outcome)
     return questions.select(

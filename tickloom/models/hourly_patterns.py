@@ -72,8 +72,9 @@ def cluster_profiles(
         .sortWithinPartitions("symbol")
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(points)
-    clustered = model.transform(points).drop("features")
+    # The block solver fails when there are fewer different profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_no")
+    clustered = k_means.fit(points).transform(points).drop("features")
     means = _mean_profiles(clustered)
 
     # K-means can leave a cluster empty. The worst-fitting profile then founds it.

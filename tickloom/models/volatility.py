@@ -69,4 +69,6 @@ def train_volatility(examples: DataFrame, before: date) -> LinearModel:
 def forecast_volatility(model: LinearModel, examples: DataFrame) -> DataFrame:
     """The examples' ``forecast``, beside the ``previous`` and ``actual`` volatility."""
     forecast = F.greatest(F.exp(F.col("usual") + model.predict()) - _FLOOR, F.lit(0.0))
+    # The last digits of a deviation depend on the order of its ticks.
+    forecast = F.round(forecast, 9)
     return examples.select("symbol", "price_date", "previous", "actual", forecast.alias("forecast"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, floor_time
+from tickloom.functions.clock import HOUR, floor_time, moment, seconds
 from tickloom.functions.decimals import percent_change
 from tickloom.operators.bars import daily_bars
 from tickloom.operators.skew import lookup_join
@@ -125,6 +125,11 @@ def exchange_premium(
     A quote is compared with the newest positive tick that is at most ``max_age`` seconds older.
     """
     quotes = materialize(usable_quotes(feed, exchanges))
+    # The feed covers far less time than the ticks, most of which then need not be read.
+    first, last = quotes.agg(F.min("tick_time"), F.max("tick_time")).first()
+    if first is not None:
+        in_reach = F.col("tick_time").between(moment(first) - seconds(max_age), moment(last))
+        ticks = ticks.where(in_reach)
     based = as_of_join(quotes, positive(ticks), F.col("tick_time"), max_age)
     premium = percent_change(F.col("base.price_usd"), F.col("price_usd"))
     return (

@@ -60,7 +60,10 @@ def nearest(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Per hot group, the sorted positions of the sampled rows that end its chunks, as ``_cuts``."""
+    """Per hot group, the sorted positions of the sampled rows that end its chunks, as ``_cuts``.
+
+    There is one position per hot chunk, so ``MAX_CHUNKS`` bounds the table and it can be broadcast.
+    """
 
     table: DataFrame
     most_per_group: int
@@ -81,16 +84,21 @@ class _Cuts:
         fixed = cuts.toArrow()
         if fixed.num_rows == 0:
             return None
-        table = F.broadcast(rows.sparkSession.createDataFrame(fixed, cuts.schema))
+        table = rows.sparkSession.createDataFrame(fixed, cuts.schema)
         return cls(table, pc.max(pc.list_value_length(fixed["_cuts"])).as_py())
 
+    def before_chunks(self) -> DataFrame:
+        """For each hot chunk but a group's first, the position of the row before it: ``_cut``."""
+        cuts = self.table.select("*", F.posexplode("_cuts").alias(CHUNK, "_cut")).drop("_cuts")
+        return F.broadcast(cuts.withColumn(CHUNK, F.col(CHUNK) + 1))
+
 
 def _with_chunks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts | None
 ) -> DataFrame:
     if cuts is None:
         return rows.withColumns({IS_HOT: F.lit(False), CHUNK: F.lit(0)})
-    searching = rows.join(cuts.table, list(keys), "left").withColumns(
+    searching = rows.join(F.broadcast(cuts.table), list(keys), "left").withColumns(
         {"_position": F.struct(*order), "_passed": F.lit(0)}
     )
     # A binary search, one bit per step, for the number of cuts before the row.
@@ -149,9 +157,8 @@ class OrderedRows:
         lagged = {new: F.lag(old).over(window) for new, old in columns.items()}
         rows = ordered.rows.withColumns(lagged)
         if ordered.cuts is not None:
-            cut = F.get("_cuts", F.col(CHUNK) - 1)
-            filled = {new: F.coalesce(new, cut[old]) for new, old in columns.items()}
-            joined = rows.join(ordered.cuts.table, list(ordered.keys), "left")
+            filled = {new: F.coalesce(new, f"_cut.{old}") for new, old in columns.items()}
+            joined = rows.join(ordered.cuts.before_chunks(), [*ordered.keys, CHUNK], "left")
             rows = joined.withColumns(filled).select(*rows.columns)
         return replace(ordered, rows=rows)
 

@@ -37,17 +37,9 @@ def price_series(
     return trailing(ticks, now, days).select("id", *keys, epoch, "price_usd")
 
 
-def price_time_scatter(
-    ticks: DataFrame,
-    now: datetime,
-    days: int = 7,
-    keys: Sequence[str] = SERIES,
-    zone: tzinfo = COLLECTOR_ZONE,
-) -> DataFrame:
-    """Every Unix time against its price. Volume plays no part, as many sources report none."""
-    return price_series(ticks, now, days, keys, zone).select(
-        "id", *keys, "price_usd", F.col("epoch_seconds").alias("time_indicator")
-    )
+def price_time_scatter(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """A :func:`price_series` with its axes swapped. Volume plays no part; many sources lack it."""
+    return series.select("id", *keys, "price_usd", F.col("epoch_seconds").alias("time_indicator"))
 
 
 def daily_candles(
@@ -76,30 +68,34 @@ def daily_candles(
     return candles.withColumn("newest_price", newest)
 
 
-def _mean_change(
-    ticks: DataFrame, now: datetime, days: int, keys: Sequence[str], *groups: Column
+def hourly_changes(
+    ticks: DataFrame, now: datetime, days: int = 30, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    changes = with_changes(trailing(ticks, now, days), keys)
+    """The sum and count of tick-to-tick percent changes per date and hour of day.
+
+    A change belongs to its later tick. The first tick in range has none, nor has one after a zero.
+    """
     return (
-        changes.where(F.col("previous_price") != 0)
-        .groupBy(*keys, *groups)
-        .agg(F.avg("price_change").alias("avg_change"))
+        with_changes(trailing(ticks, now, days), keys)
+        .where(F.col("previous_price") != 0)
+        .groupBy(*keys, price_date(), F.hour("tick_time").alias("hour_of_day"))
+        .agg(F.sum("price_change").alias("change_sum"), F.count("*").alias("change_count"))
     )
 
 
-def daily_avg_change(
-    ticks: DataFrame, now: datetime, days: int = 30, keys: Sequence[str] = SERIES
-) -> DataFrame:
-    """Each date's mean tick-to-tick percent change. The first tick in range has no change."""
-    return _mean_change(ticks, now, days, keys, price_date())
+def _mean_change() -> Column:
+    return (F.sum("change_sum") / F.sum("change_count")).alias("avg_change")
 
 
-def change_heatmap(
-    ticks: DataFrame, now: datetime, days: int = 30, keys: Sequence[str] = SERIES
-) -> DataFrame:
-    """The mean tick-to-tick percent change per weekday (Sunday is 1) and hour of day."""
-    weekday = F.dayofweek(date_of("tick_time")).alias("day_of_week")
-    return _mean_change(ticks, now, days, keys, weekday, F.hour("tick_time").alias("hour_of_day"))
+def daily_avg_change(changes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Each date's mean change, from :func:`hourly_changes`."""
+    return changes.groupBy(*keys, "price_date").agg(_mean_change())
+
+
+def change_heatmap(changes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The mean change per weekday (Sunday is 1) and hour of day, from :func:`hourly_changes`."""
+    weekday = F.dayofweek("price_date").alias("day_of_week")
+    return changes.groupBy(*keys, weekday, "hour_of_day").agg(_mean_change())
 
 
 def daily_high_low(

@@ -6,43 +6,68 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import wall_clock_now
-from tickloom.operators import reports
+from tickloom.operators.reports import (
+    change_heatmap,
+    daily_avg_change,
+    daily_candles,
+    daily_high_low,
+    daily_market_cap,
+    daily_volatility,
+    hourly_changes,
+    hourly_profile,
+    price_series,
+    price_time_scatter,
+)
 from tickloom.schemas import PRICE_TICKS
 from tickloom.session import materialize, run_together
 from tickloom.sources.extracts import read_lines, write_extract
 from tickloom.sources.store import Store
 
 
+@dataclass(frozen=True)
+class Source:
+    """A pass over the ticks of the last ``days``. Reports with equal sources share the pass."""
+
+    compute: Callable[[DataFrame, datetime, int], DataFrame]
+    days: int
+
+    def rows(self, store: Store, now: datetime, is_reused: bool) -> DataFrame:
+        ticks = store.read(PRICE_TICKS, (now - timedelta(days=self.days)).date())
+        rows = self.compute(ticks, now, self.days)
+        # A price series is only a filter, which is as quick to repeat as to read back.
+        return materialize(rows) if is_reused and self.compute is not price_series else rows
+
+
 @dataclass(frozen=True)
 class Report:
-    """One chart's data: its extract's name, its look-back, and the order within a symbol."""
+    """One chart's data: its extract's name, its source, and its order within a symbol."""
 
     name: str
-    days: int
-    build: Callable[[DataFrame, datetime, int], DataFrame]
-    order: tuple[str, ...]
+    source: Source
+    order: tuple[str, ...] = ("price_date",)
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
-    @property
-    def lists_ticks(self) -> bool:
-        return "id" in self.order
 
+_LAST_WEEK = Source(price_series, 7)
+_CHANGES = Source(hourly_changes, 30)
 
 REPORTS = {
-    1: Report("price_3d", 3, reports.price_series, ("epoch_seconds", "id")),
-    2: Report("price_7d", 7, reports.price_series, ("epoch_seconds", "id")),
-    3: Report("daily_candles", 30, reports.daily_candles, ("price_date",)),
-    4: Report("price_time_scatter", 7, reports.price_time_scatter, ("time_indicator", "id")),
-    5: Report("daily_avg_change", 30, reports.daily_avg_change, ("price_date",)),
-    6: Report("daily_high_low", 84, reports.daily_high_low, ("price_date",)),
-    7: Report("market_cap", 7, reports.daily_market_cap, ("price_date",)),
-    8: Report("volatility", 30, reports.daily_volatility, ("price_date",)),
-    9: Report("hourly_profile", 7, reports.hourly_profile, ("hour_of_day",)),
-    10: Report("change_heatmap", 30, reports.change_heatmap, ("day_of_week", "hour_of_day")),
+    1: Report("price_3d", Source(price_series, 3), ("epoch_seconds", "id")),
+    2: Report("price_7d", _LAST_WEEK, ("epoch_seconds", "id")),
+    3: Report("daily_candles", Source(daily_candles, 30)),
+    4: Report("price_time_scatter", _LAST_WEEK, ("time_indicator", "id"), price_time_scatter),
+    5: Report("daily_avg_change", _CHANGES, finish=daily_avg_change),
+    6: Report("daily_high_low", Source(daily_high_low, 84)),
+    7: Report("market_cap", Source(daily_market_cap, 7)),
+    8: Report("volatility", Source(daily_volatility, 30)),
+    9: Report("hourly_profile", Source(hourly_profile, 7), ("hour_of_day",)),
+    10: Report("change_heatmap", _CHANGES, ("day_of_week", "hour_of_day"), change_heatmap),
 }
 
 _NOT_EXTRACTED = ("id", "newest_price")
@@ -61,30 +86,22 @@ def choose_reports(choice: int | str | Iterable[int | str] = "all") -> list[int]
     return sorted(numbers)
 
 
-def _rows(store: Store, report: Report, now: datetime, legacy_close: bool) -> DataFrame:
-    ticks = store.read(PRICE_TICKS, (now - timedelta(days=report.days)).date())
-    rows = report.build(ticks, now, report.days)
+def _write(store: Store, report: Report, source_rows: DataFrame, legacy_close: bool) -> DataFrame:
+    rows = report.finish(source_rows) if report.finish else source_rows
     if legacy_close and "newest_price" in rows.columns:
-        return rows.withColumn("closing_price", F.col("newest_price")).drop("newest_price")
-    return rows
-
-
-def _write(store: Store, report: Report, rows: DataFrame) -> None:
+        rows = rows.withColumn("closing_price", F.col("newest_price")).drop("newest_price")
     columns = [name for name in rows.columns if name not in _NOT_EXTRACTED]
     write_extract(rows, store.extract_path(report.name), ["symbol", *report.order], columns)
+    return rows
 
 
 def run_report(
     store: Store, number: int, now: datetime | None = None, legacy_close: bool = False
 ) -> DataFrame:
     """Replace one report's extract, and return the report's rows."""
-    (number,) = choose_reports(number)
-    report = REPORTS[number]
-    rows = _rows(store, report, now or wall_clock_now(), legacy_close)
-    if not report.lists_ticks:
-        rows = materialize(rows)
-    _write(store, report, rows)
-    return rows
+    (report,) = (REPORTS[chosen] for chosen in choose_reports(number))
+    source_rows = report.source.rows(store, now or wall_clock_now(), is_reused=True)
+    return _write(store, report, source_rows, legacy_close)
 
 
 def export_reports(
@@ -98,13 +115,19 @@ def export_reports(
     With ``legacy_close``, every candle closes at the symbol's newest price, as in old extracts.
     """
     now = now or wall_clock_now()
-
-    def export(number: int) -> DataFrame:
-        report = REPORTS[number]
-        _write(store, report, _rows(store, report, now, legacy_close))
-        return read_lines(store.spark, store.extract_path(report.name)).select(
-            F.lit(number).alias("report_no"), F.count("*").alias("row_count")
-        )
-
-    exports = [partial(export, number) for number in choose_reports(choice)]
-    return reduce(DataFrame.union, run_together(store.spark, exports))
+    by_source: dict[Source, list[int]] = {}
+    for number in choose_reports(choice):
+        by_source.setdefault(REPORTS[number].source, []).append(number)
+
+    def export(number: int, source_rows: DataFrame) -> DataFrame:
+        _write(store, REPORTS[number], source_rows, legacy_close)
+        lines = read_lines(store.spark, store.extract_path(REPORTS[number].name))
+        return lines.select(F.lit(number).alias("report_no"), F.count("*").alias("row_count"))
+
+    def export_from(source: Source) -> list[DataFrame]:
+        numbers = by_source[source]
+        rows = source.rows(store, now, is_reused=len(numbers) > 1)
+        return run_together(store.spark, (partial(export, number, rows) for number in numbers))
+
+    counts = run_together(store.spark, (partial(export_from, source) for source in by_source))
+    return reduce(DataFrame.union, chain.from_iterable(counts)).orderBy("report_no")

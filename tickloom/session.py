@@ -16,10 +16,17 @@ from tickloom.sources.files import FileSystem, unique_name
 
 Result = TypeVar("Result")
 
-# Results depend on none of these; they only make large runs faster and steadier.
-RECOMMENDED_SETTINGS = {
+# Results depend on none of these settings. Those that Spark fixes at its start trim the fixed cost
+# of a job: one application runs many small plans and has no use for per-session class loaders.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These split skewed joins and keep streaming state off the heap, unless they are already set.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,7 +42,10 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
