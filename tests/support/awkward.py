@@ -27,7 +27,7 @@ SYMBOLS = (
     "__HIVE_DEFAULT_PARTITION__",
     "\N{BYTE ORDER MARK}x",
     "\N{HALFWIDTH WHITE CIRCLE}",
-    "\N{GRINNING FACE}",
+    "\N{GRINNING FACE}" * 45,
 )
 
 LARGEST_PRICE = Decimal("999999999999.99999999")

@@ -1,4 +1,4 @@
-"""Lossless text forms of values, for delimited files and folder names."""
+"""Lossless text forms of values, for delimited files."""
 
 from __future__ import annotations
 
@@ -12,9 +12,6 @@ NULL_TEXT = "NULL"
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\N{BYTE ORDER MARK}": r"\m"}
 _BACKSLASH = "\\"
 
-# What Spark calls the partition folder of an empty text.
-_EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
-
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
@@ -56,19 +53,3 @@ def unescape_field(field: Column) -> Column:
         text = _replace(text, escape, character)
     text = _replace(text, held_backslash, _BACKSLASH)
     return F.when(field == _BACKSLASH + NULL_TEXT, NULL_TEXT).otherwise(text)
-
-
-def to_folder_name(text: Column) -> Column:
-    """Text as plain ASCII that file systems, globs and partition discovery all leave alone."""
-    encoded = _replace(_replace(F.url_encode(text), "*", "%2A"), "_", "%5F")
-    return _replace(encoded, "%", "~")
-
-
-def from_folder_name(path: Column, label: str) -> Column:
-    """The text that :func:`to_folder_name` put in the folder ``label=...`` of a file's path.
-
-    Null if the path has no such folder.
-    """
-    name = F.regexp_extract(path, f".*/{label}=([^/]+)/", 1)
-    text = F.url_decode(_replace(name, "~", "%"))
-    return F.when(name == _EMPTY_FOLDER_NAME, "").when(name != "", text)

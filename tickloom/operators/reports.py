@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, tzinfo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import COLLECTOR_ZONE, date_of, epoch_seconds, midnight, moment
+from tickloom.functions.clock import COLLECTOR_ZONE, epoch_seconds, midnight, moment
 from tickloom.functions.decimals import fine_mean_price, mean_value
 from tickloom.operators.spread import aggregate_spread, deviation
 from tickloom.operators.ticks import price_date, priced_tick, trailing, with_changes

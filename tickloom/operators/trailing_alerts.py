@@ -24,7 +24,9 @@ from tickloom.operators.ticks import positive
 from tickloom.schemas import TICK_ORDER, TIME
 
 _TICK = ["id", "symbol", "tick_time", "price_usd"]
-_RECORDS = f"symbol string, {CHUNK} int, place long, price {PRICE}, exit {PRICE}, firings long"
+_RECORDS = (
+    f"symbol string, {CHUNK} int, prices array<{PRICE}>, exits array<{PRICE}>, firings array<long>"
+)
 _ENTRIES = f"symbol string, {CHUNK} int, entry_anchor {PRICE}, fired_before long"
 _ALERTS = (
     f"id long, symbol string, tick_time {TIME}, price_usd {PRICE}, "
@@ -58,45 +60,37 @@ def _list_records(chunk: pa.Table, move: Fraction) -> pa.Table:
 
     span = np.maximum.accumulate(prices) - np.minimum.accumulate(prices)
     records = places[np.concatenate([[True], span[1:] > span[:-1]])]
-    return pa.table(
-        {
-            "symbol": chunk["symbol"].take(records),
-            CHUNK: chunk[CHUNK].take(records),
-            "place": records,
-            "price": chunk["price_usd"].take(records),
-            "exit": chunk["price_usd"].take(last[records]),
-            "firings": hops[records] + 1,
-        }
-    )
+    lists = {
+        "prices": chunk["price_usd"].take(records).combine_chunks(),
+        "exits": chunk["price_usd"].take(last[records]).combine_chunks(),
+        "firings": pa.array(hops[records] + 1),
+    }
+    row = chunk.select(["symbol", CHUNK])[:1]
+    for name, values in lists.items():
+        row = row.append_column(name, pa.ListArray.from_arrays([0, len(values)], values))
+    return row
 
 
 def _walk_records(batches: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.RecordBatch]:
-    """From records sorted by symbol, chunk and place, the state in which each chunk starts."""
-    schema = pa.schema(
-        {
-            "symbol": pa.string(),
-            CHUNK: pa.int32(),
-            "entry_anchor": ARROW_PRICE,
-            "fired_before": pa.int64(),
-        }
-    )
-    current = (None, None)
-    anchor, fired, has_fired = 0, 0, False
+    """From the chunks' records, sorted by symbol and chunk, the state in which each one starts."""
+    symbol, anchor, fired = None, 0, 0
     for batch in batches:
-        entries = []
-        chunks = zip(batch["symbol"].to_pylist(), batch[CHUNK].to_pylist())
-        prices, exits = price_units(batch["price"]).tolist(), price_units(batch["exit"]).tolist()
-        for chunk, price, exit_price, firings in zip(
-            chunks, prices, exits, batch["firings"].to_pylist()
-        ):
-            if chunk[0] != current[0]:
-                anchor, fired = price, 0
-            if chunk != current:
-                current, has_fired = chunk, False
-                entries.append(dict(zip(schema.names, (*chunk, price_from_units(anchor), fired))))
-            if not has_fired and abs(price - anchor) >= _firing_distance(anchor, move):
-                anchor, fired, has_fired = exit_price, fired + firings, True
-        yield pa.RecordBatch.from_pylist(entries, schema)
+        anchors, counts = [], []
+        for row in range(batch.num_rows):
+            prices = price_units(batch["prices"][row].values).astype(object)
+            if batch["symbol"][row].as_py() != symbol:
+                symbol, anchor, fired = batch["symbol"][row].as_py(), prices[0], 0
+            anchors.append(price_from_units(anchor))
+            counts.append(fired)
+            firing = np.flatnonzero(abs(prices - anchor) >= _firing_distance(anchor, move))
+            if len(firing):
+                anchor = int(price_units(batch["exits"][row].values)[firing[0]])
+                fired += batch["firings"][row][firing[0]].as_py()
+        yield (
+            batch.select(["symbol", CHUNK])
+            .append_column("entry_anchor", pa.array(anchors, ARROW_PRICE))
+            .append_column("fired_before", pa.array(counts, pa.int64()))
+        )
 
 
 def _replay(chunk: pa.Table, move: Fraction) -> pa.Table:
@@ -137,7 +131,7 @@ def trailing_move_alerts(ticks: DataFrame, percent: int | Decimal = 5) -> DataFr
             series.hot_rows.groupBy("symbol", CHUNK)
             .applyInArrow(lambda chunk: _list_records(chunk, move), _RECORDS)
             .repartition("symbol")
-            .sortWithinPartitions("symbol", CHUNK, "place")
+            .sortWithinPartitions("symbol", CHUNK)
             .mapInArrow(lambda batches: _walk_records(batches, move), _ENTRIES)
         )
         chunks = chunks.join(broadcast_per_chunk(entries), ["symbol", CHUNK], "left")

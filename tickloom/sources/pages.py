@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, HOUR, epoch_seconds, from_epoch_seconds
-from tickloom.functions.text import from_folder_name, to_folder_name
-from tickloom.sources.files import publish_folder, require_input
-from tickloom.sources.symbol_files import read_symbol_files
+from tickloom.sources.files import require_input
+from tickloom.sources.symbol_files import longest_name, read_symbol_files, write_symbol_files
 
 
 def save_newest_pages(snapshots: DataFrame, folder: str, zone: tzinfo = COLLECTOR_ZONE) -> None:
@@ -19,15 +18,11 @@ def save_newest_pages(snapshots: DataFrame, folder: str, zone: tzinfo = COLLECTO
     newest = snapshots.groupBy("symbol").agg(
         F.max_by(page, F.struct("fetched_at", "snapshot_id")).alias("page")
     )
-    files = newest.select(
-        to_folder_name(F.col("symbol")).alias("symbol"),
-        epoch_seconds("page.fetched_at", zone).alias("fetched"),
-        "page.html",
-    )
+    files = newest.withColumn("fetched", epoch_seconds("page.fetched_at", zone))
     # The cost lies in the number of files, which size-based partitioning doesn't see.
-    spark = snapshots.sparkSession
-    files = files.repartition(spark.sparkContext.defaultParallelism, "symbol")
-    publish_folder(spark, folder, files.write.partitionBy("symbol", "fetched").text)
+    files = files.repartition(snapshots.sparkSession.sparkContext.defaultParallelism, "symbol")
+    name_length = snapshots.agg(longest_name()).first()[0]
+    write_symbol_files(files, folder, F.col("page.html"), name_length, subfolders=["fetched"])
 
 
 def read_pages(
@@ -39,7 +34,7 @@ def read_pages(
     ``source_url`` is the file's address, and the pages of one clock hour form one run.
     """
     require_input(spark, folder, "saved pages")
-    in_path = from_folder_name(F.col("path"), "fetched").try_cast("long")
+    in_path = F.regexp_extract("path", ".*/fetched=([^/]+)/", 1).try_cast("long")
     files = read_symbol_files(spark, folder, streaming)
     return files.withColumn("fetched", F.coalesce(in_path, F.unix_seconds("modified"))).select(
         F.xxhash64("path", "fetched").alias("snapshot_id"),

@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, floor_time, from_epoch_seconds
-from tickloom.functions.text import plain_text, to_folder_name
+from tickloom.functions.text import plain_text
 from tickloom.operators.ordered import CHUNK, OrderedRows
 from tickloom.operators.skew import shuffle_partitions
 from tickloom.schemas import QUOTE_COLUMNS, QUOTE_LINES
 from tickloom.sources.extracts import read_extract, write_extract
-from tickloom.sources.files import publish_folder, require_input
-from tickloom.sources.symbol_files import read_symbol_files
-
-# Line numbers come from reading a file whole, so files stay around 15 MB.
-LINES_PER_FILE = 200_000
+from tickloom.sources.files import require_input
+from tickloom.sources.symbol_files import longest_name, read_symbol_files, write_symbol_files
 
 
 def write_staging_files(quotes: DataFrame, folder: str, id_column: str = "id") -> None:
@@ -29,22 +26,16 @@ def write_staging_files(quotes: DataFrame, folder: str, id_column: str = "id") -
 
     ``id_column`` tells quotes apart, so that many tasks can share even one instant of a symbol.
     """
-    order = ["tick_time", id_column]
+    quotes, order = quotes.select(id_column, "symbol", *QUOTE_COLUMNS), ["tick_time", id_column]
+    values = {name: F.col(name) for name in QUOTE_COLUMNS} | {"tick_time": floor_time("tick_time")}
+    fields = (plain_text(value, quotes.schema[name].dataType) for name, value in values.items())
+    line = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
+
+    row_count, name_length = quotes.agg(F.count("*"), longest_name()).first()
+    chunks = OrderedRows.of(quotes, ["symbol"], order, row_count).rows
     # A fixed number of tasks, as the cost lies in the number of files as much as in their size.
-    quotes = (
-        OrderedRows.of(quotes.select(id_column, "symbol", *QUOTE_COLUMNS), ["symbol"], order)
-        .rows.repartition(shuffle_partitions(quotes.sparkSession), "symbol", CHUNK)
-        .withColumn("symbol", to_folder_name(F.col("symbol")))
-        .sortWithinPartitions("symbol", *order)
-    )
-    quotes = quotes.withColumn("tick_time", floor_time("tick_time"))
-    fields = (
-        F.coalesce(plain_text(F.col(name), quotes.schema[name].dataType), F.lit(""))
-        for name in QUOTE_COLUMNS
-    )
-    lines = quotes.select("symbol", F.concat_ws(",", *fields).alias("value"))
-    writer = lines.write.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy("symbol")
-    publish_folder(quotes.sparkSession, folder, writer.text)
+    chunks = chunks.repartition(shuffle_partitions(quotes.sparkSession), "symbol", CHUNK)
+    write_symbol_files(chunks, folder, line, name_length, order)
 
 
 def read_staging_files(

@@ -1,12 +1,67 @@
-"""Folders of text files in which a file's folder, ``symbol=NAME``, says whose data it holds."""
+"""Folders of text files in which a file's folder, ``symbol=NAME``, says whose data it holds.
+
+The name is URL-encoded with ``~`` in place of ``%``, so any symbol is safe in any file system. One
+too long for a folder name continues in subfolders: ``symbol=.../more1=.../more2=...``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import from_folder_name
 from tickloom.sources.datasets import file_stream_reader
+from tickloom.sources.files import publish_folder
+
+# Files are read whole, which gives their lines numbers, so a file of quotes stays around 15 MB.
+LINES_PER_FILE = 200_000
+
+_FOLDER_NAME_LENGTH = 240
+
+# What Spark calls the partition folder of an empty text. Encoded names hold no underscore.
+_EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _encoded_symbol() -> Column:
+    encoded = F.url_encode("symbol")
+    for old, new in (("*", "%2A"), ("_", "%5F"), ("%", "~")):
+        encoded = F.replace(encoded, F.lit(old), F.lit(new))
+    return encoded
+
+
+def _symbol_in(path: Column) -> Column:
+    folders = F.regexp_extract(path, r".*/symbol=([^/]+(/more\d+=[^/]+)*)/", 1)
+    encoded = F.regexp_replace(folders, rf"/more\d+=|{_EMPTY_FOLDER_NAME}", "")
+    misplaced = F.raise_error(F.concat(path, F.lit(" is not in a folder named symbol=NAME")))
+    return F.when(folders == "", misplaced).otherwise(F.url_decode(F.translate(encoded, "~", "%")))
+
+
+def longest_name() -> Column:
+    """The aggregate over ``symbol`` that :func:`write_symbol_files` needs to lay out folders."""
+    return F.greatest(F.max(F.length(_encoded_symbol())), F.lit(1))
+
+
+def write_symbol_files(
+    rows: DataFrame,
+    folder: str,
+    line: Column,
+    name_length: int,
+    order: Sequence[str] = (),
+    subfolders: Sequence[str] = (),
+) -> None:
+    """Replace ``folder`` with each row's ``line``, in files that each hold one symbol.
+
+    Rows stay in the tasks that they are in. The columns ``subfolders`` become part of the path.
+    """
+    names = {
+        f"more{depth}" if depth else "symbol": _encoded_symbol().substr(start, _FOLDER_NAME_LENGTH)
+        for depth, start in enumerate(range(1, name_length + 1, _FOLDER_NAME_LENGTH))
+    }
+    folders = [*names, *subfolders]
+    lines = rows.withColumns(names).sortWithinPartitions(*folders, *order).select(*folders, line)
+    writer = lines.write.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy(*folders)
+    publish_folder(rows.sparkSession, folder, writer.text)
 
 
 def read_symbol_files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
@@ -15,12 +70,9 @@ def read_symbol_files(spark: SparkSession, folder: str, streaming: bool) -> Data
     The text is whole but for one final line feed. A file outside a symbol's folder fails the read.
     """
     reader = file_stream_reader(spark) if streaming else spark.read
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    misplaced = F.raise_error(F.concat(path, F.lit(" is not in a folder named symbol=NAME")))
-    return files.select(
-        F.coalesce(from_folder_name(path, "symbol"), misplaced).alias("symbol"),
-        path.alias("path"),
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        _symbol_in(F.col("_metadata.file_path")).alias("symbol"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.regexp_replace("value", r"\n\z", "").alias("text"),
     )
