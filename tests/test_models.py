@@ -1,4 +1,4 @@
-"""Models are judged on held-out dates, on planted structure, and against a direct solution."""
+"""Models are tested on held-out dates, on planted structure, and against a direct solution."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The risk that a collector's run goes wrong, judged from its strictly earlier runs."""
+"""The risk that a collector's run goes wrong, estimated from its strictly earlier runs."""
 
 from __future__ import annotations
 

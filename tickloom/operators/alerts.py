@@ -96,29 +96,31 @@ def backtest(rules: DataFrame, ticks: DataFrame) -> DataFrame:
     is_above, is_below = F.col("alert_type") == "ABOVE", F.col("alert_type") == "BELOW"
     # ABOVE rules sort before the level equal to their target, BELOW rules after it.
     targets = rules.select(
-        *RULE_COLUMNS[:3],
+        "id",
+        "symbol",
+        "alert_type",
         F.col("target_price").alias("level"),
         F.when(is_above, -1).otherwise(1).alias("side"),
     )
-    levels = materialize(_price_levels(ticks)).withColumn("side", F.lit(0))
-    counts = (
-        OrderedRows.of(levels.unionByName(targets, True), ["symbol"], ["level", "side", "id"])
-        .before(
-            ticks_under=total(F.col("ticks")),
-            lows_under=total(F.col("step_lows")),
-            highs_under=total(F.col("step_highs")),
-        )
-        .overall(checks=total(F.col("ticks")), steps=total(F.col("step_lows")))
-        .frame()
-        .where(F.col("side") != 0)
-        .fillna(0, ["ticks_under", "lows_under", "highs_under", "checks", "steps"])
-    )
+    # A symbol's tick count has no level, so it sorts first and reaches all the symbol's rules.
+    totals = ticks.groupBy("symbol").agg(F.count("*").alias("all_ticks"))
+    levels = materialize(_price_levels(ticks).unionByName(totals, allowMissingColumns=True))
+    ladder = levels.withColumn("side", F.lit(0)).unionByName(targets, allowMissingColumns=True)
+    running = {
+        "checks": total(F.col("all_ticks")),
+        "ticks_under": total(F.col("ticks")),
+        "lows_under": total(F.col("step_lows")),
+        "highs_under": total(F.col("step_highs")),
+    }
+    counts = OrderedRows.of(ladder, ["symbol"], ["level", "side", "id"]).before(**running).frame()
+    counts = counts.where(F.col("side") != 0).fillna(0, list(running))
+    steps = F.greatest(F.col("checks") - 1, F.lit(0))
 
     def by_type(above: Column, below: Column) -> Column:
         return F.when(is_above, above).when(is_below, below).otherwise(0)
 
     firings = by_type(F.col("checks") - F.col("ticks_under"), F.col("ticks_under"))
-    repeats = by_type(F.col("steps") - F.col("lows_under"), F.col("highs_under"))
+    repeats = by_type(steps - F.col("lows_under"), F.col("highs_under"))
     return counts.select(
         "id", "checks", firings.alias("firings"), (firings - repeats).alias("crossings")
     )
@@ -189,7 +191,8 @@ def first_triggers(rules: DataFrame, ticks: DataFrame) -> DataFrame:
         (F.col("alert_type") == "ABOVE").alias("is_above"),
     )
     prices = ticks.select("id", "symbol", "tick_time", "price_usd", F.lit(True).alias("is_tick"))
-    timeline = OrderedRows.of(searches.unionByName(prices, True), ["symbol"], _TIMELINE)
+    together = searches.unionByName(prices, allowMissingColumns=True)
+    timeline = OrderedRows.of(together, ["symbol"], _TIMELINE)
     events = timeline.rows
     if timeline.has_hot_groups:
         events = events.unionByName(_forwarded_rules(timeline))

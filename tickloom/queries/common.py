@@ -14,7 +14,7 @@ from tickloom.sources.store import Store
 # A dataset is a snapshot, so queries take this as the present unless they are given another time.
 AS_OF = datetime(2024, 3, 14, 12)
 
-# Models learn from the dates before this one and are judged on the rest.
+# Models learn from the dates before this one and are tested on the rest.
 FIRST_TEST_DATE = date(2024, 3, 1)
 
 

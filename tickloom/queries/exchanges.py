@@ -31,7 +31,9 @@ def load_exchange_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exchange feed, and return every stored or quarantined quote with its outcome."""
     store = trial_store(spark, data_dir, "exchanges")
     load_feed(store, read_table(spark, data_dir, "exchange_prices"))
-    written = store.read(EXCHANGE_PRICES).unionByName(store.read(FEED_QUARANTINE), True)
+    written = store.read(EXCHANGE_PRICES).unionByName(
+        store.read(FEED_QUARANTINE), allowMissingColumns=True
+    )
     return exchanges.with_exchange_name(written, store.read(EXCHANGES)).select(
         "id",
         "exchange_id",

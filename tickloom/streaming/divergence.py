@@ -53,7 +53,7 @@ DIVERGENCES = TableSpec(
 _SYMBOL_HOUR = ["symbol", "hour_start"]
 
 
-def _flags(prices: DataFrame, percent: int) -> DataFrame:
+def _flags(prices: DataFrame, hours: DataFrame, percent: int) -> DataFrame:
     quoted = prices.where("NOT is_collected").withColumnRenamed("price_usd", "exchange_price")
     collected = prices.where("is_collected").select(
         *_SYMBOL_HOUR, F.col("price_usd").alias("tick_price")
@@ -62,6 +62,7 @@ def _flags(prices: DataFrame, percent: int) -> DataFrame:
     return (
         quoted.join(collected, _SYMBOL_HOUR)
         .where(F.abs(price - base) * 100 > base * percent)
+        .join(hours, _SYMBOL_HOUR, "left_semi")
         .withColumn("divergence_percent", percent_change(base, price))
     )
 
@@ -89,7 +90,6 @@ def start_divergence_flags(
         weeks = prices.partitions_of(changed)
         replace_groups(prices, changed, changed.select(*HOURLY_LAST_PRICES.key), weeks)
         hours = materialize(changed.select(*_SYMBOL_HOUR).distinct())
-        touched = prices.read(weeks).join(hours, _SYMBOL_HOUR, "left_semi")
-        replace_groups(flags, _flags(touched, percent), hours, weeks)
+        replace_groups(flags, _flags(prices.read(weeks), hours, percent), hours, weeks)
 
     return start_stream(store, "divergence", last_prices, write_batch, every, "update")

@@ -6,14 +6,13 @@ the windows that a batch touches are put together from those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, date_of, floor_time, midnight, seconds
+from tickloom.functions.clock import HOUR, date_of, floor_time, from_whole_seconds, slot_of
 from tickloom.operators.bars import bar_parts, ohlc
-from tickloom.operators.ordered import highest, lowest, total
-from tickloom.operators.temporal import trailing_folds
+from tickloom.operators.skew import lookup_join
 from tickloom.plans.writes import replace_groups
 from tickloom.schemas import OHLC_COLUMNS, TIME, TableSpec
 from tickloom.session import materialize
@@ -42,34 +41,34 @@ SLIDING_BARS = TableSpec(
     period="week",
 )
 
-_FIRST_TO_LAST_HOUR = 23 * HOUR
+_LATER_HOURS = 23
 
 
-def _windows(hourly: DataFrame, start_dates: DataFrame) -> DataFrame:
-    """The non-empty 24-hour bars that start on the given symbols' dates."""
-    hours = start_dates.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    start = midnight("start_date") + seconds(HOUR) * F.col("hour")
-    probes = hours.select(
-        "symbol", (start + seconds(_FIRST_TO_LAST_HOUR)).alias("hour_start"), F.lit(0).alias("id")
-    )
-    folds = {
-        "first": lowest(F.struct("hour_start", "opening_price")),
-        "last": highest(F.struct("hour_start", "closing_price")),
-        "highest_price": highest(F.col("highest_price")),
-        "lowest_price": lowest(F.col("lowest_price")),
-        "tick_count": total(F.col("tick_count")),
-    }
-    points = hourly.withColumn("id", F.lit(0))
-    bars = trailing_folds(points, probes, "hour_start", _FIRST_TO_LAST_HOUR, folds)
-    window_start = F.col("hour_start") - seconds(_FIRST_TO_LAST_HOUR)
-    return bars.where(F.col("tick_count") > 0).withColumns(
-        {
-            "window_start": window_start,
-            "start_date": date_of(window_start),
-            "opening_price": F.col("first.opening_price"),
-            "closing_price": F.col("last.closing_price"),
-        }
+def _windows(hourly: DataFrame) -> DataFrame:
+    """Every 24-hour bar that holds any of the hourly bars. The calendar bounds a symbol's rows."""
+    hour = F.col("hour")
+    by_hour = Window.partitionBy("symbol").orderBy("hour")
+    first_start = F.greatest(hour - _LATER_HOURS, F.lag(hour).over(by_hour) + 1)
+    # Each hourly bar opens the windows that start after the bar before it.
+    starts = (
+        hourly.withColumn("hour", slot_of("hour_start", HOUR))
+        .withColumn("first_start", first_start)
+        .withColumn("start", F.explode(F.sequence("first_start", hour)))
     )
+    covered = Window.partitionBy("symbol").orderBy("start").rangeBetween(0, _LATER_HOURS)
+
+    def once(name: str) -> Column:
+        return F.when(F.col("start") == hour, F.col(name))
+
+    return starts.select(
+        "symbol",
+        from_whole_seconds(F.col("start") * HOUR).alias("window_start"),
+        "opening_price",
+        F.last(once("closing_price"), ignorenulls=True).over(covered).alias("closing_price"),
+        F.max(once("highest_price")).over(covered).alias("highest_price"),
+        F.min(once("lowest_price")).over(covered).alias("lowest_price"),
+        F.sum(once("tick_count")).over(covered).alias("tick_count"),
+    ).withColumn("start_date", date_of("window_start"))
 
 
 def _with_neighbour(dates: DataFrame, offset: int) -> DataFrame:
@@ -89,13 +88,10 @@ def start_sliding_bars(store: Store, ticks: DataFrame, every: str | None = None)
 
         dated = {"start_date": date_of("hour_start")}
         start_dates = materialize(_with_neighbour(hours.withColumns(dated), -1))
-        covered = _with_neighbour(start_dates, 1)
-        needed = materialize(
-            hourly.read(hourly.partitions_of(covered, "start_date"))
-            .withColumns(dated)
-            .join(covered, covered.columns, "left_semi")
-        )
-        windows = _windows(needed, start_dates)
+        covered = materialize(_with_neighbour(start_dates, 1))
+        stored = hourly.read(hourly.partitions_of(covered, "start_date")).withColumns(dated)
+        needed = lookup_join(stored, covered, covered.columns, "left_semi")
+        windows = lookup_join(_windows(needed), start_dates, start_dates.columns, "left_semi")
         replace_groups(sliding, windows, start_dates, sliding.partitions_of(start_dates))
 
     return start_stream(store, "sliding", bars, write_batch, every, "update")
