@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from tests.support.compare import data_files, rows_of
 from tests.support.data import frame
-from tickloom.plans.writes import insert_missing, upsert
+from tickloom.plans.writes import insert_missing, replace_groups, upsert
 from tickloom.schemas import TableSpec
 from tickloom.session import materialize, scratch_scope, shared_folder
 from tickloom.sources.files import FileSystem
@@ -147,6 +147,25 @@ def test_upsert_keeps_ids_lets_null_win_and_rewrites_only_what_changed(spark, st
     assert unchanged < files == data_files(table.path)
 
 
+def test_an_upsert_that_only_inserts_rewrites_nothing(spark, store):
+    table = store.open(replace(NOTES, period="month"))
+    table.append(notes(spark, {1: "same"}))
+    files = data_files(table.path)
+    upsert(table, notes(spark, {1: "same", 2: "new"}).drop("id"))
+    assert contents(table) == [(1, "same"), (2, "new")] and files < data_files(table.path)
+
+
+def test_replacing_groups_withdraws_empty_ones_and_adds_new_ones_in_place(spark, store):
+    table = store.open(replace(NOTES, period="month"))
+    table.append(notes(spark, {1: "stays", 2: "goes"}))
+    files = data_files(table.path)
+    added = notes(spark, {3: "comes"})
+    replace_groups(table, added, added.select("note"), days(1))
+    assert files < data_files(table.path)
+    replace_groups(table, table.read([]), notes(spark, {2: "goes"}).select("note"), days(1))
+    assert contents(table) == [(1, "stays"), (3, "comes")]
+
+
 def test_new_ids_stay_above_ids_that_came_with_their_rows(spark, store):
     table = store.open(NOTES)
     insert_missing(table, notes(spark, {1: "numbered"}).drop("id"), number_by=["noted_on"])

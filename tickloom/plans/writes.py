@@ -1,12 +1,13 @@
 """The three ways in which jobs change a table. Repeating any of them changes nothing more.
 
-Each reads and rewrites only the partitions that its rows touch.
+Each reads only the partitions that its rows fall in, and rewrites only those with outdated rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,18 +98,19 @@ def upsert(
     )
 
     is_new = F.col("outcome") == "inserted"
-    inserts = dict(changes.groupBy(table.partition()).agg(F.count_if(is_new)).collect())
-    if inserts:
-        last_id, insert_count = table.last_id(), sum(inserts.values())
-        merged = (
-            table.read(inserts)
-            .join(changes, key, "left_anti")
-            .unionByName(changes.where(~is_new).drop("outcome"))
-        )
+    by_partition = changes.groupBy(table.partition())
+    tally = by_partition.agg(F.count_if(is_new), F.count_if(~is_new)).collect()
+    if tally:
+        last_id, insert_count = table.last_id(), sum(inserts for _, inserts, _ in tally)
+        outdated = [partition for partition, _, updates in tally if updates]
+        parts = []
+        if outdated:
+            parts.append(table.read(outdated).join(changes, key, "left_anti"))
+            parts.append(changes.where(~is_new))
         if insert_count:
-            new = _with_new_ids(changes.where(is_new), insert_count, last_id, key)
-            merged = merged.unionByName(new.drop("outcome"))
-        table.replace(merged, inserts, last_id + insert_count)
+            parts.append(_with_new_ids(changes.where(is_new), insert_count, last_id, key))
+        merged = reduce(DataFrame.unionByName, (part.drop("outcome") for part in parts))
+        table.replace(merged, outdated, last_id + insert_count)
     return changes
 
 
@@ -120,7 +122,11 @@ def replace_groups(
     ``groups`` is a materialized table of distinct values of some of the table's columns. A group
     without rows is thereby withdrawn.
     """
+    outdated: Collection[date] = ()
     if table.holds_any(partitions):
-        others = lookup_join(table.read(partitions), groups, groups.columns, "left_anti")
+        members = lookup_join(table.read(partitions), groups, groups.columns, "left_semi")
+        outdated = table.partitions_of(members)
+    if outdated:
+        others = lookup_join(table.read(outdated), groups, groups.columns, "left_anti")
         rows = others.unionByName(rows.select(*others.columns))
-    table.replace(rows, partitions)
+    table.replace(rows, outdated)

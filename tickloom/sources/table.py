@@ -126,7 +126,7 @@ class Table:
         partitions: Collection[date] | None = None,
         last_id: int | None = None,
     ) -> None:
-        """Make ``rows`` the new contents of ``partitions``, or of the whole table."""
+        """Empty ``partitions``, or the whole table, and add ``rows``, as one write."""
         self._commit(rows, self._children(partitions), None, last_id)
 
     def _partition_of_child(self, child: str) -> date:
