@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.support.compare import text_lines
+from tests.support.data import at, tick, write_dataset
 from tickloom import cli
 from tickloom.queries.catalog import all_queries
 
@@ -34,6 +36,42 @@ def test_pages_become_a_bar_and_a_chart_extract(store, tmp_path):
     assert text_lines(store.extract_path("adhoc")) == ["99.5000"]
 
 
+def test_the_loading_and_upkeep_commands_work_on_one_store(store, tmp_path):
+    tables = {
+        "price_ticks": [tick(n, at(), 3, created_at=at(days=1)) for n in (1, 2)],
+        "price_alerts": [(1, "A", "ABOVE", Decimal(2), True)],
+        "collection_logs": [(1, 1, at(days=-40), "FAILED"), (2, 1, at(), "SUCCESS")],
+        "alert_imports": [(2, "A", "BELOW", "1")],
+        "exchange_updates": [(1, "Desk", None, None, True, at())],
+        "exchange_prices": [(1, 1, "A", at(), Decimal(4))],
+    }
+    data = write_dataset(tmp_path / "data", tables)
+    for command, *arguments in (
+        ["init", "--dataset", data],
+        ["load-rules", f"{data}/alert_imports.parquet"],
+        ["load-listings", f"{data}/exchange_updates.parquet"],
+        ["load-feed", f"{data}/exchange_prices.parquet"],
+        ["backfill", "--late-since", "2024-03-01"],
+        ["backfill"],
+        ["mark-triggers"],
+        ["compact"],
+        ["purge-logs", "--now", "2024-03-10"],
+        ["stream", "divergence", f"{store.root}/exchange_prices", f"{store.root}/price_ticks"],
+    ):
+        cli.main([command, store.root, *arguments])
+    single_rows = (
+        "price_alerts WHERE id = 2",
+        "price_alerts WHERE triggered_at IS NOT NULL",
+        "daily_summaries",
+        "compact_ticks",
+        "collection_logs",
+        "exchange_divergences",
+    )
+    counts = " UNION ALL ".join(f"SELECT count(*) FROM {rows}" for rows in single_rows)
+    cli.main(["sql", store.root, counts])
+    assert text_lines(store.extract_path("adhoc")) == ["1"] * len(single_rows)
+
+
 def test_a_query_writes_its_whole_result(spark, small_dir, tmp_path):
     cli.main(["query", "tick_changes", small_dir, "--out", str(tmp_path / "out")])
     ticks = spark.read.parquet(f"{small_dir}/price_ticks.parquet")

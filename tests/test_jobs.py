@@ -96,6 +96,9 @@ def test_collection_stages_appends_quarantines_and_audits(spark, store):
     audit = store.read(collection.RUN_AUDIT).where("execution_time_seconds > 0")
     assert sorted(rows_of(audit, "run_id", "status")) == [(1, "PARTIAL"), (2, "FAILED")]
 
+    by_sql = setup.extract_sql(store, "SELECT DISTINCT reject_reason FROM page_quarantine", "why")
+    assert rows_of(by_sql) == [("no_price",)]
+
     files = data_files(store.root)
     assert collection.collect(store, pages).isEmpty()
     assert data_files(store.root) == files

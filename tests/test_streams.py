@@ -238,3 +238,17 @@ def test_a_running_stream_loads_staging_files_as_they_land(spark, store, tmp_pat
         query.stop()
     ticks = rows_of(store.read(schemas.PRICE_TICKS), "symbol", "line_no", "price_usd")
     assert ticks == [("A", 2, Decimal("1.5"))]
+
+
+def test_a_stream_follows_the_tick_table_of_a_store_from_its_creation(narrow, tmp_path):
+    store = Store(narrow, str(tmp_path))
+    table = store.open(schemas.PRICE_TICKS)
+    ticks = stream_folder(narrow, table.path, "price_ticks")
+    query = summaries.start_summary_upkeep(store, ticks, every="100 milliseconds")
+    try:
+        for arrival in (tick(1, at(), 5), tick(2, at(hours=1), 7)):
+            table.append(frame(narrow, "price_ticks", [arrival]))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.read(schemas.DAILY_SUMMARIES), "average_price") == [(6,)]

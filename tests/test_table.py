@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -69,6 +70,7 @@ def test_a_write_stopped_at_any_rename_happens_wholly_or_not_at_all(
 ):
     write, after = WRITES[kind]
     real_move = FileSystem.move
+    monkeypatch.setattr("tickloom.sources.table.READER_PATIENCE_SECONDS", 0)
     for allowed in itertools.count():
         store = Store(spark, str(tmp_path / str(allowed)))
         table = store.open(NOTES)
@@ -95,6 +97,15 @@ def test_a_write_stopped_at_any_rename_happens_wholly_or_not_at_all(
     assert allowed >= 5 and contents(table) == after
 
 
+def test_a_reader_waits_for_a_write_that_is_being_moved_in(spark, store):
+    table = store.open(NOTES)
+    table.append(notes(spark, {1: "a"}))
+    latest = Path(store.root, "_writes", "notes", "latest")
+    pending = latest.rename(latest.with_name("pending"))
+    threading.Timer(0.5, pending.rename, [latest]).start()
+    assert contents(table) == [(1, "a")] and not pending.exists()
+
+
 def test_a_table_is_plain_partitioned_parquet_and_loses_no_file(spark, store):
     table = store.open(NOTES)
     table.append(notes(spark, {1: "a", 2: "b"}))

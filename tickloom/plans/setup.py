@@ -35,9 +35,11 @@ def create_store(store: Store, existing: Mapping[str, DataFrame] | None = None)
 
 
 def register_views(store: Store) -> None:
-    """Name the six tables, as they stand now, and the two views in the session's SQL."""
+    """Name the store's tables, as they stand now, and the two views in the session's SQL."""
     for spec in STORE_TABLES:
         store.read(spec).select(*spec.columns).createOrReplaceTempView(spec.name)
+    for name, rows in store.side_tables().items():
+        rows.createOrReplaceTempView(name)
     for name, view in VIEWS.items():
         view(store.spark.table(PRICE_TICKS.name)).createOrReplaceTempView(name)
 

@@ -41,9 +41,12 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
 def stream_folder(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in ``folder``, as a stream of rows of the table ``name``."""
+    """The Parquet files arriving in ``folder``, as a stream of rows of the table ``name``.
+
+    Subfolders count, so this can follow a table of a store that is only appended to.
+    """
     reader = file_stream_reader(spark, files_per_batch)
-    return reader.schema(ddl(DATASET_TABLES[name])).parquet(folder)
+    return reader.schema(ddl(DATASET_TABLES[name])).parquet(folder, recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

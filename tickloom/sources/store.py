@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.schemas import TableSpec
-from tickloom.sources.table import Table
+from tickloom.schemas import STORE_TABLES, TableSpec
+from tickloom.sources.files import FileSystem
+from tickloom.sources.table import SCHEMA_FILE, Table
 
 
 class Store:
@@ -42,6 +43,17 @@ class Store:
             return self._base[spec.name]
         return table.read(table.partitions(first, last))
 
+    def side_tables(self) -> dict[str, DataFrame]:
+        """The tables that jobs have added to the main six: quarantines, logs and stream results."""
+        files = FileSystem(self.spark, self.root)
+        tables = {}
+        for name in set(files.children(self.root)) - {spec.name for spec in STORE_TABLES}:
+            path = f"{self.root}/{name}"
+            if files.exists(f"{path}/{SCHEMA_FILE}"):
+                schema = files.read_text(f"{path}/{SCHEMA_FILE}")
+                tables[name] = self.spark.read.schema(schema).parquet(path)
+        return tables
+
     def extract_path(self, name: str) -> str:
         return f"{self.root}/extracts/{name}"
 

@@ -68,6 +68,7 @@ def read_symbol_files(spark: SparkSession, folder: str, streaming: bool) -> Data
     """One row per file: its ``symbol``, ``path``, ``modified`` time and ``text``.
 
     The text is whole but for one final line feed. A file outside a symbol's folder fails the read.
+    A stream takes each path once, so it doesn't see a file being overwritten.
     """
     reader = file_stream_reader(spark) if streaming else spark.read
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(

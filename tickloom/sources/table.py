@@ -12,6 +12,7 @@ A table has one writer at a time. A job that finds another's write in its way fa
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Collection
 from datetime import date, timedelta
 
@@ -22,6 +23,12 @@ from tickloom.functions.clock import date_of
 from tickloom.schemas import TableSpec, ddl
 from tickloom.sources.files import FileSystem, unique_name
 
+# Marks a folder as a table, and holds its declared schema.
+SCHEMA_FILE = "_schema"
+
+# How long a reader waits for a write that is being moved in.
+READER_PATIENCE_SECONDS = 60
+
 # The partition of rows without a time, and the only one of a table without a time column.
 _UNDATED = date(1970, 1, 1)
 
@@ -47,11 +54,11 @@ class Table:
         declared = ddl(self.spec.stored_columns)
         if not self._files.exists(self.path):
             draft = f"{self._writes}/draft-{unique_name()}"
-            self._files.write_text(f"{draft}/_schema", declared)
+            self._files.write_text(f"{draft}/{SCHEMA_FILE}", declared)
             self._files.move(draft, self.path)
-        elif not self._files.exists(f"{self.path}/_schema"):
+        elif not self._files.exists(f"{self.path}/{SCHEMA_FILE}"):
             raise ValueError(f"{self.path} exists but is not a table of a store")
-        elif self._files.read_text(f"{self.path}/_schema") != declared:
+        elif self._files.read_text(f"{self.path}/{SCHEMA_FILE}") != declared:
             raise ValueError(f"{self.path} was created with another schema than: {declared}")
         if self._files.exists(self._pending):
             self._finish_pending()
@@ -62,11 +69,11 @@ class Table:
         """Whether nothing was ever written to the table."""
         return not self._files.exists(self._latest)
 
-    def partition(self, time: Column | str | None = None) -> Column:
-        """The partition that holds ``time``, by default each row's own time."""
+    def partition(self, at: Column | str | None = None) -> Column:
+        """The partition that holds the time ``at``, by default each row's own time."""
         if self.spec.time_column is None:
             return F.lit(_UNDATED)
-        day = date_of(self.spec.time_column if time is None else time)
+        day = date_of(self.spec.time_column if at is None else at)
         start = day if self.spec.period == "day" else F.trunc(day, self.spec.period)
         return F.coalesce(start, F.lit(_UNDATED))
 
@@ -75,9 +82,9 @@ class Table:
         days_in = {"day": 0, "week": day.weekday(), "month": day.day - 1}[self.spec.period]
         return day - timedelta(days=days_in)
 
-    def partitions_of(self, rows: DataFrame, time: Column | str | None = None) -> dict[date, int]:
+    def partitions_of(self, rows: DataFrame, at: Column | str | None = None) -> dict[date, int]:
         """How many of ``rows`` fall in each partition. The calendar bounds the result's size."""
-        return dict(rows.groupBy(self.partition(time)).count().collect())
+        return dict(rows.groupBy(self.partition(at)).count().collect())
 
     def partitions(self, first: date = date.min, last: date = date.max) -> set[date]:
         """The stored partitions that may hold dates from ``first`` to ``last``."""
@@ -90,8 +97,7 @@ class Table:
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows now in ``partitions``, or in the whole table. No other folder is listed."""
-        if self._files.exists(self._pending):
-            raise RuntimeError(f"{self.path} is being written; if that job stopped, run it again")
+        self._await_pending()
         columns = self.spec.stored_columns
         children = self._children(partitions)
         if not children:
@@ -141,6 +147,13 @@ class Table:
             return children
         return [child for child in children if self._partition_of_child(child) in partitions]
 
+    def _await_pending(self) -> None:
+        deadline = time.monotonic() + READER_PATIENCE_SECONDS
+        while self._files.exists(self._pending):
+            if time.monotonic() >= deadline:
+                raise RuntimeError(f"{self.path} is being written; if that job died, run it again")
+            time.sleep(0.2)
+
     def _last_write(self) -> str | None:
         return None if self.is_new() else self._record(self._latest)["name"]
 
