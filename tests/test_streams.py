@@ -178,6 +178,40 @@ def test_shuffled_arrivals_and_two_crashes_change_nothing(results, case):
         assert len(set(rows_of(result, "id"))) == len(expected)
 
 
+@pytest.fixture(scope="module")
+def trickled(request, narrow, tmp_path_factory):
+    """Each batch brings three rows near a midnight that ends a month, a week or just a day."""
+    root = tmp_path_factory.mktemp("trickle")
+
+    def run(name):
+        job, folder, rng = JOBS[name], root / name, random.Random(4)
+        folder.mkdir()
+        inbox = Inbox(Store(narrow, str(folder / "store")), folder, job.streamed)
+        tables, steps = {table: [] for table in job.streamed}, []
+        for batch in range(10):
+            table, day = job.streamed[batch % len(job.streamed)], rng.choice([-8, -8, -7, -5])
+            arrivals = [
+                tick(3 * batch + n, at(day, seconds=rng.randrange(-15, 15)), price, exchange_id=1)
+                for n, price in enumerate(rng.choices([100, 101, 103], k=3))
+            ]
+            tables[table] += arrivals
+            inbox.deliver(arrivals, table)
+            inbox.run(job.start)
+            columns, expected = run_sql(write_dataset(folder / f"after-{batch}", tables), job.sql)
+            steps.append((rows_of(inbox.store.read(job.result), *columns), expected))
+        return steps
+
+    return run_ahead(request, run)
+
+
+@pytest.mark.parametrize("case", ["sliding", "bursts", "jumps", "divergence"])
+def test_a_table_is_current_after_every_small_batch(trickled, case):
+    steps = trickled[case].result()
+    assert len({len(expected) for _, expected in steps}) > 1
+    for actual, expected in steps:
+        assert_same_rows(actual, expected)
+
+
 @pytest.mark.parametrize("forget_after_days", [None, 1])
 def test_a_date_is_written_when_it_closes_and_never_again(inbox, forget_after_days):
     def closes_after(*ticks):

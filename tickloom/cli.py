@@ -228,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show the first rows of its result if it has one."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

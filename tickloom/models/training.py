@@ -37,4 +37,5 @@ def save_json(spark: SparkSession, folder: str, content: object) -> None:
 
 
 def load_json(spark: SparkSession, folder: str) -> dict:
+    """The parameters that :func:`save_json` wrote."""
     return json.loads(FileSystem(spark, folder).read_text(f"{folder}/model.json"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import ARROW_PRICE, price_from_units, price_units
@@ -81,37 +82,48 @@ def _clip_small_dates(ticks: DataFrame, deviations: int) -> DataFrame:
     return dates.mapInArrow(clip, _RESULT)
 
 
-def _clip_large_dates(ticks: DataFrame, deviations: int) -> DataFrame:
-    @F.arrow_udf(f"low {PRICE}, high {PRICE}")
-    def next_range(sums: pa.Array) -> pa.Array:
-        ranges = []
-        for row in sums.to_pylist():
-            count, dollars, rest, dollars2, mixed, rest2 = (int(row[f"sum{i}"]) for i in range(6))
-            squares = dollars2 * _UNITS**2 + 2 * mixed * _UNITS + rest2
-            low, high = _kept_range(count, dollars * _UNITS + rest, squares, deviations)
-            ranges.append(
-                (max(price_from_units(low), row["low"]), min(price_from_units(high), row["high"]))
-            )
-        return pa.array(ranges, pa.struct({"low": ARROW_PRICE, "high": ARROW_PRICE}))
+def _next_range(sums: Mapping[str, Decimal], deviations: int) -> tuple[Decimal, Decimal]:
+    """The prices that one more pass keeps of a date with the given :func:`_exact_sums`."""
+    whole = {name: int(value) for name, value in sums.items()}
+    total = whole["dollars"] * _UNITS + whole["rest"]
+    squares = whole["dollars2"] * _UNITS**2 + 2 * whole["mixed"] * _UNITS + whole["rest2"]
+    low, high = map(price_from_units, _kept_range(whole["ticks"], total, squares, deviations))
+    return max(low, sums["low"]), min(high, sums["high"])
 
-    # Whole dollars and the rest are squared apart, so that every sum fits a decimal.
-    price, copies = F.col("price_usd"), F.col("count")
+
+def _exact_sums(price: Column, copies: Column) -> Column:
+    """A date's range and sums. Whole dollars and the rest are squared apart, to fit decimals."""
     dollars = F.floor(price).cast("decimal(13,0)")
     rest = ((price - dollars) * _UNITS).cast("decimal(8,0)")
-    terms = (F.lit(1), dollars, rest, dollars * dollars, dollars * rest, rest * rest)
-    sums = F.struct(
+    terms = {
+        "ticks": F.lit(1),
+        "dollars": dollars,
+        "rest": rest,
+        "dollars2": dollars * dollars,
+        "mixed": dollars * rest,
+        "rest2": rest * rest,
+    }
+    return F.struct(
         F.min(price).alias("low"),
         F.max(price).alias("high"),
-        *(F.sum(term * copies).alias(f"sum{i}") for i, term in enumerate(terms)),
+        *(F.sum(term * copies).alias(name) for name, term in terms.items()),
     )
-    mean = F.sum(price * copies.cast("decimal(15,0)")).cast("double") / F.sum(copies)
 
+
+def _clip_large_dates(ticks: DataFrame, deviations: int) -> DataFrame:
+    @F.arrow_udf(f"low {PRICE}, high {PRICE}")
+    def next_range(dates: pa.Array) -> pa.Array:
+        ranges = [_next_range(sums, deviations) for sums in dates.to_pylist()]
+        return pa.array(ranges, pa.struct({"low": ARROW_PRICE, "high": ARROW_PRICE}))
+
+    price, copies = F.col("price_usd"), F.col("count")
+    mean = F.sum(price * copies.cast("decimal(15,0)")).cast("double") / F.sum(copies)
     levels = materialize(ticks.groupBy(*_DAY, price).count())
     remaining, finished = levels, []
     while True:
         dates = materialize(
             remaining.groupBy(*_DAY)
-            .agg(sums.alias("sums"), mean.alias("clipped_average"))
+            .agg(_exact_sums(price, copies).alias("sums"), mean.alias("clipped_average"))
             .withColumn("next", next_range("sums"))
         )
         is_final = F.col("next") == F.struct("sums.low", "sums.high")
@@ -123,7 +135,7 @@ def _clip_large_dates(ticks: DataFrame, deviations: int) -> DataFrame:
     counts = levels.groupBy(*_DAY).agg(F.sum(copies).alias("tick_count"))
     return counts.join(reduce(DataFrame.union, finished), _DAY).select(
         *counts.columns,
-        F.col("sums.sum0").alias("kept_ticks"),
+        F.col("sums.ticks").alias("kept_ticks"),
         "clipped_average",
         F.col("sums.high").alias("clipped_high"),
         F.col("sums.low").alias("clipped_low"),

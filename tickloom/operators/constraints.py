@@ -30,6 +30,16 @@ class _Check(NamedTuple):
     is_broken: Column
 
 
+def accepted(checked: DataFrame) -> DataFrame:
+    """The rows without a ``reject_reason``."""
+    return checked.where(F.col("reject_reason").isNull())
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rows with a ``reject_reason``."""
+    return checked.where(F.col("reject_reason").isNotNull())
+
+
 def _row_checks(rows: DataFrame, spec: TableSpec) -> Iterator[_Check]:
     """The rules that one row can break by itself, for those columns that ``rows`` has."""
     for name, data_type in rows.dtypes:

@@ -5,15 +5,15 @@ The feed delivers some quotes several times; rows with the same id are equal in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, floor_time, moment, seconds
+from tickloom.functions.clock import HOUR, moment, seconds
 from tickloom.functions.decimals import percent_change
 from tickloom.operators.bars import daily_bars
 from tickloom.operators.skew import lookup_join
 from tickloom.operators.temporal import as_of_join
-from tickloom.operators.ticks import positive
+from tickloom.operators.ticks import hour_start, positive
 from tickloom.schemas import BAR_COLUMNS, EXCHANGE_PRICES, TICK_ORDER
 from tickloom.session import materialize
 
@@ -22,10 +22,6 @@ LISTING_COLUMNS = ("website_url", "api_endpoint", "is_active")
 _QUOTE = ("id", "exchange_id", "symbol", "tick_time", "price_usd")
 
 
-def hour_start() -> Column:
-    return floor_time("tick_time", HOUR).alias("hour_start")
-
-
 def newest_listings(updates: DataFrame) -> DataFrame:
     """Per name, the newest reading of its listing, with the time of reading as ``updated_at``."""
     listing = F.struct(*LISTING_COLUMNS, F.col("seen_at").alias("updated_at"))

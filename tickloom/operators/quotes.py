@@ -31,14 +31,6 @@ PAGE_FAULTS = {
 }
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reject_reason").isNull())
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reject_reason").isNotNull())
-
-
 def _unless_empty(name: str) -> Column:
     return F.when(F.col(name) != "", F.col(name))
 

@@ -31,6 +31,7 @@ _BYTES_PER_VALUE = 24
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import closing_time, date_of, moment
+from tickloom.functions.clock import HOUR, closing_time, date_of, floor_time, moment
 from tickloom.functions.decimals import percent_change
 from tickloom.operators.ordered import OrderedRows
 from tickloom.operators.skew import lookup_join
@@ -30,9 +30,15 @@ def priced_tick() -> Column:
 
 
 def price_date() -> Column:
+    """A tick's date, under the name that daily results give it."""
     return date_of("tick_time").alias("price_date")
 
 
+def hour_start() -> Column:
+    """The start of a tick's clock hour, under the name that hourly results give it."""
+    return floor_time("tick_time", HOUR).alias("hour_start")
+
+
 def arrived_late(arrival: Column) -> Column:
     """Whether a tick arrived only after the nightly summary had closed its date."""
     return arrival >= closing_time("tick_time")

@@ -53,6 +53,7 @@ def _list_records(chunk: pa.Table, move: Fraction) -> pa.Table:
         first_at_least(prices, places + 1, prices + distance),
         first_at_least(-prices, places + 1, distance - prices),
     )
+    # Doubling the hops from each firing to the next leads every tick to the last firing after it.
     has_following = following < len(prices)
     last, hops = np.where(has_following, following, places), has_following.astype(np.int64)
     while not np.array_equal(further := last[last], last):

@@ -17,6 +17,7 @@ from tickloom.operators.alerts import (
     firing_rules,
     first_triggers,
 )
+from tickloom.operators.constraints import accepted, rejected
 from tickloom.operators.skew import lookup_join
 from tickloom.operators.ticks import current_prices
 from tickloom.plans.writes import insert_missing, upsert, with_created_at
@@ -38,6 +39,7 @@ ALERT_LOG = TableSpec(
     time_column="checked_at",
 )
 
+# Submitted rules have no reliable key, so a digest of all their values tells them apart.
 RULE_QUARANTINE = TableSpec(
     name="rule_quarantine",
     columns={"digest": "string", **ALERT_IMPORTS, "reject_reason": "string"},
@@ -76,7 +78,7 @@ def load_rules(store: Store, imports: DataFrame) -> DataFrame:
     """
     table = store.open(PRICE_ALERTS)
     stored = table.read().select("id", F.struct(*RULE_COLUMNS).alias("stored"))
-    typed = [*RULE_COLUMNS[:-1], parse_price(F.col("target_price")).alias("target_price")]
+    typed = ["id", "symbol", "alert_type", parse_price(F.col("target_price")).alias("target_price")]
     reason = F.coalesce("reject_reason", F.when(F.col("stored").isNotNull(), "primary_key:id"))
     is_stored = F.col("reject_reason").isNull() & F.struct(*typed).eqNullSafe(F.col("stored"))
     checked = materialize(
@@ -84,10 +86,8 @@ def load_rules(store: Store, imports: DataFrame) -> DataFrame:
         .where(~is_stored)
         .select(*RULE_COLUMNS, reason.alias("reject_reason"))
     )
-    good = checked.where(F.col("reject_reason").isNull()).select(*typed)
-    bad = checked.where(F.col("reject_reason").isNotNull()).withColumn(
-        "digest", F.sha2(F.to_json(F.struct(*RULE_COLUMNS)), 256)
-    )
+    good = accepted(checked).select(*typed)
+    bad = rejected(checked).withColumn("digest", F.sha2(F.to_json(F.struct(*RULE_COLUMNS)), 256))
     insert_missing(store.open(RULE_QUARANTINE), bad)
     if not good.isEmpty():
         table.append(with_created_at(good))

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.quotes import accepted, parse_lines, parse_pages, rejected, run_outcomes
+from tickloom.operators.constraints import accepted, rejected
+from tickloom.operators.quotes import parse_lines, parse_pages, run_outcomes
 from tickloom.plans.writes import insert_missing, with_created_at
 from tickloom.schemas import (
     PAGE_SNAPSHOTS,

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import moment, wall_clock_now
-from tickloom.operators.constraints import first_fault
+from tickloom.operators.constraints import accepted, first_fault, rejected
 from tickloom.operators.exchanges import LISTING_COLUMNS, check_feed, newest_listings
-from tickloom.operators.quotes import accepted, rejected
 from tickloom.operators.sketches import coverage_sketches
 from tickloom.plans.writes import insert_missing, upsert
 from tickloom.schemas import EXCHANGE_PRICES, EXCHANGE_UPDATES, EXCHANGES, TableSpec

@@ -20,6 +20,7 @@ from tickloom.sources.table import Table
 
 
 def with_created_at(rows: DataFrame) -> DataFrame:
+    """Stamp rows with the present time, fixed once so that retried tasks agree."""
     return rows.withColumn("created_at", moment(wall_clock_now()))
 
 

@@ -6,7 +6,7 @@ makes them the *pending* write, and more renames move them in. A job stopped bef
 rename has changed nothing; one stopped after it is finished by the next job to open the table.
 Files that a write supersedes are never deleted: they stay in that write's folder, under ``old``.
 
-A table has one writer at a time. A job that finds another's write in its way fails unpublished.
+A table has one writer at a time. A job fails, changing nothing, if another wrote since it began.
 """
 
 from __future__ import annotations

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.decimals import PRICE, percent_change
-from tickloom.operators.exchanges import hour_start
-from tickloom.operators.ticks import positive, priced_tick
+from tickloom.operators.ticks import hour_start, positive, priced_tick
 from tickloom.plans.writes import replace_groups
 from tickloom.schemas import TIME, TableSpec
 from tickloom.session import materialize

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, date_of, floor_time, from_whole_seconds, slot_of
+from tickloom.functions.clock import HOUR, date_of, from_whole_seconds, slot_of
 from tickloom.operators.bars import bar_parts, ohlc
 from tickloom.operators.skew import lookup_join
+from tickloom.operators.ticks import hour_start
 from tickloom.plans.writes import replace_groups
 from tickloom.schemas import OHLC_COLUMNS, TIME, TableSpec
 from tickloom.session import materialize
@@ -78,7 +79,7 @@ def _with_neighbour(dates: DataFrame, offset: int) -> DataFrame:
 
 def start_sliding_bars(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table ``sliding_bars`` current. No tick is too late."""
-    parts = ticks.groupBy("symbol", floor_time("tick_time", HOUR).alias("hour_start"))
+    parts = ticks.groupBy("symbol", hour_start())
     bars = parts.agg(*bar_parts()).select(*HOURLY_BARS.key, *ohlc(), "tick_count")
 
     def write_batch(changed: DataFrame, _: int) -> None:
