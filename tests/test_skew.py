@@ -91,13 +91,12 @@ def test_lookup_join_equals_a_plain_join(either_session, how):
     assert_same_rows(rows_of(joined), rows_of(rows.join(lookup, ["key"], how)))
 
 
-@pytest.mark.parametrize("edges_per_task", [1000, 20])
-def test_components_follow_long_chains_and_stars(spark, edges_per_task):
+def test_components_follow_long_chains_and_stars(spark):
     chain, star = [(n, n + 1) for n in range(25)], [(100, n) for n in range(101, 115)]
     loops, pair = [(7, 7), (99, 99)], [(61, 60)]
     edges = frame(spark, {"left": "int", "right": "int"}, chain + star + loops + pair)
     components = {}
-    for node, component in rows_of(connected_components(edges, edges_per_task)):
+    for node, component in rows_of(connected_components(edges)):
         components.setdefault(component, []).append(node)
     expected = [list(range(26)), [60, 61], list(range(100, 115))]
     assert sorted(map(sorted, components.values())) == expected

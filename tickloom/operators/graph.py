@@ -2,66 +2,55 @@
 
 from __future__ import annotations
 
-import itertools
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import component_labels
 from tickloom.operators.skew import lookup_join
-from tickloom.session import materialize
-
-EDGES_PER_TASK = 1_000_000
+from tickloom.session import materialize, materialize_result
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace each ``node`` of ``moves`` in a column by its ``component``."""
-    lookup = moves.select(F.col("node").alias(column), F.col("component").alias("_moved"))
-    joined = lookup_join(rows, lookup, [column], "left")
-    return joined.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
+    """Replace each ``node`` of ``moves`` in a column by its ``component``, and flag ``moved``."""
+    lookup = moves.select(F.col("node").alias(column), F.col("component").alias("_target"))
+    changes = {column: F.coalesce("_target", column), "moved": F.col("_target").isNotNull()}
+    return lookup_join(rows, lookup, [column], "left").withColumns(changes).drop("_target")
 
 
-def _label_in_one_task(edges: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays([*edges["left"].chunks, *edges["right"].chunks]).dictionary_encode()
-    labels = component_labels(len(ends.dictionary), *np.split(ends.indices.to_numpy(), 2))
-    return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(labels)})
+def _roots(edges: DataFrame) -> DataFrame:
+    """Hang each node on its least smaller neighbour, and halve the paths until all end at roots."""
+    moves = materialize(
+        edges.groupBy(F.greatest("left", "right").alias("node")).agg(
+            F.min(F.least("left", "right")).alias("component")
+        )
+    )
+    while True:
+        moves = materialize(_follow(moves, "component", moves))
+        if not moves.where("moved").count():
+            return moves.select("node", "component")
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge ``left``-``right`` links to another, with its ``component``.
 
-    A component is named after one of its nodes. While the graph is too large for one task, every
-    node tosses a coin and each tail merges into a neighbouring head, which removes at least a
-    quarter of the nodes on average whatever the graph's shape.
+    A component is named after its least node. Every pass merges each node into the root of its
+    chain of smaller neighbours, until no edge is left. Two passes at least halve the nodes,
+    whatever the graph's shape, and no task ever holds a component or a node's neighbours.
     """
-    left, right = F.col("left"), F.col("right")
-    merged = None
-
-    def record(moves: DataFrame) -> DataFrame:
-        return moves if merged is None else _follow(merged, "component", moves).unionByName(moves)
-
-    for toss in itertools.count():
-        ends = F.least(left, right).alias("left"), F.greatest(left, right).alias("right")
-        edges = materialize(edges.where(left != right).select(*ends).distinct())
-        if edges.count() <= edges_per_task:
-            break
-        neighbours = edges.union(edges.select(right, left)).toDF("node", "neighbour")
-        is_tail = F.xxhash64("node", F.lit(toss)) < 0
-        meets_head = F.xxhash64("neighbour", F.lit(toss)) >= 0
-        moves = materialize(
-            neighbours.where(is_tail & meets_head)
-            .groupBy("node")
-            .agg(F.min("neighbour").alias("component"))
-        )
-        merged = materialize(record(moves))
-        edges = _follow(_follow(edges, "left", moves), "right", moves)
-
-    kind = edges.schema["left"].dataType.simpleString()
-    rest = edges.groupBy().applyInArrow(_label_in_one_task, f"node {kind}, component {kind}")
-    members = record(materialize(rest))
-    if merged is None:
-        return members
-    heads = members.select(F.col("component").alias("node"), "component")
-    return materialize(members.unionByName(heads).distinct())
+    apart = F.col("left") != F.col("right")
+
+    def contract() -> DataFrame:
+        remaining, members = materialize(edges.where(apart).select("left", "right")), None
+        while True:
+            moves = _roots(remaining)
+            if members is None:
+                members = moves
+            else:
+                earlier = _follow(members, "component", moves).drop("moved")
+                members = materialize(moves.unionByName(earlier))
+            renamed = _follow(_follow(remaining, "left", moves), "right", moves)
+            remaining = materialize(renamed.where(apart).select("left", "right"))
+            if not remaining.count():
+                heads = members.select(F.col("component").alias("node"), "component")
+                return members.unionByName(heads.distinct())
+
+    return materialize_result(edges.sparkSession, contract)

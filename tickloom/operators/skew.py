@@ -77,7 +77,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     chunks = sample.groupBy(*keys).agg(F.floor(F.count("*") / per_chunk).alias("_salts"))
     hot = broadcast_per_chunk(chunks.where(F.col("_salts") >= 2))
     salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    hashable = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
+    salt = F.pmod(F.xxhash64(*hashable), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")

@@ -81,6 +81,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         discard()
 
 
+def _scratch_path(spark: SparkSession) -> str:
+    folder = _scope_folder.get()
+    if folder is None:
+        shared = shared_folder(spark)
+        folder, _ = FileSystem(spark, shared).temporary_folder(shared)
+    return f"{folder}/{unique_name()}"
+
+
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and return that table.
 
@@ -89,13 +102,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The table belongs to ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    folder = _scope_folder.get()
-    if folder is None:
-        shared = shared_folder(spark)
-        folder, _ = FileSystem(spark, shared).temporary_folder(shared)
-    path = f"{folder}/{unique_name()}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _scratch_path(spark), spark)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and discard the tables that it made on the way."""
+    path = _scratch_path(spark)
+    with scratch_scope(spark):
+        return _written(build(), path, spark)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
