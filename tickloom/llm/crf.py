@@ -42,6 +42,20 @@ def outside_margins(transitions: np.ndarray) -> np.ndarray:
     return into + (transitions - transitions[:1]).max(axis=1)
 
 
+def certainty_loss(
+    emissions: np.ndarray, margins: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The cross-entropy of each tag on its own, in which the outside tag must lead by the margins.
+
+    Adding it to the loss makes plain text certain, so that decoding has little left to do.
+    """
+    truth = tags[:, None] == np.arange(len(margins))[:, None]
+    handicapped = emissions + truth[:, :1] * margins[:, None]
+    chances = np.exp(handicapped - handicapped.max(axis=1, keepdims=True))
+    chances /= chances.sum(axis=1, keepdims=True)
+    return -float(np.log(chances[truth] + 1e-30).sum()), chances - truth
+
+
 def best_paths(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Viterbi decoding of many stretches at once, each of which lies between two outside tags.
 

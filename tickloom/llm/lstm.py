@@ -13,15 +13,28 @@ import numpy as np
 
 from tickloom.llm import crf
 
-HIDDEN_UNITS = 8
+HIDDEN_UNITS = 12
 EMBEDDING_SIZE = 7
 
-_LEARNING_RATE, _MAX_SLOPE = 0.03, 5.0
+_LEARNING_RATE, _MAX_SLOPE = 0.025, 5.0
 
 # Small transitions leave the decisions to the network, which makes most tags certain at once.
 _TRANSITION_PENALTY = 0.02
 
 
+def _squash(values: np.ndarray, spare: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``x / sqrt(1 + x * x)``, which has the shape of tanh at a quarter of its cost."""
+    np.square(values, out=spare)
+    spare += 1
+    return np.divide(values, np.sqrt(spare, out=spare), out=out)
+
+
+def _steepness(squashed: np.ndarray) -> np.ndarray:
+    """The slope of :func:`_squash`, from its result."""
+    rest = np.maximum(1 - squashed**2, 0)
+    return rest * np.sqrt(rest)
+
+
 @dataclass(frozen=True)
 class Network:
     """The weights. Both directions have input, forget and output gates and a cell candidate."""
@@ -60,13 +73,12 @@ class Network:
         inputs = np.ones((2, self.gates.shape[2], count), kind)
         state, cell = inputs[:, :hidden], np.zeros((2, hidden, count), kind)
         state[:] = 0
-        active = np.empty((2, 4 * hidden, count), kind)
+        active, spare = np.empty((2, 2, 4 * hidden, count), kind)
         admit, retain, reveal, candidate = np.split(active, 4, axis=1)
         valves = active[:, : 3 * hidden]
         for step in range(steps):
             inputs[0, hidden:-1], inputs[1, hidden:-1] = embedded[:, step], embedded[:, ~step]
-            np.tanh(np.matmul(self.gates, inputs, out=active), out=active)
-            # (1 + tanh x) / 2 is the logistic function of 2x, so one pass serves all four parts.
+            _squash(np.matmul(self.gates, inputs, out=active), spare, active)
             valves += 1
             valves *= 0.5
             if trace is not None:
@@ -74,29 +86,31 @@ class Network:
             cell *= retain
             candidate *= admit
             cell += candidate
-            np.multiply(np.tanh(cell, out=candidate), reveal, out=state)
+            np.multiply(_squash(cell, candidate, candidate), reveal, out=state)
             ahead, behind = self.output @ state
             scores[step] += ahead
             scores[~step] += behind
         return scores
 
     def loss_and_slopes(
-        self, characters: np.ndarray, tags: np.ndarray
+        self, characters: np.ndarray, tags: np.ndarray, margins: np.ndarray
     ) -> tuple[float, list[np.ndarray]]:
-        """The mean CRF loss of tagged sequences, and its slope by each of :attr:`weights`."""
+        """The mean loss of tagged sequences, and its slope by each of :attr:`weights`."""
         trace, hidden = [], self.output.shape[2]
         emissions = self.emissions(characters, trace)
         loss, by_emission, by_transition = crf.loss_and_slopes(emissions, self.transitions, tags)
+        uncertainty, by_emission_alone = crf.certainty_loss(emissions, margins, tags)
+        loss, by_emission = loss + uncertainty, by_emission + by_emission_alone
 
         inputs, active, old_cell = map(np.array, zip(*trace))
         admit, retain, reveal, candidate = np.split(active, 4, axis=2)
-        squashed = np.tanh(retain * old_cell + admit * candidate)
+        cell = retain * old_cell + admit * candidate
+        squashed = _squash(cell, np.empty_like(cell), cell)
         by_score = np.stack((by_emission, by_emission[::-1]), axis=1)
         by_state = self.output.swapaxes(1, 2) @ by_score
-        into_cell = reveal * (1 - squashed**2)
-        steepness = 2 * active * (1 - active)
-        steepness[:, :, 3 * hidden :] = 1 - candidate**2
-        by_gate = steepness * np.concatenate((candidate, old_cell, squashed, admit), axis=2)
+        into_cell = reveal * _steepness(squashed)
+        by_gate = np.concatenate((candidate, old_cell, squashed, admit * _steepness(candidate)), 2)
+        by_gate[:, :, : 3 * hidden] *= _steepness(2 * active[:, :, : 3 * hidden] - 1) / 2
 
         recurrent = np.ascontiguousarray(self.gates[:, :, :hidden].swapaxes(1, 2))
         state_slope = cell_slope = 0
@@ -122,7 +136,7 @@ class Network:
         means = [np.zeros_like(array) for array in self.weights]
         squares = [np.zeros_like(array) for array in self.weights]
         for step in range(1, steps + 1):
-            _, slopes = self.loss_and_slopes(*next_batch())
+            _, slopes = self.loss_and_slopes(*next_batch(), crf.outside_margins(self.transitions))
             slopes[-1] += _TRANSITION_PENALTY * self.transitions
             damping = max(1, np.sqrt(sum((slope**2).sum() for slope in slopes)) / _MAX_SLOPE)
             rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))

@@ -12,7 +12,7 @@ from bisect import bisect_left
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.pii_augmentation import augmented
@@ -41,27 +41,21 @@ def fit_to_spans(
     The texts are cut into passages, of which at most ``max_passages`` are used. A null list holds
     no spans, and a span with a null field is ignored.
     """
-    origin = F.col("origin")
-    origins = F.sequence(F.lit(0), F.length(whole_text()), F.lit(PASSAGE_CHARS))
-    cut = labelled.select(whole_text().alias("text"), "spans", F.xxhash64("text").alias("key"))
-    cut = cut.withColumn("origin", F.explode(origins))
-
-    def clipped(span):
-        start, end = span["start"] - origin, span["end"] - origin
-        start, end = F.when(start < 0, 0).otherwise(start), F.least(end, end * 0 + PASSAGE_CHARS)
-        return F.struct(span["kind"].alias("kind"), start.alias("start"), end.alias("end"))
-
-    inside = F.filter(
-        F.transform("spans", clipped), lambda s: s["kind"].isNotNull() & (s["start"] < s["end"])
-    )
-    passages = cut.select(
-        F.substring("text", origin + 1, PASSAGE_CHARS).alias("passage"),
-        inside.alias("spans"),
-        "key",
-        "origin",
-    )
-    sample = bounded_sample(passages, max_passages, "key", "origin").toArrow()
-    spans = ([tuple(span.values()) for span in found or ()] for found in sample["spans"].to_pylist())
+    origin = F.col("number") * PASSAGE_CHARS
+
+    def touches(span: Column) -> Column:
+        overlaps = (span["start"] < origin + PASSAGE_CHARS) & (span["end"] > origin)
+        return span["kind"].isNotNull() & overlaps
+
+    def clipped(span: Column) -> Column:
+        start = F.greatest(span["start"] - origin, F.lit(0))
+        return F.struct(span["kind"], start, F.least(span["end"] - origin, F.lit(PASSAGE_CHARS)))
+
+    pieces = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
+    cut = labelled.select("spans", F.posexplode(pieces).alias("number", "passage"))
+    passages = cut.withColumn("spans", F.transform(F.filter("spans", touches), clipped))
+    sample = bounded_sample(passages, max_passages, "passage", "number").toArrow()
+    spans = ([tuple(span.values()) for span in own or ()] for own in sample["spans"].to_pylist())
     return train_tagger(list(zip(narrowed(sample["passage"]), spans)), steps)
 
 

@@ -22,13 +22,13 @@ from tickloom.llm.lstm import HIDDEN_UNITS, Network
 Span = tuple[str, int, int]
 Example = tuple[bytes, Sequence[Span]]
 
-TRAINING_STEPS = 1000
+TRAINING_STEPS = 700
 
 # A window decides this many characters, and sees the margin on both sides of them.
 WINDOW_CORE, WINDOW_MARGIN = 400, 24
 
 _WINDOWS_AT_ONCE = 1024
-_TRAINING_WINDOW, _TRAINING_BATCH = 80, 48
+_TRAINING_WINDOW, _TRAINING_BATCH = 80, 32
 
 
 @dataclass(frozen=True)
