@@ -68,7 +68,8 @@ def test_hits_and_items_are_those_of_a_plain_search(spark, small_dir, tmp_path,
     items = [(row["item_id"], row["text"]) for row in table_rows(folder, "benchmark")]
     wanted = [(d["doc_id"], *overlap(d["text"], items)) for d in table_rows(folder, "documents")]
     assert any(row[-1] for row in wanted) == bool(items)
-    assert_same_rows([r[:6] for r in rows_of(queries.benchmark_contamination(spark, folder))], wanted)
+    result = rows_of(queries.benchmark_contamination(spark, folder))
+    assert_same_rows([row[:6] for row in result], wanted)
 
 
 def test_each_passage_is_the_longest_and_lies_where_it_says_even_in_blocks(spark):

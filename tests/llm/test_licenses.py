@@ -16,7 +16,7 @@ MIT = TEMPLATES[0].text
 
 def notices(*texts):
     found = LicenseIndex().scan(pa.array(texts))["notices"].to_pylist()
-    return [[(n["label"], n["start"], n["score"]) for n in own if not n["is_base"]] for own in found]
+    return [[tuple(n.values())[:3] for n in own if not n["is_base"]] for own in found]
 
 
 def base(text):
@@ -32,7 +32,8 @@ def base(text):
 
 
 def test_base_places_are_those_of_a_plain_search(spark, tmp_path):
-    pieces = ("under the ", "MIT License", "Apache_license,\n", "Version 2", "CC BY-", "NC", " ", "é")
+    pieces = ("under the ", "MIT License", "Apache_license,\n", "Version 2")
+    pieces += ("CC BY-", "NC", " ", "é")
     rows = corpus.numbered(["cc by", "nc", *corpus.jumble(0, pieces, 400, 40)]) + corpus.odd_rows()
     result = rows_of(queries.license_scan(spark, corpus.write_corpus(tmp_path, documents=rows)))
     assert_same_rows([row[:6] for row in result], [(row[0], *base(row[1])) for row in rows])

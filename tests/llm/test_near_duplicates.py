@@ -53,7 +53,7 @@ def tangled_rows():
         for n in range(90)
     ]
     limit = [" ".join(words[at : at + n]) for at, n in ((530, 7), (530, 8), (550, 78), (550, 104))]
-    short = ["Two words", "two\tWORDS", "words two", "É", "é", "a a a a a", "a a a a a a a", "a a a a"]
+    short = ["Two words", "two\tWORDS", "words two", "É", "é", "a " * 5, "a " * 7, "a " * 4]
     texts = chain + cloud + limit + short + [chain[3]] * 60
     chance.shuffle(texts)
     return corpus.numbered(texts) + corpus.odd_rows() + [(None, chain[0] + " more", "en", "s", 1)]

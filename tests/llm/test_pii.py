@@ -32,15 +32,15 @@ def digits(text):
     return [int(digit) for digit in re.findall("[0-9]", text)]
 
 
-def passes_luhn(text):
+def is_card(text):
     doubled = (digit * (1 + place % 2) for place, digit in enumerate(reversed(digits(text))))
-    return sum(value // 10 + value % 10 for value in doubled) % 10 == 0
+    return 12 <= len(digits(text)) <= 19 and sum(sum(divmod(n, 10)) for n in doubled) % 10 == 0
 
 
 SEARCHES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 12 <= len(digits(text)) <= 19 and passes_luhn(text)),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
 
@@ -138,7 +138,8 @@ def test_masking_covers_what_only_the_tagger_finds(spark, tagger):
 def test_a_new_kind_is_learned_from_labelled_spans(spark):
     def example(seed):
         lead, badge = corpus.prose(seed, 2 + seed % 40), random.Random(seed).randrange(10**5, 10**6)
-        return f"{lead} ID/{badge} {corpus.prose(-seed, 3)}", [("badge", len(lead) + 1, len(lead) + 10)]
+        span = "badge", len(lead) + 1, len(lead) + 10
+        return f"{lead} ID/{badge} {corpus.prose(-seed, 3)}", [span]
 
     schema = "text string, spans array<struct<kind:string,start:int,end:int>>"
     odd = [(None, None), ("plain", [(None, 0, 2), ("badge", None, 3)])]

@@ -27,13 +27,14 @@ def scores(spark, medium_dir):
 
 def test_held_out_documents_are_classified_well(scores, medium_dir):
     labels = {row["doc_id"]: row["quality"] for row in table_rows(medium_dir, "labels")}
-    assert all(held == is_held_out(n) and got == (score >= 0.5) for n, held, score, got, _ in scores)
+    for doc_id, held_out, score, predicted, _ in scores:
+        assert held_out == is_held_out(doc_id) and predicted == (score >= 0.5)
     tested = [(labels[n], predicted) for n, held, _, predicted, _ in scores if held and n in labels]
     for quality in (0, 1):
         assert np.mean([got == quality for label, got in tested if label == quality]) >= 0.9
 
 
-def test_scores_ignore_held_out_labels_language_source_and_order(spark, scores, medium_dir, tmp_path):
+def test_scores_ignore_held_out_labels_metadata_and_order(spark, scores, medium_dir, tmp_path):
     docs = [(row["doc_id"], row["text"]) for row in table_rows(medium_dir, "documents")]
     labels = [
         (row["doc_id"], row["quality"] ^ is_held_out(row["doc_id"]))

@@ -47,7 +47,12 @@ def base_spans(text):
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 16),
         ("hex", re.finditer("[0-9a-f]+", text), 0, 32),
     )
-    return [(kind, *m.span()) for kind, all_, n, least in searches for m in all_ if len(m[n]) >= least]
+    return [
+        (kind, *match.span())
+        for kind, matches, group, least in searches
+        for match in matches
+        if len(match[group]) >= least
+    ]
 
 
 def test_base_spans_are_those_of_a_plain_search(spark, tmp_path):
@@ -81,6 +86,7 @@ def test_redaction_replaces_each_stretch_of_values_and_nothing_else(spark):
         f"\ufeff😀 token = 'x{'0' * 40}x'\ufeff é": "\ufeff😀 token = '[SECRET]'\ufeff é",
         f"{'a' * 32}{ACCESS} user=kim.": "[SECRET] user=[SECRET]",
     }
-    result = redact_secrets(corpus.with_clashes(corpus.documents(spark, corpus.numbered(redactions))))
+    docs = corpus.with_clashes(corpus.documents(spark, corpus.numbered(redactions)))
+    result = redact_secrets(docs)
     assert sorted(rows_of(result, "doc_id", "text")) == list(enumerate(redactions.values()))
     corpus.assert_clashes_survive(result)

@@ -36,8 +36,10 @@ def verdict(url):
 
 def test_the_longest_fitting_rule_decides_and_then_the_list(spark, tmp_path):
     hosts = ("net", ".net", "planet", "A.Example.NET", "myexample.net", "example.net:80", "É.org")
-    hosts += ("example.com", "u@x.example.com", "m.free-bets.example.com", "adult-x.example.net", "")
-    paths = ("", "/", "/en", "/en/", "/EN/1", "/de/x?/en/", "/fr/#x", "?/de/", "/%zz\n/%", "/x" * 900)
+    hosts += ("example.com", "u@x.example.com", "")
+    hosts += ("m.free-bets.example.com", "adult-x.example.net")
+    paths = ("", "/", "/en", "/en/", "/EN/1", "/de/x?/en/", "/fr/#x", "?/de/", "/%zz\n/%")
+    paths += ("/x" * 900,)
     odd = [None, "", "example.net/", "://", "a?b=http://x.net/en/", *["http://x.net/"] * 3]
     pages = [*enumerate([*(f"http://{h}{p}" for h, p in product(hosts, paths)), *odd]), (None, "x")]
     result = queries.url_verdicts(spark, corpus.write_corpus(tmp_path, pages=pages + pages[-4:]))

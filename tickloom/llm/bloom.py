@@ -1,7 +1,8 @@
 """A blocked Bloom filter, built by a Spark aggregate and probed inside tasks.
 
 A key sets one bit in each of the eight words of a single 512-bit block, so a probe touches one
-cache line. See Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters" (2007).
+cache line. See Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters"
+(2007).
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ class BlockedBloomFilter:
 
         def word(index: int) -> Column:
             choice = F.shiftrightunsigned(self._choices(key), _BITS_PER_CHOICE * index)
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), choice.bitwiseAND(63).cast("int"))
+            place = choice.bitwiseAND(63).cast("int")
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
             return F.bit_or(bit).alias(f"word_{index}")
 
         filled = keys.groupBy(self._block(key)).agg(*map(word, range(_WORDS))).toArrow()

@@ -147,7 +147,8 @@ class _ShardSearch:
             index, holder = ranges(first[window[part]], first[window[part] + 1])
             suffix = found[part][index]
             at = np.searchsorted(held, holder * size + self._ranks[suffix])
-            neighbours = held[np.clip([at - 1, at], own[holder], own[holder + 1] - 1)] - holder * size
+            nearest = np.clip([at - 1, at], own[holder], own[holder + 1] - 1)
+            neighbours = held[nearest] - holder * size
             matches = array.best_of(*neighbours, self._tests, self._starts[suffix])
             best.append(self._best_per_item(suffix, *matches))
         passages = self._passages(*self._best_per_item(*map(np.concatenate, zip(*best))))

@@ -24,7 +24,8 @@ MIN_SCORE = 0.7
 # How far a word may stand from where its template has it.
 SLACK_WORDS = 6
 
-_SCHEMA = "n_words long, notices array<struct<label:string,start:long,score:double,is_base:boolean>>"
+_NOTICE = "struct<label:string,start:long,score:double,is_base:boolean>"
+_SCHEMA = f"n_words long, notices array<{_NOTICE}>"
 
 
 class _Postings:

@@ -102,7 +102,8 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``pii``: each span's ``kind``, ``start`` and ``end``, and ``is_base`` for a pattern's.
 
     Offsets count code points and ends are exclusive. Spans are ordered by start and then by kind as
-    the patterns list them; only patterns of different kinds overlap. Null and empty texts have none.
+    the patterns list them; only patterns of different kinds overlap. A null or empty text has
+    none.
     """
     return with_text_fields(docs, lambda texts: {"pii": _spans(texts, tagger)}, _SCHEMA)
 

@@ -67,7 +67,8 @@ def _features(texts: pa.Array) -> dict[str, pa.Array]:
     cells = np.repeat(np.arange(len(texts)) * width, sizes) + kinds
     tallies = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
     words = Words.of(texts, SPACED_WORDS)
-    shares = np.column_stack([tallies[:, 1:] / np.maximum(sizes, 1)[:, None], *_repeat_shares(words)])
+    kind_shares = tallies[:, 1:] / np.maximum(sizes, 1)[:, None]
+    shares = np.column_stack([kind_shares, *_repeat_shares(words)])
     lengths = (
         np.log1p(words.counts),
         1 / np.sqrt(1 + words.counts),
