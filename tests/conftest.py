@@ -48,6 +48,8 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -20,15 +21,27 @@ def records_of(result):
     return result.toArrow().to_pylist()
 
 
-def run_sql(data_dir, sql):
-    """The column names and rows of DuckDB SQL over a dataset."""
+@contextmanager
+def _sql_result(data_dir, sql):
     with duckdb.connect() as database:
         for name in DATASET_TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        result = database.sql(sql)
+        yield database.sql(sql)
+
+
+def run_sql(data_dir, sql):
+    """The column names and rows of DuckDB SQL over a dataset."""
+    with _sql_result(data_dir, sql) as result:
         return list(result.columns), result.fetchall()
 
 
+def sql_types(data_dir, sql):
+    """The types of that SQL's columns as Spark names them. DuckDB sums integers into HUGEINT."""
+    names = dict(VARCHAR="string", INTEGER="int", HUGEINT="bigint", TIMESTAMP="timestamp_ntz")
+    with _sql_result(data_dir, sql) as result:
+        return [names.get(str(kind), str(kind).lower()) for kind in result.types]
+
+
 def _sorted(rows):
     def exact_values_first(row):
         values = [(value is None, value) for value in row]

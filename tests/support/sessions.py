@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from types import SimpleNamespace
+
+from pyspark import TaskContext
 
 from tickloom.operators.skew import BROADCAST_BYTES_SETTING, CHUNK_ROWS_SETTING
 
@@ -28,3 +32,26 @@ def run_ahead(request, work):
     }
     with ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(work, case) for case in cases}
+
+
+@contextmanager
+def measured_work(spark):
+    """The rows that the block's tasks ``read`` and ``wrote``, and the ``most_shuffled`` to one."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, wrote=0, most_shuffled=0)
+
+    def next_stage():
+        return spark.sparkContext.range(1, numSlices=1).map(lambda _: TaskContext.get().stageId())
+
+    first = next_stage().first()
+    yield work
+    last = next_stage().first()
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first + 1, last):
+        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        for index in range(tasks.size()):
+            if (known := tasks.apply(index).taskMetrics()).isDefined():
+                metrics = known.get()
+                work.read += metrics.inputMetrics().recordsRead()
+                work.wrote += metrics.outputMetrics().recordsWritten()
+                shuffled = metrics.shuffleReadMetrics().recordsRead()
+                work.most_shuffled = max(work.most_shuffled, shuffled)

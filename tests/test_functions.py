@@ -114,6 +114,9 @@ def test_numbers_print_without_an_exponent(session):
     assert printed(PRICE, [Decimal(0), Decimal("-1e-8")]) == ["0.00000000", "-0.00000001"]
     doubles = [0.0, -1.25e-7, 3e9, 12.5]
     assert printed("double", doubles) == ["0.0", "-0.000000125", "3000000000.0", "12.5"]
+    extremes = [1.7976931348623157e308, -2.2250738585072014e-308, 1e-21, 12345678.9, 1e7, 1e-4]
+    for value, digits in zip(extremes, printed("double", extremes), strict=True):
+        assert set(digits) <= set("-.0123456789") and float(digits) == value
 
 
 def test_any_text_survives_escaping(spark):
@@ -128,7 +131,7 @@ def test_any_text_survives_escaping(spark):
 def test_price_units_are_exact_beyond_64_bits():
     for prices in ([Decimal("-1.5"), Decimal("0.00000001")], [LARGEST_PRICE, Decimal(2)], []):
         units = arrays.price_units(pa.array(prices, arrays.ARROW_PRICE))
-        assert [arrays.price_from_units(unit) for unit in units] == prices
+        assert arrays.prices_from_units(units).to_pylist() == prices
 
 
 @examples

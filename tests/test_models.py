@@ -11,7 +11,16 @@ import pandas as pd
 import pytest
 
 from tests.support.compare import assert_same_rows, records_of, rows_of
-from tests.support.data import at, frame, hourly, series_of, table_rows, tick_frame
+from tests.support.data import (
+    at,
+    frame,
+    hourly,
+    series_of,
+    table_rows,
+    tick,
+    tick_frame,
+    write_dataset,
+)
 from tests.support.sessions import CROWDED, run_ahead, session_with
 from tickloom.models import direction, failures, hourly_patterns, regimes, volatility
 from tickloom.models.exchange_bias import fit_exchange_bias
@@ -193,6 +202,21 @@ def test_a_planted_storm_is_found_at_any_price_level(spark):
     )
 
 
+def test_wild_swings_are_turbulent_a_flat_price_is_calm_and_no_date_is_left_out(spark, tmp_path):
+    ticks = hourly([1, 2] * 120, "HOURLY") + hourly([7] * 240, "FLAT", 1000)
+    ticks += [tick(2000 + day, at(day), 10 ** (day % 2), "TENFOLD") for day in range(10)]
+    ticks += hourly([5] * 241 + [1, 2] * 119, "WAKES", 3000) + hourly([0] * 30, "ZERO", 4000)
+    periods = models.volatility_regimes(spark, write_dataset(tmp_path, {"price_ticks": ticks}))
+    assert sorted(rows_of(periods, "symbol", "regime", "started_on", "day_count")) == [
+        ("FLAT", "calm", at().date(), 10),
+        ("HOURLY", "turbulent", at().date(), 10),
+        ("TENFOLD", "turbulent", at().date(), 10),
+        ("WAKES", "calm", at().date(), 10),
+        ("WAKES", "turbulent", at(10).date(), 10),
+        ("ZERO", "calm", at().date(), 2),
+    ]
+
+
 def least_squares_biases(feed, exchanges):
     """Solve for every cell's level and every exchange's bias at once, as one dense system."""
     known = {row["id"] for row in exchanges}
@@ -216,13 +240,12 @@ def test_exchange_biases_are_the_least_squares_solution(request, spark, dataset)
     assert_same_rows(rows_of(fitted), least_squares_biases(*tables))
 
 
-@pytest.mark.parametrize("max_direct", [100, 0], ids=["direct", "stepwise"])
-def test_biases_balance_within_each_set_of_linked_exchanges(spark, max_direct):
+def test_biases_balance_within_each_set_of_linked_exchanges(spark):
     chain = [(1, "A", 10), (2, "A", 20), (2, "B", 3), (3, "B", 6), (3, "B", 6)]
     pair, loner = [(4, "C", 1), (5, "C", 9)], [(6, "D", 5), (6, "D", 7)]
     quotes = [(n, e, s, at(), Decimal(p)) for n, (e, s, p) in enumerate(chain + pair + loner)]
     exchanges = frame(spark, "exchanges", [(n, f"Desk {n}") for n in range(8)])
-    fitted = fit_exchange_bias(frame(spark, "exchange_prices", quotes), exchanges, max_direct)
+    fitted = fit_exchange_bias(frame(spark, "exchange_prices", quotes), exchanges)
     expected = [(1, 1, 0.5), (2, 2, 1.0), (3, 2, 2.0), (4, 1, 1 / 3), (5, 1, 3.0), (6, 2, 1.0)]
     assert_same_rows(rows_of(fitted), expected)
 

@@ -14,8 +14,9 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.data import at, hourly, series_of, table_rows, tick, tick_frame
-from tests.support.sessions import CROWDED, run_ahead, session_with
+from tests.support.sessions import CROWDED, measured_work, run_ahead, session_with
 from tickloom.operators.clipping import clipped_daily_average
+from tickloom.operators.skew import CHUNK_ROWS_SETTING
 from tickloom.operators.trailing_alerts import trailing_move_alerts
 from tickloom.queries import alerts, models, series
 from tickloom.queries.common import AS_OF
@@ -127,6 +128,20 @@ def test_an_anchor_lasts_through_chunks_in_which_nothing_fires(crowded):
     assert_same_rows(rows_of(fired), replayed(ticks, percent))
 
 
+def test_no_task_holds_a_steadily_rising_hot_series(spark):
+    settings = {
+        CHUNK_ROWS_SETTING: "200",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    # The long, slow start leads every one of its chunks into the same later one.
+    ticks = hourly([100_000 + n for n in range(4000)] + [200_000 + 70 * n for n in range(4000)])
+    with measured_work(spark) as work:
+        fired = rows_of(trailing_move_alerts(tick_frame(session_with(spark, settings), ticks)))
+    assert_same_rows(fired, replayed(ticks))
+    assert work.most_shuffled < len(ticks) / 3
+
+
 def test_clipping_keeps_a_price_on_the_limit_and_repeats_until_stable(either_session):
     on_the_limit = ["0.1"] * 36 + ["0.7"] * 4
     needs_three_passes = ["10"] * 20 + ["11"] * 20 + ["40", "900", "50000"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import numpy as np
 import pyarrow as pa
 
@@ -26,9 +24,9 @@ def price_units(prices: pa.Array | pa.ChunkedArray, headroom: int = 2) -> np.nda
     return np.array([int(value) for value in units.to_pylist()], dtype=object)
 
 
-def price_from_units(units: int) -> Decimal:
-    """The price that :func:`price_units` turns into ``units``."""
-    return Decimal(int(units)).scaleb(-PRICE_PLACES)
+def prices_from_units(units: np.ndarray) -> pa.Array:
+    """The prices that :func:`price_units` turns into ``units``."""
+    return pa.array(units.astype(object), pa.decimal128(ARROW_PRICE.precision)).view(ARROW_PRICE)
 
 
 def first_at_least(values: np.ndarray, starts: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -7,7 +7,8 @@ Everything here uses interval arithmetic instead, so results never depend on the
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone, tzinfo
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone, tzinfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """A literal array of any number of dates, built in one call to Spark."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"cast(array({listed}) AS array<date>)")
+
+
 def seconds(count: int) -> Column:
     """An interval literal."""
     return F.lit(timedelta(seconds=count))

@@ -18,13 +18,16 @@ def _replace(text: Column, old: str, new: str) -> Column:
 
 
 def _plain_double(value: Column) -> Column:
+    """The shortest digits that tell the value, with the point moved to replace any exponent."""
     text = value.cast("string")
-    size = F.abs(value)
-    digits = F.when(size < 1, value.try_cast("decimal(38,37)").try_cast("string")).otherwise(
-        value.try_cast("decimal(38,10)").try_cast("string")
-    )
-    is_rewritten = text.contains("E") & size.between(1e-20, 1e27)
-    return F.when(is_rewritten, F.regexp_replace(digits, r"(?<!\.)0+\z", "")).otherwise(text)
+    digits = F.regexp_replace(text, r"[-.]|0*E.*", "")
+    point = F.substring_index(text, "E", -1).try_cast("int") + 1
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits)
+    whole = F.greatest(point, F.lit(1))
+    padded = F.rpad(padded, F.greatest(F.length(padded), whole + 1), "0")
+    sign = F.when(value < 0, "-").otherwise("")
+    plain = F.concat(sign, F.overlay(padded, F.lit("."), whole + 1, 0))
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def plain_text(value: Column, data_type: T.DataType) -> Column:

@@ -4,136 +4,83 @@ A quote's log price is modelled as the level of its *cell* (a symbol and clock h
 of its exchange. For given biases the best level of a cell is a mean, so the cells, however many,
 can be eliminated from the least-squares equations, which leaves one equation per exchange.
 
-With few exchanges, one pass over the cells adds those equations up and they are solved directly.
-With many, conjugate gradients solve them without ever forming the matrix, in one pass per step.
+Conjugate gradients solve those equations without ever forming their matrix, in one pass over the
+cells per step. The solver's vectors are columns of a table with one row per exchange.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import component_labels
 from tickloom.functions.clock import HOUR, slot_of
-from tickloom.models.training import sum_over_batches
 from tickloom.operators.exchanges import usable_quotes
 from tickloom.operators.graph import connected_components
-from tickloom.session import materialize
-
-MAX_DIRECT_EXCHANGES = 500
-
-_RELATIVE_RESIDUAL = 1e-12
-
-
-class _Cells(NamedTuple):
-    """A batch of cells, with one array entry per cell and exchange quoting in it."""
-
-    cell: np.ndarray
-    exchange: np.ndarray
-    quote_count: np.ndarray
-    mean_log: np.ndarray
-    exchange_count: int
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch, ids: np.ndarray) -> _Cells:
-        exchange_ids, counts, logs = (v.to_numpy() for v in batch["quotes"].flatten().flatten())
-        cell = np.repeat(np.arange(batch.num_rows), batch["quotes"].value_lengths())
-        return cls(cell, np.searchsorted(ids, exchange_ids), counts, logs, len(ids))
-
-    def per_exchange(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.exchange, values, self.exchange_count)
-
-    def excess(self, values: np.ndarray) -> np.ndarray:
-        """Per exchange, by how much its quotes' values exceed the means of their cells, summed."""
-        counts = self.quote_count
-        means = np.bincount(self.cell, counts * values) / np.bincount(self.cell, counts)
-        return self.per_exchange(counts * (values - means[self.cell]))
+from tickloom.operators.skew import lookup_join
+from tickloom.session import materialize, materialize_result, run_together
 
-    def totals(self) -> np.ndarray:
-        """Per exchange, its quote count and the right-hand side of its equation."""
-        return np.stack([self.per_exchange(self.quote_count), self.excess(self.mean_log)])
+_RELATIVE_RESIDUAL = 1e-11
 
-    def coefficients(self) -> np.ndarray:
-        """The matrix that gives :meth:`excess` for values that depend only on the exchange."""
-        counts = np.zeros((self.cell[-1] + 1, self.exchange_count))
-        counts[self.cell, self.exchange] = self.quote_count
-        return np.diag(counts.sum(axis=0)) - (counts.T / counts.sum(axis=1)) @ counts
+_CELL = ("symbol", "hour")
 
 
-def _solve_directly(cells: DataFrame, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    def equations(batch: pa.RecordBatch) -> np.ndarray:
-        part = _Cells.of(batch, ids)
-        return np.vstack([part.totals(), part.coefficients()])
-
-    sums = sum_over_batches(cells, equations, (len(ids) + 2, len(ids)))
-    counts, right_side, coefficients = sums[0], sums[1], sums[2:]
-    # Adding each set's sum of biases to its equations makes them regular, and forces that sum to 0.
-    sets = component_labels(len(ids), *np.nonzero(coefficients))
-    return counts, np.linalg.solve(coefficients + (sets[:, None] == sets), right_side)
+def _excess(entries: DataFrame, value: str) -> DataFrame:
+    """Per exchange, its quotes and by how much their values exceed the means of their cells."""
+    cell, count = Window.partitionBy(*_CELL), F.col("quote_count")
+    mean = F.sum(count * F.col(value)).over(cell) / F.sum(count).over(cell)
+    return (
+        entries.withColumn("excess", count * (F.col(value) - mean))
+        .groupBy("exchange_id")
+        .agg(F.sum(count).alias("quote_count"), F.sum("excess").alias("excess"))
+    )
 
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, scale: np.ndarray
-) -> np.ndarray:
-    solution, residual = np.zeros_like(right_side), right_side
-    direction = residual / scale
-    error = residual @ direction
-    good_enough = _RELATIVE_RESIDUAL**2 * max(error, scale.sum() * 1e-4)
+def _biases(entries: DataFrame) -> DataFrame:
+    """One solution of the equations. Quote counts scale the steps, so that few are needed."""
+    count, excess = F.col("quote_count"), F.col("excess")
+    residual, direction = F.col("residual"), F.col("direction")
+    start = {"bias": F.lit(0.0), "residual": excess, "direction": excess / count}
+    state = materialize(_excess(entries, "mean_log")).withColumns(start)
+    error, quotes = (n or 0 for n in state.agg(F.sum(residual**2 / count), F.sum(count)).first())
+    good_enough = _RELATIVE_RESIDUAL**2 * max(error, quotes * 1e-4)
     while error > good_enough:
-        product = multiply(direction)
-        step = error / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        earlier_error, error = error, residual @ (residual / scale)
-        direction = residual / scale + error / earlier_error * direction
-    return solution
-
-
-def _solve_stepwise(cells: DataFrame, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    def multiply(biases: np.ndarray) -> np.ndarray:
-        def excess(batch: pa.RecordBatch) -> np.ndarray:
-            part = _Cells.of(batch, ids)
-            return part.excess(biases[part.exchange])
+        tried = lookup_join(entries, state.select("exchange_id", direction), ["exchange_id"])
+        effect = _excess(tried, "direction").drop("quote_count")
+        state = materialize(state.drop("excess").join(effect, "exchange_id"))
+        step = error / state.agg(F.sum(direction * excess)).first()[0]
+        moved = {"bias": F.col("bias") + step * direction, "residual": residual - step * excess}
+        state = state.withColumns(moved)
+        earlier_error, error = error, state.agg(F.sum(residual**2 / count)).first()[0]
+        state = state.withColumn("direction", residual / count + error / earlier_error * direction)
+    return state.select("exchange_id", "quote_count", "bias")
 
-        return sum_over_batches(cells, excess, ids.shape)
 
-    cells = materialize(cells)
-    counts, right_side = sum_over_batches(
-        cells, lambda batch: _Cells.of(batch, ids).totals(), (2, len(ids))
-    )
-    biases = _conjugate_gradients(multiply, right_side, np.maximum(counts, 1))
-
-    quoting = F.col("quotes.exchange_id")
-    links = cells.select(F.array_min(quoting).alias("left"), F.explode(quoting).alias("right"))
-    members = connected_components(links).toArrow()
-    sets = np.arange(len(ids))
-    sets[np.searchsorted(ids, members["node"])] = np.searchsorted(ids, members["component"])
-    return counts, biases - np.bincount(sets, biases)[sets] / np.bincount(sets)[sets]
+def _linked_sets(entries: DataFrame) -> DataFrame:
+    first = F.min("exchange_id").over(Window.partitionBy(*_CELL))
+    links = entries.select(first, "exchange_id").toDF("left", "right").distinct()
+    return connected_components(links).withColumnRenamed("node", "exchange_id")
 
 
-def fit_exchange_bias(
-    feed: DataFrame, exchanges: DataFrame, max_direct: int = MAX_DIRECT_EXCHANGES
-) -> DataFrame:
+def fit_exchange_bias(feed: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Per exchange with usable quotes, their count and the ``price_factor`` by which it is off.
 
     Only differences between exchanges that share cells, directly or through others, can be known.
     So within each such set the factors multiply to 1, and an exchange on its own gets 1.
     """
-    ids = exchanges.select("id").toArrow()["id"].sort().to_numpy()
-    cells = (
-        usable_quotes(feed, exchanges)
-        .groupBy("symbol", slot_of("tick_time", HOUR).alias("hour"), "exchange_id")
-        .agg(F.count("*").alias("quote_count"), F.avg(F.log("price_usd")).alias("mean_log"))
-        .groupBy("symbol", "hour")
-        .agg(F.collect_list(F.struct("exchange_id", "quote_count", "mean_log")).alias("quotes"))
-        .select("quotes")
-    )
-    counts, biases = (_solve_directly if len(ids) <= max_direct else _solve_stepwise)(cells, ids)
-    fitted = pa.table(
-        {"exchange_id": ids, "quote_count": counts.astype(np.int64), "price_factor": np.exp(biases)}
-    )
-    return feed.sparkSession.createDataFrame(fitted).where(F.col("quote_count") > 0)
+    spark = feed.sparkSession
+
+    def fit() -> DataFrame:
+        entries = materialize(
+            usable_quotes(feed, exchanges)
+            .groupBy("symbol", slot_of("tick_time", HOUR).alias("hour"), "exchange_id")
+            .agg(F.count("*").alias("quote_count"), F.avg(F.log("price_usd")).alias("mean_log"))
+        )
+        jobs = [lambda: _biases(entries), lambda: _linked_sets(entries)]
+        biases, sets = run_together(spark, jobs)
+        placed = biases.join(sets, "exchange_id", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "exchange_id"))
+        centres = placed.groupBy("component").agg(F.avg("bias").alias("centre"))
+        factor = F.exp(F.col("bias") - F.col("centre")).alias("price_factor")
+        return placed.join(centres, "component").select("exchange_id", "quote_count", factor)
+
+    return materialize_result(spark, fit)

@@ -17,6 +17,9 @@ HOURS = range(24)
 _MAX_STEP_SECONDS = 2 * HOUR
 _PROFILES_PER_TASK = 100_000
 
+# K-means always settles, but Spark wants a limit on its passes; this is the greatest that it takes.
+_UNTIL_STABLE = 2**31 - 1
+
 
 def hourly_profiles(ticks: DataFrame) -> DataFrame:
     """Per symbol, a ``profile`` of 24 shares: each hour's exact median move over their sum.
@@ -73,7 +76,8 @@ def cluster_profiles(
         .withColumn("features", array_to_vector(F.col("profile")))
     )
     # The block solver fails when there are fewer different profiles than clusters.
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_no")
+    k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_no")
+    k_means.setMaxIter(_UNTIL_STABLE)
     clustered = k_means.fit(points).transform(points).drop("features")
     means = _mean_profiles(clustered)
 

@@ -1,9 +1,9 @@
 """Calm and turbulent periods, from a hidden Markov model with two states.
 
-A date's observation is how much larger or smaller its price moves were than the symbol's usual
-ones, on a logarithmic scale. That makes symbols comparable, so all of them train one model by
-expectation maximisation (Baum-Welch): each pass runs in parallel over the symbols and returns only
-a dozen sums.
+A date's observation is how much larger or smaller its median price move was than the symbol's usual
+one, on a logarithmic scale. Every move counts, but a few stray prices can't shift a median. That
+makes symbols comparable, so all of them train one model by expectation maximisation (Baum-Welch):
+each pass runs in parallel over the symbols and returns only a dozen sums.
 """
 
 from __future__ import annotations
@@ -19,14 +19,25 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR, MINUTE, seconds_between
 from tickloom.models.training import load_json, save_json, sum_over_batches
 from tickloom.operators.indicators import with_log_returns
+from tickloom.operators.ordered import OrderedRows
 from tickloom.operators.ticks import price_date
+from tickloom.session import materialize
 
-# A larger log return is taken for a stray price rather than a move.
-_STRAY_RETURN = 0.5
+# Moves above this much per hour are never a symbol's usual calm, even if it knows no smaller ones.
+_LARGEST_USUAL_MOVE = 0.03
+
+# Beyond these limits a date is no calmer or wilder; a date on which nothing moved is at the lower.
+_OBSERVATION_RANGE = (-0.7, 2.0)
+
+# Calm moves are no larger than usual on average, and turbulent ones about half as large again.
+_LEAST_MEANS, _GREATEST_MEANS = (-np.inf, 0.4), (0.0, np.inf)
 
 # A date's observation gets surer with its moves, but no surer than this many would make it.
 _FULL_WEIGHT_MOVES = 24
 
+# Before anything is known of a symbol, it is more likely calm.
+_FIRST_CHANCES = (0.75, 0.25)
+
 _PLACES = 6
 
 
@@ -53,36 +64,39 @@ class RegimeModel:
 
 
 def daily_activity(ticks: DataFrame) -> DataFrame:
-    """Per symbol, its ``dates`` with price moves in order: their number and mean log size.
+    """Per symbol, all its ``dates`` with ticks in order: their number of moves and median size.
 
     A move's size is scaled to one hour, since a longer pause allows a larger move.
     """
-    size = F.abs("log_return")
+    day = ["symbol", "price_date"]
     hours = F.greatest(seconds_between("previous_time", "tick_time"), F.lit(MINUTE)) / HOUR
-    one_date = F.struct("price_date", "moves", "log_size")
-    return (
-        with_log_returns(ticks)
-        .where((size > 0) & (size < _STRAY_RETURN))
-        .groupBy("symbol", price_date())
-        .agg(F.count("*").alias("moves"), F.avg(F.log(size / F.sqrt(hours))).alias("log_size"))
-        .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(one_date)).alias("dates"))
+    size = (F.abs("log_return") / F.sqrt(hours)).alias("size")
+    moves = materialize(with_log_returns(ticks).select("id", "symbol", price_date(), size))
+    medians = OrderedRows.of(moves, day, ["size", "id"]).with_median("median").frame()
+    measured = medians.groupBy(*day).agg(F.count("*").alias("moves"), F.max("median").alias("size"))
+    dates = ticks.select("symbol", price_date()).distinct().join(measured, day, "left").fillna(0)
+    one_date = F.struct("price_date", "moves", "size")
+    usual = F.median(F.when(F.col("size") > 0, F.col("size")))
+    return dates.groupBy("symbol").agg(
+        F.sort_array(F.collect_list(one_date)).alias("dates"),
+        F.least(usual, F.lit(_LARGEST_USUAL_MOVE)).alias("usual"),
     )
 
 
-def _observations(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Observations and weights, one row per symbol, padded at the end with zero weights."""
+def _observations(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Observations and weights, one row per symbol, and which of them are dates and not padding."""
     lengths = batch["dates"].value_lengths().to_numpy()
-    _, moves, log_sizes = batch["dates"].flatten().flatten()
+    _, moves, sizes = (v.to_numpy(zero_copy_only=False) for v in batch["dates"].flatten().flatten())
     is_date = np.arange(lengths.max()) < lengths[:, None]
     values, weights = np.zeros((2, *is_date.shape))
-    values[is_date] = log_sizes
-    weights[is_date] = 1 / (1 / moves.to_numpy() + 1 / _FULL_WEIGHT_MOVES)
-    return values - np.average(values, axis=1, weights=weights)[:, None], weights
+    ratios = sizes / np.repeat(batch["usual"], lengths)
+    values[is_date] = np.log(ratios.clip(*np.exp(_OBSERVATION_RANGE)))
+    weights[is_date] = moves * _FULL_WEIGHT_MOVES / (moves + _FULL_WEIGHT_MOVES)
+    return values, weights, is_date
 
 
 def _smooth(
-    model: RegimeModel, values: np.ndarray, weights: np.ndarray
+    model: RegimeModel, values: np.ndarray, weights: np.ndarray, is_date: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each date's chance of each state given all dates, and the expected state transitions."""
     misfit = weights[..., None] * (values[..., None] - model.means) ** 2 / (2 * model.variance)
@@ -93,7 +107,7 @@ def _smooth(
         return chances / chances.sum(axis=-1, keepdims=True)
 
     forward, backward = np.empty_like(evidence), np.ones_like(evidence)
-    prior = normalised(np.array([moves[1, 0], moves[0, 1]]))
+    prior = np.array(_FIRST_CHANCES)
     for day in range(values.shape[1]):
         forward[:, day] = normalised(prior * evidence[:, day])
         prior = forward[:, day] @ moves
@@ -101,67 +115,62 @@ def _smooth(
         backward[:, day - 1] = normalised((evidence[:, day] * backward[:, day]) @ moves.T)
     pairs = forward[:, :-1, :, None] * moves * (evidence * backward)[:, 1:, None, :]
     pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-    return normalised(forward * backward), pairs[weights[:, 1:] > 0].sum(axis=0)
+    return normalised(forward * backward), pairs[is_date[:, 1:]].sum(axis=0)
 
 
 def _improve(model: RegimeModel, activity: DataFrame) -> RegimeModel:
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
-        values, weights = _observations(batch)
-        states, transitions = _smooth(model, values, weights)
+        values, weights, is_date = _observations(batch)
+        states, transitions = _smooth(model, values, weights, is_date)
         terms = (weights > 0, weights, weights * values, weights * values**2)
         return np.vstack([*(np.einsum("sd,sdk->k", term, states) for term in terms), transitions])
 
     sums = sum_over_batches(activity, statistics, (6, 2))
     # One imagined date per state at the starting values keeps a short history from degenerating.
     (dates, weight, linear, squares), start = sums[:4], RegimeModel()
-    means = (linear + start.means) / (weight + 1)
+    means = np.clip((linear + start.means) / (weight + 1), _LEAST_MEANS, _GREATEST_MEANS)
     transitions = sums[4:] + start.transitions
     scatter = (squares - 2 * means * linear + means**2 * weight).sum()
-    order = np.argsort(means)
     stays = transitions.diagonal() / transitions.sum(axis=1)
     return RegimeModel(
-        means=tuple(means[order].round(_PLACES).tolist()),
-        stays=tuple(stays[order].clip(0.001, 0.999).round(_PLACES).tolist()),
+        means=tuple(means.round(_PLACES).tolist()),
+        stays=tuple(stays.clip(0.001, 0.999).round(_PLACES).tolist()),
         variance=round(float((scatter + start.variance) / (dates.sum() + 1)), _PLACES),
     )
 
 
-def train_regimes(
-    activity: DataFrame, tolerance: float = 0.01, max_passes: int = 25
-) -> RegimeModel:
+def train_regimes(activity: DataFrame, tolerance: float = 0.01) -> RegimeModel:
     """Fit the model to materialized :func:`daily_activity`, until its parameters settle."""
     model = RegimeModel()
-    for _ in range(max_passes):
+    while True:
         earlier, model = model, _improve(model, activity)
         shifts = np.subtract((*model.means, *model.stays), (*earlier.means, *earlier.stays))
         if np.abs(shifts).max() < tolerance:
-            break
-    return model
+            return model
 
 
 def regime_periods(model: RegimeModel, activity: DataFrame) -> DataFrame:
     """Each symbol's history as alternating 'calm' and 'turbulent' periods.
 
-    ``day_count`` counts a period's dates with moves, ``hourly_move_percent`` is the geometric mean
-    of their sizes, and ``confidence`` is the model's mean chance that a date has the named regime.
+    ``day_count`` counts a period's dates with ticks, ``hourly_move_percent`` is the mean of their
+    median moves, and ``confidence`` is the model's mean chance that a date has the named regime.
     """
 
     def add_chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, weights = _observations(batch)
-            states, _ = _smooth(model, values, weights)
+            values, weights, is_date = _observations(batch)
+            states, _ = _smooth(model, values, weights, is_date)
             dates = pa.RecordBatch.from_struct_array(batch["dates"].flatten())
-            symbols = batch["symbol"].take(np.nonzero(weights)[0])
-            turbulence = pa.array(states[weights > 0, 1])
+            symbols = batch["symbol"].take(np.nonzero(is_date)[0])
+            turbulence = pa.array(states[is_date, 1])
             yield dates.append_column("symbol", symbols).append_column("turbulence", turbulence)
 
     dates = activity.mapInArrow(
         add_chances,
-        "price_date date, moves long, log_size double, symbol string, turbulence double",
+        "price_date date, moves long, size double, symbol string, turbulence double",
     )
     chance, regime = F.col("turbulence"), F.col("regime")
     by_date = Window.partitionBy("symbol").orderBy("price_date")
-    mean_log_size = F.sum(F.col("log_size") * F.col("moves")) / F.sum("moves")
     return (
         dates.withColumn("regime", F.when(chance > 0.5, "turbulent").otherwise("calm"))
         .withColumn("is_turn", regime != F.lag(regime).over(by_date))
@@ -171,7 +180,7 @@ def regime_periods(model: RegimeModel, activity: DataFrame) -> DataFrame:
             F.min("price_date").alias("started_on"),
             F.max("price_date").alias("ended_on"),
             F.count("*").alias("day_count"),
-            F.round(100 * F.exp(mean_log_size), _PLACES).alias("hourly_move_percent"),
+            F.round(100 * F.avg("size"), _PLACES).alias("hourly_move_percent"),
             F.round(F.avg(F.greatest(chance, 1 - chance)), _PLACES).alias("confidence"),
         )
         .drop("period")

@@ -1,94 +1,42 @@
 """Daily averages that stray prices can't spoil, by repeatedly dropping far-off ticks.
 
 A price often lies exactly on the limit (nine equal prices and one other, for instance), so the
-test is made in whole numbers, whose squares outgrow Spark's decimals. A date small enough for one
-task is clipped there to the end. A larger one is clipped by distributed passes, each of which
-only narrows the range of prices that the date keeps.
+test is made in whole numbers. Each pass adds up exact sums per date in Spark, narrows the range of
+prices that the date keeps, and goes on with only those dates whose range has changed.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Mapping, Sequence
-from decimal import Decimal
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import ARROW_PRICE, price_from_units, price_units
+from tickloom.functions.arrays import price_units, prices_from_units
 from tickloom.functions.decimals import PRICE, PRICE_PLACES
-from tickloom.operators.ordered import IS_HOT, OrderedRows
-from tickloom.operators.skew import broadcast_per_chunk
+from tickloom.operators.skew import lookup_join
 from tickloom.operators.ticks import price_date
-from tickloom.session import materialize
+from tickloom.session import materialize, materialize_result
 
 _UNITS = 10**PRICE_PLACES
 _DAY = ["symbol", "price_date"]
-_RESULT = (
-    "symbol string, price_date date, tick_count long, kept_ticks long, "
-    f"clipped_average double, clipped_high {PRICE}, clipped_low {PRICE}"
-)
 
 
-def _kept_range(count: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
-    """The least and greatest whole value within ``deviations`` of the mean of some values."""
-    reach = math.isqrt(deviations**2 * (count * squares - total**2))
-    return -((reach - total) // count), (total + reach) // count
+def _next_ranges(dates: pa.Array, deviations: int) -> pa.Array:
+    """The prices that one more pass keeps of dates with the given :func:`_exact_sums`.
 
-
-def _clip(prices: Sequence[int], deviations: int) -> tuple[int, int, int]:
-    """The slice of sorted prices that survives clipping, and its sum."""
-    start, end = 0, len(prices)
-    total, squares = sum(prices), sum(price * price for price in prices)
-    while True:
-        low, high = _kept_range(end - start, total, squares, deviations)
-        first, last = bisect_left(prices, low, start, end), bisect_right(prices, high, start, end)
-        if (first, last) == (start, end):
-            return start, end, total
-        for price in (*prices[start:first], *prices[last:end]):
-            total, squares = total - price, squares - price * price
-        start, end = first, last
-
-
-def _clip_small_dates(ticks: DataFrame, deviations: int) -> DataFrame:
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prices = batch["prices"].flatten()
-            sizes = batch["prices"].value_lengths().cast(pa.int64())
-            units, offset = price_units(prices), 0
-            kept, means, highs, lows = [], [], [], []
-            for size in sizes.to_pylist():
-                start, end, total = _clip(units[offset : offset + size].tolist(), deviations)
-                kept.append(end - start)
-                means.append(total / ((end - start) * _UNITS))
-                highs.append(offset + end - 1)
-                lows.append(offset + start)
-                offset += size
-            yield pa.record_batch(
-                {
-                    **{name: batch[name] for name in _DAY},
-                    "tick_count": sizes,
-                    "kept_ticks": kept,
-                    "clipped_average": means,
-                    "clipped_high": prices.take(highs),
-                    "clipped_low": prices.take(lows),
-                }
-            )
-
-    dates = ticks.groupBy(*_DAY).agg(F.sort_array(F.collect_list("price_usd")).alias("prices"))
-    return dates.mapInArrow(clip, _RESULT)
-
-
-def _next_range(sums: Mapping[str, Decimal], deviations: int) -> tuple[Decimal, Decimal]:
-    """The prices that one more pass keeps of a date with the given :func:`_exact_sums`."""
-    whole = {name: int(value) for name, value in sums.items()}
-    total = whole["dollars"] * _UNITS + whole["rest"]
-    squares = whole["dollars2"] * _UNITS**2 + 2 * whole["mixed"] * _UNITS + whole["rest2"]
-    low, high = map(price_from_units, _kept_range(whole["ticks"], total, squares, deviations))
-    return max(low, sums["low"]), min(high, sums["high"])
+    The products outgrow Spark's decimals, so this one step uses arrays of unbounded integers.
+    """
+    sums = {f.name: price_units(dates.field(f.name)).astype(object) for f in dates.type}
+    count, total = sums["ticks"], sums["dollars"] * _UNITS + sums["rest"]
+    squares = sums["dollars2"] * _UNITS**2 + 2 * sums["mixed"] * _UNITS + sums["rest2"]
+    reach = np.frompyfunc(math.isqrt, 1, 1)(deviations**2 * (count * squares - total**2))
+    low = np.maximum(-((reach - total) // count), sums["low"])
+    high = np.minimum((total + reach) // count, sums["high"])
+    return pa.StructArray.from_arrays([*map(prices_from_units, (low, high))], ["low", "high"])
 
 
 def _exact_sums(price: Column, copies: Column) -> Column:
@@ -96,7 +44,7 @@ def _exact_sums(price: Column, copies: Column) -> Column:
     dollars = F.floor(price).cast("decimal(13,0)")
     rest = ((price - dollars) * _UNITS).cast("decimal(8,0)")
     terms = {
-        "ticks": F.lit(1),
+        "ticks": F.lit(1).cast("decimal(1,0)"),
         "dollars": dollars,
         "rest": rest,
         "dollars2": dollars * dollars,
@@ -110,36 +58,34 @@ def _exact_sums(price: Column, copies: Column) -> Column:
     )
 
 
-def _clip_large_dates(ticks: DataFrame, deviations: int) -> DataFrame:
+def _settled_dates(ticks: DataFrame, deviations: int) -> DataFrame:
+    """Each date's ``tick_count``, and the ``sums`` and mean of the prices that it finally keeps."""
+
     @F.arrow_udf(f"low {PRICE}, high {PRICE}")
     def next_range(dates: pa.Array) -> pa.Array:
-        ranges = [_next_range(sums, deviations) for sums in dates.to_pylist()]
-        return pa.array(ranges, pa.struct({"low": ARROW_PRICE, "high": ARROW_PRICE}))
+        return _next_ranges(dates, deviations)
 
     price, copies = F.col("price_usd"), F.col("count")
     mean = F.sum(price * copies.cast("decimal(15,0)")).cast("double") / F.sum(copies)
-    levels = materialize(ticks.groupBy(*_DAY, price).count())
-    remaining, finished = levels, []
+    tick_count = F.coalesce(F.max("tick_count"), F.sum(copies)).alias("tick_count")
+    sums = _exact_sums(price, copies).alias("sums")
+    is_final = F.col("next") == F.struct("sums.low", "sums.high")
+    levels = ticks.withColumns({"count": F.lit(1), "tick_count": F.lit(None).cast("long")})
+    settled = []
     while True:
         dates = materialize(
-            remaining.groupBy(*_DAY)
-            .agg(_exact_sums(price, copies).alias("sums"), mean.alias("clipped_average"))
+            levels.groupBy(*_DAY)
+            .agg(tick_count, sums, mean.alias("clipped_average"))
             .withColumn("next", next_range("sums"))
         )
-        is_final = F.col("next") == F.struct("sums.low", "sums.high")
-        finished.append(dates.where(is_final))
-        narrowed = broadcast_per_chunk(dates.where(~is_final).select(*_DAY, "next.*"))
+        settled.append(dates.where(is_final))
+        narrowed = dates.where(~is_final).select(*_DAY, "tick_count", "next.*")
         if narrowed.isEmpty():
-            break
-        remaining = levels.join(narrowed, _DAY).where(price.between(F.col("low"), F.col("high")))
-    counts = levels.groupBy(*_DAY).agg(F.sum(copies).alias("tick_count"))
-    return counts.join(reduce(DataFrame.union, finished), _DAY).select(
-        *counts.columns,
-        F.col("sums.ticks").alias("kept_ticks"),
-        "clipped_average",
-        F.col("sums.high").alias("clipped_high"),
-        F.col("sums.low").alias("clipped_low"),
-    )
+            return reduce(DataFrame.union, settled)
+        kept = lookup_join(levels.drop("tick_count"), narrowed, _DAY)
+        kept = kept.where(price.between(F.col("low"), F.col("high")))
+        by_price = kept.groupBy(*_DAY, price, "tick_count")
+        levels = materialize(by_price.agg(F.sum(copies).alias("count")))
 
 
 def clipped_daily_average(ticks: DataFrame, deviations: int = 3) -> DataFrame:
@@ -151,15 +97,12 @@ def clipped_daily_average(ticks: DataFrame, deviations: int = 3) -> DataFrame:
     if deviations < 1:
         raise ValueError("deviations must be at least 1, or a date could lose all its ticks")
     dated = ticks.select("id", "symbol", price_date(), "price_usd")
-    dates = OrderedRows.of(dated, _DAY, ["id"])
-    clipped = _clip_small_dates(dates.rows.where(~F.col(IS_HOT)), deviations)
-    if dates.has_hot_groups:
-        clipped = clipped.unionByName(_clip_large_dates(dates.hot_rows, deviations))
-    return clipped.select(
+    kept = F.col("sums.ticks").cast("long")
+    return materialize_result(ticks.sparkSession, lambda: _settled_dates(dated, deviations)).select(
         *_DAY,
-        "kept_ticks",
-        (F.col("tick_count") - F.col("kept_ticks")).alias("dropped_ticks"),
+        kept.alias("kept_ticks"),
+        (F.col("tick_count") - kept).alias("dropped_ticks"),
         "clipped_average",
-        "clipped_high",
-        "clipped_low",
+        F.col("sums.high").alias("clipped_high"),
+        F.col("sums.low").alias("clipped_low"),
     )

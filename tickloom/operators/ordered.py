@@ -70,9 +70,9 @@ class _Cuts:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, share: float = 1
     ) -> _Cuts | None:
-        sample, per_chunk = sample_chunks(rows.select(*keys, *order), size)
+        sample, per_chunk = sample_chunks(rows.select(*keys, *order), size, share)
         positions = F.sort_array(F.collect_list(F.struct(*order)))
         cuts = (
             sample.groupBy(*keys)
@@ -87,6 +87,23 @@ class _Cuts:
         table = rows.sparkSession.createDataFrame(fixed, cuts.schema)
         return cls(table, pc.max(pc.list_value_length(fixed["_cuts"])).as_py())
 
+    @classmethod
+    def survey(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> tuple[int, _Cuts | None]:
+        """The chunk size and the cuts of an input of unknown size, from a single pass over it."""
+        least_size = chunk_rows(rows.sparkSession, 0)
+        sample, per_chunk = sample_chunks(rows.select(*keys, *order), least_size)
+        share = per_chunk / least_size
+        groups = sample.persist().groupBy(*keys).count()
+        try:
+            sampled, largest = (n or 0 for n in groups.agg(F.sum("count"), F.max("count")).first())
+            size = chunk_rows(rows.sparkSession, round(sampled / share))
+            is_hot = largest / share >= 2 * size
+            return size, cls.find(sample, keys, order, size, share) if is_hot else None
+        finally:
+            sample.unpersist()
+
     def before_chunks(self) -> DataFrame:
         """For each hot chunk but a group's first, the position of the row before it: ``_cut``."""
         cuts = self.table.select("*", F.posexplode("_cuts").alias(CHUNK, "_cut")).drop("_cuts")
@@ -134,12 +151,14 @@ class OrderedRows:
         order: Sequence[str],
         row_count: int | None = None,
     ) -> OrderedRows:
-        """Find and cut the hot groups. Passing ``row_count`` saves counting the rows."""
+        """Find and cut the hot groups. Passing ``row_count`` spares a small input the sampling."""
         if not keys:
             rows, keys = as_one_group(rows), [ONLY_GROUP]
-        row_count = rows.count() if row_count is None else row_count
-        size = chunk_rows(rows.sparkSession, row_count)
-        cuts = _Cuts.find(rows, keys, order, size) if row_count >= 2 * size else None
+        if row_count is None:
+            size, cuts = _Cuts.survey(rows, keys, order)
+        else:
+            size = chunk_rows(rows.sparkSession, row_count)
+            cuts = _Cuts.find(rows, keys, order, size) if row_count >= 2 * size else None
         return cls(_with_chunks(rows, keys, order, cuts), tuple(keys), tuple(order), size, cuts)
 
     @classmethod

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, date_of, slot_of, whole_seconds
-from tickloom.functions.decimals import PRICE
-from tickloom.operators.ordered import OrderedRows, total
+from tickloom.functions.decimals import PRICE, PRICE_PLACES
 from tickloom.operators.skew import lookup_join
 from tickloom.operators.ticks import price_date
 from tickloom.session import materialize
@@ -17,23 +17,26 @@ from tickloom.session import materialize
 PRICE_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 DELAY_QUANTILES = {"p50_delay": 0.5, "p99_delay": 0.99, "p999_delay": 0.999}
 
-# Smaller prices have at most 15 digits, which a double gives back unchanged.
-_EXACT_AS_DOUBLE = 10**7
-
 
 def _estimates(value: Column, quantiles: Mapping[str, float], rank_error: float) -> list[Column]:
     sketch = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
     return [sketch[index].alias(name) for index, name in enumerate(quantiles)]
 
 
-def _exact_price_quantiles(ticks: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    ranked = (
-        OrderedRows.of(ticks, ["symbol"], ["price_usd", "id"]).through(rank=total(F.lit(1))).frame()
-    )
-    share, price = F.col("rank") / F.col("tick_count"), F.col("price_usd")
-    return ranked.groupBy("symbol", "tick_count").agg(
-        *(F.min(F.when(share >= level, price)).alias(name) for name, level in quantiles.items())
-    )
+def _snapped(name: str, level: float, rank_error: float) -> Column:
+    """The aggregate that turns the double in the column ``name`` into a real price.
+
+    Long prices that differ can be the same double, so those are sketched again by their exact
+    distance from it, and the one at the missing rank is taken.
+    """
+    price, estimate, steps = F.col("price_usd"), F.col(name), round(1 / rank_error)
+    rough, origin = price.cast("double"), estimate.cast("decimal(21,8)")
+    distance = F.when(rough == estimate, ((price - origin) * 10**PRICE_PLACES).cast("long"))
+    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    missing = (level * F.count("*") - F.count_if(rough < estimate)) / F.count(distance)
+    step = F.least(F.greatest(F.round(missing * steps), F.lit(0)), F.lit(steps)).cast("int")
+    units = F.percentile_approx(distance, levels, steps)[step]
+    return (F.min(origin) + units * F.lit(Decimal(1).scaleb(-PRICE_PLACES))).cast(PRICE)
 
 
 def price_quantiles(
@@ -41,21 +44,18 @@ def price_quantiles(
 ) -> DataFrame:
     """Each symbol's tick count and estimated price quantiles, each a price that it really had.
 
-    The sketch holds doubles, so the rare symbols with prices too long for those are sorted instead.
+    The sketch holds doubles, so a second pass snaps each estimate to an exact price.
     """
-    estimates = materialize(
-        ticks.groupBy("symbol").agg(
-            F.count("*").alias("tick_count"),
-            *_estimates(F.col("price_usd").cast("double"), quantiles, rank_error),
-        )
+    rough = _estimates(F.col("price_usd").cast("double"), quantiles, rank_error)
+    estimates = materialize(ticks.groupBy("symbol").agg(*rough))
+    rising = sorted(quantiles, key=quantiles.get)
+    prices = F.sort_array(F.array(*(_snapped(q, quantiles[q], rank_error) for q in rising)))
+    named = (prices[rising.index(name)].alias(name) for name in quantiles)
+    return (
+        lookup_join(ticks.select("id", "symbol", "price_usd"), estimates, ["symbol"])
+        .groupBy("symbol")
+        .agg(F.count("*").alias("tick_count"), *named)
     )
-    is_too_long = F.array_max(F.array(*map(F.abs, quantiles))) >= _EXACT_AS_DOUBLE
-    result = estimates.where(~is_too_long).withColumns({q: F.col(q).cast(PRICE) for q in quantiles})
-    costly = estimates.where(is_too_long).select("symbol", "tick_count")
-    if costly.isEmpty():
-        return result
-    their_ticks = lookup_join(ticks.select("id", "symbol", "price_usd"), costly, ["symbol"])
-    return result.unionByName(_exact_price_quantiles(their_ticks, quantiles))
 
 
 def arrival_delays(

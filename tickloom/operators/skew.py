@@ -54,10 +54,13 @@ def broadcast_per_chunk(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
 
 
-def sample_chunks(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """A small random sample, and how many of its rows stand for one chunk of ``size`` rows."""
+def sample_chunks(rows: DataFrame, size: int, share: float = 1.0) -> tuple[DataFrame, int]:
+    """A small random sample, and how many of its rows stand for one chunk of ``size`` rows.
+
+    ``rows`` may itself be a sample that holds the given ``share`` of an input.
+    """
     per_chunk = min(_SAMPLED_PER_CHUNK, size)
-    return rows.sample(per_chunk / size, seed=0), per_chunk
+    return rows.sample(min(per_chunk / size / share, 1.0), seed=size), per_chunk
 
 
 def _bytes_in_memory(rows: DataFrame) -> int:

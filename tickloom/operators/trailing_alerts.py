@@ -1,117 +1,172 @@
 """A self-resetting pair of alerts that fire whenever the price moves far enough from the last one.
 
-Each firing depends on the one before, so a series is replayed in order. A hot series is still
-replayed in parallel chunks, because the first tick of a chunk to fire must be a new high or low of
-that chunk, and everything after it follows from its price alone. Each chunk lists these *records*
-with the outcome of each; walking the lists gives every chunk the anchor that it starts from.
+Each firing depends on the one before, but only through its price, the *anchor*. That lets a hot
+series be replayed in parallel chunks. A chunk can be left with only certain anchors; each of those
+is followed through the next chunk in which it fires, which gives a table of hops from anchor to
+anchor. Doubling the hops then finds the ones that the series really takes, in a logarithmic number
+of joins, so no task sees more than a few chunks' worth of rows even if every tick is a new high.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import ARROW_PRICE, first_at_least, price_from_units, price_units
+from tickloom.functions.arrays import first_at_least, price_units
 from tickloom.functions.decimals import PRICE
-from tickloom.operators.ordered import CHUNK, OrderedRows
-from tickloom.operators.skew import broadcast_per_chunk
+from tickloom.operators.ordered import CHUNK, IS_HOT, OrderedRows
+from tickloom.operators.skew import broadcast_per_chunk, lookup_join
 from tickloom.operators.ticks import positive
 from tickloom.schemas import TICK_ORDER, TIME
+from tickloom.session import materialize, scratch_scope
 
 _TICK = ["id", "symbol", "tick_time", "price_usd"]
-_RECORDS = (
-    f"symbol string, {CHUNK} int, prices array<{PRICE}>, exits array<{PRICE}>, firings array<long>"
-)
-_ENTRIES = f"symbol string, {CHUNK} int, entry_anchor {PRICE}, fired_before long"
+_PART = ["symbol", CHUNK]
+
+# An entry is an anchor together with the next chunk in which it fires.
+_ENTRY = [*_PART, "anchor"]
+_ENTRIES = f"symbol string, {CHUNK} int, anchor {PRICE}, is_start boolean"
+_HOPS = f"{_ENTRIES}, next_chunk int, next_anchor {PRICE}, firings long"
 _ALERTS = (
     f"id long, symbol string, tick_time {TIME}, price_usd {PRICE}, "
     f"alert_type string, anchor_price {PRICE}, alert_no long"
 )
 
+Prices = pa.Array | pa.ChunkedArray
 
-def _firing_distance(anchor: int | np.ndarray, move: Fraction) -> int | np.ndarray:
-    """The least whole number of price units that is ``move`` of the anchor or more."""
-    return -(-anchor * move.numerator // move.denominator)
 
+def _first_firing(
+    lows: Prices, highs: Prices, starts: np.ndarray, anchors: Prices, move: Fraction
+) -> np.ndarray:
+    """For each anchor, the first price range from its start on that reaches far enough from it."""
+    low, high, anchor = (price_units(p, 2 * move.numerator) for p in (lows, highs, anchors))
+    distance = -(-anchor * move.numerator // move.denominator)
+    above = first_at_least(high, starts, anchor + distance)
+    return np.minimum(above, first_at_least(-low, starts, distance - anchor))
 
-def _in_order(chunk: pa.Table, move: Fraction) -> tuple[pa.Table, np.ndarray]:
-    chunk = chunk.sort_by([(name, "ascending") for name in TICK_ORDER])
-    return chunk, price_units(chunk["price_usd"], headroom=2 * move.numerator)
 
+class _Chunk:
+    """A chunk's ticks in order, and for each the tick that fires next if it is the anchor."""
 
-def _list_records(chunk: pa.Table, move: Fraction) -> pa.Table:
-    """The ticks that could fire first, each with the chunk's last anchor and firings if it does."""
-    chunk, prices = _in_order(chunk, move)
-    places = np.arange(len(prices))
-    distance = _firing_distance(prices, move)
-    following = np.minimum(
-        first_at_least(prices, places + 1, prices + distance),
-        first_at_least(-prices, places + 1, distance - prices),
-    )
-    # Doubling the hops from each firing to the next leads every tick to the last firing after it.
-    has_following = following < len(prices)
-    last, hops = np.where(has_following, following, places), has_following.astype(np.int64)
+    def __init__(self, ticks: pa.Table, move: Fraction) -> None:
+        self.ticks = ticks.sort_by([(name, "ascending") for name in TICK_ORDER])
+        self.prices, self._move = self.ticks["price_usd"].combine_chunks(), move
+        places = np.arange(len(ticks))
+        following = _first_firing(self.prices, self.prices, places + 1, self.prices, move)
+        self.is_last = following == len(ticks)
+        self.following = np.where(self.is_last, places, following)
+
+    def first_firing(self, anchors: Prices) -> np.ndarray:
+        return _first_firing(self.prices, self.prices, np.zeros(len(anchors)), anchors, self._move)
+
+    def next_chunk(self, anchors: Prices, outline: pa.Table, skip: int = 1) -> pa.Array:
+        """The first chunk, from ``skip`` after this one, in which each anchor fires, or null."""
+        is_later = pc.field(CHUNK) >= self.ticks[CHUNK][0].as_py() + skip
+        later = outline.filter((pc.field("symbol") == self.ticks["symbol"][0]) & is_later)
+        starts = np.zeros(len(anchors))
+        found = _first_firing(later["low"], later["high"], starts, anchors, self._move)
+        return later[CHUNK].combine_chunks().take(pa.array(found, mask=found == len(later)))
+
+
+def _possible_entries(chunk: _Chunk, outline: pa.Table) -> pa.Table:
+    """The entries that can follow a chunk and, after a first chunk, the series' start."""
+
+    def entries(anchors: pa.Array, is_start: bool) -> pa.Table:
+        columns = {
+            "symbol": pa.repeat(chunk.ticks["symbol"][0], len(anchors)),
+            CHUNK: chunk.next_chunk(anchors, outline, skip=0 if is_start else 1),
+            "anchor": anchors,
+            "is_start": pa.repeat(is_start, len(anchors)),
+        }
+        return pa.table(columns).drop_null()
+
+    opening = chunk.prices[: int(chunk.ticks[CHUNK][0].as_py() == 0)]
+    exits = chunk.prices.filter(chunk.is_last).unique()
+    return pa.concat_tables([entries(opening, True), entries(exits, False)])
+
+
+def _hops(entries: pa.Table, chunk: _Chunk, outline: pa.Table) -> pa.Table:
+    """For each entry into a chunk, how often it fires there and the entry that comes next."""
+    # Doubling the steps from each firing to the next leads every tick to the last firing after it.
+    last, steps = chunk.following, (~chunk.is_last).astype(np.int64)
     while not np.array_equal(further := last[last], last):
-        last, hops = further, hops + hops[last]
-
-    span = np.maximum.accumulate(prices) - np.minimum.accumulate(prices)
-    records = places[np.concatenate([[True], span[1:] > span[:-1]])]
-    lists = {
-        "prices": chunk["price_usd"].take(records).combine_chunks(),
-        "exits": chunk["price_usd"].take(last[records]).combine_chunks(),
-        "firings": pa.array(hops[records] + 1),
-    }
-    row = chunk.select(["symbol", CHUNK])[:1]
-    for name, values in lists.items():
-        row = row.append_column(name, pa.ListArray.from_arrays([0, len(values)], values))
-    return row
-
-
-def _walk_records(batches: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.RecordBatch]:
-    """From the chunks' records, sorted by symbol and chunk, the state in which each one starts."""
-    symbol, anchor, fired = None, 0, 0
-    for batch in batches:
-        anchors, counts = [], []
-        for row in range(batch.num_rows):
-            prices = price_units(batch["prices"][row].values).astype(object)
-            if batch["symbol"][row].as_py() != symbol:
-                symbol, anchor, fired = batch["symbol"][row].as_py(), prices[0], 0
-            anchors.append(price_from_units(anchor))
-            counts.append(fired)
-            firing = np.flatnonzero(abs(prices - anchor) >= _firing_distance(anchor, move))
-            if len(firing):
-                anchor = int(price_units(batch["exits"][row].values)[firing[0]])
-                fired += batch["firings"][row][firing[0]].as_py()
-        yield (
-            batch.select(["symbol", CHUNK])
-            .append_column("entry_anchor", pa.array(anchors, ARROW_PRICE))
-            .append_column("fired_before", pa.array(counts, pa.int64()))
-        )
-
-
-def _replay(chunk: pa.Table, move: Fraction) -> pa.Table:
-    chunk, prices = _in_order(chunk, move)
-    has_entry = "entry_anchor" in chunk.column_names and chunk["entry_anchor"][0].is_valid
-    anchor = int(price_units(chunk["entry_anchor"][:1])[0] if has_entry else prices[0])
-    fired_before = chunk["fired_before"][0].as_py() if has_entry else 0
-    distance = _firing_distance(anchor, move)
-    places, types, anchors = [], [], []
-    for place, price in enumerate(prices.tolist()):
-        if abs(price - anchor) >= distance:
-            places.append(place)
-            types.append("ABOVE" if price > anchor else "BELOW")
-            anchors.append(price_from_units(anchor))
-            anchor, distance = price, _firing_distance(price, move)
+        last, steps = further, steps + steps[last]
+    first = chunk.first_firing(entries["anchor"])
+    exits = chunk.prices.take(last[first])
+    return (
+        entries.select([*_ENTRY, "is_start"])
+        .append_column("next_chunk", chunk.next_chunk(exits, outline))
+        .append_column("next_anchor", exits)
+        .append_column("firings", pa.array(steps[first] + 1))
+    )
+
+
+def _all_hops(series: OrderedRows, move: Fraction) -> DataFrame:
+    # One row per hot chunk, of which there are at most ``MAX_CHUNKS``.
+    parts = series.hot_rows.groupBy(*_PART)
+    ranges = parts.agg(F.min("price_usd").alias("low"), F.max("price_usd").alias("high"))
+    outline = ranges.sparkSession.sparkContext.broadcast(ranges.toArrow().sort_by(CHUNK))
+
+    def entries_after(ticks: pa.Table) -> pa.Table:
+        return _possible_entries(_Chunk(ticks, move), outline.value)
+
+    def hops_through(entries: pa.Table, ticks: pa.Table) -> pa.Table:
+        return _hops(entries, _Chunk(ticks, move), outline.value)
+
+    entries = materialize(
+        parts.applyInArrow(entries_after, _ENTRIES)
+        .groupBy(*_ENTRY)
+        .agg(F.max("is_start").alias("is_start"))
+    )
+    # Many chunks can lead into the same one, which is copied once per chunk's worth of entries.
+    salts = entries.groupBy(*_PART).agg(F.ceil(F.count("*") / series.chunk_size).alias("salts"))
+    salts = broadcast_per_chunk(salts)
+    spread = entries.join(salts, _PART).withColumn("salt", F.pmod(F.xxhash64("anchor"), "salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    copies = series.hot_rows.join(salts, _PART).withColumn("salt", every_salt).drop("salts")
+    paired = spread.drop("salts").groupBy(*_PART, "salt").cogroup(copies.groupBy(*_PART, "salt"))
+    return paired.applyInArrow(hops_through, _HOPS)
+
+
+def _real_entries(hops: DataFrame) -> DataFrame:
+    """The entries on each series' path from its start, with the firings before each."""
+    onward = ["symbol", "next_chunk", "next_anchor"]
+    reached = hops.where("is_start").select(*_ENTRY, F.lit(0).cast("long").alias("fired_before"))
+    hops = hops.where(F.col("next_chunk").isNotNull()).drop("is_start")
+    while True:
+        reached = broadcast_per_chunk(reached)
+        fired = F.col("fired_before") + F.col("firings")
+        further = hops.join(reached, _ENTRY).select(*onward, fired)
+        if further.isEmpty():
+            return reached
+        reached = reached.union(further)
+        twice = lookup_join(hops, hops.toDF(*onward, "far_chunk", "far_anchor", "more"), onward)
+        twice = twice.select(*_ENTRY, "far_chunk", "far_anchor", F.col("firings") + F.col("more"))
+        hops = materialize(twice.toDF(*hops.columns))
+
+
+def _replay(chunk: _Chunk) -> pa.Table:
+    """A chunk's firings. A hot chunk without an entry has none; any other starts its series."""
+    head = chunk.ticks[:1]
+    is_hot = head[IS_HOT][0].as_py()
+    entry = head["anchor"].combine_chunks().drop_null() if is_hot else chunk.prices[:1]
+    fired_before = (head["fired_before"][0].as_py() or 0) if is_hot else 0
+    places, leap = chunk.first_firing(entry), chunk.following
+    places = places[places < len(leap)]
+    while len(places) and not chunk.is_last[places[-1]]:
+        places, leap = np.union1d(places, leap[places]), leap[leap]
+    fired = chunk.ticks.select(_TICK).take(places)
+    anchors = pa.concat_arrays([entry, chunk.prices.take(places)])[: len(places)]
+    rises = pc.greater(fired["price_usd"], anchors)
     return (
-        chunk.select(_TICK)
-        .take(pa.array(places, pa.int64()))
-        .append_column("alert_type", pa.array(types, pa.string()))
-        .append_column("anchor_price", pa.array(anchors, ARROW_PRICE))
+        fired.append_column("alert_type", pc.if_else(rises, "ABOVE", "BELOW"))
+        .append_column("anchor_price", anchors)
         .append_column("alert_no", pa.array(fired_before + 1 + np.arange(len(places))))
     )
 
@@ -128,12 +183,6 @@ def trailing_move_alerts(ticks: DataFrame, percent: int | Decimal = 5) -> DataFr
     series = OrderedRows.of(positive(ticks).select(*_TICK), ["symbol"], TICK_ORDER)
     chunks = series.rows
     if series.has_hot_groups:
-        entries = (
-            series.hot_rows.groupBy("symbol", CHUNK)
-            .applyInArrow(lambda chunk: _list_records(chunk, move), _RECORDS)
-            .repartition("symbol")
-            .sortWithinPartitions("symbol", CHUNK)
-            .mapInArrow(lambda batches: _walk_records(batches, move), _ENTRIES)
-        )
-        chunks = chunks.join(broadcast_per_chunk(entries), ["symbol", CHUNK], "left")
-    return chunks.groupBy("symbol", CHUNK).applyInArrow(lambda chunk: _replay(chunk, move), _ALERTS)
+        with scratch_scope(ticks.sparkSession):
+            chunks = chunks.join(_real_entries(materialize(_all_hops(series, move))), _PART, "left")
+    return chunks.groupBy(*_PART).applyInArrow(lambda own: _replay(_Chunk(own, move)), _ALERTS)
