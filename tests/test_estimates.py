@@ -5,17 +5,19 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, records_of, rows_of
-from tests.support.data import at, series_of, table_rows, tick, tick_frame, write_dataset
+from tests.support.data import at, hourly, series_of, table_rows, tick, tick_frame, write_dataset
 from tickloom.functions.clock import moment, seconds
 from tickloom.operators import sketches
 from tickloom.operators.resampling import sample_per_series
-from tickloom.operators.similarity import correlated_peers
+from tickloom.operators.similarity import comovement_groups, correlated_peers
 from tickloom.plans.exchanges import EXCHANGE_COVERAGE, update_coverage
 from tickloom.queries import estimates, models
 from tickloom.sources.datasets import read_table
@@ -65,6 +67,12 @@ def test_price_quantiles_are_real_prices_of_about_the_right_rank(spark, data_dir
     assert not series
 
 
+def test_prices_that_are_one_double_still_get_quantiles_of_the_right_rank(spark):
+    prices = [Decimal("999999999999.5") + Decimal(n * 7 % 1000).scaleb(-8) for n in range(1000)]
+    ((_, _, *found),) = rows_of(sketches.price_quantiles(tick_frame(spark, hourly(prices))))
+    assert_quantiles(prices, found, sketches.PRICE_QUANTILES, 0.01)
+
+
 def test_arrival_delays_are_real_delays_of_about_the_right_rank(spark, data_dir):
     dates = defaultdict(list)
     for row in table_rows(data_dir, "price_ticks"):
@@ -144,14 +152,16 @@ def all_correlations(ticks):
     return found
 
 
-def assert_peers(result, ticks, tolerance):
+def assert_peers(result, ticks, tolerance, share):
     truth, rows = all_correlations(ticks), rows_of(result)
     places = [(symbol, n + 1) for symbol, peers in truth.items() for n in range(min(5, len(peers)))]
     assert sorted(row[:2] for row in rows) == sorted(places)
     assert len({(symbol, peer) for symbol, _, peer, _ in rows}) == len(rows)
+    close = 0
     for symbol, place, peer, correlation in rows:
         assert correlation == pytest.approx(truth[symbol][peer], abs=1e-9)
-        assert correlation >= sorted(truth[symbol].values())[-place] - tolerance - 1e-9
+        close += correlation >= sorted(truth[symbol].values())[-place] - tolerance - 1e-9
+    assert close >= share * len(rows)
 
 
 with_clusters = pytest.mark.parametrize(
@@ -162,13 +172,44 @@ with_clusters = pytest.mark.parametrize(
 @with_clusters
 def test_peers_are_about_the_best_ones(spark, data_dir):
     peers = estimates.approx_correlated_peers(spark, data_dir)
-    assert_peers(peers, table_rows(data_dir, "price_ticks"), tolerance=0.04)
+    assert_peers(peers, table_rows(data_dir, "price_ticks"), tolerance=0.05, share=0.9)
 
 
 @pytest.mark.parametrize("symbols", [1, 3, 300])
 def test_peers_without_tolerance_are_exactly_the_best_ones(crowded, symbols):
     ticks = clustered_ticks()[: symbols * 40]
-    assert_peers(correlated_peers(tick_frame(crowded, ticks), tolerance=0), ticks, tolerance=0)
+    rows = tick_frame(crowded, ticks)
+    peers = correlated_peers(rows, tolerance=0, good_share=1, audited_symbols=symbols)
+    assert_peers(peers, ticks, tolerance=0, share=1)
+
+
+def sector_ticks(spark, symbols, days=100):
+    """Sixty sectors whose members correlate by about 0.85."""
+    rng = np.random.default_rng(0)
+    returns = rng.normal(size=(60, days))[np.arange(symbols) % 60]
+    prices = 100 * np.exp(np.cumsum(returns + rng.normal(0, 0.4, returns.shape), axis=1) / 50)
+    table = pa.table({"id": np.arange(prices.size), "price": prices.ravel()})
+    return spark.createDataFrame(table).select(
+        "id",
+        F.floor(F.col("id") / days).cast("string").alias("symbol"),
+        (moment(at()) + seconds(86400) * (F.col("id") % days)).alias("tick_time"),
+        F.col("price").cast("decimal(20,8)").alias("price_usd"),
+    )
+
+
+def test_the_search_for_peers_grows_about_linearly(spark):
+    meters = {symbols: spark.sparkContext.accumulator(0) for symbols in (2000, 8000)}
+    for symbols, meter in meters.items():
+        peers = correlated_peers(sector_ticks(spark, symbols), meter=meter)
+        assert peers.where("symbol % 60 = peer % 60").count() >= 0.95 * 5 * symbols
+    assert meters[8000].value <= 5 * meters[2000].value
+
+
+def test_grouping_clear_sectors_skips_nearly_all_pairs(spark):
+    meter = spark.sparkContext.accumulator(0)
+    groups = comovement_groups(sector_ticks(spark, 6000), meter=meter)
+    assert set(rows_of(groups, "group_size")) == {(100,)}
+    assert meter.value < 0.1 * 6000**2
 
 
 @with_clusters

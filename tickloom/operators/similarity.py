@@ -1,21 +1,19 @@
 """Symbols whose daily returns move together.
 
 A symbol's returns, centred and scaled to length 1, are a point on a sphere, and the correlation of
-two symbols is the cosine of the angle between their points. Each point joins its nearest pivot,
-and a pivot's points are cut into *rings* of bounded size by their angle to it. By the triangle
-inequality, a point is at least as far from a ring's members as from the ring itself, so it visits
-only rings that could hold a match, and is compared with them by one matrix product. No match is
-missed, and only results leave a task, never the compared pairs. How many rings are skipped depends
-on how clustered the symbols are; pure noise needs work quadratic in the symbols, not the ticks.
+two symbols is the cosine of the angle between their points. Close points mostly lie on the same
+sides of random planes. So sorting the points by those sides and cutting the order into blocks of
+bounded size puts most neighbours together, and one matrix product compares a block. The work of
+such a *projection* is linear in the symbols, and only results leave a task, never compared pairs.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +22,27 @@ from tickloom.functions.decimals import log_return
 from tickloom.operators.bars import daily_closes
 from tickloom.operators.graph import connected_components
 from tickloom.operators.ordered import OrderedRows, total
-from tickloom.operators.skew import lookup_join, shuffle_partitions
+from tickloom.operators.skew import lookup_join
 from tickloom.operators.ticks import positive
 from tickloom.session import materialize
 
-# Pivots and rings number about the square root of the symbols, divided by this.
-_RING_FACTOR = 4
-_VISITORS_PER_PRODUCT = 1024
+BLOCK_SYMBOLS = 128
+
+_PLANES = 48
+_LINKING_PROJECTIONS = 3
+_LEAST_OWN_BLOCK = 4
+_BLOCKS_PER_PAGE = 1024
 _ANGLE_SLACK = 1e-6
 
+_POINTS = "array<struct<symbol:string,vector:array<double>>>"
+_PEERS = "symbol string, peer string, correlation double"
+_LINKS = "left string, right string"
+
 Batches = Iterator[pa.RecordBatch]
 
+# Turns two lists of symbols and the matrix of their correlations into result rows.
+Digest = Callable[[pa.Array, pa.Array, np.ndarray], pa.RecordBatch]
+
 
 def _daily_returns(ticks: DataFrame) -> DataFrame:
     """Per symbol, its ``dates`` with a close and the log ``returns`` on the day before, or 0."""
@@ -59,157 +67,202 @@ def _unit_vectors(batch: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _points(returns: DataFrame) -> DataFrame:
+    """The unit ``vector`` of each symbol whose price moves."""
+    calendar = returns.select(F.explode("dates")).distinct().toArrow()[0].sort().to_numpy()
+
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = list(_unit_vectors(batch, calendar))
+        return pa.record_batch({"symbol": batch["symbol"], "vector": vectors})
+
+    # The calendar's first date has no day before it, so a constant vector is all zeros.
+    moving = returns.where(F.exists("returns", lambda change: change != 0))
+    schema = "symbol string, vector array<double>"
+    return materialize(moving.mapInArrow(lambda batches: map(place, batches), schema))
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1.0, 1.0))
 
 
-def _unpack(members: pa.ListScalar) -> tuple[pa.Array, np.ndarray]:
-    symbols, vectors = members.values.flatten()
-    return symbols, vectors.flatten().to_numpy().reshape(len(symbols), -1)
+def _blocks(points: DataFrame, projections: range, keys: Sequence[str] = ()) -> DataFrame:
+    """For each projection and value of ``keys``, the points cut evenly into blocks: ``members``."""
 
+    @F.arrow_udf("array<long>")
+    def sides(vectors: pa.Array) -> pa.Array:
+        matrix = _matrix(vectors)
+        shape = matrix.shape[1], _PLANES
+        planes = (np.random.default_rng(seed).normal(size=shape) for seed in projections)
+        codes = [(matrix @ own > 0) @ (1 << np.arange(_PLANES)) for own in planes]
+        return pa.array(list(np.transpose(codes)))
 
-def _rings(returns: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """One row per ring, with its pivot, range of angles and ``members``; and the pivots."""
-    calendar = returns.select(F.explode("dates")).distinct().toArrow()[0].sort().to_numpy()
-    # The calendar's first date has no day before it, so a constant vector is all zeros.
-    moving = returns.where(F.exists("returns", lambda change: change != 0))
-    count = moving.count()
-    ring_size = _RING_FACTOR * math.isqrt(count) + 1
-    chosen = moving.orderBy(F.xxhash64("symbol")).limit(count // ring_size + 1).toArrow()
-    no_pivots = np.zeros((0, len(calendar)))
-    pivots = np.vstack([no_pivots, *(_unit_vectors(b, calendar) for b in chosen.to_batches())])
+    groups, one = ["projection", *keys], total(F.lit(1))
+    coded = points.select("*", F.posexplode(sides("vector")).alias("projection", "code"))
+    ranked = OrderedRows.of(coded, groups, ["code", "symbol"]).through(rank=one).overall(size=one)
+    size = F.col("size")
+    block = F.floor((F.col("rank") - 1) * F.ceil(size / BLOCK_SYMBOLS) / size).alias("block")
+    members = F.sort_array(F.collect_list(F.struct("symbol", "vector"))).alias("members")
+    return ranked.frame().groupBy(*groups, block).agg(members).select(*keys, "members")
 
-    def place(batches: Batches) -> Batches:
+
+def _compared(
+    meetings: DataFrame, digest: Digest, schema: str, meter: Accumulator | None
+) -> DataFrame:
+    """Digest the correlations of each row's first and last list of points, be they the same."""
+
+    def compare(batches: Batches) -> Batches:
         for batch in batches:
-            vectors = _unit_vectors(batch, calendar)
-            angles = _angles(vectors @ pivots.T)
-            yield pa.record_batch(
-                {
-                    "symbol": batch["symbol"],
-                    "vector": list(vectors),
-                    "pivot": angles.argmin(axis=1),
-                    "angle": angles.min(axis=1),
-                }
-            )
-
-    placed = moving.mapInArrow(
-        place, "symbol string, vector array<double>, pivot long, angle double"
-    )
-    ranked = OrderedRows.of(placed, ["pivot"], ["angle", "symbol"], count).through(
-        rank=total(F.lit(1))
-    )
-    ring = F.floor((F.col("rank") - 1) / ring_size) * len(pivots) + F.col("pivot")
-    rings = (
-        ranked.frame()
-        .groupBy("pivot", ring.alias("ring"))
-        .agg(
-            F.min("angle").alias("inner"),
-            F.max("angle").alias("outer"),
-            F.collect_list(F.struct("symbol", "vector")).alias("members"),
-        )
-    )
-    return materialize(rings), pivots
+            for first, last in zip(batch.columns[0], batch.columns[-1]):
+                (rows, ours), (columns, theirs) = first.values.flatten(), last.values.flatten()
+                if meter is not None:
+                    meter.add(len(rows) * len(columns))
+                yield digest(rows, columns, np.clip(_matrix(ours) @ _matrix(theirs).T, -1.0, 1.0))
+
+    return meetings.mapInArrow(compare, schema)
+
+
+def _best(count: int) -> Digest:
+    def digest(symbols: pa.Array, peers: pa.Array, products: np.ndarray) -> pa.RecordBatch:
+        # One more than asked for, since a symbol also meets itself.
+        wanted = min(count + 1, len(peers))
+        columns = np.argpartition(products, -wanted)[:, -wanted:].ravel()
+        rows = np.repeat(np.arange(len(symbols)), wanted)
+        values = [symbols.take(rows), peers.take(columns), products[rows, columns]]
+        return pa.record_batch(values, ["symbol", "peer", "correlation"])
+
+    return digest
+
+
+def _placed(found: DataFrame, count: int) -> DataFrame:
+    others = found.where(F.col("symbol") != F.col("peer"))
+    once = others.groupBy("symbol", "peer").agg(F.max("correlation").alias("correlation"))
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer"))
+    ranked = once.select("symbol", place.alias("place"), "peer", "correlation")
+    return ranked.where(F.col("place") <= count)
+
+
+def _audit(points: DataFrame, count: int, size: int) -> DataFrame:
+    """The ``best`` correlation at each place for ``size`` symbols, from a complete search."""
+    chosen, digest = points.orderBy(F.xxhash64("symbol")).limit(size).toArrow(), _best(count)
+
+    def search(batch: pa.RecordBatch) -> pa.RecordBatch:
+        symbols, vectors = (column.combine_chunks() for column in chosen.columns)
+        return digest(symbols, batch["symbol"], _matrix(vectors) @ _matrix(batch["vector"]).T)
 
+    placed = _placed(points.mapInArrow(lambda batches: map(search, batches), _PEERS), count)
+    return materialize(placed.select("symbol", "place", F.col("correlation").alias("best")))
 
-def _visits(
-    returns: DataFrame, least_useful: Callable[[np.ndarray], np.ndarray], one_way: bool
+
+def correlated_peers(
+    ticks: DataFrame,
+    count: int = 5,
+    tolerance: float = 0.05,
+    good_share: float = 0.96,
+    audited_symbols: int = 128,
+    meter: Accumulator | None = None,
 ) -> DataFrame:
-    """Rows of ``visitors`` and the ``members`` of a ring that could hold matches for them.
+    """For each symbol whose price moves, about the ``count`` others that move most like it.
 
-    ``least_useful`` gives, for a ring's own vectors, the correlation that a match of each needs.
-    With ``one_way``, two rings meet in only one of them.
+    Correlations are true values. The projections are doubled until, for a sample of
+    ``audited_symbols``, ``good_share`` of them are within ``tolerance`` of what a complete search
+    finds for that ``place``. Clustered symbols need few projections, and pure noise needs many.
+    ``meter`` counts the correlations that the projections compute.
+    """
+    if not 0 < count < BLOCK_SYMBOLS // 2:
+        raise ValueError(f"count must lie between 0 and {BLOCK_SYMBOLS // 2}")
+    points = _points(materialize(_daily_returns(ticks)))
+    audit = _audit(points, count, audited_symbols)
+    is_good = F.col("correlation") >= F.col("best") - tolerance - 1e-9
+    projections, peers = range(2), None
+    while True:
+        found = _compared(_blocks(points, projections), _best(count), _PEERS, meter)
+        found = found if peers is None else found.unionByName(peers.drop("place"))
+        peers = materialize(_placed(found, count))
+        (share,) = peers.join(audit, ["symbol", "place"]).agg(F.avg(is_good.cast("int"))).first()
+        if share is None or share >= min(good_share, 1):
+            return peers
+        projections = range(projections.stop, 2 * projections.stop)
+
+
+def _spanning_links(threshold: float) -> Digest:
+    def digest(rows: pa.Array, columns: pa.Array, products: np.ndarray) -> pa.RecordBatch:
+        symbols = pa.concat_arrays([rows, columns])
+        row, column = np.nonzero(products >= threshold)
+        labels = component_labels(len(symbols), row, column + len(rows))
+        linked = np.flatnonzero(labels != np.arange(len(symbols)))
+        ends = [symbols.take(linked), symbols.take(labels[linked])]
+        return pa.record_batch(ends, ["left", "right"])
+
+    return digest
+
+
+def _open_meetings(points: DataFrame, linked: DataFrame, threshold: float) -> DataFrame:
+    """Rows of ``visitors`` and the ``members`` of a block to which they may yet be linked.
+
+    Each group found so far gets blocks of its own, which never meet each other; the smallest groups
+    share blocks. By the triangle inequality, a point need not visit a block if its angle to the
+    block's centre exceeds the block's radius by more than the threshold allows.
     """
-    rings, pivots = _rings(returns)
-    outline = rings.select("ring", "pivot", "inner", "outer").toArrow()
-    ids, centres, inner, outer = (column.to_numpy() for column in outline.columns)
+
+    @F.arrow_udf("centre array<double>, radius double")
+    def ball_of(blocks: pa.Array) -> pa.Array:
+        def ball(vectors: np.ndarray) -> dict:
+            centre = vectors.sum(axis=0) + 1e-6 * vectors[0]
+            centre /= np.linalg.norm(centre)
+            return {"centre": centre, "radius": _angles(vectors @ centre).max()}
+
+        return pa.array([ball(_matrix(block.values.field("vector"))) for block in blocks])
 
     def send(batches: Batches) -> Batches:
         for batch in batches:
-            for home, members in zip(batch["ring"].to_pylist(), batch["members"]):
-                _, vectors = _unpack(members)
-                angles = _angles(vectors @ pivots.T)[:, centres]
-                reach = _angles(least_useful(vectors))[:, None] + _ANGLE_SLACK
-                is_near = (angles - reach <= outer) & (angles + reach >= inner)
-                for host in np.flatnonzero(ids >= (home if one_way else 0)):
-                    near = np.flatnonzero(is_near[:, host])
-                    for start in range(0, len(near), _VISITORS_PER_PRODUCT):
-                        party = members.values.take(near[start : start + _VISITORS_PER_PRODUCT])
-                        visitors = pa.ListArray.from_arrays([0, len(party)], party)
-                        yield pa.record_batch({"ring": [ids[host]], "visitors": visitors})
-
-    # A ring is small for the work that it causes, so rings are spread by number rather than size.
-    tasks = min(shuffle_partitions(rings.sparkSession), len(ids) + 1)
-    hosts = rings.select("ring", "members").repartition(tasks, "ring")
-    members_type = hosts.schema["members"].dataType.simpleString()
-    visits = hosts.mapInArrow(send, f"ring long, visitors {members_type}")
-    return visits.join(hosts.hint("merge"), "ring")
-
-
-def _products(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
-    """For each visit, the visiting symbols, the ring's symbols and their correlations."""
-    for batch in batches:
-        for visit, ring in zip(batch["visitors"], batch["members"]):
-            (visitors, visiting), (members, resident) = _unpack(visit), _unpack(ring)
-            yield visitors, members, np.clip(visiting @ resident.T, -1.0, 1.0)
-
-
-def correlated_peers(ticks: DataFrame, count: int = 5, tolerance: float = 0.04) -> DataFrame:
-    """For each symbol whose price moves, the ``count`` others that move most like it.
-
-    Correlations are true values, and each is within ``tolerance`` of what a complete search would
-    find for that ``place``. A larger tolerance skips more rings; 0 makes the search exact.
-    """
-
-    def worth_beating(vectors: np.ndarray) -> np.ndarray:
-        if len(vectors) <= count:
-            return np.full(len(vectors), -1.0)
-        parts = np.array_split(vectors, len(vectors) // _VISITORS_PER_PRODUCT + 1)
-        last_place = [np.partition(part @ vectors.T, -count - 1)[:, -count - 1] for part in parts]
-        return np.concatenate(last_place) + tolerance
-
-    def best_of_visit(batches: Batches) -> Batches:
-        for visitors, members, products in _products(batches):
-            # One more than asked for, since a symbol also meets itself.
-            wanted = min(count + 1, len(members))
-            columns = np.argpartition(products, -wanted)[:, -wanted:].ravel()
-            rows = np.repeat(np.arange(len(visitors)), wanted)
-            yield pa.record_batch(
-                {
-                    "symbol": visitors.take(rows),
-                    "peer": members.take(columns),
-                    "correlation": products[rows, columns],
-                }
-            )
-
-    visits = _visits(materialize(_daily_returns(ticks)), worth_beating, one_way=False)
-    found = visits.mapInArrow(best_of_visit, "symbol string, peer string, correlation double")
-    ranking = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer")
-    return (
-        found.where(F.col("symbol") != F.col("peer"))
-        .select("symbol", F.row_number().over(ranking).alias("place"), "peer", "correlation")
-        .where(F.col("place") <= count)
+            for home, group, members, page in zip(*batch.columns):
+                hosts, groups, centres, radii = page.values.flatten()
+                hosts, groups, group = hosts.to_numpy(), groups.to_numpy(), group.as_py()
+                is_open = (hosts >= home.as_py()) & ((groups != group) | (group < 0))
+                angles = _angles(_matrix(members.values.field("vector")) @ _matrix(centres).T)
+                is_near = angles - radii.to_numpy() <= _angles(threshold) + _ANGLE_SLACK
+                for host in np.flatnonzero(is_open & is_near.any(axis=0)):
+                    party = members.values.filter(is_near[:, host])
+                    visitors = pa.ListArray.from_arrays([0, len(party)], party)
+                    yield pa.record_batch({"block": hosts[host : host + 1], "visitors": visitors})
+
+    large = linked.groupBy("component").count().where(F.col("count") >= _LEAST_OWN_BLOCK)
+    numbers = materialize(large.select("component", F.monotonically_increasing_id().alias("group")))
+    grouped = lookup_join(linked, numbers, ["component"]).withColumnRenamed("node", "symbol")
+    labelled = points.join(grouped, "symbol", "left").fillna({"group": -1})
+    blocks = _blocks(labelled, range(1), ["group"]).withColumn("ball", ball_of("members"))
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+    page_count = blocks.count() // _BLOCKS_PER_PAGE + 1
+    pages = blocks.groupBy(F.pmod(F.hash("block"), F.lit(page_count)).alias("page")).agg(
+        F.collect_list(F.struct("block", "group", "ball.centre", "ball.radius")).alias("balls")
     )
+    paged = blocks.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
+    offers = paged.join(pages, "page").select("block", "group", "members", "balls")
+    visits = offers.mapInArrow(send, f"block long, visitors {_POINTS}")
+    return visits.join(blocks, "block").select("visitors", "members")
 
 
-def comovement_groups(ticks: DataFrame, threshold: float = 0.7) -> DataFrame:
+def comovement_groups(
+    ticks: DataFrame, threshold: float = 0.7, meter: Accumulator | None = None
+) -> DataFrame:
     """Group the symbols that chains of correlations of at least ``threshold`` connect.
 
-    A group is named after its least symbol; a symbol without links is a group of one.
+    A group is named after its least symbol; a symbol without links is a group of one. A few
+    projections find most links. Every pair that is then neither connected nor provably too far
+    apart is compared as well, so the result is exact; for symbols without any structure that is
+    all pairs. ``meter`` counts the correlations computed.
     """
-
-    def spanning_links(batches: Batches) -> Batches:
-        for visitors, members, products in _products(batches):
-            symbols = pa.concat_arrays([visitors, members])
-            rows, columns = np.nonzero(products >= threshold)
-            labels = component_labels(len(symbols), rows, columns + len(visitors))
-            linked = np.flatnonzero(labels != np.arange(len(symbols)))
-            yield pa.record_batch(
-                {"left": symbols.take(linked), "right": symbols.take(labels[linked])}
-            )
-
-    returns = materialize(_daily_returns(ticks))
-    visits = _visits(returns, lambda vectors: np.full(len(vectors), threshold), one_way=True)
-    members = connected_components(visits.mapInArrow(spanning_links, "left string, right string"))
+    returns, digest = materialize(_daily_returns(ticks)), _spanning_links(threshold)
+    points = _points(returns)
+    likely = _blocks(points, range(_LINKING_PROJECTIONS))
+    known = connected_components(_compared(likely, digest, _LINKS, meter))
+    others = _compared(_open_meetings(points, known, threshold), digest, _LINKS, meter)
+    members = connected_components(others.union(known))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_symbol"), F.count("*").alias("group_size")
     )
