@@ -54,7 +54,9 @@ def test_the_loading_and_upkeep_commands_work_on_one_store(store, tmp_path):
         ["backfill", "--late-since", "2024-03-01"],
         ["backfill"],
         ["mark-triggers"],
+        ["repair-gaps"],
         ["compact"],
+        ["superseded"],
         ["purge-logs", "--now", "2024-03-10"],
         ["stream", "divergence", f"{store.root}/exchange_prices", f"{store.root}/price_ticks"],
     ):
@@ -72,6 +74,17 @@ def test_the_loading_and_upkeep_commands_work_on_one_store(store, tmp_path):
     assert text_lines(store.extract_path("adhoc")) == ["1"] * len(single_rows)
 
 
+def test_exchanges_and_a_plain_file_come_from_the_caller(store, tmp_path):
+    (tmp_path / "desks.csv").write_text("name,website_url\nMade-up Desk,https://example.org\n")
+    (tmp_path / "quotes.csv").write_text("2024-03-09 00:00:00,1.5,,,\n")
+    cli.main(["init", store.root, "--exchanges", str(tmp_path / "desks.csv")])
+    options = ["--symbol", "A", "--collector", "3"]
+    cli.main(["stream", store.root, "lines", str(tmp_path / "quotes.csv"), *options])
+    tables = "exchanges, price_ticks, collection_logs"
+    cli.main(["sql", store.root, f"SELECT name, is_active, symbol, collector_id FROM {tables}"])
+    assert text_lines(store.extract_path("adhoc")) == ["Made-up Desk\ttrue\tA\t3"]
+
+
 def test_a_query_writes_its_whole_result(spark, small_dir, tmp_path):
     cli.main(["query", "tick_changes", small_dir, "--out", str(tmp_path / "out")])
     ticks = spark.read.parquet(f"{small_dir}/price_ticks.parquet")

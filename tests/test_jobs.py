@@ -11,9 +11,11 @@ import pytest
 from pyspark.errors import ParseException, PySparkException
 
 from tests.support.compare import assert_same_rows, data_files, rows_of, text_lines
-from tests.support.data import at, frame, hourly, table_rows, tick, tick_frame
+from tests.support.data import at, frame, hourly, table_rows, tick, tick_frame, write_dataset
+from tests.support.sessions import measured_work, session_with
 from tickloom import schemas
 from tickloom.functions.clock import wall_clock_now
+from tickloom.operators.collectors import daily_health, outages
 from tickloom.operators.constraints import ConstraintError
 from tickloom.plans import alerts, collection, exchanges, maintenance, reports, setup, summaries
 from tickloom.queries.common import AS_OF, trial_store
@@ -91,10 +93,10 @@ def test_collection_stages_appends_quarantines_and_audits(spark, store):
     assert text_lines(staged) == ["2024-03-09 00:00:01,1.50000000,,,20"] * 2
     ticks = store.read(schemas.PRICE_TICKS).selectExpr("id", "created_at IS NOT NULL")
     assert sorted(rows_of(ticks)) == [(40, False), (41, True), (42, True)]
-    quarantine = rows_of(store.read(collection.PAGE_QUARANTINE))
+    quarantine = rows_of(store.read(collection.PAGE_QUARANTINE).drop("file_id"))
     assert sorted(quarantine) == [(*page, None, "no_price") for page in PAGES[2:]]
-    audit = store.read(collection.RUN_AUDIT).where("execution_time_seconds > 0")
-    assert sorted(rows_of(audit, "run_id", "status")) == [(1, "PARTIAL"), (2, "FAILED")]
+    audit = store.read(schemas.COLLECTION_LOGS).where("execution_time_seconds > 0")
+    assert sorted(rows_of(audit, "source_id", "status")) == [(1, "PARTIAL"), (2, "FAILED")]
 
     by_sql = setup.extract_sql(store, "SELECT DISTINCT reject_reason FROM page_quarantine", "why")
     assert rows_of(by_sql) == [("no_price",)]
@@ -105,6 +107,47 @@ def test_collection_stages_appends_quarantines_and_audits(spark, store):
     assert list(Path(store.root).glob("staging/*/symbol=A")) == [staged]
 
 
+def test_runs_of_pages_and_lines_reach_health_outages_and_the_purge(spark, store):
+    collection.collect(store, frame(spark, "page_snapshots", PAGES), collector_id=7)
+    lines = [(1, 1, "A", at(hours=2), "2024-03-09 01:59:00,4")]
+    collection.load_lines(store, frame(spark, "quote_lines", lines), collector_id=7)
+    logs = store.read(schemas.COLLECTION_LOGS)
+    assert rows_of(daily_health(logs))[0][:8] == (7, at().date(), 3, 1, 1, 1, 2, 3)
+    assert rows_of(outages(logs), "started_at", "first_error", "recovered_at") == [
+        (at(hours=1), "the page shows no price", at(hours=2))
+    ]
+    assert maintenance.superseded_folders(store).isEmpty()
+    assert rows_of(maintenance.purge_logs(store, at(31, 1))) == [(7, 2, 1, at(hours=2))]
+    ((folder, size),) = rows_of(maintenance.superseded_folders(store))
+    assert folder.endswith("collection_logs/latest/old") and size > 0
+
+
+def test_a_large_plain_file_loads_in_splits_with_true_line_numbers(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4096"})
+    path, store = tmp_path / "plain quotes.csv", Store(session, str(tmp_path / "store"))
+    lines = (f"2024-03-09 00:00:00,{n}" if n % 500 else "odd\rline" for n in range(1, 2001))
+    path.write_text("\n".join(lines))
+    ticks = rows_of(collection.load_files(store, str(path), "A"), "id", "line_no", "price_usd")
+    assert [tick[1:] for tick in sorted(ticks)] == [(n, n) for n in range(1, 2001) if n % 500]
+    rejected = rows_of(store.read(collection.LINE_QUARANTINE), "line_no", "raw_line")
+    assert sorted(rejected) == [(n, "odd\rline") for n in (500, 1000, 1500, 2000)]
+    with pytest.raises(PySparkException, match="not in a folder named"):
+        collection.load_files(store, str(path))
+
+
+def test_a_missed_hour_gets_the_first_middle_offer_once(spark, store):
+    desks = [(n, f"Desk {n}", None, None, n != 5) for n in range(1, 6)]
+    ticks = [tick(1, at(), 0), tick(9, at(hours=3), 1)]
+    store = store_with(store, price_ticks=ticks, exchanges=desks)
+    quotes = [(n, n, "A", at(0, 1, n), Decimal(50 - 10 * n)) for n in range(1, 5)]
+    quotes += [(5, 5, "A", at(0, 1), Decimal(99)), (6, 3, "A", at(0, 1), Decimal(77))]
+    quotes += [(10 + hour, 1, "A", at(hours=hour), Decimal(5)) for hour in (-1, 0, 3, 4)]
+    feed = frame(spark, "exchange_prices", quotes * 2)
+    assert_second_run_changes_nothing(store, lambda: exchanges.repair_gaps(store, feed))
+    added = store.read(schemas.PRICE_TICKS).where("created_at IS NOT NULL")
+    assert rows_of(added, "id", "price_usd", "quote_id", "exchange_count") == [(10, 20, 3, 4)]
+
+
 def test_the_schedule_resumes_with_more_pages_than_it_stopped_with(spark, store):
     collection.collect(store, frame(spark, "page_snapshots", PAGES[:1]))
     result = summaries.collect_and_summarize(store, frame(spark, "page_snapshots", PAGES))
@@ -214,6 +257,15 @@ def test_every_extract_holds_its_report_in_order(spark, small_dir):
         assert [(f[0], f[time]) for f in written] == [(r[0], str(r[time])) for r in rows_of(rows)]
 
 
+def test_all_reports_together_pass_over_the_ticks_at_most_five_times(spark, tmp_path):
+    ticks = [tick(n, at(days=-20, seconds=n), 1 + n % 7) for n in range(20_000)]
+    ticks += hourly([1], "B", first_id=-1)
+    store = trial_store(spark, write_dataset(tmp_path, {"price_ticks": ticks}), "price_ticks")
+    with measured_work(spark) as work:
+        reports.export_reports(store, now=at())
+    assert len(ticks) < work.read < 5.1 * len(ticks)
+
+
 def test_a_rerun_with_the_legacy_close_replaces_the_candles(store):
     store = store_with(store, price_ticks=[tick(1, at(), 1), tick(2, at(days=1), 2)])
     for legacy_close, closes in ((False, [1, 2]), (True, [2, 2])):
@@ -263,12 +315,12 @@ def test_listings_and_quotes_load_once(spark, awkward_dir):
     def load():
         exchanges.load_feed(store, read_table(spark, awkward_dir, "exchange_prices"))
         exchanges.merge_listings(store, read_table(spark, awkward_dir, "exchange_updates"))
-        exchanges.seed_exchanges(store)
+        exchanges.seed_exchanges(store, frame(spark, {"name": "string"}, [("Made-up Desk",)] * 2))
 
     assert_second_run_changes_nothing(store, load)
     ids, names = zip(*rows_of(store.read(schemas.EXCHANGES), "id", "name"))
     assert len(set(ids)) == len(set(names)) == len(ids)
-    assert {name for name, _, _ in exchanges.DEFAULT_EXCHANGES} < set(names)
+    assert "Made-up Desk" in names
     assert set(rows_of(store.read(exchanges.LISTING_QUARANTINE), "reject_reason")) == {
         ("not_null:name",),
         ("length:name",),
@@ -281,4 +333,5 @@ def test_purging_leaves_the_younger_runs_exactly_as_they_were(spark, awkward_dir
     store = trial_store(spark, awkward_dir, "collection_logs")
     younger = store.read(schemas.COLLECTION_LOGS).where("collection_time > '2024-02-08 02:00:00'")
     assert_second_run_changes_nothing(store, lambda: maintenance.purge_logs(store, LAST_CLEANUP))
-    assert_same_rows(rows_of(store.read(schemas.COLLECTION_LOGS)), rows_of(younger))
+    stored = store.read(schemas.COLLECTION_LOGS)
+    assert_same_rows(rows_of(stored, *younger.columns), rows_of(younger))

@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from tests.support.sessions import session_with
+from tests.support.sessions import measured_work, session_with
 from tickloom.operators import bars, indicators, quotes, reports, resampling, ticks
 from tickloom.operators.skew import CHUNK_ROWS_SETTING
 from tickloom.queries.common import AS_OF
+from tickloom.session import materialize
 from tickloom.sources.datasets import read_table
 
 
@@ -54,3 +55,18 @@ def test_hot_series_are_shuffled_once_and_by_chunk(spark, small_dir, plan_of, op
     plan = plan_of(operator(read_table(session, small_dir, "price_ticks"), keys=keys))
     assert shuffles(plan) == 1 and re.search(r"hashpartitioning\(.*_chunk", plan)
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_no_task_holds_a_huge_tie_for_the_last_time_of_a_date(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    tied = session_with(spark, settings).range(40_000, numPartitions=16)
+    tied = tied.selectExpr("id", "string(id < 0) symbol", "timestamp_ntz '2024-03-09' tick_time")
+    tied = materialize(tied)
+    with measured_work(spark) as work:
+        assert ticks.last_ticks_of_day(tied).toArrow().num_rows == 40_000
+    assert 0 < work.most_shuffled <= 20_000

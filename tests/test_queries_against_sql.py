@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql, sql_types
 from tests.support.sessions import CROWDED, run_ahead, session_with
 from tickloom.queries import (
     alerts,
@@ -27,6 +27,13 @@ from tickloom.queries import (
     summaries_sql,
 )
 
+
+def transferred_ticks(spark, data_dir):
+    ticks = ingest.transfer_ticks(spark, data_dir)
+    assert ticks.select("id").distinct().count() == ticks.count()
+    return ticks.drop("id")
+
+
 EXPECTED = {
     store.init_store: store_sql.STORE_INVENTORY,
     store.adhoc_sql_extract: store_sql.DAILY_OVERVIEW,
@@ -35,6 +42,9 @@ EXPECTED = {
     store.purge_old_logs: store_sql.PURGED_LOG_COUNTS,
     store.compact_ticks: store_sql.DISTINCT_QUOTES,
     ingest.collect_pages: ingest_sql.APPENDED_PAGE_TICKS,
+    ingest.collect_saved_pages: ingest_sql.APPENDED_PAGE_TICKS,
+    ingest.ingest_and_log_runs: ingest_sql.RUN_LOG,
+    transferred_ticks: ingest_sql.TRANSFERRED_TICKS,
     ingest.load_staging_csv: ingest_sql.APPENDED_LINE_TICKS,
     ingest.extract_page_quotes: ingest_sql.PAGE_TEXTS,
     ingest.quarantine_quote_lines: ingest_sql.REJECTED_LINES,
@@ -89,6 +99,7 @@ EXPECTED = {
     collectors.collection_outages: collectors_sql.OUTAGES,
     exchanges.upsert_exchanges: exchanges_sql.MERGED_EXCHANGES,
     exchanges.load_exchange_prices: exchanges_sql.FEED_OUTCOMES,
+    exchanges.repair_collection_gaps: exchanges_sql.GAP_FILLING_TICKS,
     exchanges.exchange_daily_bars: exchanges_sql.EXCHANGE_DAILY_BARS,
     exchanges.cross_exchange_spread: exchanges_sql.HOURLY_SPREADS,
     exchanges.consolidated_price: exchanges_sql.CONSOLIDATED_PRICES,
@@ -116,7 +127,7 @@ def results(request, spark):
     def run(case):
         query, dataset = case
         result = query(session_with(spark, DATASETS[dataset]), folders[dataset])
-        return (result.columns, rows_of(result)), run_sql(folders[dataset], EXPECTED[query])
+        return (dict(result.dtypes), rows_of(result)), run_sql(folders[dataset], EXPECTED[query])
 
     return run_ahead(request, run)
 
@@ -126,8 +137,9 @@ def results(request, spark):
     [(query, dataset) for dataset in DATASETS for query in EXPECTED],
     ids=lambda case: f"{case[0].__name__}-{case[1]}",
 )
-def test_query_returns_what_its_sql_states(results, case):
+def test_query_returns_what_its_sql_states(results, empty_dir, case):
     (columns, rows), (expected_columns, expected_rows) = results[case].result()
-    assert columns == expected_columns
+    assert list(columns) == expected_columns
+    assert list(columns.values()) == sql_types(empty_dir, EXPECTED[case[0]])
     assert_same_rows(rows, expected_rows)
     assert rows or case[1] != "awkward_dir"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
+import threading
 from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -14,15 +17,18 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, data_files, rows_of, run_sql
-from tests.support.data import arrow_table, at, frame, tick, write_dataset
-from tests.support.sessions import run_ahead, session_with
+from tests.support.data import arrow_table, at, frame, hourly, tick, write_dataset
+from tests.support.sessions import measured_work, run_ahead, session_with
 from tickloom import schemas
 from tickloom.plans.alerts import ALERT_LOG
+from tickloom.plans.collection import collect, load_lines
 from tickloom.queries import alerts_sql, exchanges_sql, ingest_sql, streams_sql
-from tickloom.sources.datasets import read_table, stream_folder
+from tickloom.sources.datasets import read_delivered, read_table, stream_folder
+from tickloom.sources.pages import read_pages
 from tickloom.sources.staging import read_staging_files
 from tickloom.sources.store import Store
 from tickloom.streaming import alerts, bursts, divergence, ingest, jumps, sliding, summaries
+from tickloom.streaming.folders import follow_folder
 
 
 class Job(NamedTuple):
@@ -95,8 +101,8 @@ class FailingStore(Store):
         table = super().open(spec)
 
         def failing(write):
-            def write_and_fail(*arguments):
-                write(*arguments)
+            def write_and_fail(*arguments, **options):
+                write(*arguments, **options)
                 if self.fail_after in (spec.name, "any table"):
                     self.fail_after = None
                     raise RuntimeError("the job died")
@@ -123,6 +129,9 @@ class Inbox:
     def run(self, start, **options):
         spark = self.store.spark
         streams = (stream_folder(spark, str(path), name, 1) for name, path in self.folders.items())
+        if start is summaries.start_nightly_summary:
+            folder = str(self.folders["price_ticks"])
+            options["delivered"] = lambda: read_delivered(spark, folder, "price_ticks")
         start(self.store, *streams, **options).awaitTermination()
 
 
@@ -212,11 +221,10 @@ def test_a_table_is_current_after_every_small_batch(trickled, case):
         assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("forget_after_days", [None, 1])
-def test_a_date_is_written_when_it_closes_and_never_again(inbox, forget_after_days):
+def test_a_date_is_written_when_it_closes_and_never_again(inbox):
     def closes_after(*ticks):
         inbox.deliver(ticks)
-        inbox.run(summaries.start_nightly_summary, forget_after_days=forget_after_days)
+        inbox.run(summaries.start_nightly_summary)
         return sorted(rows_of(inbox.store.read(schemas.DAILY_SUMMARIES), "closing_price"))
 
     assert closes_after(tick(1, at(hours=9), 1), tick(2, at(0, 23, 54, 59), 2)) == []
@@ -228,6 +236,59 @@ def test_a_date_is_written_when_it_closes_and_never_again(inbox, forget_after_da
     assert sorted(rows_of(flushed_bars(inbox.store), "closing_price")) == [(2,), (4,)]
 
 
+def test_shuffled_waiting_files_close_each_date_once_and_leave_only_open_ones(inbox):
+    for hour in (30, 1, 50, 26, 2):
+        inbox.deliver([tick(hour, at(hours=hour), hour)])
+    inbox.run(summaries.start_nightly_summary)
+    inbox.deliver([tick(51, at(hours=51), 51)])
+    inbox.run(summaries.start_nightly_summary)
+    bars = rows_of(inbox.store.read(schemas.DAILY_SUMMARIES), "opening_price", "closing_price")
+    assert sorted(bars) == [(1, 2), (26, 30)]
+    assert not data_files(f"{inbox.store.root}/_writes/daily_summaries")
+    assert rows_of(inbox.store.read(summaries.OPEN_BARS), "price_date") == [(at(2).date(),)]
+
+
+def test_a_tick_from_the_far_future_costs_no_other_tick(inbox):
+    for ticks in ([tick(1, at(), 1), tick(2, at(days=400), 2, "B")], hourly([3, 4], first_id=3)):
+        inbox.deliver(ticks)
+        inbox.run(summaries.start_nightly_summary)
+    bars = rows_of(flushed_bars(inbox.store), "symbol", "opening_price", "closing_price")
+    assert sorted(bars) == [("A", 1, 4), ("B", 2, 2)]
+
+
+@pytest.fixture(scope="module")
+def histories(request, narrow, tmp_path_factory):
+    """For each stream, stores that have taken in 10 and 100 days of ticks."""
+    root = tmp_path_factory.mktemp("histories")
+
+    def filled(name, days):
+        folder = root / f"{name}-{days}"
+        folder.mkdir()
+        inbox = Inbox(Store(narrow, str(folder / "store")), folder, JOBS[name].streamed)
+        moments = product("ABC", range(days), (-3, -2, -1, 1, 2, 7200))
+        ticks = [
+            tick(n, at(-day, seconds=second), 100 + n % 2 * 9, symbol, exchange_id=1)
+            for n, (symbol, day, second) in enumerate(moments)
+        ]
+        for table in JOBS[name].streamed:
+            inbox.deliver(ticks, table)
+        inbox.run(JOBS[name].start)
+        return inbox
+
+    return run_ahead(request, lambda name: [filled(name, days) for days in (10, 100)])
+
+
+@pytest.mark.parametrize("case", ["summaries", "sliding", "bursts", "jumps", "divergence"])
+def test_one_tick_costs_the_same_however_long_the_history(narrow, histories, case):
+    costs = []
+    for inbox in histories[case].result():
+        inbox.deliver([tick(-1, at(days=-2, seconds=3), 150, "B")])
+        with measured_work(narrow) as work:
+            inbox.run(JOBS[case].start)
+        costs.append((work.read, work.wrote))
+    assert all(costs[0]) and costs[1] == pytest.approx(costs[0], rel=0.15)
+
+
 def test_a_late_tick_withdraws_a_jump_on_a_later_date(inbox):
     def jumps_after(*ticks):
         inbox.deliver(ticks)
@@ -259,15 +320,36 @@ def test_each_batch_is_checked_against_the_newest_price_so_far(narrow, inbox):
     assert alerts.latest_firings(inbox.store).isEmpty()
 
 
+def test_a_followed_folder_gives_a_tick_for_each_version_of_a_file(spark, store, tmp_path):
+    # The pages are made up for the test.
+    page = tmp_path / "landing" / "symbol=A" / "page [1] 100%.html"
+    page.parent.mkdir(parents=True)
+    loads = []
+
+    def load(paths):
+        loads.append(collect(store, read_pages(spark, paths)))
+
+    for price, fetched in ((1, 1709946000), (2, 1709949600), (2, 1709949600)):
+        page.write_text(f"${price}.00")
+        os.utime(page, (fetched, fetched))
+        follow_folder(store, "pages", str(tmp_path / "landing"), load).awaitTermination()
+    ticks = rows_of(store.read(schemas.PRICE_TICKS), "tick_time", "price_usd")
+    assert sorted(ticks) == [(at(hours=9), 1), (at(hours=10), 2)] and len(loads) == 2
+
+
 def test_a_running_stream_loads_staging_files_as_they_land(spark, store, tmp_path):
-    landing = tmp_path / "landing" / "symbol=A"
+    landing, loaded = tmp_path / "landing" / "symbol=A", threading.Event()
     landing.mkdir(parents=True)
-    lines = read_staging_files(spark, str(landing.parent), streaming=True)
-    query = ingest.start_line_loading(store, lines, every="100 milliseconds")
+
+    def load(paths):
+        load_lines(store, read_staging_files(spark, paths))
+        loaded.set()
+
+    query = follow_folder(store, "lines", str(landing.parent), load, every="100 milliseconds")
     try:
         (tmp_path / "quotes.csv").write_text("time,price\n2024-03-09 00:00:00,1.5,,,\r\n")
         (tmp_path / "quotes.csv").rename(landing / "quotes.csv")
-        query.processAllAvailable()
+        assert loaded.wait(timeout=300)
     finally:
         query.stop()
     ticks = rows_of(store.read(schemas.PRICE_TICKS), "symbol", "line_no", "price_usd")

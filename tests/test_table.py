@@ -185,6 +185,16 @@ def test_new_ids_stay_above_ids_that_came_with_their_rows(spark, store):
     assert sorted(rows_of(table.read(), "id")) == [(1,), (50,), (51,)]
 
 
+def test_starting_rows_are_read_in_place_until_their_partition_is_replaced(spark, store):
+    store = Store(spark, store.root, {"notes": notes(spark, {1: "a", 2: "b", 3: "c"})})
+    insert_missing(store.open(NOTES), notes(spark, {1: "known", 4: "d"}).drop("id"), None, ["note"])
+    upsert(store.open(NOTES), notes(spark, {2: "changed"}).drop("id"), days(2))
+    store.open(NOTES).replace(notes(spark, {}), days(3))
+    stored = rows_of(store.read(NOTES), "id", "note")
+    assert sorted(stored) == [(10, "a"), (20, "changed"), (31, "d")]
+    assert spark.read.parquet(store.open(NOTES).path).count() == 2
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -6,14 +6,16 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import alerts, collection, exchanges, maintenance, reports, setup, summaries
 from tickloom.queries.catalog import all_queries
+from tickloom.schemas import EXCHANGE_PRICES
 from tickloom.session import get_spark
-from tickloom.sources.datasets import checked_tables, read_files, stream_folder
+from tickloom.sources.datasets import checked_tables, read_delivered, read_files, stream_folder
 from tickloom.sources.files import require_input
 from tickloom.sources.pages import read_pages
 from tickloom.sources.staging import read_staging_files
@@ -22,6 +24,7 @@ from tickloom.streaming import ingest
 from tickloom.streaming.alerts import start_alert_checks
 from tickloom.streaming.bursts import start_burst_detection
 from tickloom.streaming.divergence import start_divergence_flags
+from tickloom.streaming.folders import follow_folder
 from tickloom.streaming.jumps import start_jump_detection
 from tickloom.streaming.sliding import start_sliding_bars
 from tickloom.streaming.summaries import (
@@ -44,34 +47,44 @@ STREAMS = {
     "divergence": (start_divergence_flags, ["exchange_prices", "price_ticks"]),
 }
 
-_TEXT_READERS = {"page_snapshots": read_pages, "quote_lines": read_staging_files}
+# For the tables that also come as text files: how those are read, and the job that takes them.
+_TEXT_JOBS = {
+    "page_snapshots": (read_pages, collection.collect),
+    "quote_lines": (read_staging_files, collection.load_lines),
+}
 _SHOWN_ROWS = 20
 
 Arguments = argparse.Namespace
 
 
 def _read_input(store: Store, args: Arguments, table: str) -> DataFrame:
-    if getattr(args, "text", False):
-        return _TEXT_READERS[table](store.spark, args.input)
     return read_files(store.spark, args.input, table)
 
 
+def _ingest(store: Store, args: Arguments, table: str, source: str | list[str]) -> DataFrame:
+    read_text, load = _TEXT_JOBS[table]
+    if args.text or args.symbol is not None:
+        return load(store, read_text(store.spark, source, args.symbol), args.collector)
+    return load(store, read_files(store.spark, source, table), args.collector)
+
+
 def _init(store: Store, args: Arguments) -> DataFrame:
     """Create the store's tables unless they exist, and count their rows."""
     setup.create_store(store, checked_tables(store.spark, args.dataset) if args.dataset else None)
-    if not args.dataset:
-        exchanges.seed_exchanges(store)
+    if args.exchanges:
+        require_input(store.spark, args.exchanges, "list of exchanges")
+        exchanges.seed_exchanges(store, store.spark.read.csv(args.exchanges, header=True))
     return setup.inventory(store)
 
 
 def _collect(store: Store, args: Arguments) -> DataFrame:
     """Turn saved pages into ticks."""
-    return collection.collect(store, _read_input(store, args, "page_snapshots"))
+    return _ingest(store, args, "page_snapshots", args.input)
 
 
 def _load_lines(store: Store, args: Arguments) -> DataFrame:
     """Turn staging CSV lines into ticks."""
-    return collection.load_lines(store, _read_input(store, args, "quote_lines"))
+    return _ingest(store, args, "quote_lines", args.input)
 
 
 def _load_rules(store: Store, args: Arguments) -> DataFrame:
@@ -130,24 +143,41 @@ def _compact(store: Store, _: Arguments) -> DataFrame:
     return maintenance.compact(store)
 
 
+def _repair_gaps(store: Store, _: Arguments) -> DataFrame:
+    """Fill the hours that collection missed with stored exchange quotes."""
+    return exchanges.repair_gaps(store, store.read(EXCHANGE_PRICES))
+
+
+def _superseded(store: Store, _: Arguments) -> None:
+    """List the bytes and path of each folder of replaced files, which may be expired."""
+    for folder, size in maintenance.superseded_folders(store).toLocalIterator():
+        print(f"{size}\t{folder}")
+
+
 def _stream(store: Store, args: Arguments) -> None:
     """Run a stream over arriving files, until they are done or, with --every, for ever."""
-    start, tables = STREAMS[args.name]
-    if len(args.folders) != len(tables) or (args.text and tables[0] not in _TEXT_READERS):
+    (start, tables), folder = STREAMS[args.name], args.folders[0]
+    as_text = args.text or args.symbol is not None
+    if len(args.folders) != len(tables) or (as_text and tables[0] not in _TEXT_JOBS):
         raise ValueError(f"the {args.name} stream reads Parquet folders of: {', '.join(tables)}")
-    if args.text:
-        inputs = [_TEXT_READERS[tables[0]](store.spark, args.folders[0], streaming=True)]
-    else:
-        inputs = [stream_folder(store.spark, *source) for source in zip(args.folders, tables)]
-    start(store, *inputs, every=args.every).awaitTermination()
+    if as_text:
+        load = partial(_ingest, store, args, tables[0])
+        follow_folder(store, f"files_of_{args.name}", folder, load, args.every).awaitTermination()
+        return
+    inputs = [stream_folder(store.spark, *source) for source in zip(args.folders, tables)]
     if start is start_nightly_summary:
+        delivered = partial(read_delivered, store.spark, folder, tables[0])
+        start(store, *inputs, delivered, every=args.every).awaitTermination()
         flush_open_dates(store)
+    else:
+        options = {"collector_id": args.collector} if tables[0] in _TEXT_JOBS else {}
+        start(store, *inputs, every=args.every, **options).awaitTermination()
 
 
 def _list() -> None:
     print("Reports:")
     for number, report in reports.REPORTS.items():
-        print(f"  {number:>2}  {report.name}, over {report.source.days} days")
+        print(f"  {number:>2}  {report.name}, over {report.days} days")
     print("Queries:")
     for name, query in all_queries().items():
         print(f"  {name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -178,15 +208,21 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    def with_input_options(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--text", action="store_true", help="read text files under symbol=NAME")
+        command.add_argument("--symbol", help="read text files as this symbol's")
+        command.add_argument("--collector", type=int, default=0, help="the id to log runs under")
+
     day, time = date.fromisoformat, datetime.fromisoformat
-    as_text = {"action": "store_true", "help": "read text files under symbol=NAME, not Parquet"}
     as_of = {"type": time, "help": "the time on the collectors' clock; now by default"}
 
-    job("init", _init).add_argument("--dataset", help="a dataset whose rows new tables start with")
+    command = job("init", _init)
+    command.add_argument("--dataset", help="a dataset whose rows new tables start with")
+    command.add_argument("--exchanges", help="a CSV file headed name,website_url,api_endpoint")
     for name, run in (("collect", _collect), ("load-lines", _load_lines)):
         command = job(name, run)
         command.add_argument("input", help="a file or folder")
-        command.add_argument("--text", **as_text)
+        with_input_options(command)
     job("load-rules", _load_rules).add_argument("input", help="a Parquet file or folder")
     job("load-feed", _load_feed).add_argument("input", help="a Parquet file or folder")
     job("load-listings", _load_listings).add_argument("input", help="a Parquet file or folder")
@@ -198,7 +234,9 @@ def _parser() -> argparse.ArgumentParser:
 
     job("backfill", _backfill).add_argument("--late-since", type=day, metavar="DATE")
     job("mark-triggers", _mark_triggers)
+    job("repair-gaps", _repair_gaps)
     job("compact", _compact)
+    job("superseded", _superseded)
 
     command = job("report", _report)
     command.add_argument("choice", nargs="*", help="report numbers; all by default")
@@ -217,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("folders", nargs="+", help="where the files arrive")
     command.add_argument("--every", metavar="INTERVAL", help='such as "1 hour"')
-    command.add_argument("--text", **as_text)
+    with_input_options(command)
 
     commands.add_parser("list", help="List the reports and the ready-made queries.")
     command = commands.add_parser("query", help="Run a ready-made query over a dataset folder.")

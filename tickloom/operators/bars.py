@@ -37,6 +37,20 @@ def bar_parts() -> list[Column]:
     ]
 
 
+def merged_parts() -> list[Column]:
+    """The aggregates that unite several rows of bar parts into one."""
+    merges = {
+        "first_tick": F.min,
+        "last_tick": F.max,
+        "highest_price": F.max,
+        "lowest_price": F.min,
+        "tick_count": F.sum,
+        "price_sum": F.sum,
+        "volume_sum": F.sum,
+    }
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
 def ohlc() -> list[Column]:
     """The four prices, from bar parts."""
     return [

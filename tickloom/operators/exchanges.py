@@ -71,7 +71,31 @@ def _hourly_quotes(feed: DataFrame, exchanges: DataFrame) -> DataFrame:
         _usable_deliveries(feed, exchanges.where("is_active"))
         .groupBy("symbol", hour_start(), "exchange_id")
         .agg(F.max(F.struct(*TICK_ORDER, "price_usd", "volume_24h")).alias("quote"))
-        .select("symbol", "hour_start", "exchange_id", "quote.price_usd", "quote.volume_24h")
+        .select("symbol", "hour_start", "exchange_id", "quote.*")
+    )
+
+
+def gap_quotes(ticks: DataFrame, feed: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """A stand-in for each clock hour without ticks between a symbol's first and last tick.
+
+    Every active exchange offers its last usable quote of the hour, and the middle one by price and
+    id is chosen, or the first of two. The offers name the hours, so empty hours are never listed.
+    """
+    offers = F.struct("price_usd", F.col("id").alias("quote_id"), "exchange_id", "tick_time")
+    hours = materialize(ticks.select("symbol", hour_start()).distinct())
+    spans = hours.groupBy("symbol").agg(
+        F.min("hour_start").alias("first_hour"), F.max("hour_start").alias("last_hour")
+    )
+    count = F.size("offers")
+    return (
+        _hourly_quotes(feed, exchanges)
+        .groupBy("symbol", "hour_start")
+        .agg(F.sort_array(F.collect_list(offers)).alias("offers"))
+        .join(hours, hours.columns, "left_anti")
+        .join(spans, "symbol")
+        .where(F.col("hour_start").between(F.col("first_hour"), F.col("last_hour")))
+        .withColumn("chosen", F.get("offers", F.shiftright(count - 1, 1)))
+        .select("symbol", "chosen.*", count.alias("exchange_count"))
     )
 
 

@@ -24,10 +24,15 @@ PERCENT_CHANGE = r'"percent_change_24h":([^,}\]\n]*)'
 MARKET_CAP = r'"market_cap":([^,}\]\n]*)'
 VOLUME = r'"volume_24h":([^,}\]\n]*)'
 
-PAGE_FAULTS = {
+# What the run log says for each reason to reject a page or a line.
+FAULTS = {
     "no_price": "the page shows no price",
     "malformed": "the price is not an unsigned decimal number",
     "overflow": "the price is too large to store",
+    "blank": "the line is blank",
+    "field_count": "the line does not have two to five fields",
+    "bad_time": "the line does not start with a real time",
+    "bad_price": "the price is not an unsigned decimal number",
 }
 
 
@@ -99,17 +104,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return quotes.withColumn("reject_reason", reason).drop("_fields")
 
 
-def run_outcomes(parsed_pages: DataFrame) -> DataFrame:
-    """One row per run: 'SUCCESS' if all its pages were accepted, 'FAILED' if none, else 'PARTIAL'.
+def run_outcomes(inputs: DataFrame) -> DataFrame:
+    """One row per run: 'SUCCESS' if all its inputs were accepted, 'FAILED' if none, else 'PARTIAL'.
 
-    The run's first rejected page supplies ``first_rejected_id`` and ``error_message``.
+    An input has its run's ``source_id``, its own ``file_id`` and ``input_id``, a ``time`` and a
+    ``reject_reason``. The first rejected one supplies ``first_rejected_id`` and ``error_message``,
+    and ``input_digest`` tells one set of inputs from another.
     """
     is_accepted = F.col("reject_reason").isNull()
-    rejection = F.when(~is_accepted, F.struct("fetched_at", "snapshot_id", "reject_reason"))
-    runs = parsed_pages.groupBy("run_id").agg(
-        floor_time(F.min("fetched_at")).alias("collection_time"),
-        F.min("snapshot_id").alias("first_snapshot_id"),
-        F.count("*").alias("page_count"),
+    rejection = F.when(~is_accepted, F.struct("time", "input_id", "reject_reason"))
+    runs = inputs.groupBy("source_id").agg(
+        floor_time(F.min("time")).alias("collection_time"),
+        F.bit_xor(F.xxhash64("file_id", "input_id")).alias("input_digest"),
         F.count_if(is_accepted).alias("records_processed"),
         F.min(rejection).alias("rejection"),
     )
@@ -118,11 +124,11 @@ def run_outcomes(parsed_pages: DataFrame) -> DataFrame:
         .when(F.col("records_processed") == 0, "FAILED")
         .otherwise("PARTIAL")
     )
-    messages = F.map_from_arrays(F.lit(list(PAGE_FAULTS)), F.lit(list(PAGE_FAULTS.values())))
+    messages = F.map_from_arrays(F.lit(list(FAULTS)), F.lit(list(FAULTS.values())))
     return runs.withColumns(
         {
             "status": status,
-            "first_rejected_id": F.col("rejection.snapshot_id"),
+            "first_rejected_id": F.col("rejection.input_id"),
             "error_message": messages[F.col("rejection.reject_reason")],
         }
     ).drop("rejection")

@@ -1,11 +1,13 @@
 """The data behind the ten standard charts.
 
-Each report covers the ticks from ``days`` before ``now`` on, and weighs every tick the same.
+Each report covers the ticks from ``days`` before ``now`` on, and weighs every tick the same. Those
+that need only extremes and sums also accept what :func:`condensed` makes of the ticks, so that
+they can share one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta, tzinfo
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, epoch_seconds, midnight, moment
 from tickloom.functions.decimals import fine_mean_price, mean_value
+from tickloom.operators.bars import bar_parts
 from tickloom.operators.spread import aggregate_spread, deviation
 from tickloom.operators.ticks import price_date, priced_tick, trailing, with_changes
 from tickloom.schemas import SERIES
@@ -21,8 +24,36 @@ from tickloom.schemas import SERIES
 FIXED_SUPPLY = 19_000_000
 
 
-def _mean(price: Column | str) -> Column:
-    return fine_mean_price(F.sum(price), F.count(price))
+def _parts(rows: DataFrame) -> DataFrame:
+    """Rows that each stand for a stretch of ticks. A plain tick is a stretch of one."""
+    if "price_sum" in rows.columns:
+        return rows
+    prices = dict.fromkeys(("highest_price", "lowest_price", "price_sum"), F.col("price_usd"))
+    ends = dict.fromkeys(("first_tick", "last_tick"), priced_tick())
+    return rows.withColumns({**prices, **ends, "tick_count": F.lit(1)})
+
+
+def condensed(
+    ticks: DataFrame,
+    now: datetime,
+    look_backs: Collection[int],
+    hourly_days: int = 7,
+    keys: Sequence[str] = SERIES,
+) -> DataFrame:
+    """Bar parts per date, split at the cutoff of each look-back and, lately, at every hour."""
+
+    def within(days: int) -> Column:
+        return F.col("tick_time") >= moment(now - timedelta(days=days))
+
+    splits = (*map(within, set(look_backs)), F.when(within(hourly_days), F.hour("tick_time")))
+    earliest = midnight(moment(now - timedelta(days=max(look_backs))))
+    stretches = ticks.where(F.col("tick_time") >= earliest).groupBy(*keys, price_date(), *splits)
+    parts = stretches.agg(F.struct(*bar_parts()).alias("parts")).select(*keys, "parts.*")
+    return parts.withColumn("tick_time", F.col("first_tick.tick_time")).drop("volume_sum")
+
+
+def _mean(total: Column | str = "price_sum", count: Column | str = "tick_count") -> Column:
+    return fine_mean_price(F.sum(total), F.sum(count))
 
 
 def price_series(
@@ -51,16 +82,20 @@ def daily_candles(
     before the cutoff and lie outside low and high.
     """
     cutoff = moment(now - timedelta(days=days))
-    counted = F.when(F.col("tick_time") >= cutoff, F.col("price_usd"))
+
+    def counted(name: str) -> Column:
+        return F.when(F.col("tick_time") >= cutoff, F.col(name))
+
     candles = (
-        ticks.where(F.col("tick_time") >= midnight(cutoff))
+        _parts(ticks)
+        .where(F.col("tick_time") >= midnight(cutoff))
         .groupBy(*keys, price_date())
         .agg(
-            F.min(counted).alias("lowest_price"),
-            F.max(counted).alias("highest_price"),
-            F.min(priced_tick())["price_usd"].alias("opening_price"),
-            F.max(priced_tick())["price_usd"].alias("closing_price"),
-            F.when(F.count(counted) > 0, _mean(counted)).alias("average_price"),
+            F.min(counted("lowest_price")).alias("lowest_price"),
+            F.max(counted("highest_price")).alias("highest_price"),
+            F.min("first_tick")["price_usd"].alias("opening_price"),
+            F.max("last_tick")["price_usd"].alias("closing_price"),
+            _mean(counted("price_sum"), counted("tick_count")).alias("average_price"),
         )
         .where(F.col("lowest_price").isNotNull())
     )
@@ -103,9 +138,12 @@ def daily_high_low(
 ) -> DataFrame:
     """Each date's highest and lowest price."""
     return (
-        trailing(ticks, now, days)
+        _parts(trailing(ticks, now, days))
         .groupBy(*keys, price_date())
-        .agg(F.max("price_usd").alias("highest_price"), F.min("price_usd").alias("lowest_price"))
+        .agg(
+            F.max("highest_price").alias("highest_price"),
+            F.min("lowest_price").alias("lowest_price"),
+        )
     )
 
 
@@ -117,8 +155,8 @@ def daily_market_cap(
     supply: int = FIXED_SUPPLY,
 ) -> DataFrame:
     """Each date's mean of price times a fixed supply; the reported ``market_cap`` is ignored."""
-    value = mean_value(F.sum("price_usd"), F.count("*"), supply)
-    days_in_range = trailing(ticks, now, days).groupBy(*keys, price_date())
+    value = mean_value(F.sum("price_sum"), F.sum("tick_count"), supply)
+    days_in_range = _parts(trailing(ticks, now, days)).groupBy(*keys, price_date())
     return days_in_range.agg(value.alias("daily_avg_market_cap"))
 
 
@@ -131,7 +169,7 @@ def daily_volatility(
         [*keys, "price_date"],
         ["price_usd"],
         deviation("price_usd").alias("volatility"),
-        _mean("price_usd").alias("avg_price"),
+        _mean("price_usd", F.lit(1)).alias("avg_price"),
         shared_digits=9,
     )
 
@@ -141,7 +179,7 @@ def hourly_profile(
 ) -> DataFrame:
     """Mean price and tick count per hour of day, pooled across dates."""
     return (
-        trailing(ticks, now, days)
+        _parts(trailing(ticks, now, days))
         .groupBy(*keys, F.hour("tick_time").alias("hour_of_day"))
-        .agg(_mean("price_usd").alias("avg_price"), F.count("*").alias("tick_count"))
+        .agg(_mean().alias("avg_price"), F.sum("tick_count").alias("tick_count"))
     )

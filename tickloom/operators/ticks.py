@@ -8,15 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, closing_time, date_of, floor_time, moment
 from tickloom.functions.decimals import percent_change
 from tickloom.operators.ordered import OrderedRows
-from tickloom.operators.skew import lookup_join
 from tickloom.schemas import SERIES, TICK_ORDER
-from tickloom.session import materialize
 
 
 def tick_order() -> Column:
@@ -70,22 +68,12 @@ def current_prices(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 def last_ticks_of_day(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Every tick at the greatest time of its series and date, with that date as ``date_only``.
 
-    Those times are computed at once and looked up, so any number of ticks may tie.
+    It runs nothing until queried, so it also serves as a view. The greatest times are aggregated
+    before their shuffle, and adaptive execution splits the semi-join wherever very many ticks tie.
     """
-    ends = ticks.groupBy(*keys, price_date()).agg(F.max("tick_time").alias("tick_time"))
-    ends = materialize(ends.drop("price_date"))
-    last = lookup_join(ticks, ends, ends.columns, "left_semi")
-    return last.select(*ticks.columns, date_of("tick_time").alias("date_only"))
-
-
-def last_ticks_view(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """:func:`last_ticks_of_day` for a view: it runs nothing until queried, and takes filters.
-
-    Spark applies the rank limit before the shuffle, so only ticks tied for last meet in one task.
-    """
-    day = Window.partitionBy(*keys, "date_only").orderBy(F.desc("tick_time"))
-    ranked = ticks.withColumn("date_only", date_of("tick_time"))
-    return ranked.withColumn("_rank", F.rank().over(day)).where("_rank = 1").drop("_rank")
+    dated = ticks.withColumn("date_only", date_of("tick_time"))
+    ends = dated.groupBy(*keys, "date_only").agg(F.max("tick_time").alias("tick_time"))
+    return dated.join(ends, ends.columns, "left_semi").select(*dated.columns)
 
 
 def with_previous(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

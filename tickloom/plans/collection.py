@@ -1,37 +1,39 @@
 """Getting quotes into the tick table, from saved pages and from staging lines.
 
 Every tick remembers the page or line that it came from. That makes each job safe to repeat after
-a stop, while equal quotes from different pages or lines are all kept.
+a stop, while equal quotes from different pages or lines are all kept. Every run, which is the
+pages of one ``run_id`` or the lines of one file, is recorded in ``collection_logs``.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.constraints import accepted, rejected
 from tickloom.operators.quotes import parse_lines, parse_pages, run_outcomes
-from tickloom.plans.writes import insert_missing, with_created_at
+from tickloom.plans.writes import insert_missing, insert_numbered
 from tickloom.schemas import (
+    COLLECTION_LOGS,
     PAGE_SNAPSHOTS,
     PRICE_TICKS,
     QUOTE_COLUMNS,
     QUOTE_LINES,
-    TIME,
     TableSpec,
 )
 from tickloom.session import materialize, run_together
 from tickloom.sources.files import FileSystem
-from tickloom.sources.staging import write_staging_files
+from tickloom.sources.pages import read_pages
+from tickloom.sources.staging import read_staging_files, write_staging_files
 from tickloom.sources.store import Store
 
 PAGE_QUARANTINE = TableSpec(
     name="page_quarantine",
     columns={**PAGE_SNAPSHOTS, "price_text": "string", "reject_reason": "string"},
-    key=("snapshot_id",),
+    key=("snapshot_id", "file_id"),
+    lineage={"file_id": "bigint"},
     time_column="fetched_at",
     period="month",
 )
@@ -44,80 +46,78 @@ LINE_QUARANTINE = TableSpec(
     period="month",
 )
 
-# A run whose pages arrive in several batches has one row per batch.
-RUN_AUDIT = TableSpec(
-    name="run_audit",
-    columns={
-        "run_id": "bigint",
-        "first_snapshot_id": "bigint",
-        "page_count": "bigint",
-        "batch": "string",
-        "collection_time": TIME,
-        "status": "string",
-        "records_processed": "bigint",
-        "first_rejected_id": "bigint",
-        "error_message": "string",
-        "execution_time_seconds": "decimal(10,3)",
-        "created_at": TIME,
-    },
-    key=("run_id", "first_snapshot_id", "page_count"),
-    time_column="collection_time",
-    period="month",
-)
+# For each kind of run, the columns that give an input's run, its own number and its time.
+_RUN_COLUMNS = {
+    "pages": {"run_id": "source_id", "snapshot_id": "input_id", "fetched_at": "time"},
+    "lines": {"file_id": "source_id", "line_no": "input_id", "received_at": "time"},
+}
 
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
-    """Each page's quote or reason for rejection. Only rejected pages keep their text."""
-    parsed = parse_pages(pages).select(*PAGE_QUARANTINE.columns, *QUOTE_COLUMNS)
-    return parsed.withColumn("html", F.when(F.col("reject_reason").isNotNull(), F.col("html")))
+    """Each page's quote or reason for rejection. Only rejected pages keep their text.
 
+    Pages that come from a table rather than from files of their own have the ``file_id`` 0.
+    """
+    if "file_id" not in pages.columns:
+        pages = pages.withColumn("file_id", F.lit(0).cast("long"))
+    parsed = parse_pages(pages).select(*PAGE_QUARANTINE.stored_columns, *QUOTE_COLUMNS)
+    return parsed.withColumn("html", F.when(F.col("reject_reason").isNotNull(), F.col("html")))
 
-def _append_ticks(store: Store, verdicts: DataFrame, origin: Sequence[str]) -> DataFrame:
-    table = store.open(PRICE_TICKS)
-    last_id = table.last_id()
-    quotes = accepted(verdicts).select(*origin, "symbol", *QUOTE_COLUMNS)
-    partitions = insert_missing(table, quotes, key=origin, number_by=["tick_time", *origin])
-    return table.read(partitions).where(F.col("id") > last_id)
 
+def log_runs(
+    store: Store, verdicts: DataFrame, kind: str, duration_seconds: float, collector_id: int = 0
+) -> None:
+    """Append the outcome of each run among the verdicts on 'pages' or 'lines', unless it is there.
 
-def record_runs(store: Store, verdicts: DataFrame, batch: str, duration_seconds: float) -> None:
-    """Append the outcome of each run among the pages to the audit table."""
-    runs = run_outcomes(verdicts).withColumns(
-        {"batch": F.lit(batch), "execution_time_seconds": F.lit(duration_seconds)}
+    A run whose inputs arrive in several batches gets one row per batch.
+    """
+    named = (F.col(name).alias(role) for name, role in _RUN_COLUMNS[kind].items())
+    runs = run_outcomes(verdicts.select(*named, "file_id", "reject_reason")).withColumns(
+        {
+            "run_kind": F.lit(kind),
+            "collector_id": F.lit(collector_id),
+            "execution_time_seconds": F.lit(duration_seconds),
+        }
     )
-    insert_missing(store.open(RUN_AUDIT), materialize(with_created_at(runs)))
+    key = ["source_id", "run_kind", "input_digest"]
+    insert_missing(store.open(COLLECTION_LOGS), materialize(runs), key, ["collection_time", *key])
 
 
-def _stage(store: Store, verdicts: DataFrame, batch: str) -> None:
-    folder = store.staging_path(batch)
+def _stage(store: Store, verdicts: DataFrame) -> None:
+    digest = verdicts.agg(F.hex(F.bit_xor(F.xxhash64(*PAGE_QUARANTINE.key)))).first()[0]
+    folder = store.staging_path(f"pages-{digest or 0}")
     if not FileSystem(store.spark, folder).exists(folder):
         write_staging_files(accepted(verdicts), folder, "snapshot_id")
 
 
-def store_pages(store: Store, verdicts: DataFrame, batch: str) -> DataFrame:
-    """Stage and append, or else quarantine, materialized :func:`page_verdicts`, then audit them."""
-    started = time.monotonic()
+def store_pages(store: Store, verdicts: DataFrame, collector_id: int = 0) -> DataFrame:
+    """Stage and append, or else quarantine, materialized :func:`page_verdicts`; log the runs."""
+    started, key = time.monotonic(), PAGE_QUARANTINE.key
+    quotes = accepted(verdicts).select(*key, "symbol", *QUOTE_COLUMNS)
     appended, _, _ = run_together(
         store.spark,
         [
-            lambda: _append_ticks(store, verdicts, PAGE_QUARANTINE.key),
-            lambda: _stage(store, verdicts, batch),
+            lambda: insert_numbered(store.open(PRICE_TICKS), quotes, key, ["tick_time", *key]),
+            lambda: _stage(store, verdicts),
             lambda: insert_missing(store.open(PAGE_QUARANTINE), rejected(verdicts)),
         ],
     )
-    record_runs(store, verdicts, batch, time.monotonic() - started)
+    log_runs(store, verdicts, "pages", time.monotonic() - started, collector_id)
     return appended
 
 
-def collect(store: Store, pages: DataFrame) -> DataFrame:
+def collect(store: Store, pages: DataFrame, collector_id: int = 0) -> DataFrame:
     """Turn saved pages into stored ticks, and return the ticks appended. A bad page stops nothing.
 
     The accepted quotes are also written as staging files, for other stores to load, in a folder
     whose name follows from the set of pages.
     """
-    verdicts = materialize(page_verdicts(pages))
-    digest = verdicts.agg(F.hex(F.bit_xor(F.xxhash64("snapshot_id")))).first()[0]
-    return store_pages(store, verdicts, f"pages-{digest or 0}")
+    return store_pages(store, materialize(page_verdicts(pages)), collector_id)
+
+
+def collect_files(store: Store, folder: str, collector_id: int = 0) -> DataFrame:
+    """:func:`collect` for a folder of page files. An overwritten file counts as a new page."""
+    return collect(store, read_pages(store.spark, folder), collector_id)
 
 
 def quarantine_lines(store: Store, verdicts: DataFrame) -> None:
@@ -125,18 +125,32 @@ def quarantine_lines(store: Store, verdicts: DataFrame) -> None:
     insert_missing(store.open(LINE_QUARANTINE), rejected(verdicts))
 
 
-def store_lines(store: Store, verdicts: DataFrame) -> DataFrame:
-    """Append, or else quarantine, materialized parsed lines."""
+def store_lines(store: Store, verdicts: DataFrame, collector_id: int = 0) -> DataFrame:
+    """Append, or else quarantine, materialized parsed lines, and log each file as a run.
+
+    Ticks of one time get their ids in the order of their files' paths, if known, and their lines.
+    """
+    started, key = time.monotonic(), LINE_QUARANTINE.key
+    place = [name for name in ("path", *key) if name in verdicts.columns]
+    quotes = accepted(verdicts).select(*place, "symbol", *QUOTE_COLUMNS)
     appended, _ = run_together(
         store.spark,
         [
-            lambda: _append_ticks(store, verdicts, LINE_QUARANTINE.key),
+            lambda: insert_numbered(store.open(PRICE_TICKS), quotes, key, ["tick_time", *place]),
             lambda: quarantine_lines(store, verdicts),
         ],
     )
+    log_runs(store, verdicts, "lines", time.monotonic() - started, collector_id)
     return appended
 
 
-def load_lines(store: Store, lines: DataFrame) -> DataFrame:
+def load_lines(store: Store, lines: DataFrame, collector_id: int = 0) -> DataFrame:
     """Turn staging lines into stored ticks, and return the ticks appended."""
-    return store_lines(store, materialize(parse_lines(lines)))
+    return store_lines(store, materialize(parse_lines(lines)), collector_id)
+
+
+def load_files(
+    store: Store, path: str, symbol: str | None = None, collector_id: int = 0
+) -> DataFrame:
+    """:func:`load_lines` for a folder of staging files, or for any file of a named ``symbol``."""
+    return load_lines(store, read_staging_files(store.spark, path, symbol), collector_id)

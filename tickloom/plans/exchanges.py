@@ -1,4 +1,4 @@
-"""Maintaining the exchange list, and loading and summarising the exchange feed."""
+"""Maintaining the exchange list, and loading, summarising and using the exchange feed."""
 
 from __future__ import annotations
 
@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import moment, wall_clock_now
 from tickloom.operators.constraints import accepted, first_fault, rejected
-from tickloom.operators.exchanges import LISTING_COLUMNS, check_feed, newest_listings
+from tickloom.operators.exchanges import LISTING_COLUMNS, check_feed, gap_quotes, newest_listings
 from tickloom.operators.sketches import coverage_sketches
-from tickloom.plans.writes import insert_missing, upsert
-from tickloom.schemas import EXCHANGE_PRICES, EXCHANGE_UPDATES, EXCHANGES, TableSpec
+from tickloom.plans.writes import insert_missing, insert_numbered, upsert
+from tickloom.schemas import EXCHANGE_PRICES, EXCHANGE_UPDATES, EXCHANGES, PRICE_TICKS, TableSpec
 from tickloom.session import materialize, run_together
 from tickloom.sources.store import Store
 
-# The price sources that an empty store starts with: name, website and API endpoint.
-DEFAULT_EXCHANGES = (
-    ("CoinMarketCap", "https://coinmarketcap.com", "/api/v1/cryptocurrency/listings/latest"),
-    ("CoinDesk", "https://www.coindesk.com", "/price/bitcoin/"),
-)
-
 LISTING_QUARANTINE = TableSpec(
     name="listing_quarantine",
     columns={**EXCHANGE_UPDATES, "reject_reason": "string"},
@@ -50,13 +44,13 @@ EXCHANGE_COVERAGE = TableSpec(
 )
 
 
-def seed_exchanges(store: Store) -> None:
-    """Add the default exchanges, active, unless their names are already listed."""
-    seeds = store.spark.createDataFrame(
-        list(DEFAULT_EXCHANGES), "name string, website_url string, api_endpoint string"
-    )
-    seeds = seeds.withColumn("updated_at", moment(wall_clock_now()))
-    insert_missing(store.open(EXCHANGES), seeds, number_by=["name"])
+def seed_exchanges(store: Store, seeds: DataFrame) -> None:
+    """Add the caller's exchanges, active by default, unless their names are already listed.
+
+    ``seeds`` has one row per ``name``, with any of the listing's other columns.
+    """
+    stamped = seeds.dropDuplicates(["name"]).withColumn("updated_at", moment(wall_clock_now()))
+    insert_missing(store.open(EXCHANGES), materialize(stamped), number_by=["name"])
 
 
 def merge_listings(store: Store, updates: DataFrame) -> DataFrame:
@@ -91,6 +85,17 @@ def load_feed(store: Store, feed: DataFrame) -> None:
     )
 
 
+def repair_gaps(store: Store, feed: DataFrame) -> DataFrame:
+    """Fill each hour that a symbol's collection missed with a quote, and return the ticks added.
+
+    Each tick remembers its ``quote_id`` and ``exchange_id``. A filled hour is no longer missed, so
+    a second run adds nothing.
+    """
+    table = store.open(PRICE_TICKS)
+    quotes = materialize(gap_quotes(store.read(PRICE_TICKS), feed, store.read(EXCHANGES)))
+    return insert_numbered(table, quotes, ["quote_id"], ["tick_time", "quote_id"])
+
+
 def update_coverage(store: Store, feed: DataFrame) -> None:
     """Merge the symbols and symbol-hours of ``feed`` into the stored daily coverage sketches."""
     table = store.open(EXCHANGE_COVERAGE)

@@ -1,4 +1,4 @@
-"""Housekeeping: expiring run logs and compacting the ticks."""
+"""Housekeeping: expiring run logs, compacting the ticks and listing superseded files."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tickloom.functions.clock import moment, wall_clock_now
 from tickloom.operators.quality import distinct_quotes
 from tickloom.schemas import COLLECTION_LOGS, PRICE_TICKS
 from tickloom.session import materialize
+from tickloom.sources.files import FileSystem
 from tickloom.sources.store import Store
 
 COMPACT_TICKS = replace(
@@ -50,3 +51,14 @@ def compact(store: Store) -> DataFrame:
     table = store.open(COMPACT_TICKS)
     table.replace(distinct_quotes(store.read(PRICE_TICKS)))
     return table.read()
+
+
+def superseded_folders(store: Store) -> DataFrame:
+    """Each ``folder`` of replaced files with its ``bytes``, largest first.
+
+    Nothing reads these folders again, so the store's operator may expire them at any time.
+    """
+    files = FileSystem(store.spark, store.root)
+    patterns = ("_writes/*/{latest,[0-9]*}/old", "{extracts,staging}/_superseded/*")
+    found = [entry for pattern in patterns for entry in files.sizes(f"{store.root}/{pattern}")]
+    return store.spark.createDataFrame(found, "folder string, bytes long").orderBy(F.desc("bytes"))

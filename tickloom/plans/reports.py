@@ -1,9 +1,9 @@
-"""Writing the ten chart extracts."""
+"""Writing the ten chart extracts, from five passes over the ticks in all."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial, reduce
 from itertools import chain
@@ -11,9 +11,10 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import wall_clock_now
+from tickloom.functions.clock import wall_clock_now, whole_seconds
 from tickloom.operators.reports import (
     change_heatmap,
+    condensed,
     daily_avg_change,
     daily_candles,
     daily_high_low,
@@ -24,50 +25,71 @@ from tickloom.operators.reports import (
     price_series,
     price_time_scatter,
 )
+from tickloom.operators.ticks import trailing
 from tickloom.schemas import PRICE_TICKS
 from tickloom.session import materialize, run_together
 from tickloom.sources.extracts import read_lines, write_extract
 from tickloom.sources.store import Store
 
 
-@dataclass(frozen=True)
-class Source:
-    """A pass over the ticks of the last ``days``. Reports with equal sources share the pass."""
+# What several reports share: a function of the ticks, the present time and their look-backs.
+Source = Callable[[DataFrame, datetime, Collection[int]], DataFrame]
 
-    compute: Callable[[DataFrame, datetime, int], DataFrame]
-    days: int
 
-    def rows(self, store: Store, now: datetime, is_reused: bool) -> DataFrame:
-        ticks = store.read(PRICE_TICKS, (now - timedelta(days=self.days)).date())
-        rows = self.compute(ticks, now, self.days)
-        # A price series is only a filter, which is as quick to repeat as to read back.
-        return materialize(rows) if is_reused and self.compute is not price_series else rows
+def _sorted_ticks(ticks: DataFrame, now: datetime, look_backs: Collection[int]) -> DataFrame:
+    recent = trailing(ticks, now, max(look_backs)).select("id", "symbol", "tick_time", "price_usd")
+    # A sort reads its input twice, first to sample it.
+    return materialize(recent).orderBy("symbol", whole_seconds("tick_time"), "id")
+
+
+def _bar_parts(ticks: DataFrame, now: datetime, look_backs: Collection[int]) -> DataFrame:
+    """A single report aggregates the ticks itself; several share their parts."""
+    return materialize(condensed(ticks, now, look_backs)) if len(look_backs) > 1 else ticks
+
+
+def _changes(ticks: DataFrame, now: datetime, look_backs: Collection[int]) -> DataFrame:
+    changes = hourly_changes(ticks, now, max(look_backs))
+    return materialize(changes) if len(look_backs) > 1 else changes
+
+
+def _plain_ticks(ticks: DataFrame, now: datetime, look_backs: Collection[int]) -> DataFrame:
+    return ticks
 
 
 @dataclass(frozen=True)
 class Report:
-    """One chart's data: its extract's name, its source, and its order within a symbol."""
+    """One chart's data: its extract's name, how it is made, and its order within a symbol."""
 
     name: str
+    days: int
     source: Source
+    compute: Callable[[DataFrame, datetime, int], DataFrame]
     order: tuple[str, ...] = ("price_date",)
-    finish: Callable[[DataFrame], DataFrame] | None = None
 
 
-_LAST_WEEK = Source(price_series, 7)
-_CHANGES = Source(hourly_changes, 30)
+def _scatter(ticks: DataFrame, now: datetime, days: int) -> DataFrame:
+    return price_time_scatter(price_series(ticks, now, days))
+
+
+def _daily_changes(changes: DataFrame, now: datetime, days: int) -> DataFrame:
+    return daily_avg_change(changes)
+
+
+def _heatmap(changes: DataFrame, now: datetime, days: int) -> DataFrame:
+    return change_heatmap(changes)
+
 
 REPORTS = {
-    1: Report("price_3d", Source(price_series, 3), ("epoch_seconds", "id")),
-    2: Report("price_7d", _LAST_WEEK, ("epoch_seconds", "id")),
-    3: Report("daily_candles", Source(daily_candles, 30)),
-    4: Report("price_time_scatter", _LAST_WEEK, ("time_indicator", "id"), price_time_scatter),
-    5: Report("daily_avg_change", _CHANGES, finish=daily_avg_change),
-    6: Report("daily_high_low", Source(daily_high_low, 84)),
-    7: Report("market_cap", Source(daily_market_cap, 7)),
-    8: Report("volatility", Source(daily_volatility, 30)),
-    9: Report("hourly_profile", Source(hourly_profile, 7), ("hour_of_day",)),
-    10: Report("change_heatmap", _CHANGES, ("day_of_week", "hour_of_day"), change_heatmap),
+    1: Report("price_3d", 3, _sorted_ticks, price_series, ("epoch_seconds", "id")),
+    2: Report("price_7d", 7, _sorted_ticks, price_series, ("epoch_seconds", "id")),
+    3: Report("daily_candles", 30, _bar_parts, daily_candles),
+    4: Report("price_time_scatter", 7, _sorted_ticks, _scatter, ("time_indicator", "id")),
+    5: Report("daily_avg_change", 30, _changes, _daily_changes),
+    6: Report("daily_high_low", 84, _bar_parts, daily_high_low),
+    7: Report("market_cap", 7, _bar_parts, daily_market_cap),
+    8: Report("volatility", 30, _plain_ticks, daily_volatility),
+    9: Report("hourly_profile", 7, _bar_parts, hourly_profile, ("hour_of_day",)),
+    10: Report("change_heatmap", 30, _changes, _heatmap, ("day_of_week", "hour_of_day")),
 }
 
 _NOT_EXTRACTED = ("id", "newest_price")
@@ -86,22 +108,38 @@ def choose_reports(choice: int | str | Iterable[int | str] = "all") -> list[int]
     return sorted(numbers)
 
 
-def _write(store: Store, report: Report, source_rows: DataFrame, legacy_close: bool) -> DataFrame:
-    rows = report.finish(source_rows) if report.finish else source_rows
+def _source_rows(store: Store, now: datetime, reports: Sequence[Report]) -> DataFrame:
+    look_backs = [report.days for report in reports]
+    ticks = store.read(PRICE_TICKS, (now - timedelta(days=max(look_backs))).date())
+    return reports[0].source(ticks, now, look_backs)
+
+
+def _report_rows(report: Report, shared: DataFrame, now: datetime, legacy_close: bool) -> DataFrame:
+    rows = report.compute(shared, now, report.days)
     if legacy_close and "newest_price" in rows.columns:
-        rows = rows.withColumn("closing_price", F.col("newest_price")).drop("newest_price")
-    columns = [name for name in rows.columns if name not in _NOT_EXTRACTED]
-    write_extract(rows, store.extract_path(report.name), ["symbol", *report.order], columns)
+        return rows.withColumn("closing_price", F.col("newest_price")).drop("newest_price")
     return rows
 
 
+def _write(store: Store, report: Report, rows: DataFrame) -> None:
+    order = () if report.source is _sorted_ticks else ("symbol", *report.order)
+    columns = [name for name in rows.columns if name not in _NOT_EXTRACTED]
+    write_extract(rows, store.extract_path(report.name), order, columns)
+
+
 def run_report(
     store: Store, number: int, now: datetime | None = None, legacy_close: bool = False
 ) -> DataFrame:
     """Replace one report's extract, and return the report's rows."""
+    now = now or wall_clock_now()
     (report,) = (REPORTS[chosen] for chosen in choose_reports(number))
-    source_rows = report.source.rows(store, now or wall_clock_now(), is_reused=True)
-    return _write(store, report, source_rows, legacy_close)
+    if report.source is _sorted_ticks:
+        # A price series is only a filter, which is as quick to repeat as to read back.
+        report = replace(report, source=_plain_ticks)
+    rows = _report_rows(report, _source_rows(store, now, [report]), now, legacy_close)
+    rows = rows if report.source is _plain_ticks else materialize(rows)
+    _write(store, report, rows)
+    return rows
 
 
 def export_reports(
@@ -114,20 +152,30 @@ def export_reports(
 
     With ``legacy_close``, every candle closes at the symbol's newest price, as in old extracts.
     """
-    now = now or wall_clock_now()
+    now, chosen = now or wall_clock_now(), choose_reports(choice)
     by_source: dict[Source, list[int]] = {}
-    for number in choose_reports(choice):
+    for number in chosen:
         by_source.setdefault(REPORTS[number].source, []).append(number)
 
-    def export(number: int, source_rows: DataFrame) -> DataFrame:
-        _write(store, REPORTS[number], source_rows, legacy_close)
-        lines = read_lines(store.spark, store.extract_path(REPORTS[number].name))
-        return lines.select(F.lit(number).alias("report_no"), F.count("*").alias("row_count"))
+    def export(number: int, shared: DataFrame) -> DataFrame:
+        report = REPORTS[number]
+        _write(store, report, _report_rows(report, shared, now, legacy_close))
+        lines = read_lines(store.spark, store.extract_path(report.name))
+        return lines.select(F.lit(number).alias("report_no"), F.lit(1).alias("lines"))
 
     def export_from(source: Source) -> list[DataFrame]:
         numbers = by_source[source]
-        rows = source.rows(store, now, is_reused=len(numbers) > 1)
-        return run_together(store.spark, (partial(export, number, rows) for number in numbers))
-
-    counts = run_together(store.spark, (partial(export_from, source) for source in by_source))
-    return reduce(DataFrame.union, chain.from_iterable(counts)).orderBy("report_no")
+        shared = _source_rows(store, now, [REPORTS[number] for number in numbers])
+        if source is _sorted_ticks and len(numbers) > 1:
+            # A cache keeps the order of its rows, which a stored table would not.
+            shared.persist()
+        try:
+            return run_together(store.spark, (partial(export, n, shared) for n in numbers))
+        finally:
+            if source is _sorted_ticks:
+                shared.unpersist()
+
+    written = run_together(store.spark, (partial(export_from, source) for source in by_source))
+    none = store.spark.range(1).select(F.explode(F.lit(chosen)), F.lit(0))
+    lines = reduce(DataFrame.union, [*chain.from_iterable(written), none])
+    return lines.groupBy("report_no").agg(F.sum("lines").alias("row_count")).orderBy("report_no")

@@ -68,6 +68,14 @@ def insert_missing(
     return list(counts)
 
 
+def insert_numbered(
+    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """:func:`insert_missing` with new ids in the given order. Returns the added rows as stored."""
+    last_id = table.last_id()
+    return table.read(insert_missing(table, rows, key, order)).where(F.col("id") > last_id)
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -111,7 +119,10 @@ def upsert(
         if insert_count:
             parts.append(_with_new_ids(changes.where(is_new), insert_count, last_id, key))
         merged = reduce(DataFrame.unionByName, (part.drop("outcome") for part in parts))
-        table.replace(merged, outdated, last_id + insert_count)
+        if outdated:
+            table.replace(merged, outdated, last_id + insert_count)
+        else:
+            table.append(merged, insert_count, last_id + insert_count)
     return changes
 
 

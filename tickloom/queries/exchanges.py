@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import exchanges
-from tickloom.plans.exchanges import FEED_QUARANTINE, load_feed, merge_listings
+from tickloom.operators.ticks import hour_start
+from tickloom.plans.exchanges import FEED_QUARANTINE, load_feed, merge_listings, repair_gaps
 from tickloom.queries.common import kept, trial_store
 from tickloom.schemas import EXCHANGE_PRICES, EXCHANGES
 from tickloom.sources.datasets import read_table
@@ -46,6 +47,14 @@ def load_exchange_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill each hour that a symbol's collection missed with the exchanges' middle quote."""
+    store = trial_store(spark, data_dir, "price_ticks", "exchanges")
+    ticks = repair_gaps(store, read_table(spark, data_dir, "exchange_prices"))
+    origin = ("quote_id", "exchange_id", "exchange_count")
+    return ticks.select("symbol", hour_start(), "id", "tick_time", "price_usd", *origin)
+
+
 def exchange_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full daily bar per exchange and symbol."""
     return exchanges.exchange_daily_bars(*_feed_and_exchanges(spark, data_dir))

@@ -40,6 +40,29 @@ FEED_OUTCOMES = """
              WHEN name IS NULL THEN 'unknown_exchange' ELSE 'loaded' END AS outcome
     FROM exchange_prices q LEFT JOIN exchanges e ON e.id = exchange_id GROUP BY ALL"""
 
+GAP_FILLING_TICKS = """
+    WITH offers AS (
+        SELECT symbol, date_trunc('hour', tick_time) AS hour_start, tick_time, price_usd,
+            id AS quote_id, exchange_id
+        FROM exchange_prices
+        WHERE price_usd > 0 AND exchange_id IN (SELECT id FROM exchanges WHERE is_active)
+        QUALIFY row_number() OVER (
+            PARTITION BY symbol, hour_start, exchange_id ORDER BY tick_time DESC, id DESC) = 1),
+    hours AS (SELECT DISTINCT symbol, date_trunc('hour', tick_time) AS held FROM price_ticks),
+    chosen AS (
+        SELECT *, (count(*) OVER (PARTITION BY symbol, hour_start))::INT AS exchange_count
+        FROM offers o
+        WHERE (SELECT min(held) < hour_start AND max(held) > hour_start
+                  AND NOT list_contains(list(held), hour_start)
+               FROM hours WHERE hours.symbol = o.symbol)
+        QUALIFY row_number() OVER (PARTITION BY symbol, hour_start ORDER BY price_usd, quote_id)
+            = (exchange_count + 1) // 2)
+    SELECT symbol, hour_start,
+        row_number() OVER (ORDER BY tick_time, quote_id)
+            + (SELECT greatest(max(id), 0) FROM price_ticks) AS id,
+        tick_time, price_usd, quote_id, exchange_id, exchange_count
+    FROM chosen"""
+
 EXCHANGE_DAILY_BARS = f"""
     SELECT exchange_id, symbol, price_date, exchange_name, {MEASURES}
     FROM ({daily_bars(f"({VALID_QUOTES})", "exchange_id, exchange_name, symbol")})"""

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import epoch_seconds, from_epoch_seconds, midnight
 from tickloom.operators.constraints import violations
+from tickloom.operators.ordered import OrderedRows, total
 from tickloom.operators.quotes import extract_texts, parse_lines
 from tickloom.plans import collection
 from tickloom.queries.common import trial_store
-from tickloom.schemas import EXCHANGE_PRICES, EXCHANGES, PRICE_ALERTS, QUOTE_COLUMNS
+from tickloom.schemas import (
+    COLLECTION_LOGS,
+    EXCHANGE_PRICES,
+    EXCHANGES,
+    PRICE_ALERTS,
+    QUOTE_COLUMNS,
+)
 from tickloom.session import materialize, new_folder
 from tickloom.sources import pages, staging
 from tickloom.sources.datasets import read_table
@@ -27,6 +34,44 @@ def collect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.select("snapshot_id", "id", "symbol", *QUOTE_COLUMNS)
 
 
+def collect_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every page as a file, collect that folder, and return the new ticks."""
+    folder = new_folder(spark, "pages")
+    pages.save_pages(read_table(spark, data_dir, "page_snapshots"), folder)
+    ticks = collection.collect_files(trial_store(spark, data_dir, "price_ticks"), folder)
+    return ticks.select("snapshot_id", "id", "symbol", *QUOTE_COLUMNS)
+
+
+def transfer_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move every tick into an empty store through five-field staging files.
+
+    ``tie_no`` numbers the ticks of one symbol and time by their new ids, which keep the old order.
+    """
+    store, folder = trial_store(spark, data_dir), new_folder(spark, "staging")
+    staging.write_staging_files(read_table(spark, data_dir, "price_ticks"), folder)
+    ticks = collection.load_files(store, folder).select("id", "symbol", *QUOTE_COLUMNS)
+    ties = OrderedRows.of(ticks, ["symbol", "tick_time"], ["id"]).through(tie_no=total(F.lit(1)))
+    time_column, *values = QUOTE_COLUMNS
+    return ties.frame().select("id", "symbol", time_column, "tie_no", *values)
+
+
+def ingest_and_log_runs(spark: SparkSession, data_dir: str, collector_id: int = 0) -> DataFrame:
+    """Ingest all waiting pages and staging lines, and return the whole run log."""
+    store = trial_store(spark, data_dir, "collection_logs")
+    collection.collect(store, read_table(spark, data_dir, "page_snapshots"), collector_id)
+    collection.load_lines(store, read_table(spark, data_dir, "quote_lines"), collector_id)
+    return store.read(COLLECTION_LOGS).select(
+        F.coalesce("run_kind", F.lit("earlier")).alias("run_kind"),
+        F.coalesce("source_id", "id").alias("source_id"),
+        "id",
+        "collector_id",
+        "collection_time",
+        "status",
+        "records_processed",
+        "error_message",
+    )
+
+
 def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle the received staging lines into files, load those, and return the new ticks."""
     store = trial_store(spark, data_dir, "price_ticks")
@@ -65,14 +110,14 @@ def collection_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The duration recorded is the time that checking the pages took.
     """
     store, started = trial_store(spark, data_dir), time.monotonic()
-    texts = extract_texts(read_table(spark, data_dir, "page_snapshots"))
-    verdicts = materialize(texts.select("run_id", "snapshot_id", "fetched_at", "reject_reason"))
-    collection.record_runs(store, verdicts, "audit", time.monotonic() - started)
-    return store.read(collection.RUN_AUDIT).select(
-        "run_id",
+    parsed = collection.page_verdicts(read_table(spark, data_dir, "page_snapshots"))
+    verdicts = materialize(parsed.drop("html", *QUOTE_COLUMNS))
+    collection.log_runs(store, verdicts, "pages", time.monotonic() - started)
+    return store.read(COLLECTION_LOGS).select(
+        F.col("source_id").alias("run_id"),
         "collection_time",
         "status",
-        F.col("records_processed").cast("int"),
+        "records_processed",
         "first_rejected_id",
         "error_message",
     )
@@ -89,8 +134,8 @@ def write_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every tick as a staging line, and return the lines as read back."""
     folder = new_folder(spark, "staging")
     staging.write_staging_files(read_table(spark, data_dir, "price_ticks"), folder)
-    lines = staging.read_staging_files(spark, folder)
-    return lines.select("symbol", F.col("raw_line").alias("csv_line"))
+    lines = staging.read_staging_lines(spark, folder)
+    return lines.select("symbol", F.col("text").alias("csv_line"))
 
 
 def read_price_extract(spark: SparkSession, data_dir: str) -> DataFrame:

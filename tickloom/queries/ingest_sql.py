@@ -1,5 +1,6 @@
 """What the ingest queries should return, in DuckDB's SQL."""
 
+from tickloom.operators.quotes import FAULTS
 from tickloom.queries.common_sql import PRICE_SHAPE, price_of
 
 
@@ -76,18 +77,44 @@ REJECTED_LINES = f"""
     SELECT file_id, line_no, symbol, raw_line, reject_reason FROM ({_LINES})
     WHERE reject_reason IS NOT NULL"""
 
-RUN_OUTCOMES = f"""
-    SELECT run_id, min(tick_time) AS collection_time,
+_MESSAGES = " ".join(f"WHEN '{reason}' THEN '{message}'" for reason, message in FAULTS.items())
+
+_RUNS = f"""
+    SELECT run_kind, source_id, date_trunc('second', min(seen)) AS collection_time,
         CASE count(reject_reason) WHEN 0 THEN 'SUCCESS' WHEN count(*) THEN 'FAILED'
              ELSE 'PARTIAL' END AS status,
         (count(*) - count(reject_reason))::INT AS records_processed,
-        first(snapshot_id ORDER BY fetched_at, snapshot_id) FILTER (reject_reason IS NOT NULL)
+        first(input_id ORDER BY seen, input_id) FILTER (reject_reason IS NOT NULL)
             AS first_rejected_id,
-        CASE first(reject_reason ORDER BY reject_reason IS NULL, fetched_at, snapshot_id)
-             WHEN 'no_price' THEN 'the page shows no price'
-             WHEN 'malformed' THEN 'the price is not an unsigned decimal number'
-             WHEN 'overflow' THEN 'the price is too large to store' END AS error_message
-    FROM ({_PAGES}) GROUP BY run_id"""
+        CASE first(reject_reason ORDER BY reject_reason IS NULL, seen, input_id) {_MESSAGES} END
+            AS error_message
+    FROM (SELECT 'pages', run_id, snapshot_id, fetched_at, reject_reason FROM ({_PAGES})
+          UNION ALL SELECT 'lines', file_id, line_no, received_at, reject_reason FROM ({_LINES}))
+        AS inputs(run_kind, source_id, input_id, seen, reject_reason)
+    GROUP BY run_kind, source_id"""
+
+RUN_OUTCOMES = f"""
+    SELECT source_id AS run_id, * EXCLUDE (run_kind, source_id)
+    FROM ({_RUNS}) WHERE run_kind = 'pages'"""
+
+RUN_LOG = f"""
+    SELECT 'earlier' AS run_kind, id AS source_id, id, collector_id, collection_time, status,
+        records_processed, error_message
+    FROM collection_logs
+    UNION ALL
+    SELECT run_kind, source_id,
+        row_number() OVER (ORDER BY run_kind DESC, collection_time, source_id)
+            + (SELECT greatest(coalesce(max(id), 0), 0) FROM collection_logs),
+        0, collection_time, status, records_processed, error_message
+    FROM ({_RUNS})"""
+
+TRANSFERRED_TICKS = """
+    SELECT symbol, date_trunc('second', t.tick_time) AS tick_time,
+        row_number() OVER (
+            PARTITION BY symbol, date_trunc('second', t.tick_time) ORDER BY t.tick_time, id
+        ) AS tie_no,
+        price_usd, change_24h, market_cap, volume_24h
+    FROM price_ticks t WHERE price_usd >= 0"""
 
 NEWEST_PAGES = """
     SELECT symbol, date_trunc('second', p.fetched_at) AS fetched_at, coalesce(html, '') AS html

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tickloom.schemas import (
     PRICE_TICKS,
     QUOTE_COLUMNS,
 )
-from tickloom.sources.datasets import stream_table
+from tickloom.sources.datasets import read_delivered, stream_table
 from tickloom.streaming import alerts, bursts, divergence, ingest, jumps, sliding, summaries
 
 _BAR = (*DAILY_SUMMARIES.key, *BAR_COLUMNS)
@@ -56,7 +58,8 @@ def stream_exchange_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each date from the ticks that arrived before 23:55 on it."""
     store = trial_store(spark, data_dir)
-    summaries.start_nightly_summary(store, _ticks(spark, data_dir)).awaitTermination()
+    delivered = partial(read_delivered, spark, f"{data_dir}/price_ticks.parquet", "price_ticks")
+    summaries.start_nightly_summary(store, _ticks(spark, data_dir), delivered).awaitTermination()
     summaries.flush_open_dates(store)
     return store.read(DAILY_SUMMARIES).select(*_BAR)
 

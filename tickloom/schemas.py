@@ -13,6 +13,7 @@ TIME = "timestamp_ntz"
 # The columns that tell one price series from another, and the order of a series' ticks.
 SERIES = ("symbol",)
 TICK_ORDER = ("tick_time", "id")
+PRICED_TICK = f"struct<tick_time: {TIME}, id: bigint, price_usd: {PRICE}>"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -74,7 +75,15 @@ PRICE_TICKS = TableSpec(
     columns={"id": "bigint", "symbol": "string", **QUOTE_COLUMNS, "created_at": TIME},
     key=("id",),
     required=("id", "symbol", "tick_time", "price_usd"),
-    lineage={"snapshot_id": "bigint", "file_id": "bigint", "line_no": "bigint"},
+    # A tick comes from a page, from a line of a file, or from an exchange's quote that fills a gap.
+    lineage={
+        "snapshot_id": "bigint",
+        "file_id": "bigint",
+        "line_no": "bigint",
+        "quote_id": "bigint",
+        "exchange_id": "bigint",
+        "exchange_count": "int",
+    },
     time_column="tick_time",
     sort_by=(*SERIES, *TICK_ORDER),
 )
@@ -92,8 +101,7 @@ DAILY_SUMMARIES = TableSpec(
     required=("id", "symbol", "price_date", *OHLC_COLUMNS, "average_price"),
     defaults={"total_volume": 0},
     time_column="price_date",
-    period="month",
-    sort_by=("price_date", "symbol"),
+    sort_by=SERIES,
 )
 
 PRICE_ALERTS = TableSpec(
@@ -129,6 +137,12 @@ COLLECTION_LOGS = TableSpec(
     required=("id", "collector_id", "collection_time", "status"),
     allowed={"status": ("SUCCESS", "FAILED", "PARTIAL")},
     defaults={"records_processed": 0},
+    lineage={
+        "run_kind": "string",
+        "source_id": "bigint",
+        "input_digest": "bigint",
+        "first_rejected_id": "bigint",
+    },
     time_column="collection_time",
     period="week",
     sort_by=("collection_time",),

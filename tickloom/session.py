@@ -25,9 +25,11 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These split skewed joins and keep streaming state off the heap, unless they are already set.
+# Unless they are already set, these split skewed joins, list a year of daily folders without
+# starting a job, and keep streaming state off the heap.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

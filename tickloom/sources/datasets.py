@@ -29,7 +29,7 @@ def checked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader of arriving files that bounds its batches and never takes a file for too old."""
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -45,10 +45,15 @@ def stream_folder(
 
     Subfolders count, so this can follow a table of a store that is only appended to.
     """
-    reader = file_stream_reader(spark, files_per_batch)
+    reader = _stream_reader(spark, files_per_batch)
     return reader.schema(ddl(DATASET_TABLES[name])).parquet(folder, recursiveFileLookup=True)
 
 
+def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """All rows that :func:`stream_folder` has given or is about to give, as a table."""
+    return spark.read.schema(ddl(DATASET_TABLES[name])).parquet(folder, recursiveFileLookup=True)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset as a stream, oldest file first."""
     # A stream accepts a single file only when a pattern names it.

@@ -31,6 +31,11 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def sizes(self, pattern: str) -> list[tuple[str, int]]:
+        """Each path that matches a glob pattern, with the bytes stored under it."""
+        paths = (entry.getPath() for entry in self._fs.globStatus(self._path(pattern)) or ())
+        return [(path.toString(), self._fs.getContentSummary(path).getLength()) for path in paths]
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -1,4 +1,7 @@
-"""Saved web pages: one UTF-8 file per symbol, under ``symbol=NAME/fetched=UNIX_TIME``."""
+"""Saved web pages: one UTF-8 file each, under ``symbol=NAME``.
+
+A subfolder ``fetched=UNIX_TIME`` or ``fetched=UNIX_TIME_ID`` may give a page's time and id.
+"""
 
 from __future__ import annotations
 
@@ -8,39 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, HOUR, epoch_seconds, from_epoch_seconds
-from tickloom.sources.files import require_input
+from tickloom.operators.skew import shuffle_partitions
 from tickloom.sources.symbol_files import longest_name, read_symbol_files, write_symbol_files
 
 
-def save_newest_pages(snapshots: DataFrame, folder: str, zone: tzinfo = COLLECTOR_ZONE) -> None:
-    """Replace ``folder`` with each symbol's newest page, followed by one line feed."""
-    page = F.struct("fetched_at", F.coalesce("html", F.lit("")).alias("html"))
-    newest = snapshots.groupBy("symbol").agg(
-        F.max_by(page, F.struct("fetched_at", "snapshot_id")).alias("page")
-    )
-    files = newest.withColumn("fetched", epoch_seconds("page.fetched_at", zone))
+def save_pages(snapshots: DataFrame, folder: str, zone: tzinfo = COLLECTOR_ZONE) -> None:
+    """Replace ``folder`` with one file per page, holding its text and one line feed."""
+    fetched = F.concat_ws("_", epoch_seconds("fetched_at", zone), "snapshot_id")
     # The cost lies in the number of files, which size-based partitioning doesn't see.
-    files = files.repartition(snapshots.sparkSession.sparkContext.defaultParallelism, "symbol")
+    files = snapshots.repartition(shuffle_partitions(snapshots.sparkSession), "snapshot_id")
     name_length = snapshots.agg(longest_name()).first()[0]
-    write_symbol_files(files, folder, F.col("page.html"), name_length, subfolders=["fetched"])
+    text = F.coalesce("html", F.lit(""))
+    files = files.withColumn("fetched", fetched)
+    write_symbol_files(files, folder, text, name_length, subfolders=["fetched"])
+
+
+def save_newest_pages(snapshots: DataFrame, folder: str, zone: tzinfo = COLLECTOR_ZONE) -> None:
+    """:func:`save_pages` for each symbol's newest page only."""
+    newest = F.max(F.struct("fetched_at", "snapshot_id", "html")).alias("page")
+    save_pages(snapshots.groupBy("symbol").agg(newest).select("symbol", "page.*"), folder, zone)
 
 
 def read_pages(
-    spark: SparkSession, folder: str, streaming: bool = False, zone: tzinfo = COLLECTOR_ZONE
+    spark: SparkSession,
+    source: str | list[str],
+    symbol: str | None = None,
+    zone: tzinfo = COLLECTOR_ZONE,
 ) -> DataFrame:
-    """The page files in ``folder``, one row per file, shaped like ``page_snapshots``.
+    """One row per page file, shaped like ``page_snapshots`` and with its ``file_id``.
 
-    A page was fetched at the time in its path, or else when its file was last modified.
-    ``source_url`` is the file's address, and the pages of one clock hour form one run.
+    Where its path doesn't say otherwise, a page was fetched when its file was last modified and
+    has that file's id. ``source_url`` is the file's address, and one clock hour forms one run.
     """
-    require_input(spark, folder, "saved pages")
-    in_path = F.regexp_extract("path", ".*/fetched=([^/]+)/", 1).try_cast("long")
-    files = read_symbol_files(spark, folder, streaming)
-    return files.withColumn("fetched", F.coalesce(in_path, F.unix_seconds("modified"))).select(
-        F.xxhash64("path", "fetched").alias("snapshot_id"),
+    in_path = r".*/fetched=(-?[0-9]+)(?:_(-?[0-9]+))?/"
+    time, number = (F.regexp_extract("path", in_path, group).try_cast("long") for group in (1, 2))
+    files = read_symbol_files(spark, source, "saved pages", symbol, whole=True)
+    return files.withColumn("fetched", F.coalesce(time, F.unix_seconds("modified"))).select(
+        F.coalesce(number, "file_id").alias("snapshot_id"),
         F.floor(F.col("fetched") / HOUR).alias("run_id"),
         "symbol",
         F.col("path").alias("source_url"),
         from_epoch_seconds("fetched", zone).alias("fetched_at"),
-        F.col("text").alias("html"),
+        F.regexp_replace("text", r"\n\z", "").alias("html"),
+        "file_id",
     )

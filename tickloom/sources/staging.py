@@ -8,23 +8,24 @@ from __future__ import annotations
 
 from datetime import tzinfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, floor_time, from_epoch_seconds
 from tickloom.functions.text import plain_text
 from tickloom.operators.ordered import CHUNK, OrderedRows
-from tickloom.operators.skew import shuffle_partitions
+from tickloom.operators.skew import lookup_join, shuffle_partitions
 from tickloom.schemas import QUOTE_COLUMNS, QUOTE_LINES
+from tickloom.session import materialize
 from tickloom.sources.extracts import read_extract, write_extract
 from tickloom.sources.files import require_input
 from tickloom.sources.symbol_files import longest_name, read_symbol_files, write_symbol_files
 
 
 def write_staging_files(quotes: DataFrame, folder: str, id_column: str = "id") -> None:
-    """Replace ``folder`` with one staging line per quote, each file in order of time.
+    """Replace ``folder`` with one staging line per quote, in order of time and ``id_column``.
 
-    ``id_column`` tells quotes apart, so that many tasks can share even one instant of a symbol.
+    A hot symbol is written by many tasks, into files whose paths sort in that order too.
     """
     quotes, order = quotes.select(id_column, "symbol", *QUOTE_COLUMNS), ["tick_time", id_column]
     values = {name: F.col(name) for name in QUOTE_COLUMNS} | {"tick_time": floor_time("tick_time")}
@@ -32,29 +33,46 @@ def write_staging_files(quotes: DataFrame, folder: str, id_column: str = "id") -
     line = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
 
     row_count, name_length = quotes.agg(F.count("*"), longest_name()).first()
-    chunks = OrderedRows.of(quotes, ["symbol"], order, row_count).rows
+    series = OrderedRows.of(quotes, ["symbol"], order, row_count)
     # A fixed number of tasks, as the cost lies in the number of files as much as in their size.
-    chunks = chunks.repartition(shuffle_partitions(quotes.sparkSession), "symbol", CHUNK)
-    write_symbol_files(chunks, folder, line, name_length, order)
+    chunks = series.rows.repartition(shuffle_partitions(quotes.sparkSession), "symbol", CHUNK)
+    chunks = chunks.withColumn("chunk", F.lpad(F.col(CHUNK).cast("string"), 9, "0"))
+    subfolders = ["chunk"] if series.has_hot_groups else []
+    write_symbol_files(chunks, folder, line, name_length, order, subfolders)
+
+
+def read_staging_lines(
+    spark: SparkSession, source: str | list[str], symbol: str | None = None
+) -> DataFrame:
+    """The unnumbered lines of staging files, which are read in splits however large they are."""
+    return read_symbol_files(spark, source, "staging files", symbol, whole=False)
 
 
 def read_staging_files(
-    spark: SparkSession, folder: str, streaming: bool = False, zone: tzinfo = COLLECTOR_ZONE
+    spark: SparkSession,
+    source: str | list[str],
+    symbol: str | None = None,
+    zone: tzinfo = COLLECTOR_ZONE,
 ) -> DataFrame:
-    """The unchecked lines of the staging files in ``folder``, shaped like ``quote_lines``.
+    """The unchecked lines of staging files, shaped like ``quote_lines`` and with their ``path``.
 
-    ``file_id`` follows from a file's path and modification time, so a file that is read twice
-    keeps its id and one that is sent again gets another.
+    A line's number is its place in its split plus the lines of the file's earlier splits.
     """
-    require_input(spark, folder, "staging files")
-    lines = read_symbol_files(spark, folder, streaming).select(
-        F.xxhash64("path", "modified").alias("file_id"),
-        "symbol",
-        from_epoch_seconds(F.unix_seconds("modified"), zone).alias("received_at"),
-        F.split("text", "\n").alias("lines"),
+    # A task numbers its rows consecutively, and storing them fixes those numbers.
+    lines = read_staging_lines(spark, source, symbol)
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    splits = lines.groupBy("file_id", "split").agg(
+        F.max("place").alias("last_place"), F.count("*").alias("lines")
     )
-    lines = lines.select("*", F.posexplode("lines").alias("at", "raw_line"))
-    return lines.withColumn("line_no", F.col("at").cast("long") + 1).select(*QUOTE_LINES)
+    last_line = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = splits.select("file_id", "split", (last_line - F.col("last_place")).alias("shift"))
+    columns = {
+        "line_no": F.col("place") + F.col("shift"),
+        "received_at": from_epoch_seconds(F.unix_seconds("modified"), zone),
+        "raw_line": F.col("text"),
+    }
+    numbered = lookup_join(lines, materialize(shifts), ["file_id", "split"]).withColumns(columns)
+    return numbered.select(*QUOTE_LINES, "path")
 
 
 def write_line_bundle(lines: DataFrame, folder: str) -> None:

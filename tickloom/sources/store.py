@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import STORE_TABLES, TableSpec
 from tickloom.sources.files import FileSystem
-from tickloom.sources.table import SCHEMA_FILE, Table
+from tickloom.sources.table import SCHEMA_FILE, WRITE, Table
 
 
 class Store:
     """The store at ``root``, on any file system with atomic folder renames.
 
-    ``base`` gives the starting rows of tables by name. Such a table is read where it lies, and
-    copied into the store only when a job first opens it for writing.
+    ``base`` gives the starting rows of tables by name. They are read where they lie, and the store
+    holds only what jobs add or change, so it must be given the same ``base`` whenever it is used.
     """
 
     def __init__(
@@ -28,17 +28,14 @@ class Store:
 
     def open(self, spec: TableSpec) -> Table:
         """A table, ready for writing: created if missing, with any stopped write finished."""
-        table = Table(self.spark, self.root, spec).prepare()
-        if spec.name in self._base and table.is_new():
-            table.load(self._base[spec.name])
-        return table
+        return Table(self.spark, self.root, spec, self._base.get(spec.name)).prepare()
 
     def read(self, spec: TableSpec, first: date = date.min, last: date = date.max) -> DataFrame:
         """A table's rows; those outside the dates ``first`` to ``last`` may be left unread.
 
         A table that doesn't exist yet reads as empty.
         """
-        table = Table(self.spark, self.root, spec)
+        table = Table(self.spark, self.root, spec, self._base.get(spec.name))
         if spec.name in self._base and table.is_new():
             return self._base[spec.name]
         return table.read(table.partitions(first, last))
@@ -51,7 +48,7 @@ class Store:
             path = f"{self.root}/{name}"
             if files.exists(f"{path}/{SCHEMA_FILE}"):
                 schema = files.read_text(f"{path}/{SCHEMA_FILE}")
-                tables[name] = self.spark.read.schema(schema).parquet(path)
+                tables[name] = self.spark.read.schema(schema).parquet(path).drop(WRITE)
         return tables
 
     def extract_path(self, name: str) -> str:

@@ -11,11 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.datasets import file_stream_reader
-from tickloom.sources.files import publish_folder
-
-# Files are read whole, which gives their lines numbers, so a file of quotes stays around 15 MB.
-LINES_PER_FILE = 200_000
+from tickloom.sources.files import publish_folder, require_input
 
 _FOLDER_NAME_LENGTH = 240
 
@@ -60,20 +56,30 @@ def write_symbol_files(
     }
     folders = [*names, *subfolders]
     lines = rows.withColumns(names).sortWithinPartitions(*folders, *order).select(*folders, line)
-    writer = lines.write.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy(*folders)
-    publish_folder(rows.sparkSession, folder, writer.text)
+    publish_folder(rows.sparkSession, folder, lines.write.partitionBy(*folders).text)
+
+
+def file_id() -> Column:
+    """The id of the file being read. One that is overwritten or sent again gets another."""
+    return F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "modification_time", "size")))
 
 
-def read_symbol_files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
-    """One row per file: its ``symbol``, ``path``, ``modified`` time and ``text``.
+def read_symbol_files(
+    spark: SparkSession, source: str | list[str], what: str, symbol: str | None, whole: bool
+) -> DataFrame:
+    """The ``text`` of each line, or with ``whole`` of each file, in a folder or in listed files.
 
-    The text is whole but for one final line feed. A file outside a symbol's folder fails the read.
-    A stream takes each path once, so it doesn't see a file being overwritten.
+    A row also has its file's ``file_id``, ``symbol``, ``path`` and ``modified`` time, and the
+    offset of its ``split``. Without ``symbol``, a file outside a symbol's folder fails the read.
     """
-    reader = file_stream_reader(spark) if streaming else spark.read
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        _symbol_in(F.col("_metadata.file_path")).alias("symbol"),
-        F.col("_metadata.file_path").alias("path"),
+    if isinstance(source, str):
+        require_input(spark, source, what)
+    path = F.col("_metadata.file_path")
+    return spark.read.text(source, whole, lineSep="\n", recursiveFileLookup=True).select(
+        file_id().alias("file_id"),
+        (_symbol_in(path) if symbol is None else F.lit(symbol)).alias("symbol"),
+        path.alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.regexp_replace("value", r"\n\z", "").alias("text"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
     )

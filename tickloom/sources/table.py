@@ -2,8 +2,8 @@
 
 Spark's append and overwrite modes can lose or repeat rows if a job dies while committing, so
 writes go through ``_writes/TABLE`` beside the table. Rows are written there in full, one rename
-makes them the *pending* write, and more renames move them in. A job stopped before the first
-rename has changed nothing; one stopped after it is finished by the next job to open the table.
+makes them the *pending* write, and one more per partition moves them in. A job stopped before the
+first rename has changed nothing; one stopped after it is finished by the next to open the table.
 Files that a write supersedes are never deleted: they stay in that write's folder, under ``old``.
 
 A table has one writer at a time. A job fails, changing nothing, if another wrote since it began.
@@ -13,19 +13,23 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import date_of
+from tickloom.functions.clock import date_array, date_of
 from tickloom.schemas import TableSpec, ddl
 from tickloom.sources.files import FileSystem, unique_name
 
 # Marks a folder as a table, and holds its declared schema.
 SCHEMA_FILE = "_schema"
 
+# Within a partition, the files of each write have a folder of their own, named by this column.
+WRITE = "write"
+
 # How long a reader waits for a write that is being moved in.
 READER_PATIENCE_SECONDS = 60
 
@@ -37,12 +41,19 @@ _SMALL_WRITE_ROWS = 200_000
 
 
 class Table:
-    """One table of a store. A partition is named by the date on which its period starts."""
+    """One table of a store. A partition is named by the date on which its period starts.
+
+    ``base`` holds the table's starting rows. They are read where they lie, until a write replaces
+    their partition.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, base: DataFrame | None = None
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
+        self._base = base
         self._files = FileSystem(spark, root)
         self._writes = f"{root}/_writes/{spec.name}"
         self._pending = f"{self._writes}/pending"
@@ -88,33 +99,40 @@ class Table:
 
     def partitions(self, first: date = date.min, last: date = date.max) -> set[date]:
         """The stored partitions that may hold dates from ``first`` to ``last``."""
-        stored = map(self._partition_of_child, self._children(None))
+        stored = {*map(self._partition_of_child, self._children(None)), *self._in_base()}
         return {start for start in stored if self.partition_of(first) <= start <= last}
 
     def holds_any(self, partitions: Collection[date]) -> bool:
         """Whether any of ``partitions`` is stored."""
-        return bool(self._children(partitions))
+        return not self.partitions().isdisjoint(partitions)
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows now in ``partitions``, or in the whole table. No other folder is listed."""
         self._await_pending()
         columns = self.spec.stored_columns
-        children = self._children(partitions)
-        if not children:
+        if folders := [f"{self.path}/{child}" for child in self._children(partitions)]:
+            rows = self.spark.read.schema(ddl(columns)).parquet(*folders, recursiveFileLookup=True)
+        else:
             nulls = (f"cast(NULL AS {kind}) {name}" for name, kind in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns))
-        return reader.parquet(*(f"{self.path}/{child}" for child in children))
+            rows = self.spark.range(0).selectExpr(*nulls).limit(0)
+        if starts := [day for day in self._in_base() if partitions is None or day in partitions]:
+            is_wanted = F.array_contains(date_array(starts), self.partition())
+            rows = rows.unionByName(self._base.where(is_wanted), allowMissingColumns=True)
+        return rows
 
     def last_id(self) -> int:
         """A number that no stored id exceeds; from the last write's record if that knew one."""
         if self.is_new():
-            return 0
+            return max([0, *self._base_ids.values()])
         recorded = self._record(self._latest)["last_id"]
         if recorded is None:
             recorded = self.read().agg(F.max("id")).first()[0]
         return max(recorded or 0, 0)
 
+    def note(self) -> Mapping:
+        """What the last write noted about its rows. It changes together with them."""
+        return {} if self.is_new() else self._record(self._latest)["note"]
+
     def load(self, rows: DataFrame) -> None:
         """Fill a new table with rows that already have their ids."""
         row_count, last_id = rows.agg(F.count("*"), F.max("id")).first()
@@ -124,16 +142,31 @@ class Table:
         self, rows: DataFrame, row_count: int | None = None, last_id: int | None = None
     ) -> None:
         """Add ``rows``, all or none. ``row_count`` and ``last_id`` save work if they are known."""
-        self._commit(rows, [], row_count, last_id)
+        self._commit(rows, (), row_count, {"last_id": last_id, "note": {}})
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[date] | None = None,
         last_id: int | None = None,
+        note: Mapping | None = None,
     ) -> None:
         """Empty ``partitions``, or the whole table, and add ``rows``, as one write."""
-        self._commit(rows, self._children(partitions), None, last_id)
+        emptied = self.partitions() if partitions is None else partitions
+        self._commit(rows, emptied, None, {"last_id": last_id, "note": note or {}})
+
+    @cached_property
+    def _base_ids(self) -> dict[date, int]:
+        """The greatest id in each partition of the starting rows."""
+        if self._base is None:
+            return {}
+        return dict(self._base.groupBy(self.partition()).agg(F.max("id")).collect())
+
+    def _in_base(self) -> set[date]:
+        """The partitions whose starting rows no write has replaced."""
+        if self._base is None or self.is_new():
+            return set(self._base_ids)
+        return set(map(date.fromisoformat, self._record(self._latest)["in_base"]))
 
     def _partition_of_child(self, child: str) -> date:
         if self.spec.time_column is None:
@@ -141,7 +174,7 @@ class Table:
         return date.fromisoformat(child.removeprefix(f"{self.spec.period}="))
 
     def _children(self, partitions: Collection[date] | None) -> list[str]:
-        """The folders of ``partitions``, or the files of a table without a time column."""
+        """The folders of ``partitions``, or of the writes to a table without a time column."""
         children = self._files.children(self.path)
         if partitions is None:
             return children
@@ -172,26 +205,34 @@ class Table:
             *(f"cast({checked.get(name, name)} AS {kind}) {name}" for name, kind in columns.items())
         )
 
-    def _write_files(self, rows: DataFrame, folder: str, row_count: int | None) -> None:
-        folders = []
+    def _write_files(self, rows: DataFrame, folder: str, write: str, row_count: int | None) -> None:
+        periods = []
         if self.spec.time_column is not None:
-            folders = [self.spec.period]
+            periods = [self.spec.period]
             rows = rows.withColumn(self.spec.period, self.partition())
             if row_count is not None and row_count <= _SMALL_WRITE_ROWS:
                 # Rebalancing would hand all of a small write's files to a single task.
-                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *folders)
+                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *periods)
             else:
-                rows = rows.hint("rebalance", *folders)
-            rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder, partitionBy=folders)
+                rows = rows.hint("rebalance", *periods)
+        # Spark would drop a plain literal from the sort, and then sort by the folders alone.
+        rows = rows.withColumn(WRITE, F.explode(F.lit([write])))
+        rows = rows.sortWithinPartitions(*periods, WRITE, *self.spec.sort_by)
+        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(folder, partitionBy=[*periods, WRITE])
 
     def _commit(
-        self, rows: DataFrame, superseded: list[str], row_count: int | None, last_id: int | None
+        self, rows: DataFrame, emptied: Collection[date], row_count: int | None, facts: Mapping
     ) -> None:
         name = unique_name()
         draft = f"{self._writes}/draft-{name}"
-        self._write_files(self._conform(rows), f"{draft}/new", row_count)
-        record = {"name": name, "superseded": superseded, "last_id": last_id}
+        record = {
+            "name": name,
+            "superseded": self._children(emptied) if emptied else [],
+            "in_base": sorted(map(str, self._in_base().difference(emptied))),
+            **facts,
+        }
+        self._write_files(self._conform(rows), f"{draft}/new", name, row_count)
         self._files.write_text(f"{draft}/record.json", json.dumps(record))
         if self._last_write() != self._last_seen_write:
             raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
@@ -202,18 +243,17 @@ class Table:
     def _finish_pending(self) -> None:
         """Move the pending write in. Every step can be repeated after a stop."""
         files, new, old = self._files, f"{self._pending}/new", f"{self._pending}/old"
-        waiting = set(self._record(self._pending)["superseded"]) - set(files.children(old))
+        record = self._record(self._pending)
+        waiting = set(record["superseded"]) - set(files.children(old))
         if waiting:
             files.make_folder(old)
         for child in sorted(waiting):
             files.move(f"{self.path}/{child}", f"{old}/{child}")
         stored = set(files.children(self.path))
         for child in files.children(new):
-            if child in stored:
-                for name in files.children(f"{new}/{child}"):
-                    files.move(f"{new}/{child}/{name}", f"{self.path}/{child}/{name}")
-            else:
-                files.move(f"{new}/{child}", f"{self.path}/{child}")
+            folder = f"{child}/{WRITE}={record['name']}" if child in stored else child
+            if files.exists(f"{new}/{folder}"):
+                files.move(f"{new}/{folder}", f"{self.path}/{folder}")
         if earlier := self._last_write():
             files.move(self._latest, f"{self._writes}/{earlier}")
         files.move(self._pending, self._latest)

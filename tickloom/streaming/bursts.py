@@ -18,10 +18,10 @@ from tickloom.functions.clock import date_of, seconds, slot_of
 from tickloom.functions.decimals import PRICE
 from tickloom.operators.ticks import price_date
 from tickloom.plans.writes import replace_groups
-from tickloom.schemas import TIME, TableSpec
+from tickloom.schemas import SERIES, TIME, TableSpec
 from tickloom.session import materialize
 from tickloom.sources.store import Store
-from tickloom.streaming.history import SYMBOL_DATE, TICK_COLUMNS, TickHistory
+from tickloom.streaming.history import SYMBOL_DATE, TICK_COLUMNS, TickHistory, with_surroundings
 from tickloom.streaming.runner import start_stream
 
 TICK_BURSTS = TableSpec(
@@ -37,7 +37,7 @@ TICK_BURSTS = TableSpec(
     },
     key=("symbol", "started_at"),
     time_column="price_date",
-    period="month",
+    sort_by=SERIES,
 )
 
 BURST_PIECES = replace(
@@ -83,6 +83,28 @@ def _pieces(ticks: DataFrame, gap: int, is_burst: Column) -> DataFrame:
     return pieces.where(is_burst | F.col("near_midnight"))
 
 
+def _every_date() -> Column:
+    return F.explode(F.sequence(date_of("started_at"), date_of("ended_at"))).alias("price_date")
+
+
+def _affected_dates(sessions: DataFrame, touched: DataFrame) -> DataFrame:
+    """Sessions only grow, so any burst that changed starts within one that has a touched date."""
+    dated = sessions.select("symbol", "started_at", "ended_at", _every_date())
+    changed = dated.join(touched, list(SYMBOL_DATE), "left_semi").drop("price_date").distinct()
+    return touched.union(changed.select("symbol", _every_date())).distinct()
+
+
+def _midnight_sessions(pieces: DataFrame, touched: DataFrame, gap: int) -> DataFrame:
+    """The affected dates, each with the sessions near a midnight that start on it, if any."""
+    sessions = materialize(_join_spans(pieces.where("near_midnight"), ["symbol"], gap))
+    needs = {
+        "needs_from": F.date_sub("price_date", 1),
+        "needs_until": F.date_add(F.greatest("price_date", date_of("ended_at")), 1),
+    }
+    affected = _affected_dates(sessions, touched)
+    return affected.join(sessions, list(SYMBOL_DATE), "left").withColumns(needs)
+
+
 def start_burst_detection(
     store: Store, ticks: DataFrame, every: str | None = None, gap: int = 10, min_ticks: int = 3
 ) -> StreamingQuery:
@@ -101,14 +123,8 @@ def start_burst_detection(
         fresh = _pieces(history.of_dates(touched), gap, is_burst)
         replace_groups(pieces, fresh, touched, pieces.partitions_of(touched))
 
-        # Sessions only grow, so any burst that changed starts within one that has a touched date.
-        edges = pieces.read().where("near_midnight")
-        joined = materialize(_join_spans(edges, ["symbol"], gap))
-        every_date = F.explode(F.sequence(date_of("started_at"), date_of("ended_at")))
-        changed = joined.withColumn("price_date", every_date).join(touched, day, "left_semi")
-        spanned = changed.drop("price_date").distinct().withColumn("price_date", every_date)
-        affected = materialize(touched.union(spanned.select(*day)).distinct())
-
+        joined = with_surroundings(pieces, touched, lambda p: _midnight_sessions(p, touched, gap))
+        affected = materialize(joined.select(*day).distinct())
         partitions = bursts.partitions_of(affected)
         inner = pieces.read(partitions).where("NOT near_midnight").drop("near_midnight")
         current = joined.unionByName(inner).where(is_burst).join(affected, day, "left_semi")

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.decimals import PRICE, percent_change
 from tickloom.operators.ticks import hour_start, positive, priced_tick
 from tickloom.plans.writes import replace_groups
-from tickloom.schemas import TIME, TableSpec
+from tickloom.schemas import SERIES, TIME, TableSpec
 from tickloom.session import materialize
 from tickloom.sources.store import Store
-from tickloom.streaming.history import TICK_COLUMNS
+from tickloom.streaming.history import TICK_COLUMNS, read_for
 from tickloom.streaming.runner import start_stream
 
 # The collected price is stored with ``is_collected`` set and an ``exchange_id`` of 0.
@@ -31,7 +31,7 @@ HOURLY_LAST_PRICES = TableSpec(
     },
     key=("symbol", "hour_start", "is_collected", "exchange_id"),
     time_column="hour_start",
-    period="week",
+    sort_by=SERIES,
 )
 
 DIVERGENCES = TableSpec(
@@ -46,7 +46,7 @@ DIVERGENCES = TableSpec(
     },
     key=("exchange_id", "symbol", "hour_start"),
     time_column="hour_start",
-    period="week",
+    sort_by=SERIES,
 )
 
 _SYMBOL_HOUR = ["symbol", "hour_start"]
@@ -86,9 +86,9 @@ def start_divergence_flags(
 
     def write_batch(changed: DataFrame, _: int) -> None:
         prices, flags = store.open(HOURLY_LAST_PRICES), store.open(DIVERGENCES)
-        weeks = prices.partitions_of(changed)
-        replace_groups(prices, changed, changed.select(*HOURLY_LAST_PRICES.key), weeks)
+        days = prices.partitions_of(changed)
+        replace_groups(prices, changed, changed.select(*HOURLY_LAST_PRICES.key), days)
         hours = materialize(changed.select(*_SYMBOL_HOUR).distinct())
-        replace_groups(flags, _flags(prices.read(weeks), hours, percent), hours, weeks)
+        replace_groups(flags, _flags(read_for(prices, days, hours), hours, percent), hours, days)
 
     return start_stream(store, "divergence", last_prices, write_batch, every, "update")

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+from datetime import date
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import date_array
 from tickloom.operators.skew import lookup_join
 from tickloom.operators.ticks import price_date
 from tickloom.plans.writes import insert_missing
 from tickloom.schemas import PRICE_TICKS, TableSpec
+from tickloom.session import materialize
 from tickloom.sources.store import Store
+from tickloom.sources.table import Table
 
 SYMBOL_DATE = ("symbol", "price_date")
 TICK_COLUMNS = {
@@ -16,6 +23,35 @@ TICK_COLUMNS = {
 }
 
 
+def read_for(table: Table, partitions: Collection[date], rows: DataFrame) -> DataFrame:
+    """Some partitions of a table that is sorted by symbol, skipping symbols far from ``rows``'."""
+    first, last = rows.agg(F.min("symbol"), F.max("symbol")).first()
+    return table.read(partitions).where(F.col("symbol").between(first, last))
+
+
+def with_surroundings(
+    table: Table, touched: DataFrame, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Materialize ``compute`` of the rows that the touched symbols have near the touched dates.
+
+    Each result row must say from which date to which it depends on the table, as ``needs_from`` and
+    ``needs_until``; null is unbounded. The surroundings are widened until they cover those needs,
+    so the work follows the gaps next to a batch and not the length of the history.
+    """
+    days, stored, reach = table.partitions_of(touched), table.partitions(), 2
+    symbols = touched.select("symbol").distinct()
+
+    def is_needed(day: Column) -> Column:
+        return day.between(F.coalesce("needs_from", day), F.coalesce("needs_until", day))
+
+    while True:
+        near = {day for day in stored if any(abs(day - own).days <= reach for own in days)}
+        result = materialize(compute(table.read(near).join(symbols, "symbol", "left_semi")))
+        if near == stored or result.where(F.exists(date_array(stored - near), is_needed)).isEmpty():
+            return result.drop("needs_from", "needs_until")
+        reach *= 8
+
+
 class TickHistory:
     """The table ``STREAM_ticks``, which only the stream of that name writes."""
 
@@ -35,5 +71,5 @@ class TickHistory:
     def of_dates(self, dates: DataFrame) -> DataFrame:
         """The ticks of a materialized table of symbols and dates, joined to its other columns."""
         table = self._store.open(self._spec)
-        ticks = table.read(table.partitions_of(dates, "price_date")).select("*", price_date())
-        return lookup_join(ticks, dates, SYMBOL_DATE)
+        ticks = read_for(table, table.partitions_of(dates, "price_date"), dates)
+        return lookup_join(ticks.select("*", price_date()), dates, SYMBOL_DATE)

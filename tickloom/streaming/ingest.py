@@ -13,21 +13,25 @@ from tickloom.streaming.runner import start_stream
 
 
 def start_page_collection(
-    store: Store, pages: DataFrame, every: str | None = None
+    store: Store, pages: DataFrame, every: str | None = None, collector_id: int = 0
 ) -> StreamingQuery:
-    """Turn each arriving page into one tick or one quarantined row, and audit each batch."""
+    """Turn each arriving page into one tick or one quarantined row, and log each batch's runs."""
 
-    def write_batch(verdicts: DataFrame, batch_id: int) -> None:
-        store_pages(store, verdicts, f"stream-{batch_id}")
+    def write_batch(verdicts: DataFrame, _: int) -> None:
+        store_pages(store, verdicts, collector_id)
 
     return start_stream(store, "pages", page_verdicts(pages), write_batch, every)
 
 
-def start_line_loading(store: Store, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Turn each arriving staging line into one tick or one quarantined row."""
-    return start_stream(
-        store, "lines", parse_lines(lines), lambda batch, _: store_lines(store, batch), every
-    )
+def start_line_loading(
+    store: Store, lines: DataFrame, every: str | None = None, collector_id: int = 0
+) -> StreamingQuery:
+    """Turn each arriving line into one tick or one quarantined row, and log each batch's runs."""
+
+    def write_batch(verdicts: DataFrame, _: int) -> None:
+        store_lines(store, verdicts, collector_id)
+
+    return start_stream(store, "lines", parse_lines(lines), write_batch, every)
 
 
 def start_feed_loading(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.decimals import PRICE, percent_change
+from tickloom.functions.decimals import percent_change
 from tickloom.operators.ordered import OrderedRows
 from tickloom.operators.ticks import price_date, priced_tick
 from tickloom.plans.writes import replace_groups
-from tickloom.schemas import TICK_ORDER, TIME, TableSpec
+from tickloom.schemas import PRICED_TICK, SERIES, TICK_ORDER, TableSpec
 from tickloom.session import materialize, run_together
 from tickloom.sources.store import Store
-from tickloom.streaming.history import SYMBOL_DATE, TICK_COLUMNS, TickHistory
+from tickloom.streaming.history import SYMBOL_DATE, TICK_COLUMNS, TickHistory, with_surroundings
 from tickloom.streaming.runner import start_stream
 
 PRICE_JUMPS = TableSpec(
@@ -30,40 +30,44 @@ PRICE_JUMPS = TableSpec(
     },
     key=("id",),
     time_column="price_date",
-    period="month",
+    sort_by=SERIES,
 )
 
 LAST_TICKS = TableSpec(
     name="jumps_last_ticks",
-    columns={
-        "symbol": "string",
-        "price_date": "date",
-        "last_tick": f"struct<tick_time: {TIME}, id: bigint, price_usd: {PRICE}>",
-    },
+    columns={"symbol": "string", "price_date": "date", "last_tick": PRICED_TICK},
     key=SYMBOL_DATE,
     time_column="price_date",
-    period="month",
+    sort_by=SERIES,
 )
 
 
 def _affected_dates(store: Store, batch: DataFrame) -> DataFrame:
     """The batch's dates and each one's next date with ticks, with the tick that leads into them."""
     table = store.open(LAST_TICKS)
-    arrived = batch.select(
-        "symbol", price_date(), priced_tick().alias("last_tick"), F.lit(True).alias("is_touched")
-    )
-    known = table.read().withColumn("is_touched", F.lit(False))
-    dates = (
-        arrived.unionByName(known)
-        .groupBy(*SYMBOL_DATE)
-        .agg(F.max("last_tick").alias("last_tick"), F.max("is_touched").alias("is_touched"))
+    touched = materialize(
+        batch.groupBy("symbol", price_date()).agg(F.max(priced_tick()).alias("last_tick"))
     )
     by_date = Window.partitionBy("symbol").orderBy("price_date")
-    affected = materialize(
-        dates.withColumn("leading_tick", F.lag("last_tick").over(by_date))
-        .withColumn("is_affected", F.col("is_touched") | F.lag("is_touched").over(by_date))
-        .where("is_affected")
-    )
+    is_touched, day = F.col("is_touched"), F.col("price_date")
+
+    def with_neighbours(known: DataFrame) -> DataFrame:
+        neighbours = {
+            "leading_tick": F.lag("last_tick").over(by_date),
+            "is_affected": is_touched | F.lag(is_touched).over(by_date),
+            "needs_from": F.when(is_touched, F.lag(day).over(by_date)).otherwise(day),
+            "needs_until": F.when(is_touched, F.lead(day).over(by_date)).otherwise(day),
+        }
+        return (
+            touched.withColumn("is_touched", F.lit(True))
+            .unionByName(known.withColumn("is_touched", F.lit(False)))
+            .groupBy(*SYMBOL_DATE)
+            .agg(F.max("last_tick").alias("last_tick"), F.max(is_touched).alias("is_touched"))
+            .withColumns(neighbours)
+            .where("is_affected")
+        )
+
+    affected = with_surroundings(table, touched, with_neighbours)
     replace_groups(table, affected, affected.select(*SYMBOL_DATE), table.partitions_of(affected))
     return affected.select(*SYMBOL_DATE, "leading_tick")
 

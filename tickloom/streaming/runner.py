@@ -18,18 +18,19 @@ def start_stream(
     write_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
     output_mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Start, or resume from its checkpoint in the store, the stream called ``name``.
 
     With ``every``, such as "1 hour", it runs until stopped; without, until the waiting input is
-    done. ``write_batch`` gets each batch, materialized, and its number. After a stop it gets the
-    last batch again, so it must be safe to repeat.
+    done. ``write_batch`` gets what ``condense`` makes of each batch, materialized, and its number.
+    After a stop it gets the last batch again, so it must be safe to repeat.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
             # The stream's own session has adaptive execution off, so the store's takes over.
-            write_batch(materialize(batch, store.spark), batch_id)
+            write_batch(materialize(condense(batch), store.spark), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

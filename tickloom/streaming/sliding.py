@@ -15,9 +15,10 @@ from tickloom.operators.bars import bar_parts, ohlc
 from tickloom.operators.skew import lookup_join
 from tickloom.operators.ticks import hour_start
 from tickloom.plans.writes import replace_groups
-from tickloom.schemas import OHLC_COLUMNS, TIME, TableSpec
+from tickloom.schemas import OHLC_COLUMNS, SERIES, TIME, TableSpec
 from tickloom.session import materialize
 from tickloom.sources.store import Store
+from tickloom.streaming.history import read_for
 from tickloom.streaming.runner import start_stream
 
 HOURLY_BARS = TableSpec(
@@ -25,7 +26,7 @@ HOURLY_BARS = TableSpec(
     columns={"symbol": "string", "hour_start": TIME, **OHLC_COLUMNS, "tick_count": "bigint"},
     key=("symbol", "hour_start"),
     time_column="hour_start",
-    period="week",
+    sort_by=SERIES,
 )
 
 SLIDING_BARS = TableSpec(
@@ -39,7 +40,7 @@ SLIDING_BARS = TableSpec(
     },
     key=("symbol", "window_start"),
     time_column="start_date",
-    period="week",
+    sort_by=SERIES,
 )
 
 _LATER_HOURS = 23
@@ -90,8 +91,8 @@ def start_sliding_bars(store: Store, ticks: DataFrame, every: str | None = None)
         dated = {"start_date": date_of("hour_start")}
         start_dates = materialize(_with_neighbour(hours.withColumns(dated), -1))
         covered = materialize(_with_neighbour(start_dates, 1))
-        stored = hourly.read(hourly.partitions_of(covered, "start_date")).withColumns(dated)
-        needed = lookup_join(stored, covered, covered.columns, "left_semi")
+        stored = read_for(hourly, hourly.partitions_of(covered, "start_date"), covered)
+        needed = lookup_join(stored.withColumns(dated), covered, covered.columns, "left_semi")
         windows = lookup_join(_windows(needed), start_dates, start_dates.columns, "left_semi")
         replace_groups(sliding, windows, start_dates, sliding.partitions_of(start_dates))
 

@@ -1,28 +1,39 @@
-"""Daily bars from a tick stream, in two policies: repair for ever, or close each date at 23:55.
-
-Both keep bar parts per symbol and date as streaming state, which Spark versions by batch, so a
-replayed batch counts once.
-"""
+"""Daily bars from a tick stream, in two policies: repair for ever, or close each date at 23:55."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import DAY, closing_time, date_of, moment
-from tickloom.operators.bars import bar_measures, daily_bars, daily_parts
-from tickloom.operators.ticks import arrived_late
+from tickloom.functions.clock import CLOSING_TIME, date_array, date_of, moment, wall_clock_now
+from tickloom.operators.bars import bar_measures, daily_bars, daily_parts, merged_parts
+from tickloom.operators.ticks import arrived_late, price_date
 from tickloom.plans.writes import upsert
-from tickloom.schemas import BAR_COLUMNS, DAILY_SUMMARIES, SERIES, TIME, TableSpec
-from tickloom.session import materialize
+from tickloom.schemas import BAR_COLUMNS, DAILY_SUMMARIES, PRICED_TICK, SERIES, TableSpec
 from tickloom.sources.store import Store
+from tickloom.sources.table import Table
 from tickloom.streaming.runner import start_stream
 
-# The bars of dates that the nightly stream has not closed yet.
+# The nightly stream's whole state: the bar parts of the dates that it has not closed yet.
 OPEN_BARS = TableSpec(
     name="open_bars",
-    columns={"symbol": "string", "price_date": "date", **BAR_COLUMNS, "last_arrival": TIME},
+    columns={
+        "symbol": "string",
+        "price_date": "date",
+        "first_tick": PRICED_TICK,
+        "last_tick": PRICED_TICK,
+        "highest_price": BAR_COLUMNS["highest_price"],
+        "lowest_price": BAR_COLUMNS["lowest_price"],
+        "tick_count": "bigint",
+        "price_sum": "decimal(38,8)",
+        "volume_sum": "decimal(38,0)",
+    },
     key=DAILY_SUMMARIES.key,
 )
 
@@ -37,7 +48,10 @@ def _upsert_bars(store: Store, bars: DataFrame) -> None:
 def start_summary_upkeep(
     store: Store, ticks: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, upsert the bars that it touched. No tick is too late."""
+    """After each batch, upsert the bars that it touched. No tick is too late.
+
+    The bar parts are streaming state, which Spark versions, so a replayed batch counts once.
+    """
     return start_stream(
         store,
         "summaries",
@@ -48,45 +62,100 @@ def start_summary_upkeep(
     )
 
 
+@dataclass
+class _Progress:
+    """The nightly stream's last batch, its ticks per open date, and the dates that it closed."""
+
+    batch_id: int
+    open_ticks: Counter[date]
+    closed: set[date]
+
+    @classmethod
+    def of(cls, table: Table) -> _Progress:
+        note = table.note()
+        counts = {date.fromisoformat(day): count for day, count in note.get("open", {}).items()}
+        closed = set(map(date.fromisoformat, note.get("closed", ())))
+        return cls(note.get("batch_id", -1), Counter(counts), closed)
+
+    def close(self, store: Store, table: Table, parts: DataFrame, days: set[date]) -> None:
+        """Write the bars of ``days``, then keep the other parts and this progress in one step."""
+        if days:
+            bars = parts.where(_among(days)).select(*OPEN_BARS.key, *bar_measures())
+            upsert(store.open(DAILY_SUMMARIES), bars, days)
+        note = {
+            "batch_id": self.batch_id,
+            "open": {str(day): count for day, count in self.open_ticks.items() if day not in days},
+            "closed": sorted(map(str, self.closed | days)),
+        }
+        table.replace(parts.where(~_among(days)), note=note)
+
+
+def _among(days: Collection[date], time: str = "price_date") -> Column:
+    return F.array_contains(date_array(days), date_of(time))
+
+
+def _arrival() -> Column:
+    return F.coalesce("created_at", "tick_time")
+
+
+def _timely(ticks: DataFrame, days: Collection[date]) -> DataFrame:
+    """The ticks that count for some dates. Their range lets the scan skip all other files."""
+    in_range = date_of("tick_time").between(min(days), max(days))
+    return ticks.where(in_range & _among(days, "tick_time") & ~arrived_late(_arrival()))
+
+
+def _arrived_parts(ticks: DataFrame) -> DataFrame:
+    """Bar parts with their ``last_arrival``. Late ticks only show the time, under a null symbol."""
+    pooled = ticks.withColumn("symbol", F.when(~arrived_late(_arrival()), F.col("symbol")))
+    credible = F.when(_arrival() <= moment(wall_clock_now()), _arrival())
+    return daily_parts(pooled, SERIES, F.max(credible).alias("last_arrival"))
+
+
 def start_nightly_summary(
-    store: Store, ticks: DataFrame, every: str | None = None, forget_after_days: int | None = None
+    store: Store, ticks: DataFrame, delivered: Callable[[], DataFrame], every: str | None = None
 ) -> StreamingQuery:
-    """Write each date's bars once, when arrivals have passed 23:55 on that date.
+    """Write each date's bars once, when arrivals have passed its 23:55, and then forget the date.
 
     A tick arrives at its ``created_at``, or else its ``tick_time``, and is dropped if that is too
-    late for its date. This depends on the tick alone, so batch boundaries can't change a bar; if
-    files come out of order, a closed bar is corrected rather than a timely tick lost.
+    late for its date. This depends on the tick alone, so batch boundaries can't change a bar.
 
-    With ``forget_after_days``, the state of dates that far behind the newest is dropped, which
-    bounds the state of a stream that runs for ever.
+    ``delivered`` reads the stream's source as a table. A date stays open while timely ticks of it
+    still wait there, so waiting files may come in any order. Should a timely tick be delivered only
+    after its date has closed, that date is rebuilt from the source rather than the tick lost.
     """
-    arrival = F.coalesce("created_at", "tick_time")
-    # Late ticks are pooled under a null symbol: they make no bar, but still show the time.
-    ticks = ticks.withColumn("symbol", F.when(~arrived_late(arrival), F.col("symbol")))
-    keys = SERIES
-    if forget_after_days is not None:
-        day = F.timestamp_seconds(F.unix_date(date_of("tick_time")).cast("long") * DAY)
-        ticks = ticks.withColumn("day", day).withWatermark("day", f"{forget_after_days} days")
-        keys = (*SERIES, "day")
-    parts = daily_parts(ticks, keys, F.max(arrival).alias("last_arrival"))
-    bars = parts.select(*OPEN_BARS.key, *bar_measures(), "last_arrival")
-
-    def write_batch(changed: DataFrame, _: int) -> None:
-        table = store.open(OPEN_BARS)
-        waiting = changed
-        if table.partitions():
-            unchanged = table.read().join(changed, list(OPEN_BARS.key), "left_anti")
-            waiting = materialize(unchanged.unionByName(changed))
-        clock = waiting.agg(F.max("last_arrival")).first()[0]
-        if clock is not None:
-            timely = waiting.where(F.col("symbol").isNotNull())
-            is_closed = closing_time("price_date") <= moment(clock)
-            _upsert_bars(store, timely.where(is_closed))
-            table.replace(timely.where(~is_closed))
 
-    return start_stream(store, "nightly", bars, write_batch, every, "update")
+    def write_batch(arrived: DataFrame, batch_id: int) -> None:
+        table = store.open(OPEN_BARS)
+        progress = _Progress.of(table)
+        if progress.batch_id == batch_id:
+            return
+        is_timely = F.col("symbol").isNotNull()
+        timely_ticks = F.sum(F.when(is_timely, F.col("tick_count")))
+        tally = arrived.groupBy("price_date").agg(timely_ticks, F.max("last_arrival")).collect()
+        counts = {day: count for day, count, _ in tally if count}
+        if reopened := progress.closed & counts.keys():
+            rebuilt = daily_bars(_timely(delivered(), reopened))
+            upsert(store.open(DAILY_SUMMARIES), rebuilt, reopened)
+
+        parts = arrived.where(is_timely & ~_among(reopened)).drop("last_arrival")
+        if progress.open_ticks:
+            parts = parts.unionByName(table.read()).groupBy(*OPEN_BARS.key).agg(*merged_parts())
+        progress.batch_id = batch_id
+        progress.open_ticks.update({day: counts[day] for day in counts.keys() - reopened})
+
+        # Only this batch sets the clock, so one tick from the far future can't close later dates.
+        passed = max(((at - CLOSING_TIME).date() for _, _, at in tally if at), default=date.min)
+        if due := {day for day in progress.open_ticks if day <= passed}:
+            totals = _timely(delivered(), due).groupBy(price_date()).count().collect()
+            due -= {day for day, total in totals if total > progress.open_ticks[day]}
+        progress.close(store, table, parts, due)
+
+    return start_stream(store, "nightly", ticks, write_batch, every, condense=_arrived_parts)
 
 
 def flush_open_dates(store: Store) -> None:
-    """Write the bars that the nightly stream still holds open, once its input has ended."""
-    _upsert_bars(store, store.open(OPEN_BARS).read())
+    """Close the dates that the nightly stream still holds open, once its input has ended."""
+    table = store.open(OPEN_BARS)
+    progress = _Progress.of(table)
+    if progress.open_ticks:
+        progress.close(store, table, table.read(), set(progress.open_ticks))
