@@ -60,7 +60,8 @@ def ingest_and_log_runs(spark: SparkSession, data_dir: str, collector_id: int =
     store = trial_store(spark, data_dir, "collection_logs")
     collection.collect(store, read_table(spark, data_dir, "page_snapshots"), collector_id)
     collection.load_lines(store, read_table(spark, data_dir, "quote_lines"), collector_id)
-    return store.read(COLLECTION_LOGS).select(
+    logs = store.open(COLLECTION_LOGS).read()
+    return logs.select(
         F.coalesce("run_kind", F.lit("earlier")).alias("run_kind"),
         F.coalesce("source_id", "id").alias("source_id"),
         "id",
