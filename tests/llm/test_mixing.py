@@ -72,6 +72,13 @@ def test_whole_budgets_add_up_and_stay_close_to_exact_shares(spark, total):
     assert found.keys() == exact.keys() and all(abs(found[p] - exact[p]) <= 3 for p in exact)
 
 
+def test_a_parent_with_very_many_children_shares_alike_when_it_is_split(crowded):
+    supplies = {(f"host{n}",): 1 + n * 37 % 500 for n in range(300)}
+    recipe = Recipe(levels=("source",), total_tokens=50_000, max_epochs=1)
+    found, exact = budgets(crowded, supplies, recipe), exact_budgets(supplies, recipe, (), 50_000)
+    assert sum(found.values()) == 50_000 and all(abs(found[p] - exact[p]) < 1 for p in exact)
+
+
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget(spark, crowded):
     chance = random.Random(0)
     sources = chance.choices(["hot", "rare", None], [30, 1, 6], k=400)

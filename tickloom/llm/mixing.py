@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.rows import ROW, packed, unpacked, whole_text
+from tickloom.operators.ordered import OrderedRows, highest, total
 from tickloom.operators.skew import lookup_join
 from tickloom.session import materialize
 
@@ -60,23 +61,28 @@ def _shared_out(children: DataFrame) -> DataFrame:
     """Fill each parent's ``offered`` tokens into its children like water, up to their capacities.
 
     Children run dry in the order of capacity per weight. The others share the rest; rounding their
-    running total rather than each share makes the whole tokens add up exactly.
+    running total rather than each share makes the whole tokens add up exactly. A parent with very
+    many children is spread over several tasks.
     """
     capacity, weight, offered = F.col("capacity"), F.col("weight"), F.col("offered")
-    siblings = Window.partitionBy("parent")
-    amplest_first = siblings.orderBy((capacity / weight).desc(), "path")
-    scarcer = F.sum(capacity).over(siblings) - F.sum(capacity).over(amplest_first)
-    fair_share = (offered - scarcer) * (weight / F.sum(weight).over(amplest_first))
-    judged = children.withColumn("is_dry", capacity <= fair_share)
-
-    rest = offered - F.sum(F.when(F.col("is_dry"), capacity).otherwise(0)).over(siblings)
-    so_far = F.sum(F.when(~F.col("is_dry"), weight)).over(amplest_first)
-    running = judged.withColumn("so_far", so_far).withColumn(
-        "given", F.round(rest * (F.col("so_far") / F.max("so_far").over(siblings))).cast("long")
+    is_dry, given = F.col("is_dry"), F.col("given")
+    ranked = materialize(children.withColumn("scarcity", -capacity / weight))
+    scarcer = F.col("all_capacity") - F.col("ampler_capacity")
+    wet_weight = total(F.when(~is_dry, weight))
+    rest = offered - F.coalesce("dry_capacity", F.lit(0))
+    shared = (
+        OrderedRows.of(ranked, ["parent"], ["scarcity", "path"], ranked.count())
+        .through(ampler_capacity=total(capacity), ampler_weight=total(weight))
+        .overall(all_capacity=total(capacity))
+        .with_columns(is_dry=capacity <= (offered - scarcer) * (weight / F.col("ampler_weight")))
+        .through(so_far=wet_weight)
+        .overall(dry_capacity=total(F.when(is_dry, capacity)), in_all=highest(F.col("so_far")))
+        .with_columns(given=F.round(rest * (F.col("so_far") / F.col("in_all"))).cast("long"))
+        .before(given_before=highest(given))
     )
-    share = F.col("given") - F.lag("given", default=0).over(amplest_first)
-    budget = F.when(F.col("is_dry"), capacity).otherwise(F.least(share, capacity))
-    return running.select("path", budget.alias("budget"))
+    share = given - F.coalesce("given_before", F.lit(0))
+    budget = F.when(is_dry, capacity).otherwise(F.least(share, capacity))
+    return shared.frame().select("path", budget.alias("budget"))
 
 
 def allocate(supplies: DataFrame, recipe: Recipe) -> DataFrame:
@@ -86,9 +92,9 @@ def allocate(supplies: DataFrame, recipe: Recipe) -> DataFrame:
     total, or to all that can be supplied if that is less. Ties are broken by path.
     """
     depths = range(1, len(recipe.levels) + 1)
-    total = recipe.total_tokens
-    if total is None:
-        total = supplies.agg(F.sum("supply")).first()[0] or 0
+    offered = recipe.total_tokens
+    if offered is None:
+        offered = supplies.agg(F.sum("supply")).first()[0] or 0
     leaves = supplies.where(F.col("supply") > 0)
     for depth in depths:
         leaves = leaves.where(recipe.weight_of(F.slice("path", 1, depth)) > 0)
@@ -102,7 +108,7 @@ def allocate(supplies: DataFrame, recipe: Recipe) -> DataFrame:
             .withColumn("weight", recipe.weight_of(F.col("path")))
         )
         if budgets is None:
-            budgets = _shared_out(nodes.withColumn("offered", F.lit(total).cast("long")))
+            budgets = _shared_out(nodes.withColumn("offered", F.lit(offered).cast("long")))
         else:
             budgets = _shared_out(nodes.join(budgets.toDF("parent", "offered"), "parent"))
     return leaves.join(budgets, "path")
