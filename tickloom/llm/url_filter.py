@@ -55,7 +55,8 @@ def canonical_url(url: Column) -> Column:
     guarded = F.regexp_replace(path, r"(?i)%(?!2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)", "%25")
     decoded = F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
     segments = F.filter(F.split(decoded, "/"), lambda segment: ~segment.isin("", "."))
-    folders = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    folders = F.when(decoded.contains(".."), resolved).otherwise(segments)
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
     page = F.concat(_site(host), F.lit("/"), F.array_join(folders, "/"))
     return F.rtrim(F.concat_ws("?", page, F.array_join(F.sort_array(parameters), "&")), F.lit("?"))
