@@ -243,20 +243,29 @@ def _cut_out(wide: Column, values: Column, placeholder: str) -> Column:
 
 
 def redact_secrets(
-    docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER
+    docs: DataFrame,
+    reach: int = REACH,
+    placeholder: str = PLACEHOLDER,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Every row, with the values that :func:`find_secrets` finds replaced in its ``text``.
 
     The name that a value is assigned to stays. A text without findings, even null, is unchanged.
+    The others get their new length in ``length_column``, if one is named.
     """
 
     def value(span: Column) -> Column:
         return F.struct(span["value_start"].alias("start"), span["end"].alias("end"))
 
+    has_secrets = F.size("values") > 0
     redacted = let(F.encode("text", "UTF-32"), lambda w: _cut_out(w, F.col("values"), placeholder))
     rows = with_computed(
         _scanned(docs, reach),
         values=F.sort_array(F.transform("secrets", value)),
-        text=F.when(F.size("values") > 0, redacted).otherwise(F.col(ROW)["text"]),
+        text=F.when(has_secrets, redacted),
     )
-    return unpacked(rows, "text")
+    changed = F.col(ROW).withField("text", F.col("text"))
+    if length_column is not None:
+        length = F.length("text").cast(docs.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
+    return unpacked(rows.withColumn(ROW, F.when(has_secrets, changed).otherwise(F.col(ROW))))
