@@ -41,9 +41,8 @@ def remove_contamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and recount ``n_chars``. Every row stays."""
-    redacted = redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials and recount ``n_chars``. Other rows stay as they are."""
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
