@@ -26,6 +26,7 @@ PIECES = (
     *("a", "kim", "@", "@x.org", ".", ".", "-", " ", "+", "(", ")", "é", "😀", "\n", "%"),
     *("1", "0", "255", "256", "10.0.", "000", "4111", "4111 1111 1111 1111", "+49 30 "),
 )
+CODE = 'print(repr(sys.__dict__["x"]))  # +--------+ 2024-03-14 12:00:00, 3.14159265358979'
 
 
 def digits(text):
@@ -126,7 +127,7 @@ def test_the_query_keeps_every_base_span(spark, tagger, tmp_path, monkeypatch):
 def test_masking_covers_what_only_the_tagger_finds(spark, tagger):
     masks = {
         None: None,
-        "nothing to see": "nothing to see",
+        CODE: CODE,
         "😀 é 1.2.3.4@x.org or call (030) 555-0199 today": "😀 é [EMAIL] or call [PHONE] today",
     }
     docs = corpus.with_clashes(corpus.documents(spark, corpus.numbered(masks)))

@@ -28,6 +28,14 @@ PASSAGE_CHARS = 200
 # The tagger's spans are ignored if they are shorter: nothing so short identifies a person.
 MIN_SPAN_CHARS = 7
 
+# What any spelling of a kind must contain. This guards against text unlike all that was trained on.
+_ESSENTIALS = {
+    "email": re.compile(rb"\w@\w|[(\[]at[)\]]"),
+    "ip": re.compile(rb"\A(?:[^.:]+[.:]){3}"),
+    "card": re.compile(rb"\A(?:[ -]?[0-9]){12}"),
+    "phone": re.compile(rb"\A(?:\W{0,3}[0-9]){9}"),
+}
+
 _AUGMENTED_EXAMPLES = 30_000
 
 _SCHEMA = "pii array<struct<kind:string,start:long,end:long,is_base:boolean>>"
@@ -81,21 +89,27 @@ def fit_to_corpus(
     return train_tagger(examples + augmented(examples, _AUGMENTED_EXAMPLES), steps)
 
 
-def _reconciled(base: list[Span], tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
-    """The pattern matches, and those of the tagger's spans that overlap none of them."""
+def _is_plausible(kind: str, value: bytes) -> bool:
+    essential = _ESSENTIALS.get(kind)
+    return len(value) >= MIN_SPAN_CHARS and (essential is None or bool(essential.search(value)))
+
+
+def _reconciled(text: bytes, tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
+    """The pattern matches, and those of the tagger's plausible spans that overlap none of them."""
+    base = pattern_spans(text)
     starts = [start for _, start, _ in base]
     reach = [0, *accumulate((end for _, _, end in base), max)]
     added = [
         (kind, start, end, False)
         for kind, start, end in tagged
-        if end - start >= MIN_SPAN_CHARS and reach[bisect_left(starts, end)] <= start
+        if reach[bisect_left(starts, end)] <= start and _is_plausible(kind, text[start:end])
     ]
     return sorted([(*span, True) for span in base] + added, key=lambda span: span[1])
 
 
 def _spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
     narrow = narrowed(texts)
-    return list(map(_reconciled, map(pattern_spans, narrow), tagger.tag(narrow)))
+    return list(map(_reconciled, narrow, tagger.tag(narrow)))
 
 
 def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -59,7 +59,9 @@ LOOKALIKES = (
     "N,NNN,NNN",
     "20NN-0N-NN",
     "NN/NN/NNNN",
-    "NN:NN",
+    "20NN-0N-NN NN:NN:NN",
+    "N.NNNNNNNNNNNNNN",
+    "O O O O O O O O",
     "19NN-20NN",
     "[NN]",
     "(W)",
@@ -68,6 +70,8 @@ LOOKALIKES = (
     "W.T",
     "https://W.T/W/NNNN",
     "W-W",
+    "W_W[W]",
+    '"W.W(W)"',
     'W = "' + "X" * 40 + '"',
     "X" * 32,
     "YYY",
