@@ -123,5 +123,8 @@ def confirmed_links(
     )
     wanted = materialize(nodes.select("node", "row_key").join(survivors, "node", "left_semi"))
     fetched = lookup_join(texts, wanted, ["row_key"]).select("node", "text")
-    with_texts = survivors.join(fetched.dropDuplicates(["node"]).hint("merge"), "node")
+    # Storing the texts gives their join a shuffle of its own; one shared with the removal of
+    # repeated rows could not be split.
+    fetched = materialize(fetched.dropDuplicates(["node"]))
+    with_texts = survivors.join(fetched.hint("merge"), "node")
     return _map_tiles(with_texts, lambda tiles: _confirm(tiles, similarity), _LINKS)
