@@ -64,23 +64,19 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("html", F.when(F.col("reject_reason").isNotNull(), F.col("html")))
 
 
-def log_runs(
-    store: Store, verdicts: DataFrame, kind: str, duration_seconds: float, collector_id: int = 0
-) -> None:
-    """Append the outcome of each run among the verdicts on 'pages' or 'lines', unless it is there.
-
-    A run whose inputs arrive in several batches gets one row per batch.
-    """
+def runs_among(verdicts: DataFrame, kind: str) -> DataFrame:
+    """The materialized outcome of each run among the verdicts on 'pages' or 'lines'."""
     named = (F.col(name).alias(role) for name, role in _RUN_COLUMNS[kind].items())
-    runs = run_outcomes(verdicts.select(*named, "file_id", "reject_reason")).withColumns(
-        {
-            "run_kind": F.lit(kind),
-            "collector_id": F.lit(collector_id),
-            "execution_time_seconds": F.lit(duration_seconds),
-        }
-    )
+    runs = run_outcomes(verdicts.select(*named, "file_id", "reject_reason"))
+    return materialize(runs.withColumn("run_kind", F.lit(kind)))
+
+
+def log_runs(store: Store, runs: DataFrame, duration_seconds: float, collector_id: int = 0) -> None:
+    """Append the runs that aren't logged yet. A run in several batches gets a row for each."""
+    facts = {"collector_id": F.lit(collector_id), "execution_time_seconds": F.lit(duration_seconds)}
     key = ["source_id", "run_kind", "input_digest"]
-    insert_missing(store.open(COLLECTION_LOGS), materialize(runs), key, ["collection_time", *key])
+    table = store.open(COLLECTION_LOGS)
+    insert_missing(table, runs.withColumns(facts), key, number_by=["collection_time", *key])
 
 
 def _stage(store: Store, verdicts: DataFrame) -> None:
@@ -94,15 +90,16 @@ def store_pages(store: Store, verdicts: DataFrame, collector_id: int = 0) -> Dat
     """Stage and append, or else quarantine, materialized :func:`page_verdicts`; log the runs."""
     started, key = time.monotonic(), PAGE_QUARANTINE.key
     quotes = accepted(verdicts).select(*key, "symbol", *QUOTE_COLUMNS)
-    appended, _, _ = run_together(
+    appended, runs, _, _ = run_together(
         store.spark,
         [
             lambda: insert_numbered(store.open(PRICE_TICKS), quotes, key, ["tick_time", *key]),
+            lambda: runs_among(verdicts, "pages"),
             lambda: _stage(store, verdicts),
             lambda: insert_missing(store.open(PAGE_QUARANTINE), rejected(verdicts)),
         ],
     )
-    log_runs(store, verdicts, "pages", time.monotonic() - started, collector_id)
+    log_runs(store, runs, time.monotonic() - started, collector_id)
     return appended
 
 
@@ -133,14 +130,15 @@ def store_lines(store: Store, verdicts: DataFrame, collector_id: int = 0) -> Dat
     started, key = time.monotonic(), LINE_QUARANTINE.key
     place = [name for name in ("path", *key) if name in verdicts.columns]
     quotes = accepted(verdicts).select(*place, "symbol", *QUOTE_COLUMNS)
-    appended, _ = run_together(
+    appended, runs, _ = run_together(
         store.spark,
         [
             lambda: insert_numbered(store.open(PRICE_TICKS), quotes, key, ["tick_time", *place]),
+            lambda: runs_among(verdicts, "lines"),
             lambda: quarantine_lines(store, verdicts),
         ],
     )
-    log_runs(store, verdicts, "lines", time.monotonic() - started, collector_id)
+    log_runs(store, runs, time.monotonic() - started, collector_id)
     return appended
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from functools import partial, reduce
-from itertools import chain
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from tickloom.operators.reports import (
 from tickloom.operators.ticks import trailing
 from tickloom.schemas import PRICE_TICKS
 from tickloom.session import materialize, run_together
-from tickloom.sources.extracts import read_lines, write_extract
+from tickloom.sources.extracts import write_extract
 from tickloom.sources.store import Store
 
 
@@ -127,6 +126,15 @@ def _write(store: Store, report: Report, rows: DataFrame) -> None:
     write_extract(rows, store.extract_path(report.name), order, columns)
 
 
+def _line_counts(store: Store, numbers: list[int]) -> DataFrame:
+    names = [REPORTS[number].name for number in numbers]
+    lines = store.spark.read.text([store.extract_path(name) for name in names])
+    folders = lines.select(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("name"))
+    counts = F.array(*(F.count_if(F.col("name") == name) for name in names))
+    by_number = folders.agg(F.map_from_arrays(F.lit(numbers), counts).alias("counts"))
+    return by_number.select(F.explode("counts").alias("report_no", "row_count"))
+
+
 def run_report(
     store: Store, number: int, now: datetime | None = None, legacy_close: bool = False
 ) -> DataFrame:
@@ -157,25 +165,20 @@ def export_reports(
     for number in chosen:
         by_source.setdefault(REPORTS[number].source, []).append(number)
 
-    def export(number: int, shared: DataFrame) -> DataFrame:
-        report = REPORTS[number]
-        _write(store, report, _report_rows(report, shared, now, legacy_close))
-        lines = read_lines(store.spark, store.extract_path(report.name))
-        return lines.select(F.lit(number).alias("report_no"), F.lit(1).alias("lines"))
+    def export(number: int, shared: DataFrame) -> None:
+        _write(store, REPORTS[number], _report_rows(REPORTS[number], shared, now, legacy_close))
 
-    def export_from(source: Source) -> list[DataFrame]:
+    def export_from(source: Source) -> None:
         numbers = by_source[source]
         shared = _source_rows(store, now, [REPORTS[number] for number in numbers])
         if source is _sorted_ticks and len(numbers) > 1:
             # A cache keeps the order of its rows, which a stored table would not.
             shared.persist()
         try:
-            return run_together(store.spark, (partial(export, n, shared) for n in numbers))
+            run_together(store.spark, (partial(export, n, shared) for n in numbers))
         finally:
             if source is _sorted_ticks:
                 shared.unpersist()
 
-    written = run_together(store.spark, (partial(export_from, source) for source in by_source))
-    none = store.spark.range(1).select(F.explode(F.lit(chosen)), F.lit(0))
-    lines = reduce(DataFrame.union, [*chain.from_iterable(written), none])
-    return lines.groupBy("report_no").agg(F.sum("lines").alias("row_count")).orderBy("report_no")
+    run_together(store.spark, (partial(export_from, source) for source in by_source))
+    return _line_counts(store, chosen)

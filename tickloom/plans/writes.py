@@ -6,10 +6,10 @@ Each reads only the partitions that its rows fall in, and rewrites only those wi
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import moment, wall_clock_now
@@ -30,14 +30,23 @@ def _with_new_ids(rows: DataFrame, row_count: int, last_id: int, order: Sequence
     return with_created_at(numbered.withColumn("id", F.col("_number") + last_id).drop("_number"))
 
 
-def _shared_keys(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """The keys of ``rows`` that are among the usually far more numerous ``stored`` ones.
+def _tally(table: Table, rows: DataFrame, key: str) -> tuple[dict[date, int], Column]:
+    """How many of ``rows`` fall in each partition, and a condition that stored copies must meet.
 
-    Keys tend to rise over time, so their range lets the scan skip most of what is stored.
+    It is the range of their keys, which tend to rise, and of their times, which serves where keys
+    are hashes. Either lets the scan skip most of what is stored.
     """
-    first, last = rows.agg(F.min(key[0]), F.max(key[0])).first()
-    in_range = stored.select(*key).where(F.col(key[0]).between(first, last))
-    return materialize(lookup_join(in_range, rows.select(*key), key, "left_semi"))
+    names = [name for name in (key, table.spec.time_column) if name]
+    ends = (end(name) for name in names for end in (F.min, F.max))
+    tally = rows.groupBy(table.partition()).agg(F.count("*"), *ends).collect()
+    in_range = F.lit(True)
+    for index, name in enumerate(names, 1):
+        values = [value for row in tally for value in row[2 * index : 2 * index + 2]]
+        if values and None not in values:
+            literal = moment if isinstance(values[0], datetime) else F.lit
+            inside = F.col(name).between(literal(min(values)), literal(max(values)))
+            in_range &= inside if name == key else inside | F.col(name).isNull()
+    return {row[0]: row[1] for row in tally}, in_range
 
 
 def insert_missing(
@@ -52,9 +61,10 @@ def insert_missing(
     ``number_by``, new rows get ids in that order, above all stored ones, and a ``created_at``.
     """
     key = list(key or table.spec.key)
-    counts = table.partitions_of(rows)
-    if table.holds_any(counts):
-        known = _shared_keys(table.read(counts), rows, key)
+    counts, in_range = _tally(table, rows, key[0])
+    stored = table.read(counts).where(in_range).select(*key)
+    if table.holds_any(counts) and not stored.isEmpty():
+        known = materialize(lookup_join(stored, rows.select(*key), key, "left_semi"))
         if not known.isEmpty():
             rows = materialize(rows.join(known, key, "left_anti"))
             counts = table.partitions_of(rows)

@@ -111,9 +111,9 @@ def collection_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The duration recorded is the time that checking the pages took.
     """
     store, started = trial_store(spark, data_dir), time.monotonic()
-    parsed = collection.page_verdicts(read_table(spark, data_dir, "page_snapshots"))
-    verdicts = materialize(parsed.drop("html", *QUOTE_COLUMNS))
-    collection.log_runs(store, verdicts, "pages", time.monotonic() - started)
+    verdicts = collection.page_verdicts(read_table(spark, data_dir, "page_snapshots"))
+    runs = collection.runs_among(verdicts, "pages")
+    collection.log_runs(store, runs, time.monotonic() - started)
     return store.read(COLLECTION_LOGS).select(
         F.col("source_id").alias("run_id"),
         "collection_time",
