@@ -31,7 +31,7 @@ def test_held_out_documents_are_classified_well(scores, medium_dir):
         assert held_out == is_held_out(doc_id) and predicted == (score >= 0.5)
     tested = [(labels[n], predicted) for n, held, _, predicted, _ in scores if held and n in labels]
     for quality in (0, 1):
-        assert np.mean([got == quality for label, got in tested if label == quality]) >= 0.9
+        assert np.mean([got == quality for label, got in tested if label == quality]) >= 0.97
 
 
 def test_scores_ignore_held_out_labels_metadata_and_order(spark, scores, medium_dir, tmp_path):

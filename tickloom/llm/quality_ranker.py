@@ -161,6 +161,18 @@ def fit_to_grades(graded: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: in
     return _fit(features[winners], features[np.random.default_rng(seed).integers(lower[winners])])
 
 
+def estimate_bad_share(featured: DataFrame, graded: DataFrame, ranker: Ranker) -> float:
+    """The share of all documents that would get the ``grade`` 0 rather than 1.
+
+    The share among the graded ones is corrected by how much more or less often weak documents occur
+    in the whole corpus, which removes most of the error of a small or lopsided set of labels.
+    """
+    is_weak = (ranker.strength(F.col("features")) < 0).cast("double")
+    (weak,) = featured.agg(F.avg(is_weak)).first()
+    (surplus,) = graded.agg(F.avg(1 - F.col("grade") - is_weak)).first()
+    return float(np.clip((weak or 0) + (surplus or 0), 0, 1))
+
+
 def strength_quantile(featured: DataFrame, ranker: Ranker, share: float) -> float:
     """The strength below which the given share of all documents lies, from their full histogram.
 

@@ -94,15 +94,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned without the labels of a held-out third.
 
-    The share that is rejected is that of bad documents among the training labels.
+    The share that is rejected is that of bad documents, as the training labels suggest it.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     grades = materialize(labels.groupBy("doc_id").agg(F.avg("quality").alias("grade")))
     featured = materialize(quality_ranker.with_features(_documents(spark, data_dir)).drop("text"))
     graded = lookup_join(featured, grades, ["doc_id"])
-    bad_share = graded.agg(F.avg(1 - F.col("grade"))).first()[0] or 0.0
-    scored = quality_ranker.classify(featured, quality_ranker.fit_to_grades(graded), bad_share)
+    ranker = quality_ranker.fit_to_grades(graded)
+    bad_share = quality_ranker.estimate_bad_share(featured, graded, ranker)
+    scored = quality_ranker.classify(featured, ranker, bad_share)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
 
 
