@@ -10,7 +10,11 @@ import corpus_pipeline
 from tests.llm import corpus
 from tests.support.compare import rows_of
 from tests.support.sessions import run_ahead
-from tickloom.llm import quality_rules, queries
+from tickloom.llm import quality_rules, queries, settings
+from tickloom.llm.licenses import scan_licenses
+from tickloom.llm.quality_ranker import with_features
+from tickloom.llm.secret_scan import find_secrets
+from tickloom.llm.token_counts import count_tokens, load_encoder
 from tickloom.session import materialize
 
 COLUMNS = {
@@ -46,6 +50,25 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(without_rows, case):
     assert result.isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("operator", "result_column"),
+    [
+        (scan_licenses, "notices"),
+        (find_secrets, "secrets"),
+        (with_features, "features"),
+        (quality_rules.measure, "n_words"),
+        (lambda docs: count_tokens(docs, load_encoder(settings.TOKENIZER)), "n_tokens"),
+    ],
+)
+def test_results_replace_their_namesakes_and_other_columns_pass(spark, operator, result_column):
+    rows = corpus.odd_rows()
+    docs = corpus.with_clashes(corpus.documents(spark, rows))
+    result = materialize(operator(docs.selectExpr("*", f"'old' AS {result_column}")))
+    assert result.columns.count(result_column) == 1 and result.count() == len(rows)
+    assert dict(result.dtypes)[result_column] != "string"
+    corpus.assert_clashes_survive(result)
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # The token is made up for the test.
     clean = [corpus.prose(100 + n, 200) for n in range(60)]
