@@ -13,7 +13,6 @@ import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.llm import settings
 from tickloom.llm.decontamination import drop_contaminated
