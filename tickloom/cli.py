@@ -209,8 +209,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     def with_input_options(command: argparse.ArgumentParser) -> None:
-        command.add_argument("--text", action="store_true", help="read text files under symbol=NAME")
-        command.add_argument("--symbol", help="read text files as this symbol's")
+        command.add_argument("--text", action="store_true", help="text files under symbol=NAME")
+        command.add_argument("--symbol", help="text files of this one symbol, wherever they lie")
         command.add_argument("--collector", type=int, default=0, help="the id to log runs under")
 
     day, time = date.fromisoformat, datetime.fromisoformat

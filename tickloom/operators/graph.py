@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     apart = F.col("left") != F.col("right")
 
-    def contract() -> DataFrame:
+    def merge_all() -> DataFrame:
         remaining, members = materialize(edges.where(apart).select("left", "right")), None
         while True:
             moves = _roots(remaining)
@@ -53,4 +53,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 heads = members.select(F.col("component").alias("node"), "component")
                 return members.unionByName(heads.distinct())
 
-    return materialize_result(edges.sparkSession, contract)
+    return materialize_result(edges.sparkSession, merge_all)

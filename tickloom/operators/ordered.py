@@ -88,7 +88,7 @@ class _Cuts:
         return cls(table, pc.max(pc.list_value_length(fixed["_cuts"])).as_py())
 
     @classmethod
-    def survey(
+    def find_with_size(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> tuple[int, _Cuts | None]:
         """The chunk size and the cuts of an input of unknown size, from a single pass over it."""
@@ -155,7 +155,7 @@ class OrderedRows:
         if not keys:
             rows, keys = as_one_group(rows), [ONLY_GROUP]
         if row_count is None:
-            size, cuts = _Cuts.survey(rows, keys, order)
+            size, cuts = _Cuts.find_with_size(rows, keys, order)
         else:
             size = chunk_rows(rows.sparkSession, row_count)
             cuts = _Cuts.find(rows, keys, order, size) if row_count >= 2 * size else None
