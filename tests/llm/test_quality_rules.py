@@ -56,7 +56,7 @@ def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
     halves = (quality_rules.sketch_signals(measured.where(f"doc_id % 2 = {n}")) for n in (0, 1))
     (fitted,) = records_of(quality_rules.fit_thresholds(next(halves).union(next(halves)), 0))
     lengths = [own[1] / own[0] for own in map(counts, texts) if not own[-1]]
-    exact = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
+    exact = np.quantile(lengths, [0.25, 0.75])
     assert list(fitted["fences"]["word_length"].values()) == pytest.approx(exact, rel=0.006)
 
 

@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import covered_length, let
@@ -160,15 +160,11 @@ def sketch_signals(measured: DataFrame, groups: Sequence[str] = GROUPS) -> DataF
 
 
 def _quartiles(sketches: DataFrame) -> DataFrame:
-    """The ``documents`` of each ``pool``, and its ``quartiles`` by signal."""
-    sketch = Window.partitionBy("pool", "signal")
-    total = F.sum("documents").over(sketch)
-    ranked = sketches.withColumn("rank", F.sum("documents").over(sketch.orderBy("bin")) / total)
+    """Merge the sketches of each ``pool`` into its ``documents`` and ``quartiles`` by signal."""
     value = _BIN_UNIT * F.expm1(F.col("bin") * _BIN_GROWTH)
-    first, third = (F.min(F.when(F.col("rank") >= share, value)) for share in (0.25, 0.75))
-    per_signal = ranked.groupBy("pool", "signal").agg(
+    per_signal = sketches.groupBy("pool", "signal").agg(
         F.sum("documents").alias("documents"),
-        F.struct(first.alias("first"), third.alias("third")).alias("values"),
+        F.percentile(value, [0.25, 0.75], F.col("documents")).alias("values"),
     )
     return per_signal.groupBy("pool").agg(
         F.max("documents").alias("documents"),
@@ -190,12 +186,11 @@ def fit_thresholds(
     pools = F.explode(
         F.transform(F.sequence(F.lit(0), F.size(group)), lambda depth: F.slice(group, 1, depth))
     )
-    merged = sketches.withColumn("pool", pools).groupBy("pool", "signal", "bin")
-    quartiles = _quartiles(merged.agg(F.sum("documents").alias("documents")))
+    quartiles = _quartiles(sketches.withColumn("pool", pools))
     trusted = quartiles.where((F.col("documents") >= min_documents) | (F.size("pool") == 0))
 
     def fence(signal: Signal) -> Column:
-        first, third = (F.col("quartiles")[signal.name][name] for name in ("first", "third"))
+        first, third = (F.col("quartiles")[signal.name][index] for index in (0, 1))
         margin = fence_width * F.greatest(third - first, F.lit(signal.least_spread))
         low = first - margin if signal.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
