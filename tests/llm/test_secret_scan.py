@@ -35,6 +35,7 @@ LINKS = {
         ("endpoint", "db.example.org"),
     ],
     f"see https://example.org and {OPAQUE}": [],
+    f"https://example.org has checksum {'f' * 32}": [("hex", "f" * 32)],
     f"{ACCESS},{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
     "user: kim, token: 12345678": [("identifier", "kim"), ("assign", "token: 12345678")],
 }

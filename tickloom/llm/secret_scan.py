@@ -187,9 +187,12 @@ def _linked_secrets(parts: Column) -> Column:
 
 
 def _companions(parts: Column, linked: Column) -> Column:
-    """The identifiers and endpoints near a base secret or a linked one."""
-    secrets = F.concat(linked, _of_kind(parts, "assign", "hex"))
-    return _interval_join(_of_kind(parts, "identifier", "endpoint"), secrets)
+    """The identifiers and endpoints near a secret. Bare hex, often a checksum, ties no link."""
+    secrets = F.concat(linked, _of_kind(parts, "assign"))
+    return F.concat(
+        _interval_join(_of_kind(parts, "identifier"), F.concat(secrets, _of_kind(parts, "hex"))),
+        _interval_join(_of_kind(parts, "endpoint"), secrets),
+    )
 
 
 def _findings(parts: Column, weak: Column) -> Column:
