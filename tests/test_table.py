@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -116,6 +117,17 @@ def test_a_table_is_plain_partitioned_parquet_and_loses_no_file(spark, store):
     assert written < {path.name for path in data_files(store.root)}
 
 
+def test_a_write_adds_one_folder_of_sorted_files_to_each_partition(spark, store):
+    table = store.open(replace(NOTES, sort_by=("note",)))
+    columns = "id", "date_add('2024-01-01', int(id % 2)) AS noted_on", "md5(string(id)) AS note"
+    for _ in range(2):
+        table.append(spark.range(500).selectExpr(*columns))
+    assert len(list(Path(table.path).glob("day=*/write=*"))) == 4
+    for file in data_files(table.path):
+        stored = pq.ParquetFile(file).read()["note"].to_pylist()
+        assert stored == sorted(stored)
+
+
 def test_a_null_in_a_required_column_fails_the_whole_write(spark, store):
     table = store.open(NOTES)
     rows = frame(spark, {"id": "bigint", "noted_on": "date"}, [(1, date(2024, 1, 1)), (2, None)])

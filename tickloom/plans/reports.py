@@ -30,7 +30,6 @@ from tickloom.session import materialize, run_together
 from tickloom.sources.extracts import write_extract
 from tickloom.sources.store import Store
 
-
 # What several reports share: a function of the ticks, the present time and their look-backs.
 Source = Callable[[DataFrame, datetime, Collection[int]], DataFrame]
 
