@@ -53,6 +53,11 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _with_bucket_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join an aggregate per bucket. Stored, it gets a shuffle of its own, so hot buckets split."""
+    return rows.join(materialize(facts).hint("merge"), "bucket")
+
+
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of each ``bucket`` that has several, with the least of them as its ``hub``.
 
@@ -65,7 +70,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     shared = buckets.where(F.col("size") > 1).drop("size")
-    return materialize(banded.join(shared.hint("merge"), "bucket"))
+    return materialize(_with_bucket_facts(banded, shared))
 
 
 def _hub_seats(members: DataFrame) -> DataFrame:
@@ -103,7 +108,7 @@ def _remaining_seats(members: DataFrame, bands: int, block_nodes: int) -> DataFr
     own = F.when(in_main, rest_blocks + F.pmod(draw, main_blocks))
     own = own.otherwise(F.pmod(draw, rest_blocks))
     met = F.sequence(F.lit(0), rest_blocks + F.when(in_main, 0).otherwise(main_blocks) - 1)
-    seats = members.join(layouts.hint("merge"), "bucket").withColumn("other", F.explode(met))
+    seats = _with_bucket_facts(members, layouts).withColumn("other", F.explode(met))
     return seats.select(
         F.concat_ws(":", "bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
         F.signum(own - F.col("other")).cast("int").alias("side"),
@@ -143,7 +148,7 @@ def _groups(
         names = placed.groupBy("component").agg(
             F.min("first_id").alias("component_id"), F.sum("copies").alias("rows")
         )
-        named = placed.join(names.where(F.col("rows") > 1), "component")
+        named = lookup_join(placed, materialize(names.where(F.col("rows") > 1)), ["component"])
         return named.select("fingerprint", "component", "component_id")
 
     return materialize_result(docs.sparkSession, connect)

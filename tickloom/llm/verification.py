@@ -121,8 +121,8 @@ def confirmed_links(
     survivors = materialize(
         _map_tiles(signed, lambda tiles: _prune(tiles, similarity), _SURVIVORS, "side")
     )
-    wanted = materialize(nodes.select("node", "row_key").join(survivors, "node", "left_semi"))
-    fetched = lookup_join(texts, wanted, ["row_key"]).select("node", "text")
+    wanted = nodes.join(survivors.select("node").distinct(), "node").select("node", "row_key")
+    fetched = lookup_join(texts, materialize(wanted), ["row_key"]).select("node", "text")
     # Storing the texts gives their join a shuffle of its own; one shared with the removal of
     # repeated rows could not be split.
     fetched = materialize(fetched.dropDuplicates(["node"]))
