@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import CLOSING_TIME, date_array, date_of, moment, wall_clock_now
 from tickloom.operators.bars import bar_measures, daily_bars, daily_parts, merged_parts
 from tickloom.operators.ticks import arrived_late, price_date
-from tickloom.plans.writes import upsert
+from tickloom.plans.writes import insert_missing, upsert
 from tickloom.schemas import BAR_COLUMNS, DAILY_SUMMARIES, PRICED_TICK, SERIES, TableSpec
 from tickloom.sources.store import Store
 from tickloom.sources.table import Table
@@ -38,11 +38,14 @@ OPEN_BARS = TableSpec(
 )
 
 
-def _upsert_bars(store: Store, bars: DataFrame) -> None:
+def _store_bars(store: Store, bars: DataFrame, days: Collection[date] | None = None) -> None:
+    """Upsert bars that lie on ``days``. Dates without stored bars have nothing to merge with."""
     table = store.open(DAILY_SUMMARIES)
-    partitions = table.partitions_of(bars)
-    if partitions:
-        upsert(table, bars.select(*DAILY_SUMMARIES.key, *BAR_COLUMNS), partitions)
+    days = table.partitions_of(bars) if days is None else days
+    if table.holds_any(days):
+        upsert(table, bars, days)
+    elif days:
+        insert_missing(table, bars, number_by=DAILY_SUMMARIES.key)
 
 
 def start_summary_upkeep(
@@ -56,7 +59,7 @@ def start_summary_upkeep(
         store,
         "summaries",
         daily_bars(ticks),
-        lambda bars, _: _upsert_bars(store, bars),
+        lambda bars, _: _store_bars(store, bars),
         every,
         "update",
     )
@@ -79,9 +82,7 @@ class _Progress:
 
     def close(self, store: Store, table: Table, parts: DataFrame, days: set[date]) -> None:
         """Write the bars of ``days``, then keep the other parts and this progress in one step."""
-        if days:
-            bars = parts.where(_among(days)).select(*OPEN_BARS.key, *bar_measures())
-            upsert(store.open(DAILY_SUMMARIES), bars, days)
+        _store_bars(store, parts.where(_among(days)).select(*OPEN_BARS.key, *bar_measures()), days)
         note = {
             "batch_id": self.batch_id,
             "open": {str(day): count for day, count in self.open_ticks.items() if day not in days},
@@ -134,8 +135,7 @@ def start_nightly_summary(
         tally = arrived.groupBy("price_date").agg(timely_ticks, F.max("last_arrival")).collect()
         counts = {day: count for day, count, _ in tally if count}
         if reopened := progress.closed & counts.keys():
-            rebuilt = daily_bars(_timely(delivered(), reopened))
-            upsert(store.open(DAILY_SUMMARIES), rebuilt, reopened)
+            _store_bars(store, daily_bars(_timely(delivered(), reopened)), reopened)
 
         parts = arrived.where(is_timely & ~_among(reopened)).drop("last_arrival")
         if progress.open_ticks:
