@@ -89,7 +89,7 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget
         mixed = mix(docs, recipe, F.col("n_chars"))
         found = defaultdict(list)
         for source, budget, *use in rows_of(
-            mixed, "source", "leaf_budget", "epoch", "draw", "doc_id", "n_tokens"
+            mixed, "source", "leaf_budget", "epoch", "draw", "doc_id", "n_tokens", "tokens_used"
         ):
             found[source, budget].append(tuple(use))
         return {source: (budget, sorted(uses)) for (source, budget), uses in found.items()}
@@ -99,8 +99,9 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget
     chosen = streams(shuffled, recipe)
     assert sum(budget for budget, _ in chosen.values()) == 3000
     for source, (budget, uses) in chosen.items():
-        tokens = [use[-1] for use in uses]
-        assert uses == everything[source][1][: len(uses)]
+        *_, tokens, used = zip(*uses)
+        assert [use[:4] for use in uses] == [use[:4] for use in everything[source][1][: len(uses)]]
+        assert used[:-1] == tokens[:-1] and sum(used) == budget
         assert sum(tokens[:-1]) < budget <= sum(tokens)
     orders = [[use[2] for use in everything["hot"][1] if use[0] == epoch] for epoch in range(3)]
     assert orders[0] != orders[1] != orders[2]
@@ -109,9 +110,9 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget
 
 def test_the_query_reaches_the_domain_weights(spark, medium_dir):
     mixture = queries.source_mixture(spark, medium_dir)
-    tokens = dict(rows_of(mixture.groupBy("domain").sum("n_tokens")))
+    tokens = dict(rows_of(mixture.groupBy("domain").sum("tokens_used")))
     shares = {domain: 100 * count / sum(tokens.values()) for domain, count in tokens.items()}
-    assert shares == pytest.approx(settings.DOMAIN_WEIGHTS, abs=3)
+    assert shares == pytest.approx(settings.DOMAIN_WEIGHTS, abs=0.01)
 
 
 @pytest.mark.parametrize("mistake", [{"weights": {("a",): -1}}, {"max_epochs": 0}, {"levels": ()}])

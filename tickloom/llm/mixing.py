@@ -131,7 +131,7 @@ def _crossing(rows: DataFrame, order: str) -> DataFrame:
 
 
 def _stopping_points(sized: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
-    """The ``last_draw`` that each leaf with an unfinished epoch still takes.
+    """Where each unfinished epoch stops: at ``last_draw``, after ``last_tokens`` of its document.
 
     The order of a leaf with n documents is cut into about sqrt(n) slices. First the slices are
     added up, then the documents of the one slice in which the budget runs out, so no task sees
@@ -143,8 +143,9 @@ def _stopping_points(sized: DataFrame, plans: DataFrame, seed: int) -> DataFrame
     tokens = F.sum("n_tokens").alias("n_tokens")
     slices = materialize(_crossing(drawn.groupBy("path", "wanted", "slice").agg(tokens), "slice"))
     inside = lookup_join(drawn.drop("wanted"), slices, ["path", "slice"])
-    last = _crossing(inside.groupBy("path", "wanted", "draw").agg(tokens), "draw")
-    return last.select("path", F.col("draw").alias("last_draw"))
+    places = inside.groupBy("path", "wanted", "draw").agg(tokens, F.count("*").alias("copies"))
+    each_copy = F.ceil(F.col("wanted") / F.col("copies")).alias("last_tokens")
+    return _crossing(places, "draw").select("path", F.col("draw").alias("last_draw"), each_copy)
 
 
 def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
@@ -152,10 +153,12 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
     Added are its ``epoch`` from 0, its ``draw``, by which an epoch is ordered, its ``n_tokens`` and
     its ``leaf_budget``. ``tokens`` may name a column of exact counts; by default words are counted.
-    Documents are never cut, so a leaf exceeds its budget by less than its last document.
+    ``tokens_used`` says how many of them lie within the budget, which is all but in a leaf's last
+    document. Texts are never cut; a reader that stops there meets every budget exactly.
 
     A document without tokens is never used. Rows with equal id and text all count, and stand at the
-    same place in every order. A null domain, language or source is a node of its own.
+    same place in every order, sharing the last tokens evenly, rounded up. A null domain, language
+    or source is a node of its own.
     """
     rows = packed(
         docs,
@@ -181,6 +184,10 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     in_last = F.coalesce(_draw(recipe.seed, "full_epochs") <= F.col("last_draw"), F.lit(False))
     uses = (F.col("full_epochs") + in_last.cast("int")).cast("int")
     repeats = F.posexplode(F.array_repeat("n_tokens", uses)).alias("epoch", "n_tokens")
-    used = lookup_join(rows, plans, ["path"]).select(ROW, "identity", "leaf_budget", repeats)
+    stop = F.struct("full_epochs", "last_draw", "last_tokens").alias("stop")
+    used = lookup_join(rows, plans, ["path"]).select(ROW, "identity", "leaf_budget", stop, repeats)
     used = used.where(F.col("n_tokens") > 0).withColumn("draw", _draw(recipe.seed, "epoch"))
-    return unpacked(used, "epoch", "draw", "n_tokens", "leaf_budget")
+    is_last = F.expr("epoch = stop.full_epochs AND draw = stop.last_draw")
+    within_budget = F.when(is_last, F.col("stop.last_tokens")).otherwise(F.col("n_tokens"))
+    used = used.withColumn("tokens_used", within_budget)
+    return unpacked(used, "epoch", "draw", "n_tokens", "tokens_used", "leaf_budget")
