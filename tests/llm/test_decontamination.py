@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.data import frame, table_rows
-from tickloom.llm import queries
+from tickloom.llm import decontamination, queries
 from tickloom.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from tickloom.llm.suffix_array import SuffixArray
+from tickloom.session import materialize
 
 # With so few different words, matches of every length arise by chance.
 PIECES = ("a ", "A, ", "a ", "b.", "b\n", "é-")
@@ -85,6 +86,24 @@ def test_each_passage_is_the_longest_and_lies_where_it_says_even_in_blocks(spark
             assert length == max(longest(item[at:], words) for at in range(len(item)))
 
 
+def test_blocks_store_no_texts_and_lose_no_odd_or_repeated_row(either_session, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    rows = corpus.numbered(TEXTS[:10] + TEXTS[:1] * 40) + corpus.odd_rows()
+    docs = corpus.with_clashes(corpus.documents(either_session, rows))
+    items = ITEMS[:12]
+    found = materialize(find_contamination(docs, benchmark(either_session, items), block_bytes=300))
+    counts = rows_of(found.selectExpr("doc_id", "n_words", "n_hit", "size(passages)"))
+    assert_same_rows(counts, [(row[0], *overlap(row[1], items)[:3]) for row in rows])
+    corpus.assert_clashes_survive(found)
+    assert stored and set().union(*stored) == {"digest", "n_words", "hits", "passages"}
+
+
 def test_every_test_suffix_gets_its_longest_match_across_shards(spark):
     docs = corpus.documents(spark, corpus.numbered(TEXTS[:20])).repartition(3)
     found = longest_matches(docs, benchmark(spark, ITEMS[:5]), min_words=1)

@@ -9,6 +9,7 @@ comes to it, in blocks of a checked size. Words are compared exactly, never by h
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tickloom.llm.expressions import covered_length
 from tickloom.llm.rows import ROW, packed, unpacked, whole_text, with_computed
 from tickloom.llm.suffix_array import SuffixArray
 from tickloom.llm.texts import PLAIN_WORDS, Words, lists_by_text, portions, ranges, text_function
+from tickloom.operators.skew import lookup_join
 from tickloom.session import materialize
 
 WINDOW_WORDS = 10
@@ -169,17 +171,39 @@ def _searches(
         yield text_function(spark, search, schema, SHARD_BYTES)
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _findings(docs: DataFrame, search: Callable[[Column], Column]) -> DataFrame:
+    """One block's ``hits`` and ``passages``, stored once per ``digest`` of a text that has any."""
+    found = with_computed(docs.select("text"), found=search(whole_text()))
+    affected = found.where(F.size("found.hits") > 0).select(_digest().alias("digest"), "found.*")
+    return materialize(affected.dropDuplicates(["digest"]))
+
+
 def _searched(
     docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int
 ) -> DataFrame:
-    """Packed rows with ``n_words``, and the ``hits`` and ``passages`` of all blocks."""
-    text = F.coalesce(F.col(ROW)["text"], F.lit(""))
+    """Packed rows with ``n_words``, and the ``hits`` and ``passages`` of all blocks.
+
+    The blocks before the last store only what they find, so none of them copies the corpus.
+    """
     searches = _searches(benchmark, block_bytes, lambda s: s.overlaps(window_words), _OVERLAPS)
-    rows = with_computed(packed(docs), found=next(searches)(text)).select(ROW, "found.*")
-    for search in searches:
-        merged = (F.concat(name, f"found.{name}").alias(name) for name in ("hits", "passages"))
-        rows = with_computed(materialize(rows), found=search(text)).select(ROW, "n_words", *merged)
-    return rows
+    search, findings = next(searches), []
+    for following in searches:
+        findings.append(_findings(docs, search))
+        search = following
+    found = search(F.coalesce(F.col(ROW)["text"], F.lit("")))
+    if not findings:
+        return with_computed(packed(docs), found=found).select(ROW, "found.*")
+
+    lists = ("hits", "passages")
+    gathered = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in lists)
+    earlier = materialize(reduce(DataFrame.union, findings).groupBy("digest").agg(*gathered))
+    rows = lookup_join(packed(docs, digest=_digest()), earlier, ["digest"], "left")
+    merged = (F.concat(F.coalesce(name, F.array()), f"found.{name}").alias(name) for name in lists)
+    return with_computed(rows, found=found).select(ROW, "found.n_words", *merged)
 
 
 def find_contamination(
