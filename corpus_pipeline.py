@@ -1,6 +1,6 @@
 """From raw documents to a training mixture, in five stages.
 
-    spark-submit corpus_pipeline.py DATASET OUTPUT
+    spark-submit corpus_pipeline.py DATASET OUTPUT [--stages FOLDER]
 
 The dataset is a folder with ``documents.parquet`` and ``benchmark.parquet``. Each stage reads what
 the one before it wrote to the shared folder, so a lost executor never costs an earlier stage. All
@@ -21,7 +21,8 @@ from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.quality_rules import drop_low_quality
 from tickloom.llm.queries import read_table
 from tickloom.llm.secret_scan import redact_secrets
-from tickloom.session import get_spark, materialize_result
+from tickloom.session import get_spark, materialize_result, scratch_scope
+from tickloom.sources.files import FileSystem, publish_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +60,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mixture that all stages make of a dataset's documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+    """The training mixture that all stages make of a dataset's documents.
+
+    A stage's table is discarded once the next is written, so no more than two exist at a time.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_result(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+def run_keeping_stages(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's table in ``folder`` and skip those already there.
+
+    A table appears only when it is complete, so a job that was stopped resumes with the stage that
+    it was in. Use a new folder whenever the dataset or the settings change.
+    """
+    files, docs = FileSystem(spark, folder), read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = f"{folder}/{number}-{name}"
+        if not files.exists(path):
+            with scratch_scope(spark):
+                publish_folder(spark, path, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -70,8 +94,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
     parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mixture, as Parquet")
+    parser.add_argument("--stages", help="folder that keeps each stage's table, to resume from")
     arguments = parser.parse_args()
-    run(get_spark(), arguments.dataset).write.parquet(arguments.output)
+    job = partial(run_keeping_stages, folder=arguments.stages) if arguments.stages else run
+    job(get_spark(), arguments.dataset).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
