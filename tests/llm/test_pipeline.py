@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -102,6 +105,46 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     corpus.assert_clashes_survive(mixture)
 
 
+def dropping_stages(visit):
+    """Four stages, each of which calls ``visit`` and drops the document with its own number."""
+
+    def stage(number, spark, docs, sf_dir):
+        visit(number, docs)
+        return docs.where(docs.doc_id != number)
+
+    return [(f"drop_{number}", partial(stage, number)) for number in range(4)]
+
+
+def test_a_stage_finds_only_the_table_of_the_one_before_it(spark, tmp_path, monkeypatch):
+    folder = corpus.write_corpus(tmp_path, documents=corpus.numbered(list("abcde")))
+    inputs, alive = [], []
+
+    def visit(number, docs):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        alive.append([path.exists() for path in inputs])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", dropping_stages(visit))
+    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(4,)]
+    assert alive[-1] == [True, False, False, True]
+
+
+def test_a_stopped_run_resumes_with_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
+    folder = corpus.write_corpus(tmp_path, documents=corpus.numbered(list("abcde")))
+    visited = []
+
+    def visit(number, docs):
+        visited.append(number)
+        if visited == [0, 1, 2]:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", dropping_stages(visit))
+    resume = partial(corpus_pipeline.run_keeping_stages, spark, folder, str(tmp_path / "stages"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        resume()
+    assert rows_of(resume(), "doc_id") == rows_of(resume(), "doc_id") == [(4,)]
+    assert visited == [0, 1, 2, 2, 3]
+
+
 @pytest.mark.parametrize(
     ("query", "python_steps"),
     [
