@@ -151,3 +151,21 @@ def test_a_new_kind_is_learned_from_labelled_spans(spark):
 
 def test_an_empty_corpus_still_gives_a_tagger(spark):
     assert pii.fit_to_corpus(corpus.documents(spark, []), steps=1).tag([b""]) == [[]]
+
+
+def test_numbers_that_fail_the_checksum_are_left_alone_but_adjoining_cards_are_found(spark):
+    class EagerTagger:
+        """Takes every long number for a card, and its first twelve digits for a phone number."""
+
+        def tag(self, texts):
+            spans = (re.search(rb"[0-9][0-9 ]+[0-9]", text).span() for text in texts)
+            return [[("card", start, end), ("phone", start, start + 12)] for start, end in spans]
+
+    texts = {
+        "order 4111111111111112 is late": "order 4111111111111112 is late",
+        "orders 4111111111111112 4111111111111113": "orders 4111111111111112 4111111111111113",
+        "cards 4111111111111111 5555555555554444": "cards [CARD]",
+        "card 4111 1111 1111 1111 12 27, thanks": "card [CARD], thanks",
+    }
+    masked = pii.mask_pii(corpus.documents(spark, corpus.numbered(texts)), EagerTagger())
+    assert_same_rows(rows_of(masked, "doc_id", "text"), list(enumerate(texts.values())))

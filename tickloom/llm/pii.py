@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.pii_augmentation import augmented
-from tickloom.llm.pii_patterns import narrowed, pattern_spans
+from tickloom.llm.pii_patterns import holds_card, narrowed, pattern_spans
 from tickloom.llm.rows import ROW, bounded_sample, packed, unpacked, whole_text
 from tickloom.llm.tagger import TRAINING_STEPS, Span, Tagger, train_tagger
 from tickloom.llm.texts import with_text_fields
@@ -28,12 +28,13 @@ PASSAGE_CHARS = 200
 # The tagger's spans are ignored if they are shorter: nothing so short identifies a person.
 MIN_SPAN_CHARS = 7
 
-# What any spelling of a kind must contain. This guards against text unlike all that was trained on.
+# What any spelling of a kind must contain. This guards against text unlike all that was trained on,
+# and against order and serial numbers, which only a checksum tells from cards.
 _ESSENTIALS = {
-    "email": re.compile(rb"\w@\w|[(\[]at[)\]]"),
-    "ip": re.compile(rb"\A(?:[^.:]+[.:]){3}"),
-    "card": re.compile(rb"\A(?:[ -]?[0-9]){12}"),
-    "phone": re.compile(rb"\A(?:\W{0,3}[0-9]){9}"),
+    "email": re.compile(rb"\w@\w|[(\[]at[)\]]").search,
+    "ip": re.compile(rb"(?:[^.:]+[.:]){3}").match,
+    "card": holds_card,
+    "phone": re.compile(rb"(?:\W{0,3}[0-9]){9}").match,
 }
 
 _AUGMENTED_EXAMPLES = 30_000
@@ -89,9 +90,11 @@ def fit_to_corpus(
     return train_tagger(examples + augmented(examples, _AUGMENTED_EXAMPLES), steps)
 
 
-def _is_plausible(kind: str, value: bytes) -> bool:
-    essential = _ESSENTIALS.get(kind)
-    return len(value) >= MIN_SPAN_CHARS and (essential is None or bool(essential.search(value)))
+def _is_plausible(text: bytes, kind: str, start: int, end: int) -> bool:
+    """Whether a span is long enough, is no fragment of a number, and has what its kind needs."""
+    cuts_number = any(0 < at < len(text) and text[at - 1 : at + 1].isdigit() for at in (start, end))
+    has_essentials = _ESSENTIALS.get(kind, bool)
+    return end - start >= MIN_SPAN_CHARS and not cuts_number and has_essentials(text[start:end])
 
 
 def _reconciled(text: bytes, tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
@@ -102,7 +105,7 @@ def _reconciled(text: bytes, tagged: list[Span]) -> list[tuple[str, int, int, bo
     added = [
         (kind, start, end, False)
         for kind, start, end in tagged
-        if reach[bisect_left(starts, end)] <= start and _is_plausible(kind, text[start:end])
+        if reach[bisect_left(starts, end)] <= start and _is_plausible(text, kind, start, end)
     ]
     return sorted([(*span, True) for span in base] + added, key=lambda span: span[1])
 

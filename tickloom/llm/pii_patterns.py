@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ _NUMERIC = re.compile(rb"[+0-9][\x20().+0-9-]{6,}")
 _IP = re.compile(rb"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(rb"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
+_GROUP = re.compile(rb"[0-9]+")
+
+_MIN_CARD_DIGITS, _MAX_CARD_DIGITS = 12, 19
 
 # What each digit counts in the Luhn sum where it is doubled.
 _DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
@@ -45,7 +49,15 @@ def _is_ip(match: bytes) -> bool:
 
 def _is_card(match: bytes) -> bool:
     digits = np.frombuffer(_digits(match), np.uint8)[::-1] - ord("0")
-    return 12 <= len(digits) <= 19 and (digits[::2].sum() + _DOUBLED[digits[1::2]].sum()) % 10 == 0
+    fits = _MIN_CARD_DIGITS <= len(digits) <= _MAX_CARD_DIGITS
+    return fits and (digits[::2].sum() + _DOUBLED[digits[1::2]].sum()) % 10 == 0
+
+
+def holds_card(value: bytes) -> bool:
+    """Whether consecutive groups of digits in a value form a valid card number."""
+    groups = _GROUP.findall(value)
+    runs = (accumulate(groups[at : at + _MAX_CARD_DIGITS]) for at in range(len(groups)))
+    return any(map(_is_card, chain.from_iterable(runs)))
 
 
 def _is_phone(match: bytes) -> bool:
