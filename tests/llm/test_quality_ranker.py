@@ -56,6 +56,19 @@ def test_noisy_preferences_give_the_order_and_the_quantile_gives_the_cut(spark):
     assert sum(predicted) == 60 and all(predicted[:45])
 
 
+def test_a_document_in_every_preference_gives_the_same_ranker_when_salted(spark, crowded):
+    texts = [corpus.prose(n, 100).replace(" ", " $$ ", n) for n in range(40)]
+    pairs = [(0, n) for n in range(1, 45)] * 3
+
+    def weights(session):
+        featured = materialize(with_features(corpus.documents(session, corpus.numbered(texts))))
+        preferences = frame(session, {"winner_id": "bigint", "loser_id": "bigint"}, pairs)
+        return fit_to_preferences(featured, preferences).weights
+
+    salted = weights(crowded)
+    assert any(salted) and salted == pytest.approx(weights(spark))
+
+
 @pytest.mark.parametrize("qualities", [[], [1], [0, 1, None]])
 def test_odd_rows_and_labels_get_scores_in_range(spark, tmp_path, qualities):
     rows = corpus.odd_rows()

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.rows import bounded_sample
 from tickloom.llm.texts import SPACED_WORDS, Words, text_bytes, with_text_fields
+from tickloom.operators.skew import lookup_join
+from tickloom.session import materialize
 
 # A ranker is fitted on at most this many labelled documents, or this many preferences.
 MAX_TRAINING_ROWS = 50_000
@@ -135,12 +137,15 @@ def fit_to_preferences(
 ) -> Ranker:
     """Learn from at most ``max_rows`` rows of ``winner_id`` and ``loser_id``.
 
-    Preferences may repeat or contradict each other. Those that name no document are ignored.
+    Preferences may repeat or contradict each other, and any share of them may name one document.
+    Those that name no document are ignored.
     """
     pairs = preferences.select("winner_id", "loser_id")
+    ids = pairs.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id")).distinct()
+    named = lookup_join(featured.select("doc_id", "features"), materialize(ids), ["doc_id"])
+    named = materialize(named.groupBy("doc_id").agg(F.min("features").alias("features")))
     for role in ("winner", "loser"):
-        side = featured.select(F.col("doc_id").alias(f"{role}_id"), F.col("features").alias(role))
-        pairs = pairs.join(side.groupBy(f"{role}_id").agg(F.min(role).alias(role)), f"{role}_id")
+        pairs = lookup_join(pairs, named.toDF(f"{role}_id", role), [f"{role}_id"])
     sample = bounded_sample(pairs, max_rows, "winner_id", "loser_id").toArrow()
     return _fit(_matrix(sample["winner"]), _matrix(sample["loser"]))
 
