@@ -5,9 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import cache, partial
 
 from pyspark.sql import SparkSession
 
+_BETWEEN_PATHS = "\0\0"
+
 
 def unique_name() -> str:
     """A name that no other run uses and that sorts by time of creation."""
@@ -18,7 +21,8 @@ class FileSystem:
     """The file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._class = cache(partial(getattr, spark._jvm))
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -28,7 +32,12 @@ class FileSystem:
         """The names in a folder that Spark would read, so none starting with '_' or '.'."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        # Joined in the JVM, a listing costs a few calls from Python instead of several per entry.
+        entries = self._fs.listStatus(self._path(folder))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._class("java.util.Arrays").asList(paths)
+        joined = self._class("org.apache.hadoop.util.StringUtils").join(_BETWEEN_PATHS, listed)
+        names = (path.rpartition("/")[2] for path in joined.split(_BETWEEN_PATHS) if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def sizes(self, pattern: str) -> list[tuple[str, int]]:
