@@ -62,3 +62,19 @@ def test_words_count_only_at_their_relative_positions_and_in_their_own_text():
     words = MIT.split()
     head, tail = " ".join(words[:12]), " ".join(words[12:])
     assert notices(head, tail, f"{head} {corpus.prose(0, 20)} {tail}", f"{tail} {head}") == [[]] * 4
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License", ["cc-by-nc-sa"]),
+        ("a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License", ["cc-by-nc-nd"]),
+        ("Creative Commons Attribution-NoDerivatives 4.0", ["cc-by-nd"]),
+        ("under the Creative Commons Attribution-ShareAlike 3.0 Unported License", ["cc-by-sa"]),
+        ("licensed under a Creative Commons Attribution 4.0 International License", ["cc-by"]),
+        ('<a href="https://creativecommons.org/licenses/by-nc/2.0/">terms</a>', ["cc-by-nc"]),
+        ("Creative Commons asks for attribution in 4.0 percent of cases", []),
+    ],
+)
+def test_creative_commons_terms_are_told_apart_in_names_and_links(text, labels):
+    assert [label for label, _, _ in notices(text)[0]] == labels

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 
@@ -38,6 +39,15 @@ _SPDX_LABELS = {
     "Unlicense": "unlicense",
 }
 
+# The terms that Creative Commons licences combine, and their versions.
+_COMMONS_TERMS = {
+    "by": "Attribution",
+    "nc": "NonCommercial",
+    "nd": "NoDerivatives",
+    "sa": "ShareAlike",
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 
 def _exact(label: str, text: str) -> Template:
     return Template(label, text, (text,))
@@ -54,9 +64,16 @@ def _gnu(family: str, name: str, version: str) -> tuple[Template, ...]:
     return Template(label, header, keys), Template(label, short, keys)
 
 
-def _creative_commons(label: str, terms: str) -> Template:
-    name = f"Creative Commons {terms} 4.0"
-    return Template(label, f"licensed under a {name} International License", (name,))
+def _creative_commons(code: str) -> Iterator[Template]:
+    """The name and the link of each version of a licence such as ``by-nc``.
+
+    The version must follow the terms, so that no licence is mistaken for one with fewer of them.
+    """
+    terms = "-".join(_COMMONS_TERMS[term] for term in code.split("-"))
+    for version in _COMMONS_VERSIONS:
+        name = terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")
+        yield _exact(f"cc-{code}", f"Creative Commons {name} {version}")
+        yield _exact(f"cc-{code}", f"creativecommons.org/licenses/{code}/{version}")
 
 
 # The standard notices of common public licences, as their stewards word them.
@@ -104,10 +121,12 @@ TEMPLATES = (
     *_gnu("lgpl", "GNU Lesser General Public License", "2.1"),
     *_gnu("lgpl", "GNU Lesser General Public License", "3"),
     *_gnu("agpl", "GNU Affero General Public License", "3"),
-    _creative_commons("cc-by", "Attribution"),
-    _creative_commons("cc-by-sa", "Attribution-ShareAlike"),
-    _creative_commons("cc-by-nc", "Attribution-NonCommercial"),
-    _creative_commons("cc-by-nd", "Attribution-NoDerivatives"),
+    *_creative_commons("by"),
+    *_creative_commons("by-sa"),
+    *_creative_commons("by-nd"),
+    *_creative_commons("by-nc"),
+    *_creative_commons("by-nc-sa"),
+    *_creative_commons("by-nc-nd"),
     _exact("cc-by-sa", "CC BY-SA"),
     _exact("cc0", "CC0 1.0 Universal"),
     _exact("all-rights-reserved", "All rights reserved"),
