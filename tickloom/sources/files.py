@@ -24,6 +24,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it, or None if only Hadoop can open it."""
+        address = self._fs.makeQualified(self._path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def children(self, folder: str) -> list[str]:
         """The names in a folder that Spark would read, so none starting with '_' or '.'."""
         if not self.exists(folder):

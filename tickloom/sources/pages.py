@@ -1,6 +1,6 @@
 """Saved web pages: one UTF-8 file each, under ``symbol=NAME``.
 
-A subfolder ``fetched=UNIX_TIME`` or ``fetched=UNIX_TIME_ID`` may give a page's time and id.
+A file or subfolder named ``fetched=UNIX_TIME`` or ``fetched=UNIX_TIME_ID`` gives its time and id.
 """
 
 from __future__ import annotations
@@ -11,19 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import COLLECTOR_ZONE, HOUR, epoch_seconds, from_epoch_seconds
-from tickloom.operators.skew import shuffle_partitions
-from tickloom.sources.symbol_files import longest_name, read_symbol_files, write_symbol_files
+from tickloom.sources.symbol_files import read_symbol_files, write_file_per_row
 
 
 def save_pages(snapshots: DataFrame, folder: str, zone: tzinfo = COLLECTOR_ZONE) -> None:
     """Replace ``folder`` with one file per page, holding its text and one line feed."""
     fetched = F.concat_ws("_", epoch_seconds("fetched_at", zone), "snapshot_id")
-    # The cost lies in the number of files, which size-based partitioning doesn't see.
-    files = snapshots.repartition(shuffle_partitions(snapshots.sparkSession), "snapshot_id")
-    name_length = snapshots.agg(longest_name()).first()[0]
     text = F.coalesce("html", F.lit(""))
-    files = files.withColumn("fetched", fetched)
-    write_symbol_files(files, folder, text, name_length, subfolders=["fetched"])
+    write_file_per_row(snapshots.withColumn("fetched", fetched), folder, text, "fetched")
 
 
 def save_newest_pages(snapshots: DataFrame, folder: str, zone: tzinfo = COLLECTOR_ZONE) -> None:
@@ -43,7 +38,7 @@ def read_pages(
     Where its path doesn't say otherwise, a page was fetched when its file was last modified and
     has that file's id. ``source_url`` is the file's address, and one clock hour forms one run.
     """
-    in_path = r".*/fetched=(-?[0-9]+)(?:_(-?[0-9]+))?/"
+    in_path = r".*/fetched=(-?[0-9]+)(?:_(-?[0-9]+))?(?:/|\z)"
     time, number = (F.regexp_extract("path", in_path, group).try_cast("long") for group in (1, 2))
     files = read_symbol_files(spark, source, "saved pages", symbol, whole=True)
     return files.withColumn("fetched", F.coalesce(time, F.unix_seconds("modified"))).select(

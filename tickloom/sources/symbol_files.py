@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.files import publish_folder, require_input
+from tickloom.operators.skew import shuffle_partitions
+from tickloom.sources.files import FileSystem, publish_folder, require_input
+from tickloom.sources.mounted import read_whole_files, write_whole_files
 
 _FOLDER_NAME_LENGTH = 240
 
@@ -38,6 +40,13 @@ def longest_name() -> Column:
     return F.greatest(F.max(F.length(_encoded_symbol())), F.lit(1))
 
 
+def _folder_names(name_length: int) -> dict[str, Column]:
+    return {
+        f"more{depth}" if depth else "symbol": _encoded_symbol().substr(start, _FOLDER_NAME_LENGTH)
+        for depth, start in enumerate(range(1, name_length + 1, _FOLDER_NAME_LENGTH))
+    }
+
+
 def write_symbol_files(
     rows: DataFrame,
     folder: str,
@@ -50,20 +59,54 @@ def write_symbol_files(
 
     Rows stay in the tasks that they are in. The columns ``subfolders`` become part of the path.
     """
-    names = {
-        f"more{depth}" if depth else "symbol": _encoded_symbol().substr(start, _FOLDER_NAME_LENGTH)
-        for depth, start in enumerate(range(1, name_length + 1, _FOLDER_NAME_LENGTH))
-    }
+    names = _folder_names(name_length)
     folders = [*names, *subfolders]
     lines = rows.withColumns(names).sortWithinPartitions(*folders, *order).select(*folders, line)
     publish_folder(rows.sparkSession, folder, lines.write.partitionBy(*folders).text)
 
 
+def write_file_per_row(rows: DataFrame, folder: str, text: Column, label: str) -> None:
+    """Replace ``folder`` with one file per row's ``text``, told apart by the column ``label``.
+
+    ``LABEL=VALUE`` is the file's name in a mounted folder, and elsewhere that of its own subfolder.
+    """
+    spark = rows.sparkSession
+    row_count, name_length = rows.agg(F.count("*"), longest_name()).first()
+    files = FileSystem(spark, folder)
+    if files.mounted_path(folder) is None:
+        # The cost lies in the number of files, which size-based partitioning doesn't see.
+        rows = rows.repartition(shuffle_partitions(spark), label)
+        write_symbol_files(rows, folder, text, name_length, subfolders=[label])
+        return
+
+    def named(key: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{key}="), F.when(value != "", value).otherwise(_EMPTY_FOLDER_NAME))
+
+    folders = (named(key, value) for key, value in _folder_names(name_length).items())
+    rows = rows.select(
+        F.concat_ws("/", *folders).alias("folder"),
+        named(label, F.url_encode(label)).alias("name"),
+        text.alias("text"),
+    )
+    publish_folder(
+        spark, folder, lambda draft: write_whole_files(rows, files.mounted_path(draft), row_count)
+    )
+
+
 def file_id() -> Column:
     """The id of the file being read. One that is overwritten or sent again gets another."""
     return F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "modification_time", "size")))
 
 
+def _read_text(spark: SparkSession, source: str | list[str], whole: bool) -> DataFrame:
+    if whole and isinstance(source, str):
+        files = FileSystem(spark, source)
+        root = files.mounted_path(source) if files.is_folder(source) else None
+        if root and (texts := read_whole_files(spark, root)) is not None:
+            return texts
+    return spark.read.text(source, whole, lineSep="\n", recursiveFileLookup=True)
+
+
 def read_symbol_files(
     spark: SparkSession, source: str | list[str], what: str, symbol: str | None, whole: bool
 ) -> DataFrame:
@@ -75,7 +118,7 @@ def read_symbol_files(
     if isinstance(source, str):
         require_input(spark, source, what)
     path = F.col("_metadata.file_path")
-    return spark.read.text(source, whole, lineSep="\n", recursiveFileLookup=True).select(
+    return _read_text(spark, source, whole).select(
         file_id().alias("file_id"),
         (_symbol_in(path) if symbol is None else F.lit(symbol)).alias("symbol"),
         path.alias("path"),
