@@ -21,6 +21,7 @@ from tickloom.operators.skew import (
     broadcast_per_chunk,
     chunk_rows,
     sample_chunks,
+    spread,
 )
 
 # A row's chunk, rising along the order of its group, and whether that group was cut at all.
@@ -91,16 +92,17 @@ class _Cuts:
     def find_with_size(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> tuple[int, _Cuts | None]:
-        """The chunk size and the cuts of an input of unknown size, from a single pass over it."""
+        """The estimated rows and the cuts of an input of unknown size, from a single pass."""
         least_size = chunk_rows(rows.sparkSession, 0)
         sample, per_chunk = sample_chunks(rows.select(*keys, *order), least_size)
         share = per_chunk / least_size
         groups = sample.persist().groupBy(*keys).count()
         try:
             sampled, largest = (n or 0 for n in groups.agg(F.sum("count"), F.max("count")).first())
-            size = chunk_rows(rows.sparkSession, round(sampled / share))
+            row_count = round(sampled / share)
+            size = chunk_rows(rows.sparkSession, row_count)
             is_hot = largest / share >= 2 * size
-            return size, cls.find(sample, keys, order, size, share) if is_hot else None
+            return row_count, cls.find(sample, keys, order, size, share) if is_hot else None
         finally:
             sample.unpersist()
 
@@ -142,6 +144,7 @@ class OrderedRows:
     order: tuple[str, ...]
     chunk_size: int
     cuts: _Cuts | None
+    row_count: int
 
     @classmethod
     def of(
@@ -155,11 +158,13 @@ class OrderedRows:
         if not keys:
             rows, keys = as_one_group(rows), [ONLY_GROUP]
         if row_count is None:
-            size, cuts = _Cuts.find_with_size(rows, keys, order)
+            row_count, cuts = _Cuts.find_with_size(rows, keys, order)
+            size = chunk_rows(rows.sparkSession, row_count)
         else:
             size = chunk_rows(rows.sparkSession, row_count)
             cuts = _Cuts.find(rows, keys, order, size) if row_count >= 2 * size else None
-        return cls(_with_chunks(rows, keys, order, cuts), tuple(keys), tuple(order), size, cuts)
+        rows = _with_chunks(rows, keys, order, cuts)
+        return cls(rows, tuple(keys), tuple(order), size, cuts, row_count)
 
     @classmethod
     def with_previous(
@@ -247,6 +252,17 @@ class OrderedRows:
             rows = rows.unionByName(hot.withColumn(IS_HOT, F.lit(True)))
         return replace(self, rows=rows)
 
+    def aggregated(self, by: str, parts: Sequence[Column], merges: Sequence[Column]) -> DataFrame:
+        """The aggregates ``parts`` per group and value of ``by``, of which a group has few.
+
+        ``merges`` unite the parts from a hot group's chunks. In a large input a group's results
+        end up in one task, so that further work by group needs no shuffle.
+        """
+        rows = self._by_chunk().groupBy(*self._chunk_keys, by).agg(*parts)
+        if self.has_hot_groups:
+            rows = spread(rows, self.keys, self.row_count).groupBy(*self.keys, by).agg(*merges)
+        return rows
+
     def _hot_medians(self, name: str) -> DataFrame:
         """The medians of hot groups, for which only the chunks holding the middle are sorted."""
         value, chunk = F.col(self.order[0]), [*self.keys, CHUNK]
@@ -268,10 +284,17 @@ class OrderedRows:
             .agg(((F.min(value) + F.max(value)) / 2).alias(name))
         )
 
-    def _chunk_window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+    @property
+    def _chunk_keys(self) -> tuple[str, ...]:
         # With IS_HOT among the keys, a filter for hot rows reaches the scan below the window.
-        chunk = (*self.keys, IS_HOT, CHUNK) if self.has_hot_groups else self.keys
-        return Window.partitionBy(*chunk).orderBy(*map(direction, self.order))
+        return (*self.keys, IS_HOT, CHUNK) if self.has_hot_groups else self.keys
+
+    def _by_chunk(self) -> DataFrame:
+        # Spark skips this shuffle where an earlier fold has already made it.
+        return spread(self.rows, self._chunk_keys, self.row_count)
+
+    def _chunk_window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self._chunk_keys).orderBy(*map(direction, self.order))
 
     def _within_chunks(self, folds: Mapping[str, Fold], window: WindowSpec) -> DataFrame:
         return self.rows.withColumns(

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Session settings that override the chunk size and the broadcast limit.
+# Session settings that override the chunk size, the rows per task and the broadcast limit.
 CHUNK_ROWS_SETTING = "spark.tickloom.chunkRows"
+TASK_ROWS_SETTING = "spark.tickloom.taskRows"
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
 
 # No input has more chunks than this, which bounds every table with one row per hot chunk.
@@ -24,6 +25,7 @@ ONLY_GROUP = "_only_group"
 
 _MIN_CHUNK_ROWS = 20_000
 _MAX_CHUNK_ROWS = 2_000_000
+_TASK_ROWS = 250_000
 _CHUNKS_PER_PARTITION = 4
 _SAMPLED_PER_CHUNK = 20
 _BROADCAST_BYTES = 128 * 2**20
@@ -43,6 +45,24 @@ def chunk_rows(spark: SparkSession, row_count: int) -> int:
     return max(wanted, row_count // MAX_CHUNKS + 1)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that leaves each a bounded share of ``row_count`` rows."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+    return min(row_count // task_rows + 1, MAX_CHUNKS)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Bring the rows of each key together, in as many tasks as about ``row_count`` rows need.
+
+    Sorts and aggregates by those keys then get more tasks as the input grows, not larger ones.
+    An input that fits one task is left to Spark.
+    """
+    tasks = tasks_for(rows.sparkSession, row_count)
+    if tasks == 1:
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def as_one_group(rows: DataFrame) -> DataFrame:
     """Add the key ``ONLY_GROUP``, equal on all rows, to a table that is a single series."""
     # Spark would fold a plain literal away and turn the joins on it into nested loops.
@@ -75,7 +95,8 @@ def _bytes_in_memory(rows: DataFrame) -> int:
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Shuffle join in which each hot key is spread over as many salts as it has chunks."""
-    size = chunk_rows(rows.sparkSession, rows.count())
+    row_count = rows.count()
+    size = chunk_rows(rows.sparkSession, row_count)
     sample, per_chunk = sample_chunks(rows.select(*keys), size)
     chunks = sample.groupBy(*keys).agg(F.floor(F.count("*") / per_chunk).alias("_salts"))
     hot = broadcast_per_chunk(chunks.where(F.col("_salts") >= 2))
@@ -83,9 +104,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     hashable = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
     salt = F.pmod(F.xxhash64(*hashable), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted, copied = (spread(side, [*keys, "_salt"], row_count) for side in (salted, copied))
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import date_of, seconds, slot_of
 from tickloom.functions.decimals import PRICE
+from tickloom.operators.ordered import OrderedRows
 from tickloom.operators.ticks import price_date
 from tickloom.plans.writes import replace_groups
-from tickloom.schemas import SERIES, TIME, TableSpec
+from tickloom.schemas import SERIES, TICK_ORDER, TIME, TableSpec
 from tickloom.session import materialize
 from tickloom.sources.store import Store
 from tickloom.streaming.history import SYMBOL_DATE, TICK_COLUMNS, TickHistory, with_surroundings
@@ -48,6 +49,17 @@ BURST_PIECES = replace(
 )
 
 
+def _merged_span() -> list[Column]:
+    """The aggregates that make one span of several."""
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("tick_count").alias("tick_count"),
+        F.min("lowest_price").alias("lowest_price"),
+        F.max("highest_price").alias("highest_price"),
+    ]
+
+
 def _join_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Unite spans of ticks that follow each other within ``gap`` seconds."""
     in_order = Window.partitionBy(*keys).orderBy("started_at")
@@ -56,13 +68,7 @@ def _join_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
         spans.withColumn("after_pause", after_pause)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy(*keys, "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("tick_count").alias("tick_count"),
-            F.min("lowest_price").alias("lowest_price"),
-            F.max("highest_price").alias("highest_price"),
-        )
+        .agg(*_merged_span())
         .withColumn("price_date", date_of("started_at"))
         .select(*TICK_BURSTS.columns)
     )
@@ -70,14 +76,17 @@ def _join_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
 def _pieces(ticks: DataFrame, gap: int, is_burst: Column) -> DataFrame:
     """The sessions within each date that are bursts or could continue on another date."""
-    # Ticks in one slot of ``gap`` seconds share a session, which bounds the spans of a date.
-    slots = ticks.groupBy(*SYMBOL_DATE, slot_of("tick_time", gap)).agg(
+    span = [
         F.min("tick_time").alias("started_at"),
         F.max("tick_time").alias("ended_at"),
         F.count("*").alias("tick_count"),
         F.min("price_usd").alias("lowest_price"),
         F.max("price_usd").alias("highest_price"),
-    )
+    ]
+    # Ticks in one slot of ``gap`` seconds share a session, which bounds the spans of a date.
+    days = OrderedRows.of(ticks, SYMBOL_DATE, TICK_ORDER)
+    slotted = days.with_columns(slot=slot_of("tick_time", gap))
+    slots = slotted.aggregated("slot", span, _merged_span())
     reach = date_of(F.col("started_at") - seconds(gap)), date_of(F.col("ended_at") + seconds(gap))
     pieces = _join_spans(slots, SYMBOL_DATE, gap).withColumn("near_midnight", reach[0] != reach[1])
     return pieces.where(is_burst | F.col("near_midnight"))
