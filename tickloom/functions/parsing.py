@@ -14,6 +14,10 @@ TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z
 
 _ROUNDS_TO_ZERO = 1e-9
 
+# The usual spellings of optional numbers, which fit their types and need only a single cast.
+_PLAIN_CHANGE = r"\A-?[0-9]{1,6}\.[0-9]{1,4}\z"
+_PLAIN_AMOUNT = r"\A-?[0-9]{1,18}\z"
+
 
 def parse_price(text: Column) -> Column:
     """An unsigned plain decimal, rounded half up to 8 places."""
@@ -36,12 +40,14 @@ def _parse_number(text: Column, decimal_type: str) -> Column:
 
 def parse_change(text: Column) -> Column:
     """Any decimal number, rounded half away from zero to 4 places."""
-    return _parse_number(text, CHANGE)
+    plain = F.when(text.rlike(_PLAIN_CHANGE), text.try_cast(CHANGE))
+    return plain.otherwise(_parse_number(text, CHANGE))
 
 
 def parse_amount(text: Column) -> Column:
     """Any decimal number, rounded half away from zero to a BIGINT."""
-    return _parse_number(text, "decimal(19,0)").try_cast("long")
+    plain = F.when(text.rlike(_PLAIN_AMOUNT), text.try_cast("long"))
+    return plain.otherwise(_parse_number(text, "decimal(19,0)").try_cast("long"))
 
 
 def parse_time(text: Column) -> Column:

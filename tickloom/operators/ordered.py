@@ -120,12 +120,13 @@ def _with_chunks(
     searching = rows.join(F.broadcast(cuts.table), list(keys), "left").withColumns(
         {"_position": F.struct(*order), "_passed": F.lit(0)}
     )
-    # A binary search, one bit per step, for the number of cuts before the row.
+    # A binary search, one bit per step, for the number of cuts before the row. Bits are set rather
+    # than added, which spares every step two overflow checks.
     passed = F.col("_passed")
     for bit in reversed(range(cuts.most_per_group.bit_length())):
-        is_further = F.get("_cuts", passed + (2**bit - 1)) < F.col("_position")
+        is_further = F.get("_cuts", passed.bitwiseOR(2**bit - 1)) < F.col("_position")
         step = F.when(is_further, 2**bit).otherwise(0)
-        searching = searching.withColumn("_passed", passed + step)
+        searching = searching.withColumn("_passed", passed.bitwiseOR(step))
     # No filter is pushed through an explode. Pushed into the search, it would double at each step.
     chunk = F.explode(F.array(passed)).alias(CHUNK)
     return searching.select(*rows.columns, F.col("_cuts").isNotNull().alias(IS_HOT), chunk)

@@ -84,9 +84,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("_fields")
     time, price, change, market_cap, volume = (F.get(fields, index) for index in range(5))
-    quotes = lines.withColumn(
-        "_fields", F.split(F.regexp_replace("raw_line", r"\r\z", ""), ",")
-    ).withColumns(
+    line = F.col("raw_line")
+    line = F.when(line.endswith("\r"), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
+    quotes = lines.withColumn("_fields", F.split(line, ",")).withColumns(
         {
             "tick_time": parse_time(time),
             "price_usd": parse_price(price),
@@ -99,7 +99,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(fields.isNull() | ((F.size(fields) == 1) & (F.trim(time) == "")), "blank")
         .when(~F.size(fields).between(2, 5), "field_count")
         .when(F.col("tick_time").isNull(), "bad_time")
-        .otherwise(price_fault(price, malformed="bad_price"))
+        .when(F.col("price_usd").isNull(), price_fault(price, malformed="bad_price"))
     )
     return quotes.withColumn("reject_reason", reason).drop("_fields")
 

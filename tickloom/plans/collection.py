@@ -117,6 +117,13 @@ def collect_files(store: Store, folder: str, collector_id: int = 0) -> DataFrame
     return collect(store, read_pages(store.spark, folder), collector_id)
 
 
+def line_verdicts(lines: DataFrame) -> DataFrame:
+    """Each line's quote or reason for rejection. Only rejected lines keep their text."""
+    parsed = parse_lines(lines.drop("path") if "split_no" in lines.columns else lines)
+    is_rejected = F.col("reject_reason").isNotNull()
+    return parsed.withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
+
+
 def quarantine_lines(store: Store, verdicts: DataFrame) -> None:
     """Set aside the rejected ones among parsed lines, unchanged and with their reason."""
     insert_missing(store.open(LINE_QUARANTINE), rejected(verdicts))
@@ -128,7 +135,8 @@ def store_lines(store: Store, verdicts: DataFrame, collector_id: int = 0) -> Dat
     Ticks of one time get their ids in the order of their files' paths, if known, and their lines.
     """
     started, key = time.monotonic(), LINE_QUARANTINE.key
-    place = [name for name in ("path", *key) if name in verdicts.columns]
+    file_order = "split_no" if "split_no" in verdicts.columns else "path"
+    place = [name for name in (file_order, *key) if name in verdicts.columns]
     quotes = accepted(verdicts).select(*place, "symbol", *QUOTE_COLUMNS)
     appended, runs, _ = run_together(
         store.spark,
@@ -144,7 +152,7 @@ def store_lines(store: Store, verdicts: DataFrame, collector_id: int = 0) -> Dat
 
 def load_lines(store: Store, lines: DataFrame, collector_id: int = 0) -> DataFrame:
     """Turn staging lines into stored ticks, and return the ticks appended."""
-    return store_lines(store, materialize(parse_lines(lines)), collector_id)
+    return store_lines(store, materialize(line_verdicts(lines)), collector_id)
 
 
 def load_files(

@@ -11,15 +11,20 @@ from datetime import tzinfo
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import COLLECTOR_ZONE, floor_time, from_epoch_seconds
+from tickloom.functions.clock import COLLECTOR_ZONE, from_epoch_seconds
 from tickloom.functions.text import plain_text
-from tickloom.operators.ordered import CHUNK, OrderedRows
-from tickloom.operators.skew import lookup_join, shuffle_partitions
+from tickloom.operators.ordered import CHUNK, OrderedRows, total
+from tickloom.operators.skew import lookup_join, shuffle_partitions, tasks_for
 from tickloom.schemas import QUOTE_COLUMNS, QUOTE_LINES
 from tickloom.session import materialize
 from tickloom.sources.extracts import read_extract, write_extract
 from tickloom.sources.files import require_input
-from tickloom.sources.symbol_files import longest_name, read_symbol_files, write_symbol_files
+from tickloom.sources.symbol_files import (
+    longest_name,
+    read_symbol_files,
+    symbol_in,
+    write_symbol_files,
+)
 
 
 def write_staging_files(quotes: DataFrame, folder: str, id_column: str = "id") -> None:
@@ -28,14 +33,16 @@ def write_staging_files(quotes: DataFrame, folder: str, id_column: str = "id") -
     A hot symbol is written by many tasks, into files whose paths sort in that order too.
     """
     quotes, order = quotes.select(id_column, "symbol", *QUOTE_COLUMNS), ["tick_time", id_column]
-    values = {name: F.col(name) for name in QUOTE_COLUMNS} | {"tick_time": floor_time("tick_time")}
-    fields = (plain_text(value, quotes.schema[name].dataType) for name, value in values.items())
-    line = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
+    fields = {name: plain_text(F.col(name), quotes.schema[name].dataType) for name in QUOTE_COLUMNS}
+    fields["tick_time"] = F.substring_index(fields["tick_time"], ".", 1)
+    line = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields.values()))
 
-    row_count, name_length = quotes.agg(F.count("*"), longest_name()).first()
+    symbols, all_rows = quotes.groupBy("symbol").count(), F.coalesce(F.sum("count"), F.lit(0))
+    row_count, name_length = symbols.agg(all_rows, longest_name()).first()
     series = OrderedRows.of(quotes, ["symbol"], order, row_count)
-    # A fixed number of tasks, as the cost lies in the number of files as much as in their size.
-    chunks = series.rows.repartition(shuffle_partitions(quotes.sparkSession), "symbol", CHUNK)
+    # Few rows still get many tasks: the cost lies in the number of files as much as in their size.
+    tasks = max(shuffle_partitions(quotes.sparkSession), tasks_for(quotes.sparkSession, row_count))
+    chunks = series.rows.repartition(tasks, "symbol", CHUNK)
     chunks = chunks.withColumn("chunk", F.lpad(F.col(CHUNK).cast("string"), 9, "0"))
     subfolders = ["chunk"] if series.has_hot_groups else []
     write_symbol_files(chunks, folder, line, name_length, order, subfolders)
@@ -57,22 +64,31 @@ def read_staging_files(
     """The unchecked lines of staging files, shaped like ``quote_lines`` and with their ``path``.
 
     A line's number is its place in its split plus the lines of the file's earlier splits.
+    ``split_no`` rises with the path and the split, so that lines can be sorted without their paths.
     """
     # A task numbers its rows consecutively, and storing them fixes those numbers.
-    lines = read_staging_lines(spark, source, symbol)
+    lines = read_staging_lines(spark, source, symbol).drop("symbol")
     lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_id", "split").agg(
+    splits = lines.groupBy("file_id", "split", "path", "modified").agg(
         F.max("place").alias("last_place"), F.count("*").alias("lines")
     )
+    splits = materialize(splits)
+    in_order = OrderedRows.of(splits, [], ["path", "file_id", "split"], splits.count())
+    splits = in_order.through(split_no=total(F.lit(1))).frame()
     last_line = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
-    shifts = splits.select("file_id", "split", (last_line - F.col("last_place")).alias("shift"))
-    columns = {
-        "line_no": F.col("place") + F.col("shift"),
-        "received_at": from_epoch_seconds(F.unix_seconds("modified"), zone),
-        "raw_line": F.col("text"),
-    }
-    numbered = lookup_join(lines, materialize(shifts), ["file_id", "split"]).withColumns(columns)
-    return numbered.select(*QUOTE_LINES, "path")
+    # What follows from a file's path and time is worked out once per split, not once per line.
+    facts = splits.select(
+        "file_id",
+        "split",
+        "path",
+        "split_no",
+        (symbol_in(F.col("path")) if symbol is None else F.lit(symbol)).alias("symbol"),
+        from_epoch_seconds(F.unix_seconds("modified"), zone).alias("received_at"),
+        (last_line - F.col("last_place")).alias("shift"),
+    )
+    lines = lookup_join(lines.drop("path", "modified"), materialize(facts), ["file_id", "split"])
+    columns = {"line_no": F.col("place") + F.col("shift"), "raw_line": F.col("text")}
+    return lines.withColumns(columns).select(*QUOTE_LINES, "path", "split_no")
 
 
 def write_line_bundle(lines: DataFrame, folder: str) -> None:

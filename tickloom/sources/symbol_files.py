@@ -28,7 +28,8 @@ def _encoded_symbol() -> Column:
     return encoded
 
 
-def _symbol_in(path: Column) -> Column:
+def symbol_in(path: Column) -> Column:
+    """The symbol that a file's path names. A path that names none fails the job."""
     folders = F.regexp_extract(path, r".*/symbol=([^/]+(/more\d+=[^/]+)*)/", 1)
     encoded = F.regexp_replace(folders, rf"/more\d+=|{_EMPTY_FOLDER_NAME}", "")
     misplaced = F.raise_error(F.concat(path, F.lit(" is not in a folder named symbol=NAME")))
@@ -120,7 +121,7 @@ def read_symbol_files(
     path = F.col("_metadata.file_path")
     return _read_text(spark, source, whole).select(
         file_id().alias("file_id"),
-        (_symbol_in(path) if symbol is None else F.lit(symbol)).alias("symbol"),
+        (symbol_in(path) if symbol is None else F.lit(symbol)).alias("symbol"),
         path.alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("split"),
