@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import measured_work, session_with
+from tickloom.operators.quality import price_outliers
 from tickloom.operators.skew import CHUNK_ROWS_SETTING, TASK_ROWS_SETTING
 from tickloom.streaming import bursts
 
@@ -40,6 +41,10 @@ def assert_tasks_are_bounded(request, spark):
     return check
 
 
+def test_outliers_are_found_in_bounded_tasks(assert_tasks_are_bounded):
+    assert_tasks_are_bounded(price_outliers)
+
+
 def test_burst_pieces_are_cut_in_bounded_tasks(assert_tasks_are_bounded):
     def pieces(ticks):
         dated = ticks.selectExpr("*", "date(tick_time) price_date")

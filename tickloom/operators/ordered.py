@@ -3,7 +3,8 @@
 A window sends each group to one task, which fails when one series holds a third of all rows.
 :class:`OrderedRows` cuts such groups into consecutive chunks at sampled positions, runs the window
 within each chunk, and adds what the other chunks contribute from a table with one row per chunk.
-The rows are still shuffled once, and without hot groups the plan is a plain window.
+The rows are still shuffled once, and without hot groups the plan is a plain window. A larger input
+gets more tasks rather than larger ones.
 """
 
 from __future__ import annotations
@@ -180,7 +181,7 @@ class OrderedRows:
         ordered = cls.of(rows, keys, [*order, *carried])
         window = ordered._chunk_window()
         lagged = {new: F.lag(old).over(window) for new, old in columns.items()}
-        rows = ordered.rows.withColumns(lagged)
+        rows = ordered._by_chunk().withColumns(lagged)
         if ordered.cuts is not None:
             filled = {new: F.coalesce(new, f"_cut.{old}") for new, old in columns.items()}
             joined = rows.join(ordered.cuts.before_chunks(), [*ordered.keys, CHUNK], "left")
@@ -278,7 +279,8 @@ class OrderedRows:
             .where(size.between(2 * passed, 2 * (passed + count)))
         )
         return (
-            values.join(broadcast_per_chunk(central), chunk)
+            replace(self, rows=values.join(broadcast_per_chunk(central), chunk))
+            ._by_chunk()
             .withColumn("_rank", passed + F.row_number().over(self._chunk_window()))
             .where(_is_middle(F.col("_rank"), size))
             .groupBy(*self.keys)
@@ -298,7 +300,7 @@ class OrderedRows:
         return Window.partitionBy(*self._chunk_keys).orderBy(*map(direction, self.order))
 
     def _within_chunks(self, folds: Mapping[str, Fold], window: WindowSpec) -> DataFrame:
-        return self.rows.withColumns(
+        return self._by_chunk().withColumns(
             {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
         )
 
