@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import measured_work, session_with
+from tickloom.operators.bars import intraday_bars
 from tickloom.operators.quality import price_outliers
 from tickloom.operators.skew import CHUNK_ROWS_SETTING, TASK_ROWS_SETTING
 from tickloom.streaming import bursts
@@ -51,3 +52,7 @@ def test_burst_pieces_are_cut_in_bounded_tasks(assert_tasks_are_bounded):
         return bursts._pieces(dated, 10, F.lit(True))
 
     assert_tasks_are_bounded(pieces)
+
+
+def test_intraday_bars_are_made_in_bounded_tasks(assert_tasks_are_bounded):
+    assert_tasks_are_bounded(intraday_bars)

@@ -13,44 +13,55 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MINUTE, from_whole_seconds, slot_of
+from tickloom.functions.clock import DAY, MINUTE, date_of, from_whole_seconds, slot_of
 from tickloom.functions.decimals import (
     fine_mean_price,
     mean_price,
     rounded_change,
     rounded_percent,
 )
+from tickloom.operators.ordered import OrderedRows
 from tickloom.operators.ticks import arrived_late, price_date, priced_tick
-from tickloom.schemas import OHLC_COLUMNS, SERIES
+from tickloom.schemas import OHLC_COLUMNS, SERIES, TICK_ORDER
 
 
-def bar_parts() -> list[Column]:
-    """The aggregates over ticks from which every measure of a bar follows."""
+def _candle_parts() -> list[Column]:
+    """The bar parts that the four prices and the tick count need."""
     return [
         F.min(priced_tick()).alias("first_tick"),
         F.max(priced_tick()).alias("last_tick"),
         F.max("price_usd").alias("highest_price"),
         F.min("price_usd").alias("lowest_price"),
         F.count("*").alias("tick_count"),
-        F.sum("price_usd").alias("price_sum"),
-        F.sum(F.col("volume_24h").cast("decimal(20,0)")).alias("volume_sum"),
     ]
 
 
-def merged_parts() -> list[Column]:
-    """The aggregates that unite several rows of bar parts into one."""
+def _merged_candle_parts() -> list[Column]:
     merges = {
         "first_tick": F.min,
         "last_tick": F.max,
         "highest_price": F.max,
         "lowest_price": F.min,
         "tick_count": F.sum,
-        "price_sum": F.sum,
-        "volume_sum": F.sum,
     }
     return [merge(name).alias(name) for name, merge in merges.items()]
 
 
+def bar_parts() -> list[Column]:
+    """The aggregates over ticks from which every measure of a bar follows."""
+    return [
+        *_candle_parts(),
+        F.sum("price_usd").alias("price_sum"),
+        F.sum(F.col("volume_24h").cast("decimal(20,0)")).alias("volume_sum"),
+    ]
+
+
+def merged_parts() -> list[Column]:
+    """The aggregates that unite several rows of bar parts into one."""
+    sums = (F.sum(name).alias(name) for name in ("price_sum", "volume_sum"))
+    return [*_merged_candle_parts(), *sums]
+
+
 def ohlc() -> list[Column]:
     """The four prices, from bar parts."""
     return [
@@ -121,17 +132,17 @@ def intraday_bars(
     finest = min(widths)
     if any(width % finest or DAY % (width * MINUTE) for width in widths):
         raise ValueError("widths must divide a day and be multiples of the smallest one")
-    fine = ticks.groupBy(*keys, slot_of("tick_time", finest * MINUTE).alias("slot")).agg(
-        *bar_parts()
-    )
-    fine = fine.select(
-        *keys, "slot", *ohlc(), "tick_count", F.explode(F.lit(list(widths))).alias("width_minutes")
+    # No bar crosses midnight, so the task that holds a series' date makes its bars of all widths.
+    day, slot = [*keys, "_day"], slot_of("tick_time", finest * MINUTE)
+    dated = ticks.select(*keys, *TICK_ORDER, "price_usd", date_of("tick_time").alias("_day"))
+    days = OrderedRows.of(dated, day, TICK_ORDER).with_columns(slot=slot)
+    fine = days.aggregated("slot", _candle_parts(), _merged_candle_parts()).select(
+        *day, "slot", *ohlc(), "tick_count", F.explode(F.lit(list(widths))).alias("width_minutes")
     )
     width = F.col("width_minutes")
     start = from_whole_seconds(F.floor(F.col("slot") * finest / width) * width * MINUTE)
-    return fine.groupBy(*keys, width, start.alias("bar_start")).agg(
-        *_widened("slot"), F.sum("tick_count").alias("tick_count")
-    )
+    bars = fine.groupBy(*day, width, start.alias("bar_start"))
+    return bars.agg(*_widened("slot"), F.sum("tick_count").alias("tick_count")).drop("_day")
 
 
 def period_bars(summaries: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
