@@ -155,8 +155,12 @@ class OrderedRows:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        largest_group: int | None = None,
     ) -> OrderedRows:
-        """Find and cut the hot groups. Passing ``row_count`` spares a small input the sampling."""
+        """Find and cut the hot groups. Passing ``row_count`` spares a small input the sampling.
+
+        With it, a bound on the rows of the ``largest_group`` spares any input without hot groups.
+        """
         if not keys:
             rows, keys = as_one_group(rows), [ONLY_GROUP]
         if row_count is None:
@@ -164,7 +168,8 @@ class OrderedRows:
             size = chunk_rows(rows.sparkSession, row_count)
         else:
             size = chunk_rows(rows.sparkSession, row_count)
-            cuts = _Cuts.find(rows, keys, order, size) if row_count >= 2 * size else None
+            may_be_hot = (largest_group or row_count) >= 2 * size
+            cuts = _Cuts.find(rows, keys, order, size) if may_be_hot else None
         rows = _with_chunks(rows, keys, order, cuts)
         return cls(rows, tuple(keys), tuple(order), size, cuts, row_count)
 

@@ -5,48 +5,95 @@ Each reads only the partitions that its rows fall in, and rewrites only those wi
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import moment, wall_clock_now
+from tickloom.functions.clock import HOUR, moment, slot_of, wall_clock_now
 from tickloom.operators.ordered import OrderedRows, total
-from tickloom.operators.skew import lookup_join
+from tickloom.operators.skew import chunk_rows, lookup_join
 from tickloom.session import materialize
 from tickloom.sources.table import Table
 
+# The hour of rows without a time, which sort before all others.
+_NO_HOUR = -(2**62)
+
 
 def with_created_at(rows: DataFrame) -> DataFrame:
     """Stamp rows with the present time, fixed once so that retried tasks agree."""
     return rows.withColumn("created_at", moment(wall_clock_now()))
 
 
-def _with_new_ids(rows: DataFrame, row_count: int, last_id: int, order: Sequence[str]) -> DataFrame:
-    """Number rows on from ``last_id``. Ids follow ``order``, so a retried task gives the same."""
-    numbered = OrderedRows.of(rows, [], order, row_count).through(_number=total(F.lit(1))).frame()
+def _hour(time: str) -> Column:
+    return F.coalesce(slot_of(time, HOUR), F.lit(_NO_HOUR))
+
+
+def _numbered_by_hour(rows: DataFrame, order: Sequence[str], hours: Mapping[int, int]) -> DataFrame:
+    """Add each row's ``_number``: its place in its hour, plus the rows of all earlier hours."""
+    slots, counts = zip(*sorted(hours.items()))
+    passed = pa.table({"_hour": slots, "_passed": [0, *accumulate(counts[:-1])]})
+    rows = rows.withColumn("_hour", _hour(order[0]))
+    ordered = OrderedRows.of(rows, ["_hour"], order, sum(counts), max(counts))
+    return (
+        ordered.through(_number=total(F.lit(1)))
+        .frame()
+        .join(F.broadcast(rows.sparkSession.createDataFrame(passed)), "_hour", "left")
+        .withColumn("_number", F.col("_number") + F.col("_passed"))
+        .drop("_hour", "_passed")
+    )
+
+
+def _with_new_ids(
+    rows: DataFrame,
+    row_count: int,
+    last_id: int,
+    order: Sequence[str],
+    hours: Mapping[int, int] | None = None,
+) -> DataFrame:
+    """Number rows on from ``last_id``. Ids follow ``order``, so a retried task gives the same.
+
+    Many rows take one pass to cut into chunks and one to count those. If ``order`` starts with a
+    time, the counts of rows in its ``hours`` spare both, unless a single hour is hot.
+    """
+    if hours and row_count >= 2 * chunk_rows(rows.sparkSession, row_count):
+        numbered = _numbered_by_hour(rows, order, hours)
+    else:
+        ordered = OrderedRows.of(rows, [], order, row_count)
+        numbered = ordered.through(_number=total(F.lit(1))).frame()
     return with_created_at(numbered.withColumn("id", F.col("_number") + last_id).drop("_number"))
 
 
-def _tally(table: Table, rows: DataFrame, key: str) -> tuple[dict[date, int], Column]:
-    """How many of ``rows`` fall in each partition, and a condition that stored copies must meet.
+def _tally(
+    table: Table, rows: DataFrame, key: str, by_hour: bool
+) -> tuple[dict[date, int], dict[int, int], Column]:
+    """The counts of ``rows`` by partition and, if asked, by hour, and a condition on stored copies.
 
     It is the range of their keys, which tend to rise, and of their times, which serves where keys
-    are hashes. Either lets the scan skip most of what is stored.
+    are hashes. Either lets the scan skip most of what is stored. The calendar bounds the counts.
     """
     names = [name for name in (key, table.spec.time_column) if name]
     ends = (end(name) for name in names for end in (F.min, F.max))
-    tally = rows.groupBy(table.partition()).agg(F.count("*"), *ends).collect()
+    groups = [table.partition(), *([_hour(table.spec.time_column)] if by_hour else [])]
+    tally = rows.groupBy(*groups).agg(F.count("*").alias("count"), *ends).collect()
+    counts = Counter()
+    for row in tally:
+        counts[row[0]] += row["count"]
+    hours = {row[1]: row["count"] for row in tally} if by_hour else {}
     in_range = F.lit(True)
-    for index, name in enumerate(names, 1):
-        values = [value for row in tally for value in row[2 * index : 2 * index + 2]]
+    for index, name in enumerate(names):
+        first = len(groups) + 1 + 2 * index
+        values = [value for row in tally for value in row[first : first + 2]]
         if values and None not in values:
             literal = moment if isinstance(values[0], datetime) else F.lit
             inside = F.col(name).between(literal(min(values)), literal(max(values)))
             in_range &= inside if name == key else inside | F.col(name).isNull()
-    return {row[0]: row[1] for row in tally}, in_range
+    return counts, hours, in_range
 
 
 def insert_missing(
@@ -58,21 +105,25 @@ def insert_missing(
     """Append the rows whose ``key`` isn't stored yet, and return the partitions that got any.
 
     ``rows`` is read more than once and must be unique by ``key``, by default the table's. With
-    ``number_by``, new rows get ids in that order, above all stored ones, and a ``created_at``.
+    ``number_by``, new rows get ids in that order, above all stored ones, and a ``created_at``. If
+    that order starts with the table's time and all rows are new, the write notes their
+    ``row_count`` and the ``most_per_hour``.
     """
     key = list(key or table.spec.key)
-    counts, in_range = _tally(table, rows, key[0])
+    by_hour = bool(number_by) and number_by[0] == table.spec.time_column
+    counts, hours, in_range = _tally(table, rows, key[0], by_hour)
     stored = table.read(counts).where(in_range).select(*key)
     if table.holds_any(counts) and not stored.isEmpty():
         known = materialize(lookup_join(stored, rows.select(*key), key, "left_semi"))
         if not known.isEmpty():
             rows = materialize(rows.join(known, key, "left_anti"))
-            counts = table.partitions_of(rows)
+            counts, hours = table.partitions_of(rows), {}
     row_count = sum(counts.values())
     if row_count and number_by:
         last_id = table.last_id()
-        rows = _with_new_ids(rows, row_count, last_id, number_by)
-        table.append(rows, row_count, last_id + row_count)
+        rows = _with_new_ids(rows, row_count, last_id, number_by, hours)
+        note = {"row_count": row_count, "most_per_hour": max(hours.values())} if hours else None
+        table.append(rows, row_count, last_id + row_count, note)
     elif row_count:
         table.append(rows, row_count)
     return list(counts)

@@ -19,6 +19,7 @@ from tickloom.schemas import (
     EXCHANGE_PRICES,
     EXCHANGES,
     PRICE_ALERTS,
+    PRICE_TICKS,
     QUOTE_COLUMNS,
 )
 from tickloom.session import materialize, new_folder
@@ -50,7 +51,11 @@ def transfer_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     store, folder = trial_store(spark, data_dir), new_folder(spark, "staging")
     staging.write_staging_files(read_table(spark, data_dir, "price_ticks"), folder)
     ticks = collection.load_files(store, folder).select("id", "symbol", *QUOTE_COLUMNS)
-    ties = OrderedRows.of(ticks, ["symbol", "tick_time"], ["id"]).through(tie_no=total(F.lit(1)))
+    # Tied ticks lie within one hour, and the load has counted the ticks of each.
+    load = store.open(PRICE_TICKS).note()
+    ties = OrderedRows.of(
+        ticks, ["symbol", "tick_time"], ["id"], load.get("row_count"), load.get("most_per_hour")
+    ).through(tie_no=total(F.lit(1)))
     time_column, *values = QUOTE_COLUMNS
     return ties.frame().select("id", "symbol", time_column, "tie_no", *values)
 

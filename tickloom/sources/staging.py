@@ -38,8 +38,10 @@ def write_staging_files(quotes: DataFrame, folder: str, id_column: str = "id") -
     line = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields.values()))
 
     symbols, all_rows = quotes.groupBy("symbol").count(), F.coalesce(F.sum("count"), F.lit(0))
-    row_count, name_length = symbols.agg(all_rows, longest_name()).first()
-    series = OrderedRows.of(quotes, ["symbol"], order, row_count)
+    row_count, longest_series, name_length = symbols.agg(
+        all_rows, F.max("count"), longest_name()
+    ).first()
+    series = OrderedRows.of(quotes, ["symbol"], order, row_count, longest_series)
     # Few rows still get many tasks: the cost lies in the number of files as much as in their size.
     tasks = max(shuffle_partitions(quotes.sparkSession), tasks_for(quotes.sparkSession, row_count))
     chunks = series.rows.repartition(tasks, "symbol", CHUNK)

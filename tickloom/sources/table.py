@@ -139,10 +139,14 @@ class Table:
         self.append(rows, row_count, last_id)
 
     def append(
-        self, rows: DataFrame, row_count: int | None = None, last_id: int | None = None
+        self,
+        rows: DataFrame,
+        row_count: int | None = None,
+        last_id: int | None = None,
+        note: Mapping | None = None,
     ) -> None:
         """Add ``rows``, all or none. ``row_count`` and ``last_id`` save work if they are known."""
-        self._commit(rows, (), row_count, {"last_id": last_id, "note": {}})
+        self._commit(rows, (), row_count, {"last_id": last_id, "note": note or {}})
 
     def replace(
         self,
