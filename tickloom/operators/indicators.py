Sort fewer and narrower rows for trailing 24-hour statistics

Symptom: rolling_24h_stats held so much in each task that large inputs risk spilling to disk.
Evidence: Each tick became three rows with room for three copies of its price, and the window added three more. Two of the three rows also went through the second sort.
Fix: Folds over one column now share it, and a tick's own row receives its result, so a tick is two rows in the first sort and one in the second. Ticks of one time still get equal results, also where a hot instant is cut into chunks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 785 -> 511 s, shuffle 2.22 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.50 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 872 -> 604 MB; at 6 GB of input CPU 3640 -> 2344 s, shuffle 12.35 -> 7.79 GB, spill 9.68 -> 0.00 GB, read 5.11 -> 3.03 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 853 -> 790 s, shuffle 2.19 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 872 -> 705 MB.

@@ -28,8 +28,7 @@ def rolling_24h_stats(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
         "low_24h": lowest(price),
         "price_sum": total(price),
     }
-    probes = ticks.select("id", *keys, "tick_time")
-    stats = trailing_folds(ticks, probes, "tick_time", DAY, folds, keys)
+    stats = trailing_folds(ticks, None, "tick_time", DAY, folds, keys)
     mean = F.col("price_sum").cast("double") / F.col("tick_count")
     return stats.withColumn("mean_24h", mean).drop("price_sum")
 

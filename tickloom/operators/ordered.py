@@ -217,8 +217,14 @@ class OrderedRows:
     def where(self, condition: Column) -> OrderedRows:
         return replace(self, rows=self.rows.where(condition))
 
-    def before(self, **folds: Fold) -> OrderedRows:
-        """Add folds over the group's earlier rows."""
+    def before(self, with_ties: bool = False, **folds: Fold) -> OrderedRows:
+        """Add folds over the group's earlier rows.
+
+        ``with_ties`` also takes in the current row and all that equal it in the first order column.
+        That column must then have no nulls in a hot group, and no fold may follow the order.
+        """
+        if with_ties:
+            return self._through_ties(folds)
         return self._running(folds, backward=False, last_row=-1)
 
     def through(self, **folds: Fold) -> OrderedRows:
@@ -334,6 +340,37 @@ class OrderedRows:
         combiners = {name: fold.combine for name, fold in folds.items()}
         return replace(self, rows=_combine(rows, carried, chunk, combiners))
 
+    def _through_ties(self, folds: Mapping[str, Fold]) -> OrderedRows:
+        if any(fold.follows_order for fold in folds.values()):
+            raise ValueError("a fold that follows the order can't take in ties")
+        first, chunk = self.order[0], [*self.keys, CHUNK]
+        window = Window.partitionBy(*self._chunk_keys).orderBy(first)
+        window = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self._within_chunks(folds, window)
+        if not self.has_hot_groups:
+            return replace(self, rows=rows)
+
+        # A cut may fall among ties. They all get the folds as they stand after the last of them:
+        # over the chunks before that row's chunk, and over the ties with which its chunk starts.
+        at_cut = F.col("_cut")[first]
+        passed = Window.partitionBy(*self.keys).orderBy(CHUNK)
+        passed = passed.rowsBetween(Window.unboundedPreceding, -1)
+        parts, earlier, after_ties = [], {}, []
+        for name, fold in folds.items():
+            tied = fold.aggregate(F.when(F.col(first) == at_cut, fold.value))
+            parts += [fold.aggregate(fold.value).alias(name), tied.alias(f"_tied{name}")]
+            kind = rows.schema[name].dataType
+            earlier[name] = fold.aggregate(F.col(name)).over(passed).cast(kind)
+            whole = fold.combine(F.col(f"_tied{name}"), F.col(name))
+            after_ties.append(F.max_by(whole, CHUNK).alias(name))
+        hot = self.hot_rows.join(self.cuts.before_chunks(), chunk, "left")
+        chunks = hot.groupBy(*chunk, at_cut.alias(first)).agg(*parts)
+        carried = broadcast_per_chunk(chunks.withColumns(earlier))
+        ties = carried.groupBy(*self.keys, first).agg(*after_ties)
+        rows = _combine(rows, carried, chunk, {name: fold.combine for name, fold in folds.items()})
+        prefer_ties = dict.fromkeys(folds, lambda own, of_ties: F.coalesce(of_ties, own))
+        return replace(self, rows=_combine(rows, ties, [*self.keys, first], prefer_ties))
+
 
 def _is_middle(rank: Column, size: Column) -> Column:
     """Whether a rank, counted from 1, is the middle one or one of the middle two."""

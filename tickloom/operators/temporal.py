@@ -39,7 +39,7 @@ def as_of_join(
 
 def trailing_folds(
     points: DataFrame,
-    probes: DataFrame,
+    probes: DataFrame | None,
     time: str,
     width: int,
     folds: Mapping[str, Fold],
@@ -48,6 +48,8 @@ def trailing_folds(
     """Give each probe folds over the points of the last ``width`` seconds, both ends included.
 
     Both inputs have the columns ``keys``, ``time`` and an ``id`` that tells equal times apart.
+    Without ``probes``, those columns of each point are a probe, which needs no row of its own; no
+    fold may then follow the order. Folds that are given the same column share one copy of it.
 
     A sliding frame would visit every point of the range again for each probe. Instead, time is
     cut into blocks of ``width`` seconds, so that a range is the start of the probe's block plus
@@ -56,28 +58,32 @@ def trailing_folds(
     """
     entering, probing, leaving = 0, 1, 2
     phase = F.col("_phase")
+    values = {id(fold.value): fold.value.alias(f"_{name}") for name, fold in folds.items()}
+    names = {id(fold.value): f"_{name}" for name, fold in folds.items()}
+    columns = ["id", *keys, time]
     events = points.select(
-        *keys,
-        time,
-        "id",
-        *(fold.value.alias(f"_{name}") for name, fold in folds.items()),
-        F.explode(F.lit([entering, leaving])).alias("_phase"),
-    ).unionByName(probes.withColumn("_phase", F.lit(probing)), allowMissingColumns=True)
+        *columns, *values.values(), F.explode(F.lit([entering, leaving])).alias("_phase")
+    )
+    if probes is not None:
+        columns, asking = probes.columns, probes.withColumn("_phase", F.lit(probing))
+        events = events.unionByName(asking, allowMissingColumns=True)
     events = events.withColumn(
         time, F.when(phase == leaving, F.col(time) + seconds(width)).otherwise(F.col(time))
     ).withColumn("_block", slot_of(time, width))
 
-    def of_phase(wanted: int) -> dict[str, Fold]:
-        return {
-            f"_{name}_{wanted}": replace(fold, value=F.when(phase == wanted, F.col(f"_{name}")))
-            for name, fold in folds.items()
-        }
+    entered, left = {}, {}
+    for name, fold in folds.items():
+        value = F.col(names[id(fold.value)])
+        entered[f"_{name}_entered"] = replace(fold, value=value)
+        left[f"_{name}_left"] = replace(fold, value=F.when(phase == leaving, value))
 
+    # Leaving rows go first, so that the second sort, whose rows are wider, doesn't hold them.
     blocks = OrderedRows.of(events, [*keys, "_block"], [time, "_phase", "id"])
-    one_half = blocks.before(**of_phase(entering)).where(phase != entering)
-    halves = one_half.after(**of_phase(leaving)).frame()
+    one_half = blocks.after(**left).where(phase != leaving)
+    halves = one_half.before(with_ties=probes is None, **entered).frame()
     results = (
-        fold.combine(F.col(f"_{name}_{entering}"), F.col(f"_{name}_{leaving}")).alias(name)
+        fold.combine(F.col(f"_{name}_entered"), F.col(f"_{name}_left")).alias(name)
         for name, fold in folds.items()
     )
-    return halves.where(phase == probing).select(*probes.columns, *results)
+    answered = halves if probes is None else halves.where(phase == probing)
+    return answered.select(*columns, *results)
