@@ -78,6 +78,23 @@ def test_slopes_agree_with_finite_differences():
         assert change == pytest.approx((slope * nudge).sum(), rel=1e-3)
 
 
+def test_margins_give_context_but_cost_no_scores_and_no_steps_at_the_far_end():
+    chance = np.random.default_rng(2)
+    network, characters = Network.untrained(5, 4, chance), chance.integers(256, size=(20, 7))
+    steps = []
+    scores = network.emissions(characters, steps, margin=3)
+    assert np.array_equal(scores, network.emissions(characters)[3:-3])
+    assert len(steps) == 20 - 3
+
+
+def test_empty_null_and_repeated_texts_are_tagged_like_any_other(spark, tagger):
+    texts = [None, "", "call (030) 555-0199 today", "x" * WINDOW_CORE, "call (030) 555-0199 today"]
+    docs = corpus.documents(spark, corpus.numbered(texts))
+    found = sorted(rows_of(pii.find_pii(docs, tagger), "doc_id", "pii"), key=lambda row: row[0])
+    phone = [{"kind": "phone", "start": 5, "end": 19, "is_base": False}]
+    assert [spans for _, spans in found] == [[], [], phone, [], phone]
+
+
 def test_decoding_finds_the_best_of_all_paths_and_margins_never_mislead():
     chance, bounds = np.random.default_rng(1), np.array([0, 1, 6, 9, 14])
     for _ in range(20):

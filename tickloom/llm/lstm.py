@@ -35,6 +35,10 @@ def _steepness(squashed: np.ndarray) -> np.ndarray:
     return rest * np.sqrt(rest)
 
 
+def _by_direction(units: np.ndarray) -> np.ndarray:
+    return units.swapaxes(0, 1)
+
+
 @dataclass(frozen=True)
 class Network:
     """The weights. Both directions have input, forget and output gates and a cell candidate."""
@@ -62,34 +66,42 @@ class Network:
     def weights(self) -> tuple[np.ndarray, ...]:
         return self.embedding, self.gates, self.output, self.output_bias, self.transitions
 
-    def emissions(self, characters: np.ndarray, trace: list | None = None) -> np.ndarray:
+    def emissions(
+        self, characters: np.ndarray, trace: list | None = None, margin: int = 0
+    ) -> np.ndarray:
         """The score of each tag at each step of each sequence of bytes.
 
-        ``trace`` receives what :meth:`loss_and_slopes` needs of each step.
+        ``trace`` receives what :meth:`loss_and_slopes` needs of each step. The ``margin`` steps at
+        both ends are context: they get no scores, and each direction stops short of the far ones.
         """
         (steps, count), hidden, kind = characters.shape, self.output.shape[2], self.gates.dtype
-        embedded = self.embedding.take(characters, axis=1)
-        scores = np.tile(self.output_bias, (steps, 1, count))
-        inputs = np.ones((2, self.gates.shape[2], count), kind)
-        state, cell = inputs[:, :hidden], np.zeros((2, hidden, count), kind)
+        scores = np.empty((steps - 2 * margin, len(self.output_bias), count), kind)
+        scores[:] = self.output_bias
+        # Indexing by unit before direction keeps each gate in one piece for both directions.
+        inputs = np.ones((self.gates.shape[2], 2, count), kind)
+        state, cell = inputs[:hidden], np.zeros((hidden, 2, count), kind)
         state[:] = 0
-        active, spare = np.empty((2, 2, 4 * hidden, count), kind)
-        admit, retain, reveal, candidate = np.split(active, 4, axis=1)
-        valves = active[:, : 3 * hidden]
-        for step in range(steps):
-            inputs[0, hidden:-1], inputs[1, hidden:-1] = embedded[:, step], embedded[:, ~step]
-            _squash(np.matmul(self.gates, inputs, out=active), spare, active)
+        active, spare = np.empty((2, 4 * hidden, 2, count), kind)
+        admit, retain, reveal, candidate = np.split(active, 4)
+        valves = active[: 3 * hidden]
+        pairs = np.stack((characters, characters[::-1]), axis=1)
+        for step, pair in enumerate(pairs[: steps - margin], -margin):
+            # No byte is out of range, but only this mode fills ``out`` without a copy.
+            self.embedding.take(pair, axis=1, out=inputs[hidden:-1], mode="clip")
+            np.matmul(self.gates, _by_direction(inputs), out=_by_direction(active))
+            _squash(active, spare, active)
             valves += 1
             valves *= 0.5
             if trace is not None:
-                trace.append((inputs.copy(), active.copy(), cell.copy()))
+                trace.append([_by_direction(array).copy() for array in (inputs, active, cell)])
             cell *= retain
             candidate *= admit
             cell += candidate
             np.multiply(_squash(cell, candidate, candidate), reveal, out=state)
-            ahead, behind = self.output @ state
-            scores[step] += ahead
-            scores[~step] += behind
+            if step >= 0:
+                ahead, behind = self.output @ _by_direction(state)
+                scores[step] += ahead
+                scores[~step] += behind
         return scores
 
     def loss_and_slopes(

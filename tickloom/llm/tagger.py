@@ -45,7 +45,7 @@ class Tagger:
         margins = crf.outside_margins(self.network.transitions)
         positions, emissions = [], []
         for part in np.array_split(np.arange(len(windows)), -(-len(windows) // _WINDOWS_AT_ONCE)):
-            scores = self.network.emissions(windows[part].T)[WINDOW_MARGIN:-WINDOW_MARGIN]
+            scores = self.network.emissions(windows[part].T, margin=WINDOW_MARGIN)
             in_doubt = np.zeros((core, len(part)), bool)
             for tag in range(1, len(margins)):
                 in_doubt |= scores[:, tag] + margins[tag] >= scores[:, 0]
